@@ -1 +1,5 @@
-"""Column expressions. Everything here runs in the JVM."""
+"""Column expressions. Everything here runs in the JVM.
+
+Large expressions are put together as SQL text and parsed once, which is far quicker than one JVM call per
+operator. Functions of that kind take their inputs as SQL text too, usually a column's name.
+"""

@@ -10,45 +10,49 @@ _DECIMAL = r"^ *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *
 _BIGINT_DIGITS = 19
 
 
-def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+def without_byte_order_mark(text: str) -> str:
+    return f"if(startswith({text}, '\N{BYTE ORDER MARK}'), substr({text}, 2), {text})"
 
 
-def lines(text: Column) -> Column:
+def lines(text: str) -> Column:
     """The lines that hold more than spaces."""
-    return F.filter(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), lambda line: F.trim(line) != "")
+    return F.expr(_lines(text))
 
 
-def fields(line: Column) -> Column:
-    """All fields of a line, unquoted. Unlike `from_csv`, this needs no fixed number of columns."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{_QUOTED_CONTENT})?[^,]*)'), 1)
-    return F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(line, ","))
+def records(text: str) -> Column:
+    """The unquoted fields of every line. Unlike `from_csv`, this needs no fixed number of columns."""
+    unquoted = f"""replace(regexp_replace(field, '^"({_QUOTED_CONTENT})"?', '$1'), '""', '"')"""
+    quoted_fields = f"""regexp_extract_all(',' || line, ',((?:"{_QUOTED_CONTENT})?[^,]*)', 1)"""
+    return F.expr(f"""
+        transform({_lines(text)}, line -> CASE
+            WHEN contains(line, '"')
+            THEN transform({quoted_fields}, field -> if(startswith(field, '"'), {unquoted}, field))
+            ELSE split(line, ',') END)""")
 
 
-def _unquoted(field: Column) -> Column:
-    content = F.regexp_replace(field, f'^"({_QUOTED_CONTENT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def truncated_number(text: Column) -> Column:
+def truncated_number(text: str) -> Column:
     """An ASCII decimal number cut toward zero; null for other text and beyond 64 bits."""
-    return _integer(text, drop_fraction=True)
+    return _integer(text, "bigint", drop_fraction=True)
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: str) -> Column:
     """An ASCII decimal number whose value is a 32-bit integer, as that of `1.0` is; otherwise null."""
-    return _integer(text, drop_fraction=False).try_cast("int")
+    return _integer(text, "int", drop_fraction=False)
+
+
+def _lines(text: str) -> str:
+    return rf"filter(split(replace({text}, '\r\n', '\n'), '\n'), line -> trim(line) != '')"
 
 
-def _integer(text: Column, drop_fraction: bool) -> Column:
+def _integer(text: str, kind: str, drop_fraction: bool) -> Column:
     """Works on the digits, because a cast through double accepts `3d` and is inexact above 2^53."""
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
-    zero = F.lit("0")
-    digits = F.ltrim(F.concat(whole, fraction), zero)
-    n_whole = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
-    kept = F.least(F.greatest(n_whole, F.lit(0)), F.lit(_BIGINT_DIGITS + 1)).cast("int")
-    accepted = text.rlike(_DECIMAL)
-    if not drop_fraction:
-        accepted &= F.length(F.rtrim(digits, zero)) <= kept
-    shifted = F.concat(sign, zero, F.rpad(digits, kept, zero))
-    return F.when(text.rlike(_PLAIN_INTEGER), text).when(accepted, shifted).try_cast("bigint")
+    sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{_DECIMAL}', {group})" for group in (1, 2, 3, 4))
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    n_whole = f"length({digits}) - length({fraction}) + coalesce(try_cast({exponent} AS double), 0)"
+    n_kept = f"int(least(greatest({n_whole}, 0), {_BIGINT_DIGITS + 1}))"
+    no_fraction = "true" if drop_fraction else f"length(trim(TRAILING '0' FROM {digits})) <= {n_kept}"
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN {text}
+            WHEN {text} RLIKE r'{_DECIMAL}' AND {no_fraction} THEN {sign} || '0' || rpad({digits}, {n_kept}, '0')
+        END AS {kind})""")

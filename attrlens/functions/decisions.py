@@ -3,8 +3,7 @@
 Label columns go by their names. Scored rows hold `logits`, eleven values, and `targets`, one class per head.
 """
 
-from functools import reduce
-from operator import add, and_
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,15 +11,15 @@ from pyspark.sql import functions as F
 from attrlens.heads import HEADS, LABELS, Head
 
 
-def all_binary(labels: tuple[str, ...] = LABELS) -> Column:
-    """Whether all the labels are 0 or 1; never null."""
-    return reduce(and_, (F.expr(f"{label} IN (0, 1)") for label in labels)).eqNullSafe(True)
+def all_binary() -> Column:
+    """Whether all eleven labels are 0 or 1; never null."""
+    return F.expr(f"({_binary(LABELS)}) IS TRUE")
 
 
 def label_target(head: Head) -> Column:
     """The class that a row's labels give the head; null unless they are all 0 or 1."""
     labels = LABELS[head.span]
-    return F.when(all_binary(labels), F.col(labels[0]) if head.is_flag else _first_largest(labels))
+    return F.expr(f"CASE WHEN {_binary(labels)} THEN {labels[0] if head.is_flag else _first_largest(labels)} END")
 
 
 def label_targets() -> Column:
@@ -28,21 +27,16 @@ def label_targets() -> Column:
 
 
 def target(head: Head) -> Column:
-    return F.col("targets")[HEADS.index(head)]
-
-
-def head_logits(head: Head, logits: str = "logits") -> list[Column]:
-    return [F.expr(f"double({logits}[{head.start + offset}])") for offset in range(head.width)]
+    return F.expr(_target(head))
 
 
 def decision(head: Head, logits: str = "logits") -> Column:
     """A flag is on above 0, and off for NaN. A class is the first largest logit, where NaN is largest."""
-    values = head_logits(head, logits)
-    return ((values[0] > 0) & ~F.isnan(values[0])).cast("int") if head.is_flag else _first_largest(values)
+    return F.expr(_decision(head, logits))
 
 
 def is_right(head: Head, logits: str = "logits") -> Column:
-    return decision(head, logits) == target(head)
+    return F.expr(f"{_decision(head, logits)} = {_target(head)}")
 
 
 def published(head: Head, model_class: Column) -> Column:
@@ -54,21 +48,39 @@ def published_decisions() -> dict[str, Column]:
     return {head.published_as: published(head, decision(head)) for head in HEADS}
 
 
-def class_scores(head: Head) -> list[Column]:
-    """One score per class. A flag's logit is the score of class 1 against a fixed 0."""
-    return [F.lit(0.0), *head_logits(head)] if head.is_flag else head_logits(head)
+def margins(head: Head) -> tuple[str, list[str]]:
+    """As SQL: how far the true class's score lies below the top score, and each class's score less the top.
+
+    A flag's logit is the score of class 1 against a fixed 0. Measuring from the top keeps `exp` finite.
+    """
+    scores = ["0D", *_logits(head)] if head.is_flag else _logits(head)
+    top = f"greatest({', '.join(scores)})"
+    true_score = f"CASE {_target(head)} {' '.join(f'WHEN {at} THEN {score}' for at, score in enumerate(scores))} END"
+    return f"({top} - {true_score})", [f"({score} - {top})" for score in scores]
 
 
 def example_loss() -> Column:
-    """The sum of the five heads' cross-entropies; finite for all finite logits."""
-    terms = []
-    for head in HEADS:
-        scores = class_scores(head)
-        top = F.greatest(*scores)
-        log_sum = F.log(reduce(add, (F.exp(score - top) for score in scores)))
-        terms.append(top - F.array(*scores)[target(head)] + log_sum)
-    return reduce(add, terms)
-
-
-def _first_largest(values) -> Column:
-    return (F.array_position(F.array(*values), F.greatest(*values)) - 1).cast("int")
+    """The sum of the five heads' cross-entropies."""
+    terms = (f"({miss} + ln({' + '.join(f'exp{gap}' for gap in gaps)}))" for miss, gaps in map(margins, HEADS))
+    return F.expr(" + ".join(terms))
+
+
+def _binary(labels: Sequence[str]) -> str:
+    return " AND ".join(f"{label} IN (0, 1)" for label in labels)
+
+
+def _target(head: Head) -> str:
+    return f"targets[{HEADS.index(head)}]"
+
+
+def _logits(head: Head, logits: str = "logits") -> list[str]:
+    return [f"double({logits}[{head.start + offset}])" for offset in range(head.width)]
+
+
+def _decision(head: Head, logits: str) -> str:
+    values = _logits(head, logits)
+    return f"int({values[0]} > 0 AND NOT isnan({values[0]}))" if head.is_flag else _first_largest(values)
+
+
+def _first_largest(values: Sequence[str]) -> str:
+    return f"int(array_position(array({', '.join(values)}), greatest({', '.join(values)})) - 1)"

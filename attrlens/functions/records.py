@@ -17,6 +17,11 @@ def as_rows(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def computed_once(value: Column) -> Column:
+    """The value, behind a generator. Otherwise a later filter is pushed down with a copy of it for every use."""
+    return F.explode(F.array(value))
+
+
 def constant(value: list | dict, schema: str) -> Column:
     """A nested constant, sent to the JVM in one call rather than one per element."""
     return F.from_json(F.lit(json.dumps(value)), schema, {"mode": "FAILFAST"})

@@ -5,15 +5,12 @@ and slope at several scales and narrows the bracket in which the slope changes s
 remaining error by the bracket's width times the smaller slope at its ends.
 """
 
-from functools import reduce
-from operator import add
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrlens.functions import decisions
-from attrlens.functions.records import as_rows, constant, record
+from attrlens.functions.records import as_rows, constant
 from attrlens.heads import HEADS
 from attrlens.session import checkpointed
 
@@ -34,8 +31,8 @@ def fit_temperatures(scored: DataFrame, lowest: float = 0.05, highest: float = 2
 
     scales = sorted({1.0, *np.geomspace(1 / highest, 1 / lowest, _FIRST_PROBES).tolist()})
     brackets = _narrow(margins.withColumn("scales", constant(scales, "array<double>")))
+    error = F.expr("(high.scale - low.scale) * least(abs(low.slope), abs(high.slope))")
     for _ in range(_MAX_PASSES):
-        error = (F.col("high.scale") - F.col("low.scale")) * F.least(F.abs("low.slope"), F.abs("high.slope"))
         n_brackets, n_open = brackets.agg(F.count("*"), F.count_if(error > tolerance)).first()
         if not n_open:
             break
@@ -51,41 +48,39 @@ def fit_temperatures(scored: DataFrame, lowest: float = 0.05, highest: float = 2
 
 
 def _margins(scored: DataFrame) -> DataFrame:
-    """Per example and head: how far the true class lies below the top score, and how far each class does."""
+    """One row per example and head, with null gaps for the classes that the head lacks."""
     rows = []
     for head in HEADS:
-        scores = decisions.class_scores(head)
-        top = F.greatest(*scores)
-        gaps = [score - top for score in scores] + [F.lit(None).cast("double")] * (_N_CLASSES - len(scores))
-        miss = top - F.array(*scores)[decisions.target(head)]
-        rows.append(record(head=head.name, miss=miss, **{f"gap_{at}": gap for at, gap in enumerate(gaps)}))
+        miss, gaps = decisions.margins(head)
+        padded = gaps + ["double(NULL)"] * (_N_CLASSES - len(gaps))
+        fields = ", ".join(f"{gap} AS gap_{at}" for at, gap in enumerate(padded))
+        rows.append(F.expr(f"struct('{head.name}' AS head, {miss} AS miss, {fields})"))
     return scored.select("run_id", as_rows(rows))
 
 
 def _narrow(margins: DataFrame) -> DataFrame:
     """Measure at each of `scales`, and keep the two probes around the minimum."""
-    scale, classes = F.col("scale"), range(_N_CLASSES)
-    odds = {f"odds_{at}": F.expr(f"coalesce(exp(scale * gap_{at}), 0)") for at in classes}
+    odds = {f"odds_{at}": F.expr(f"coalesce(exp(scale * gap_{at}), 0)") for at in range(_N_CLASSES)}
+    total = " + ".join(odds)
+    weighted_gaps = " + ".join(f"coalesce(gap_{at} * odds_{at}, 0)" for at in range(_N_CLASSES))
     probed = margins.withColumn("scale", F.explode("scales")).withColumns(odds)
-    total = reduce(add, map(F.col, odds))
-    weighted_gaps = reduce(add, (F.expr(f"coalesce(gap_{at} * odds_{at}, 0)") for at in classes))
     curve = probed.groupBy("run_id", "head", "scale").agg(
         F.count("*").alias("n_examples"),
-        F.avg(scale * F.col("miss") + F.log(total)).alias("loss"),
-        F.avg(F.col("miss") + weighted_gaps / total).alias("slope"),
+        F.expr(f"avg(scale * miss + ln({total})) AS loss"),
+        F.expr(f"avg(miss + ({weighted_gaps}) / ({total})) AS slope"),
     )
-    probe, falling = F.struct("scale", "loss", "slope"), F.col("slope") < 0
-    brackets = curve.groupBy("run_id", "head").agg(
+    probes = curve.withColumn("probe", F.struct("scale", "loss", "slope"))
+    brackets = probes.groupBy("run_id", "head").agg(
         F.max("n_examples").alias("n_examples"),
-        F.max(F.when(scale == 1, F.col("loss"))).alias("loss_before"),
-        F.coalesce(F.max(F.when(falling, probe)), F.min(probe)).alias("low"),
-        F.coalesce(F.min(F.when(~falling, probe)), F.max(probe)).alias("high"),
+        F.expr("max(loss) FILTER (WHERE scale = 1) AS loss_before"),
+        F.expr("coalesce(max(probe) FILTER (WHERE slope < 0), min(probe)) AS low"),
+        F.expr("coalesce(min(probe) FILTER (WHERE slope >= 0), max(probe)) AS high"),
     )
     return checkpointed(brackets)
 
 
 def _next_scales() -> Column:
-    low, high = F.col("low.scale"), F.col("high.scale")
-    secant = F.coalesce(F.try_divide("low.slope", F.col("low.slope") - F.col("high.slope")), F.lit(0.0))
-    inner = (F.least(F.greatest(low + (secant + offset) * (high - low), low), high) for offset in _PROBE_OFFSETS)
-    return F.array_distinct(F.array(F.lit(1.0), low, (low + high) / 2, high, *inner))
+    secant = "coalesce(try_divide(low.slope, low.slope - high.slope), 0)"
+    fractions = ["0.5D", *(f"greatest({secant} + {offset}D, 0)" for offset in _PROBE_OFFSETS)]
+    inner = (f"least(low.scale + {fraction} * (high.scale - low.scale), high.scale)" for fraction in fractions)
+    return F.expr(f"array_distinct(array(1D, low.scale, high.scale, {', '.join(inner)}))")

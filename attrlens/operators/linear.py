@@ -1,21 +1,22 @@
 """A baseline for the network: one MLlib logistic model per head, on coarse pixels."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrlens.functions import decisions
-from attrlens.heads import HEAD_NAMES, HEADS, Head
+from attrlens.heads import Head
 from attrlens.kernels.network import SIDE, standardize
 from attrlens.operators.pictures import fits, map_pictures
 
+# An iteration is a job of its own and takes a microsecond per example, so tiny tasks would be all overhead.
+_EXAMPLES_PER_TASK, _MIN_TASKS = 10_000, 4
+
 
 def coarse_pixels(files: DataFrame, grid: int = 16) -> DataFrame:
     """The pictures of the network's size, with `features`: the mean colours of a grid of cells."""
@@ -28,19 +29,19 @@ def coarse_pixels(files: DataFrame, grid: int = 16) -> DataFrame:
     return described.where(F.col("features").isNotNull()).withColumn("features", array_to_vector("features"))
 
 
-def fit_heads(examples: DataFrame, max_iterations: int = 30, regularization: float = 0.02) -> PipelineModel:
-    """Fit to `features` and `targets`. The heads are independent, so their jobs run side by side."""
-
-    def fit(head: Head) -> LogisticRegressionModel:
-        columns = {"predictionCol": head.name, "rawPredictionCol": "", "probabilityCol": ""}
-        estimator = LogisticRegression(maxIter=max_iterations, regParam=regularization, **columns)
-        return estimator.fit(examples.select("features", decisions.target(head).alias("label")))
-
-    with ThreadPoolExecutor(len(HEADS)) as pool:
-        fits_in_progress = [pool.submit(inheritable_thread_target(examples.sparkSession)(fit), head) for head in HEADS]
-    return PipelineModel([future.result() for future in fits_in_progress])
+def fit_head(
+    examples: DataFrame, n_examples: int, head: Head, max_iterations: int = 15, regularization: float = 0.02
+) -> LogisticRegressionModel:
+    """Fit to `features` and `targets`."""
+    columns = {"predictionCol": head.name, "rawPredictionCol": "", "probabilityCol": ""}
+    estimator = LogisticRegression(maxIter=max_iterations, regParam=regularization, **columns)
+    labelled = examples.select("features", decisions.target(head).alias("label"))
+    return estimator.fit(labelled.coalesce(max(_MIN_TASKS, n_examples // _EXAMPLES_PER_TASK)))
 
 
-def predict_heads(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add one class column per head."""
-    return model.transform(examples).withColumns({name: F.col(name).cast("int") for name in HEAD_NAMES})
+def predict_heads(examples: DataFrame, models: Iterable[LogisticRegressionModel]) -> DataFrame:
+    """Add one class column per model, named after its head."""
+    for model in models:
+        head = model.getPredictionCol()
+        examples = model.transform(examples).withColumn(head, F.col(head).cast("int"))
+    return examples

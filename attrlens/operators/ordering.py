@@ -67,13 +67,14 @@ def greatest_before(
 
     if hot is None:
         return rows.withColumn(name, look_back(value, [key], order))
-    sliced = _slices(rows.where(hot), [key, *order])
-    # Slices are consecutive, so this has at most one row per slice plus one per hot key.
-    summaries = sliced.groupBy(key, _SLICE).agg(F.max(value).alias("_greatest"))
-    carried = summaries.select(key, _SLICE, look_back("_greatest", [key], [_SLICE]).alias(name))
-    hot_rows = sliced.join(F.broadcast(carried), [key, _SLICE])
+    # A part is what one slice holds of one key. There is at most one per slice plus one per hot key.
+    sliced = _slices(rows.where(hot), [key, *order]).withColumn("_part", F.struct(key, _SLICE))
+    summaries = sliced.groupBy("_part").agg(F.max(value).alias("_greatest"))
+    carried = summaries.select("_part", look_back("_greatest", [f"_part.{key}"], [f"_part.{_SLICE}"]).alias(name))
+    hot_rows = sliced.join(F.broadcast(carried), "_part")
     hot_rows = hot_rows.withColumn(name, F.greatest(name, look_back(value, [key, _SLICE], [_PLACE])))
-    return greatest_before(rows.where(~hot), key, order, value, name, None).unionByName(hot_rows.drop(_SLICE, _PLACE))
+    other_rows = greatest_before(rows.where(~hot), key, order, value, name, None)
+    return other_rows.unionByName(hot_rows.drop("_part", _SLICE, _PLACE))
 
 
 def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -98,8 +98,9 @@ def input_tensors(files: DataFrame) -> DataFrame:
     """The readable pictures as the network's standardised input, with its norm and middle row as a summary."""
 
     def describe(picture: np.ndarray) -> tuple:
-        tensor = network.standardize(pixels.resize_bilinear(picture, SIDE, SIDE))
-        return not fits(picture), np.linalg.norm(tensor.astype(float)), tensor[:, SIDE // 2].ravel(), tensor.ravel()
+        exact = network.standardize(pixels.resize_bilinear(picture, SIDE, SIDE), np.float64)
+        tensor = exact.astype(np.float32)
+        return not fits(picture), np.linalg.norm(exact), tensor[:, SIDE // 2].ravel(), tensor.ravel()
 
     added = {"resized": pa.bool_(), "tensor_norm": pa.float64(), "middle_row": _FLOATS, "tensor": _FLOATS}
     return _readable(map_pictures(files, describe, **added))

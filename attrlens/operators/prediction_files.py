@@ -4,13 +4,11 @@ A multi-file CSV scan binds columns by position and would silently swap reordere
 so its header, its checks and its line numbers need no shuffle.
 """
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrlens.functions import csv_text, names
+from attrlens.functions.records import computed_once
 from attrlens.heads import HEADS, PREDICTION_VALUES
 
 LOADED = "loaded"
@@ -24,50 +22,50 @@ def file_status(files: DataFrame) -> DataFrame:
 
 def prediction_rows(files: DataFrame) -> DataFrame:
     """The data lines of the loadable files, typed."""
-    lines = _lines(files.where(names.is_prediction_file("file_name")), F.posexplode)
+    lines = _lines(files.where(names.is_prediction_file("file_name"))).where("line_no IS NOT NULL")
     return lines.select("file_name", "line_no", "modified_at", *_COLUMNS)
 
 
 def validate(files: DataFrame) -> DataFrame:
     """Each file's status and, if it loads, its numbers of lines, missing columns and bad lines."""
-    in_range = (F.col(head.published_as).between(0, head.n_classes - 1) for head in HEADS)
-    good = reduce(and_, in_range, F.col("image_name").isNotNull())
-    counts = _lines(files, F.posexplode_outer).groupBy("file_name", "status", "n_missing_columns").agg(
-        F.count("line_no").alias("n_rows"), (F.count("line_no") - F.count_if(good)).alias("n_bad_rows")
-    )
-    loaded = F.col("status") == LOADED
-    figures = (F.when(loaded, F.col(name)).alias(name) for name in ("n_rows", "n_missing_columns", "n_bad_rows"))
-    return counts.select("file_name", "status", *figures)
+    in_range = " AND ".join(f"{head.published_as} BETWEEN 0 AND {head.n_classes - 1}" for head in HEADS)
+    figures = {
+        "n_rows": "count(line_no)",
+        "n_missing_columns": "max(n_missing_columns)",
+        "n_bad_rows": f"count(line_no) - count_if(image_name IS NOT NULL AND {in_range})",
+    }
+    if_loaded = (F.expr(f"if(status = '{LOADED}', {figure}, NULL) AS {name}") for name, figure in figures.items())
+    return _lines(files).groupBy("file_name", "status").agg(*if_loaded)
 
 
 def _inspected(files: DataFrame) -> DataFrame:
     wanted = names.is_prediction_file("file_name")
-    records = F.transform(csv_text.lines(F.when(wanted, F.col("file_text"))), csv_text.fields)
-    header = F.get("records", 0)
-    status = (
-        F.when(~wanted, "ignored")
-        .when(header.isNull(), "empty")
-        .when(~F.array_contains(header, "image_name"), "no_name_column")
-        .when(F.exists("records", lambda fields: F.size(fields) > F.size(header)), "ragged")
-        .otherwise(LOADED)
+    records = computed_once(F.when(wanted, csv_text.records("file_text"))).alias("records")
+    verdict = F.expr(f"""
+        CASE WHEN header IS NULL THEN 'empty'
+             WHEN NOT array_contains(header, 'image_name') THEN 'no_name_column'
+             WHEN array_max(transform(records, fields -> size(fields))) > size(header) THEN 'ragged'
+             ELSE '{LOADED}' END""")
+    places = ", ".join(f"int(array_position(header, '{name}') - 1)" for name in _COLUMNS)
+    parsed = files.select("file_name", "modified_at", records).withColumn("header", F.get("records", 0))
+    return parsed.withColumns({"status": F.when(wanted, verdict).otherwise("ignored"), "places": F.expr(f"array({places})")})
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    """One row per data line of a loadable file, and one with a null `line_no` for any other file."""
+    lines = _inspected(files).selectExpr(
+        "file_name",
+        "modified_at",
+        "status",
+        "places",
+        f"posexplode_outer(if(status = '{LOADED}', slice(records, 2, size(records)), NULL)) AS (place, fields)",
     )
-    places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in _COLUMNS))
-    parsed = files.select("file_name", "modified_at", records.alias("records"))
-    return parsed.withColumns({"status": status, "places": places})
-
-
-def _lines(files: DataFrame, explode) -> DataFrame:
-    def field(name: str) -> Column:
-        return F.get("fields", F.col("places")[_COLUMNS.index(name)])
-
-    data = F.when(F.col("status") == LOADED, F.slice("records", 2, F.size("records")))
-    n_missing = (len(_COLUMNS) - F.size(F.array_remove("places", -1))).cast("bigint").alias("n_missing_columns")
-    lines = _inspected(files).select("file_name", "modified_at", "status", "places", explode(data).alias("place", "fields"))
-    texts = lines.select("*", n_missing, *(field(name).alias(name) for name in _COLUMNS))
-    return texts.withColumns(
-        {
-            "line_no": (F.col("place") + 1).cast("bigint"),
-            "image_name": F.nullif("image_name", F.lit("")),
-            **{name: csv_text.whole_number(F.col(name)) for name in PREDICTION_VALUES},
-        }
+    texts = lines.selectExpr(
+        "file_name",
+        "modified_at",
+        "status",
+        "place + 1L AS line_no",
+        "bigint(size(places) - size(array_remove(places, -1))) AS n_missing_columns",
+        *(f"nullif(get(fields, places[{at}]), '') AS {name}" for at, name in enumerate(_COLUMNS)),
     )
+    return texts.withColumns({name: csv_text.whole_number(name) for name in PREDICTION_VALUES})

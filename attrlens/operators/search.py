@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from attrlens.functions import filters
 from attrlens.functions.filters import ANY, FACETS, PAGE_SIZE
-from attrlens.functions.records import record
+from attrlens.functions.records import constant, record
 from attrlens.heads import CATALOG_FLAGS
 from attrlens.operators.catalog import CATALOG_ORDER, decoded
 from attrlens.operators.ordering import first_rows, number_rows
@@ -108,21 +108,23 @@ def answer_requests(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     rows = number_rows(rows, CATALOG_ORDER, "number").withColumn("block", F.floor(F.sqrt("number") / BLOCK_GROWTH))
     spans = checkpointed(_spans(rows))
 
-    totals = spans.groupBy("combination").agg(F.max("stop").alias("n_matches"))
-    pages = asked.select(*_PAGE).distinct().join(totals, "combination", "left").fillna({"n_matches": 0})
-    accepted = (F.col("page_limit") >= 0) & (F.col("page_offset") >= 0)
-    stop = F.least(F.col("page_offset") + F.col("page_limit"), "n_matches")
-    pages = checkpointed(pages.withColumns({"start": F.col("page_offset"), "stop": stop}))
-    filled = pages.where(accepted & (F.col("start") < F.col("stop")))
+    totals = dict(spans.groupBy("combination").max("stop").collect())
+    n_matches = constant([totals.get(number, 0) for number in filters.COMBINATIONS.values()], "array<bigint>")
+    asked = asked.withColumn("n_matches", F.coalesce(F.get(n_matches, "combination"), F.lit(0)))
 
-    places = filled.select(*_PAGE, F.explode(F.sequence("start", F.col("stop") - 1)).alias("position"))
-    entries = places.join(_ranked(rows, _spans_in_demand(spans, filled)), ["combination", "position"])
-    listed = entries.groupBy(*_PAGE).agg(F.sort_array(F.collect_list(F.struct("position", "image_name"))).alias("entries"))
-    image_names = F.when(accepted, F.coalesce("entries.image_name", F.array()))
-    answers = pages.join(listed, _PAGE, "left").select(*_PAGE, "n_matches", image_names.alias("image_names"))
+    accepted = F.expr("page_limit >= 0 AND page_offset >= 0")
+    pages = asked.selectExpr(*_PAGE, "page_offset AS start", "least(page_offset + page_limit, n_matches) AS stop")
+    pages = checkpointed(pages.where(accepted).where("start < stop").distinct())
+
+    places = pages.selectExpr(*_PAGE, "explode(sequence(start, stop - 1)) AS position")
+    # Spark takes exploded rows to be as few as their source, and would broadcast them.
+    entries = places.hint("merge").join(_ranked(rows, _spans_in_demand(spans, pages)), ["combination", "position"])
+    in_order = F.sort_array(F.collect_list(F.struct("position", "image_name")))
+    answers = entries.groupBy(*_PAGE).agg(in_order["image_name"].alias("image_names"))
 
     answered = salted_lookup(asked.distinct(), answers, _PAGE, "request_id", hot_keys(asked, *_PAGE))
-    return answered.select("request_id", "page_limit", "page_offset", "n_matches", "image_names")
+    image_names = F.when(accepted, F.coalesce("image_names", F.array())).alias("image_names")
+    return answered.select("request_id", "page_limit", "page_offset", "n_matches", image_names)
 
 
 def _spans(rows: DataFrame) -> DataFrame:

@@ -1,20 +1,25 @@
 """The two watchers as batch jobs. Each records its requests before it updates its memory, so none is lost."""
 
+import time
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrlens import schemas
+from attrlens.functions import names
 from attrlens.operators import watching
 from attrlens.session import checkpointed
+from attrlens.sources import filesystem, folders
 from attrlens.sources.workspace import Workspace
 
 
 def seed_ledger(workspace: Workspace, batches: str) -> None:
     """Mark comma-joined batches as handled."""
-    seeded = workspace.rows("batch string", *({"batch": batch} for batch in batches.split(",") if batch))
-    workspace.ledger.add(seeded.subtract(workspace.ledger.read()))
+    if entries := [{"batch": batch} for batch in sorted(set(batches.split(",")) - {""})]:
+        seeded = workspace.rows("batch string", *entries)
+        workspace.ledger.add(seeded.join(workspace.ledger.read(), "batch", "left_anti"))
 
 
 def request_new_batches(workspace: Workspace, files: DataFrame) -> DataFrame:
@@ -29,19 +34,34 @@ def request_new_batches(workspace: Workspace, files: DataFrame) -> DataFrame:
 def seed_counts(workspace: Workspace, counts: dict[str, int]) -> None:
     """Set the remembered count of some folders. From 0, a folder's first positive count retrains."""
     seeded = workspace.rows(schemas.FOLDER_POLLS, *({"folder": folder, "n_files": count} for folder, count in counts.items()))
-    others = workspace.folder_counts.read().join(seeded, "folder", "left_anti")
+    others = _catch_up(workspace).join(seeded, "folder", "left_anti")
     workspace.folder_counts.replace(seeded.unionByName(others))
 
 
+def poll_folder(workspace: Workspace, folder: str) -> DataFrame:
+    """Count a folder's annotation files now, and decide on that poll. A missing folder changes nothing."""
+    spark, n_files = workspace.spark, None
+    if filesystem.exists(spark, folder):
+        n_files = folders.annotation_files(spark, folder).where(names.is_annotation_file("file_path")).count()
+    poll = {"poll_id": time.time_ns(), "folder": folder, "polled_at": datetime.now(UTC).isoformat(), "n_files": n_files}
+    return request_retraining(workspace, workspace.rows(schemas.FOLDER_POLLS, poll))
+
+
 def request_retraining(
     workspace: Workspace, polls: DataFrame, order: Sequence[str] = watching.BY_TIME, tag: str | None = None
 ) -> DataFrame:
     """Decide the polls that aren't decided yet, record a request for every rise, and remember the last counts."""
-    # A run is finished once its counts are stored. Until then a rerun takes the same tag, and completes it.
-    tag = tag or f"run-{workspace.folder_counts.version() + 1}"
-    remembered = workspace.folder_counts.read(before=tag)
-    fresh = polls.join(workspace.poll_decisions.read(before=tag), "poll_id", "left_anti")
+    remembered = _catch_up(workspace)
+    fresh = polls.join(workspace.poll_decisions.read(), "poll_id", "left_anti")
     decided = workspace.poll_decisions.add(watching.decide_polls(fresh, remembered, order), tag)
-    workspace.retraining_requests.add(decided.where(F.col("action") == "retrain"), tag)
-    workspace.folder_counts.replace(watching.remember(remembered, decided), tag)
+    _catch_up(workspace)
     return decided
+
+
+def _catch_up(workspace: Workspace) -> DataFrame:
+    """Act on the last stored decisions unless that is done, even if their run was stopped. Returns the counts."""
+    tag, decided = workspace.poll_decisions.last_write()
+    if tag and not workspace.folder_counts.has(tag):
+        workspace.retraining_requests.add(decided.where(F.col("action") == "retrain"), tag)
+        workspace.folder_counts.replace(watching.remember(workspace.folder_counts.read(), decided), tag)
+    return workspace.folder_counts.read()

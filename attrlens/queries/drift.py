@@ -89,8 +89,7 @@ LEFT JOIN (FROM verdicts WHERE file_name = 'predictions_s8.csv') USING (feature)
 
 def dataset_drift_all_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the drift check for all prediction files at once, and store a verdict for each."""
-    reports = monitor.check_all_files(Tables(spark, tables_dir).workspace("labels", "predictions"))
-    return drift.verdicts(reports)
+    return drift.verdicts(monitor.check_files(Tables(spark, tables_dir).workspace("labels", "predictions")))
 
 
 FILE_DRIFT_SQL = f"""WITH {_TESTS}

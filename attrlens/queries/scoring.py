@@ -42,7 +42,6 @@ def stream_score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     workspace = tables.workspace("labels", "registry", "weights")
     ingest.score_arrivals(workspace, tables.stream("raw_images"))
     predicted = workspace.predictions.read().withColumn("batch", names.batch_of("image_name"))
-    predicted = predicted.withColumn("file_name", names.prediction_file("batch"))
     verdicts = drift.verdicts(workspace.drift_reports.read())
     judged = salted_lookup(predicted, verdicts, ["file_name"], "image_name", hot_keys(predicted, "file_name"))
     return judged.select("image_name", "batch", *PREDICTION_VALUES, "dataset_drift")

@@ -1,6 +1,6 @@
 """Declared schemas of the tables that the jobs read and keep."""
 
-from attrlens.heads import FLAGS, HEAD_NAMES, LABELS, PREDICTION_VALUES
+from attrlens.heads import HEAD_NAMES, LABELS, PREDICTION_VALUES
 
 
 def _columns(names, kind: str, prefix: str = "") -> str:
@@ -39,7 +39,6 @@ BATCH_METRICS = "batch string, " + _columns(
     ("images", "beard", "mustache", "glasses", "bald", "short", "long"), "bigint", "n_"
 )
 
-FLAG_COUNTS = f"file_name string, n_rows bigint, {_columns(FLAGS, 'bigint')}"
 DRIFT_REPORTS = (
     "file_name string, feature string, n_baseline bigint, baseline_ones bigint, n_current bigint, "
     "current_ones bigint, method string, score double, drifted boolean, "

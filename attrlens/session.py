@@ -3,7 +3,11 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -55,3 +59,26 @@ def task_count(spark: SparkSession) -> int:
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at the same time, so that their Spark jobs share the cluster, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable]:
+    """Yields a function that starts a step on a second thread, once the step before it has succeeded."""
+    running = []
+    with ThreadPoolExecutor(1) as pool:
+
+        def start(step: Callable, *arguments) -> None:
+            if running:
+                running.pop().result()
+            running.append(pool.submit(inheritable_thread_target(spark)(step), *arguments))
+
+        yield start
+        if running:
+            running.pop().result()

@@ -36,7 +36,7 @@ def commits(spark: SparkSession, folder: str, finished: bool = True) -> list[Com
 
 
 def live_commits(spark: SparkSession, folder: str, before: str | None = None) -> list[Commit]:
-    """The last full replacement and what followed it. Other commit folders may be expired."""
+    """The last full replacement and what followed it."""
     finished = list(takewhile(lambda commit: commit.tag != before, commits(spark, folder)))
     return finished[max((at for at, commit in enumerate(finished) if commit.kind == REPLACE), default=0) :]
 
@@ -85,10 +85,20 @@ class Table:
         """Fold all commits into one, which makes reads a plain scan again."""
         self.replace(self.read().hint("rebalance"))
 
+    def superseded(self) -> list[str]:
+        """The commit folders from before the last full replacement, for the storage's own retention rules."""
+        oldest_live = min((commit.number for commit in live_commits(self.spark, self.path)), default=0)
+        return [commit.path for commit in commits(self.spark, self.path, finished=False) if commit.number < oldest_live]
+
     def version(self) -> int:
         """The number of the last commit; 0 if there is none."""
         return max((commit.number for commit in commits(self.spark, self.path)), default=0)
 
+    def last_write(self) -> tuple[str | None, DataFrame]:
+        """The tag and rows of the last `add` or `put`; None and no rows if there was none."""
+        last = [commit for commit in commits(self.spark, self.path) if commit.kind != REPLACE][-1:]
+        return last[0].tag if last else None, self._scan(last).drop("commit")
+
     def has(self, tag: str) -> bool:
         return any(commit.tag == tag for commit in commits(self.spark, self.path))
 

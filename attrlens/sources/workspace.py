@@ -41,7 +41,6 @@ class Workspace:
         self.catalog = self.table("catalog", schemas.PREDICTION_ROWS, key=("image_name",))
         self.catalog_metrics = self.table("catalog_metrics", schemas.CATALOG_METRICS)
         self.batch_metrics = self._counters("batch_metrics", schemas.BATCH_METRICS, "batch")
-        self.flag_counts = self._counters("flag_counts", schemas.FLAG_COUNTS, "file_name")
         self.drift_reports = self.table("drift_reports", schemas.DRIFT_REPORTS, key=("file_name",))
 
         self.ledger = self.table("ledger", "batch string")
