@@ -15,6 +15,14 @@ def table_rows(tables_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
 
 
+def keyed(frame: DataFrame, n_key_columns: int = 1) -> dict:
+    """The other columns by the leading ones, which must be unique."""
+    rows = frame.collect()
+    by_key = {row[0] if n_key_columns == 1 else row[:n_key_columns]: row[n_key_columns:] for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
 def run_sql(tables_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
