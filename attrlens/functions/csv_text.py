@@ -45,14 +45,15 @@ def _lines(text: str) -> str:
 
 
 def _integer(text: str, kind: str, drop_fraction: bool) -> Column:
-    """Works on the digits, because a cast through double accepts `3d` and is inexact above 2^53."""
-    sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{_DECIMAL}', {group})" for group in (1, 2, 3, 4))
+    """Works on the digits, because a cast through double accepts `3d` and is inexact above 2^53.
+
+    The rare general case sits in a lambda. Inlined for several columns, it makes code too long for the JIT.
+    """
+    sign, whole, fraction, exponent = (f"regexp_extract(number, r'{_DECIMAL}', {group})" for group in (1, 2, 3, 4))
     digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
     n_whole = f"length({digits}) - length({fraction}) + coalesce(try_cast({exponent} AS double), 0)"
     n_kept = f"int(least(greatest({n_whole}, 0), {_BIGINT_DIGITS + 1}))"
     no_fraction = "true" if drop_fraction else f"length(trim(TRAILING '0' FROM {digits})) <= {n_kept}"
-    return F.expr(f"""
-        try_cast(CASE
-            WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN {text}
-            WHEN {text} RLIKE r'{_DECIMAL}' AND {no_fraction} THEN {sign} || '0' || rpad({digits}, {n_kept}, '0')
-        END AS {kind})""")
+    shifted = f"if(number RLIKE r'{_DECIMAL}' AND {no_fraction}, {sign} || '0' || rpad({digits}, {n_kept}, '0'), NULL)"
+    integer = f"if({text} RLIKE r'{_PLAIN_INTEGER}', {text}, transform(array({text}), number -> {shifted})[0])"
+    return F.expr(f"try_cast({integer} AS {kind})")

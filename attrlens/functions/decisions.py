@@ -48,20 +48,19 @@ def published_decisions() -> dict[str, Column]:
     return {head.published_as: published(head, decision(head)) for head in HEADS}
 
 
-def margins(head: Head) -> tuple[str, list[str]]:
-    """As SQL: how far the true class's score lies below the top score, and each class's score less the top.
-
-    A flag's logit is the score of class 1 against a fixed 0. Measuring from the top keeps `exp` finite.
-    """
-    scores = ["0D", *_logits(head)] if head.is_flag else _logits(head)
-    top = f"greatest({', '.join(scores)})"
-    true_score = f"CASE {_target(head)} {' '.join(f'WHEN {at} THEN {score}' for at, score in enumerate(scores))} END"
-    return f"({top} - {true_score})", [f"({score} - {top})" for score in scores]
+def class_scores(head: Head) -> list[str]:
+    """One score per class, as SQL. A flag's logit is the score of class 1 against a fixed 0."""
+    return ["0D", *_logits(head)] if head.is_flag else _logits(head)
 
 
 def example_loss() -> Column:
-    """The sum of the five heads' cross-entropies."""
-    terms = (f"({miss} + ln({' + '.join(f'exp{gap}' for gap in gaps)}))" for miss, gaps in map(margins, HEADS))
+    """The sum of the five heads' cross-entropies. Scores are taken relative to the top one, so `exp` stays finite."""
+    terms = []
+    for head in HEADS:
+        scores = class_scores(head)
+        top, true_score = f"greatest({', '.join(scores)})", f"array({', '.join(scores)})[{_target(head)}]"
+        odds = " + ".join(f"exp({score} - {top})" for score in scores)
+        terms.append(f"({top} - {true_score} + ln({odds}))")
     return F.expr(" + ".join(terms))
 
 

@@ -1,5 +1,7 @@
 """Parts of file paths, and the rules that tell which files a job takes."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def stem(name: Column | str) -> Column:
 
 
 def suffix(name: Column | str) -> Column:
-    return F.lower(F.regexp_extract(name, _LAST_SUFFIX, 0))
+    return F.translate(F.regexp_extract(name, _LAST_SUFFIX, 0), ascii_uppercase, ascii_lowercase)
 
 
 def batch_of(name: Column | str) -> Column:

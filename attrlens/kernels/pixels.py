@@ -13,6 +13,8 @@ MAX_PIXELS = 1 << 28
 # Thousandths of red, green and blue in a grey value, and the lightest rounded grey that is foreground.
 GREY_WEIGHTS = np.array([299, 587, 114], np.float32)
 FOREGROUND_THRESHOLD = 240
+# Up to this many pixels, a mean that isn't a half misses it by 2^-15 or more: twice float32's error.
+_EXACT_IN_FLOAT32 = 1 << 14
 
 
 class Box(NamedTuple):
@@ -93,8 +95,9 @@ def _components(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 def crop_and_resize(pixels: np.ndarray, box: Box, width: int, height: int) -> np.ndarray:
     """Stretch a box to the given size. Each output value is the exact area mean, with halves rounded up."""
-    crop = pixels[box.y : box.y + box.h, box.x : box.x + box.w]
-    return _resample(crop, _overlaps(box.h, height), _overlaps(box.w, width), box.w * box.h)
+    crop, area = pixels[box.y : box.y + box.h, box.x : box.x + box.w], box.w * box.h
+    dtype = np.float32 if area <= _EXACT_IN_FLOAT32 else np.float64
+    return _resample(crop, _overlaps(box.h, height).astype(dtype), _overlaps(box.w, width).astype(dtype), area)
 
 
 def resize_bilinear(pixels: np.ndarray, width: int, height: int) -> np.ndarray:
@@ -106,8 +109,9 @@ def resize_bilinear(pixels: np.ndarray, width: int, height: int) -> np.ndarray:
 
 def _overlaps(source: int, target: int) -> np.ndarray:
     """Overlap of each target and source pixel, as whole numbers that sum to `source` in every row."""
-    covered = np.subtract.outer(np.arange(target + 1.0) * source, np.arange(float(source)) * target).clip(0, target)
-    return covered[1:] - covered[:-1]
+    edges = np.sort(np.concatenate([np.arange(source + 1) * target, np.arange(1, target) * source]))
+    cells = edges[:-1] // source * source + edges[:-1] // target
+    return np.bincount(cells, edges[1:] - edges[:-1]).reshape(target, source)
 
 
 def _triangles(source: int, target: int) -> np.ndarray:
@@ -118,7 +122,9 @@ def _triangles(source: int, target: int) -> np.ndarray:
 
 
 def _resample(pixels: np.ndarray, by_row: np.ndarray, by_column: np.ndarray, divisor: int) -> np.ndarray:
-    sums = by_row @ pixels.transpose(2, 0, 1).astype(np.float64, order="C") @ by_column.T
+    sums = by_row @ pixels.transpose(2, 0, 1).astype(by_row.dtype, order="C") @ by_column.T.copy()
     sums /= divisor
     sums += 0.5
-    return np.stack(sums.astype(np.uint8), axis=2)
+    resized = np.empty((len(by_row), len(by_column), 3), np.uint8)
+    resized[:, :, 0], resized[:, :, 1], resized[:, :, 2] = sums.astype(np.uint8)
+    return resized

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrlens.functions import decisions
-from attrlens.functions.records import as_rows, constant
+from attrlens.functions.records import as_rows, constant, record
 from attrlens.heads import HEADS
 from attrlens.session import checkpointed
 
@@ -26,19 +26,22 @@ _MAX_PASSES = 64
 
 def fit_temperatures(scored: DataFrame, lowest: float = 0.05, highest: float = 20.0, tolerance: float = 1e-7) -> DataFrame:
     """The loss-minimising temperature for each run's last epoch and each head, with the loss before and after."""
-    last_epochs = checkpointed(scored.groupBy("run_id").agg(F.max("epoch_no").alias("epoch_no")))
-    margins = checkpointed(_margins(scored.join(last_epochs, ["run_id", "epoch_no"], "left_semi")))
+    scored = checkpointed(scored.select("run_id", "epoch_no", "logits", "targets"))
+    last_epochs = scored.groupBy("run_id").agg(F.max("epoch_no").alias("epoch_no"))
+    few_runs = last_epochs.count() * len(HEADS) <= MAX_BROADCAST_BRACKETS
 
+    def per_run(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if few_runs else rows
+
+    margins = checkpointed(_margins(scored.join(per_run(last_epochs), ["run_id", "epoch_no"], "left_semi")))
     scales = sorted({1.0, *np.geomspace(1 / highest, 1 / lowest, _FIRST_PROBES).tolist()})
     brackets = _narrow(margins.withColumn("scales", constant(scales, "array<double>")))
     error = F.expr("(high.scale - low.scale) * least(abs(low.slope), abs(high.slope))")
     for _ in range(_MAX_PASSES):
-        n_brackets, n_open = brackets.agg(F.count("*"), F.count_if(error > tolerance)).first()
-        if not n_open:
+        if brackets.where(error > tolerance).isEmpty():
             break
         probes = brackets.select("run_id", "head", _next_scales().alias("scales"))
-        probes = F.broadcast(probes) if n_brackets <= MAX_BROADCAST_BRACKETS else probes
-        brackets = _narrow(margins.join(probes, ["run_id", "head"]))
+        brackets = _narrow(margins.join(per_run(probes), ["run_id", "head"]))
 
     best = F.when(F.col("low.loss") < F.col("high.loss"), F.col("low")).otherwise(F.col("high"))
     temperature = F.least(F.greatest(1 / best["scale"], F.lit(lowest)), F.lit(highest))
@@ -48,14 +51,14 @@ def fit_temperatures(scored: DataFrame, lowest: float = 0.05, highest: float = 2
 
 
 def _margins(scored: DataFrame) -> DataFrame:
-    """One row per example and head, with null gaps for the classes that the head lacks."""
+    """Per example and head: how far the true class's score misses the top one, and each class's gap to the top."""
     rows = []
     for head in HEADS:
-        miss, gaps = decisions.margins(head)
-        padded = gaps + ["double(NULL)"] * (_N_CLASSES - len(gaps))
-        fields = ", ".join(f"{gap} AS gap_{at}" for at, gap in enumerate(padded))
-        rows.append(F.expr(f"struct('{head.name}' AS head, {miss} AS miss, {fields})"))
-    return scored.select("run_id", as_rows(rows))
+        scores = F.expr(f"array({', '.join(decisions.class_scores(head))})")
+        rows.append(record(head=head.name, target=decisions.target(head), scores=scores))
+    gaps = (f"get(scores, {at}) - top AS gap_{at}" for at in range(_N_CLASSES))
+    by_head = scored.select("run_id", as_rows(rows)).withColumn("top", F.array_max("scores"))
+    return by_head.selectExpr("run_id", "head", "top - scores[target] AS miss", *gaps)
 
 
 def _narrow(margins: DataFrame) -> DataFrame:

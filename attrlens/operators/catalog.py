@@ -7,7 +7,7 @@ from attrlens.functions import names
 from attrlens.functions.records import as_rows, record
 from attrlens.heads import CATALOG_FLAGS, HAIR_COLORS, HAIR_LENGTHS, PREDICTION_VALUES
 from attrlens.operators.ordering import greatest_before, running_totals
-from attrlens.operators.partitioning import hot_keys
+from attrlens.operators.partitioning import hot_keys, prefiltered
 
 LOAD = ("modified_at", "file_name")
 LINE_ORDER = (*LOAD, "line_no")
@@ -31,9 +31,9 @@ def build_catalog(predictions: DataFrame) -> DataFrame:
 
 
 def labelled_catalog(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """The catalog rows of labelled images. If their names fit a broadcast, Spark filters before it aggregates."""
+    """Enough of the catalog to join it with the labels. Few images are labelled, so most rows needn't be compared."""
     labelled = labels.select(names.labelled_picture("filename").alias("image_name"))
-    return build_catalog(predictions).join(labelled, "image_name", "left_semi")
+    return build_catalog(prefiltered(predictions, labelled))
 
 
 def decoded(catalog: DataFrame) -> DataFrame:
@@ -53,8 +53,7 @@ def changes(stored: DataFrame, arrivals: DataFrame, whole_files: bool = False) -
     With `whole_files`, an arrival is a new copy of its file and beats a stored line of the same file and time.
     """
     newest = build_catalog(arrivals).select("image_name", F.struct(*_PREDICTION).alias("arrived"))
-    # The semi-join lets a small delivery pick its rows out of a large catalog without shuffling the catalog.
-    known = stored.join(arrivals.select("image_name").distinct(), "image_name", "left_semi")
+    known = prefiltered(stored, arrivals.select("image_name"))
     pairs = newest.join(known.select("image_name", F.struct(*_PREDICTION).alias("before")), "image_name", "left")
     arrived, before = (F.struct(*(f"{side}.{name}" for name in (LOAD if whole_files else LINE_ORDER))) for side in ("arrived", "before"))
     outcome = F.when(F.isnull("before"), "inserted").when(arrived >= before, "updated").otherwise("stale")

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from attrlens.session import task_count
 
+MAX_BROADCAST_BYTES = 64 << 20
+_HASH_ENTRY_BYTES = 64
+_SPLITS_PER_CORE = 3
 _MAX_LISTED_KEYS = 256
 _SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say too little about a key's share, and stand for a group of harmless size.
@@ -17,8 +20,8 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
 
 
 def widen(scan: DataFrame) -> DataFrame:
-    """Spread a scan by its first column if it has too few splits to occupy the cores; a large one isn't shuffled."""
-    if scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
+    """Spread a scan by its first column if it has too few splits to keep all cores busy. A large one isn't shuffled."""
+    if scan.rdd.getNumPartitions() >= _SPLITS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism:
         return scan
     return spread(scan, scan.columns[0])
 
@@ -30,6 +33,16 @@ def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isin(listed)) if len(listed) <= _MAX_LISTED_KEYS else rows.join(keys, key, "left_semi")
 
 
+def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that a later join with these one-column text keys would drop, if that needs no shuffle.
+
+    The keys are measured first. Should they be too large to broadcast, the rows are returned as they are.
+    """
+    (key,) = keys.columns
+    n_bytes = keys.agg(F.sum(F.octet_length(key) + _HASH_ENTRY_BYTES)).first()[0] or 0
+    return rows.join(F.broadcast(keys), key, "left_semi") if n_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 def hot_keys(rows: DataFrame, *key: str) -> Column | None:
     """A test for the keys that would fill half a task or more on their own; None if a sample shows none.
 
@@ -46,7 +59,7 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: list[str], unique_key
     """Left-join one lookup row per key, with the rows of hot keys dealt over all cores."""
     if hot is None:
         return rows.join(lookup, key, "left")
-    n_salts = F.when(hot, rows.sparkSession.sparkContext.defaultParallelism * 4).otherwise(1)
+    n_salts = F.when(hot, rows.sparkSession.sparkContext.defaultParallelism * _SPLITS_PER_CORE).otherwise(1)
     rows = rows.withColumn("_salt", F.pmod(F.hash(unique_key), n_salts))
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return rows.join(lookup, [*key, "_salt"], "left").drop("_salt")

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from attrlens.heads import CATALOG_FLAGS
 from attrlens.operators.catalog import CATALOG_ORDER, decoded
 from attrlens.operators.ordering import first_rows, number_rows
 from attrlens.operators.partitioning import hot_keys, salted_lookup
-from attrlens.session import checkpointed
+from attrlens.session import checkpointed, side_by_side
 
 _PAGE = ["combination", "page_limit", "page_offset"]
 # Ranges of result positions are joined on the stretches of this length that they touch.
@@ -101,13 +102,8 @@ def answer_requests(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     Requests are never joined with catalog rows. Each distinct page is answered once: counts per block of the
     catalog tell which blocks hold it, and only those are ranked.
     """
-    bounds = (bound.alias(name) for name, bound in filters.page_bounds().items())
-    asked = requests.select("request_id", filters.requested_combination().alias("combination"), *bounds)
-
-    rows = decoded(catalog).select(*CATALOG_ORDER, filters.own_combination().alias("own"))
-    rows = number_rows(rows, CATALOG_ORDER, "number").withColumn("block", F.floor(F.sqrt("number") / BLOCK_GROWTH))
+    asked, rows = side_by_side(catalog.sparkSession, partial(_asked_pages, requests), partial(_in_blocks, catalog))
     spans = checkpointed(_spans(rows))
-
     totals = dict(spans.groupBy("combination").max("stop").collect())
     n_matches = constant([totals.get(number, 0) for number in filters.COMBINATIONS.values()], "array<bigint>")
     asked = asked.withColumn("n_matches", F.coalesce(F.get(n_matches, "combination"), F.lit(0)))
@@ -122,11 +118,22 @@ def answer_requests(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", "image_name")))
     answers = entries.groupBy(*_PAGE).agg(in_order["image_name"].alias("image_names"))
 
-    answered = salted_lookup(asked.distinct(), answers, _PAGE, "request_id", hot_keys(asked, *_PAGE))
+    answered = salted_lookup(asked, answers, _PAGE, "request_id", hot_keys(asked, *_PAGE))
     image_names = F.when(accepted, F.coalesce("image_names", F.array())).alias("image_names")
     return answered.select("request_id", "page_limit", "page_offset", "n_matches", image_names)
 
 
+def _asked_pages(requests: DataFrame) -> DataFrame:
+    bounds = (bound.alias(name) for name, bound in filters.page_bounds().items())
+    asked = requests.select("request_id", filters.requested_combination().alias("combination"), *bounds)
+    return checkpointed(asked.distinct())
+
+
+def _in_blocks(catalog: DataFrame) -> DataFrame:
+    rows = decoded(catalog).select(*CATALOG_ORDER, filters.own_combination().alias("own"))
+    return number_rows(rows, CATALOG_ORDER, "number").withColumn("block", F.floor(F.sqrt("number") / BLOCK_GROWTH))
+
+
 def _spans(rows: DataFrame) -> DataFrame:
     """Per combination and block: the positions in the combination's result that the block holds."""
     own = rows.groupBy("block", "own").count()

@@ -19,17 +19,16 @@ def whole_outputs(logs: DataFrame) -> DataFrame:
 
     The logits are unpacked meanwhile, because fixed-width values let Spark drop repeats by hashing, not sorting.
     """
-    unpacked = logs.where(F.size("logits") == len(LABELS)).selectExpr(
-        *EPOCH, "filename", "step_no", *(f"get(logits, {at}) AS {name}" for at, name in enumerate(_LOGITS))
-    )
-    distinct = unpacked.where(" AND ".join(f"{name} IS NOT NULL" for name in _LOGITS)).dropDuplicates([*EPOCH, "filename"])
-    return distinct.select(*EPOCH, "filename", "step_no", F.array(*_LOGITS).alias("logits"))
+    unpacked = (F.expr(f"max(get(logits, {at})) AS {name}") for at, name in enumerate(_LOGITS))
+    distinct = logs.where(F.size("logits") == len(LABELS)).groupBy(*EPOCH, "filename", "step_no").agg(*unpacked)
+    whole = distinct.where(" AND ".join(f"{name} IS NOT NULL" for name in _LOGITS))
+    return whole.withColumn("logits", F.array(*_LOGITS)).drop(*_LOGITS)
 
 
 def scored_examples(logs: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct log rows with finite logits and complete labels, with their `targets`."""
-    finite = logs.where("array_min(logits) > float('-inf') AND array_max(logits) < float('inf')")
-    return whole_outputs(finite).join(complete_targets(labels).drop("image_name"), "filename")
+    finite = whole_outputs(logs).where("array_min(logits) > float('-inf') AND array_max(logits) < float('inf')")
+    return finite.join(complete_targets(labels).drop("image_name"), "filename")
 
 
 def accuracy_by_epoch(scored: DataFrame) -> DataFrame:

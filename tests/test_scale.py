@@ -98,7 +98,7 @@ def test_few_or_many_keys_select_the_same_rows_as_a_semi_join(spark, skewed, n_k
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark, plan_of):
-    assert "Exchange" not in plan_of(partitioning.widen(spark.range(100, numPartitions=8)))
+    assert "Exchange" not in plan_of(partitioning.widen(spark.range(100, numPartitions=24)))
     assert partitioning.widen(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == 8
 
 
