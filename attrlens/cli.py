@@ -96,7 +96,7 @@ def _predict(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 @_command("rescore")
 def _rescore(workspace: Workspace, _: argparse.Namespace) -> DataFrame:
     """Score all prepared pictures anew."""
-    return predict.rescore_everything(workspace).groupBy("batch").count()
+    return predict.rescore(workspace).groupBy("batch").count()
 
 
 @_command("backfill")
@@ -151,6 +151,14 @@ def _watch_annotations(workspace: Workspace, args: argparse.Namespace) -> DataFr
     return watch.poll_folder(workspace, args.folder)
 
 
+@_command("serve-requests", "folder", "--epochs", "--leave-out")
+def _serve_requests(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Do what the watchers asked for: retrain once if requested, then score all requested batches."""
+    annotation_files, raw_files = folders.annotation_files(workspace.spark, args.folder), _raw(workspace, args)
+    flows.retrain_if_requested(workspace, annotation_files, raw_files, settings=TrainingSettings(args.epochs))
+    return flows.score_requested(workspace, raw_files)
+
+
 @_command("stream-score", "folder", "--every", "--leave-out")
 def _stream_score(workspace: Workspace, args: argparse.Namespace) -> StreamingQuery:
     """Prepare, score and drift-check pictures as they arrive."""

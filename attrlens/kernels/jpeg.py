@@ -92,10 +92,11 @@ def _read_scan(header: bytes, coded: bytes, components: dict, codes: dict, inter
     else:
         grid = lead.blocks.shape[0] // lead.down, lead.blocks.shape[1] // lead.across
         rates = [(part.down, part.across) for part, _ in parts]
-    stretches = _RESTART.split(coded)
-    for stretch_no, units in enumerate(batched(np.ndindex(*grid), interval or grid[0] * grid[1])):
-        reader, levels = _Coefficients(stretches[stretch_no]), [0] * len(parts)
-        for (row, column), (part_no, (part, selector)) in product(units, enumerate(parts)):
+    stretches, interval = _RESTART.split(coded), interval or grid[0] * grid[1]
+    for unit_no, (row, column) in enumerate(np.ndindex(*grid)):
+        if unit_no % interval == 0:
+            reader, levels = _Coefficients(stretches[unit_no // interval]), [0] * len(parts)
+        for part_no, (part, selector) in enumerate(parts):
             down, across = rates[part_no]
             for y, x in product(range(down), range(across)):
                 block = memoryview(part.blocks[row * down + y, column * across + x])

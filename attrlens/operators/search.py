@@ -62,6 +62,16 @@ def result_page(catalog: DataFrame, search: Search) -> DataFrame:
     return page.select(F.col("image_name").alias("id"), "result_no", _image_url().alias("image_url"), *FACETS)
 
 
+def page_after(catalog: DataFrame, search: Search, last_seen: str | None) -> DataFrame:
+    """The page that follows an image; empty if the catalog lacks it.
+
+    Unlike an offset, this costs the same at any depth, and doesn't repeat rows when earlier ones come or go.
+    """
+    place = F.struct(*CATALOG_ORDER)
+    last_place = catalog.where(F.col("image_name") == last_seen).agg(F.max(place)).scalar()
+    return result_page(catalog.where(place > last_place), search)
+
+
 def all_pages(catalog: DataFrame, search: Search, page_size: int = PAGE_SIZE) -> DataFrame:
     numbered = number_rows(matches(catalog, search).select(*CATALOG_ORDER), CATALOG_ORDER, "number", total="total")
     return numbered.selectExpr(

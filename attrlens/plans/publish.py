@@ -32,11 +32,15 @@ def merge_into_catalog(workspace: Workspace, arrivals: DataFrame, whole_files: b
     return workspace.catalog.put(catalog.changes(workspace.catalog.read(), arrivals, whole_files), tag)
 
 
+def merge_files(workspace: Workspace, files: DataFrame, tag: str | None = None) -> DataFrame:
+    arrivals = checkpointed(prediction_files.prediction_rows(files))
+    return merge_into_catalog(workspace, arrivals, whole_files=True, tag=tag)
+
+
 def upsert_files(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Merge delivered files into the stored catalog, and return the whole catalog with each row's `outcome`."""
     before = workspace.catalog.read()
-    arrivals = checkpointed(prediction_files.prediction_rows(files))
-    changed = merge_into_catalog(workspace, arrivals, whole_files=True).drop("before")
+    changed = merge_files(workspace, files).drop("before")
     return changed.unionByName(before.join(changed, "image_name", "left_anti").withColumn("outcome", F.lit("kept")))
 
 

@@ -135,7 +135,7 @@ def publish_catalog_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.publish_metrics(Workspace.scratch(spark), catalog.build_catalog(Tables(spark, tables_dir)["prediction_rows"]))
 
 
-CATALOG_METRICS_SQL = f"""WITH {sql.catalog()}
+_METRICS = """
 SELECT 'total' AS metric, 'all' AS item, count(*) AS n_images FROM catalog
 UNION ALL SELECT 'feature', 'beard', count(*) FROM catalog WHERE beard
 UNION ALL SELECT 'feature', 'mustache', count(*) FROM catalog WHERE mustache
@@ -143,6 +143,18 @@ UNION ALL SELECT 'feature', 'glasses', count(*) FROM catalog WHERE glasses
 UNION ALL SELECT 'length', hair_length, count(*) FROM catalog WHERE hair_length IS NOT NULL GROUP BY hair_length
 UNION ALL SELECT 'color', hair_color, count(*) FROM catalog WHERE hair_color IS NOT NULL GROUP BY hair_color"""
 
+CATALOG_METRICS_SQL = f"WITH {sql.catalog()} {_METRICS}"
+
+
+def stream_prediction_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the catalog and its figures current as prediction files are delivered, with no refresh by hand."""
+    workspace = Workspace.scratch(spark)
+    monitors.follow_prediction_files(workspace, Tables(spark, tables_dir).stream("prediction_files"))
+    return workspace.catalog_metrics.read()
+
+
+DELIVERED_METRICS_SQL = f"WITH {_DELIVERED}, {sql.catalog('delivered')} {_METRICS}"
+
 
 def stream_catalog_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep per-batch catalog counts current from a stream of predictions, taking superseded ones back out."""

@@ -18,7 +18,7 @@ def predict_batch(spark: SparkSession, tables_dir: str, prefix: str = predict.DE
 
 def rescore_all_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the whole prepared store and replace every batch's predictions."""
-    stored = predict.rescore_everything(Tables(spark, tables_dir).workspace("prepared", "registry", "weights"))
+    stored = predict.rescore(Tables(spark, tables_dir).workspace("prepared", "registry", "weights"))
     return stored.select("image_name", "batch", "model_version", *PREDICTION_VALUES)
 
 

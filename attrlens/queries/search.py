@@ -9,6 +9,7 @@ from attrlens.operators.catalog import build_catalog
 from attrlens.operators.search import Search
 from attrlens.plans import publish
 from attrlens.queries import shared_sql as sql
+from attrlens.session import checkpointed
 from attrlens.sources.tables import Tables
 from attrlens.sources.workspace import Workspace
 from attrlens.streaming import monitors
@@ -27,10 +28,22 @@ def search_images(spark: SparkSession, tables_dir: str, request: Search = BEARD_
     return search.result_page(_catalog(spark, tables_dir), request)
 
 
-FIRST_PAGE_SQL = f"""WITH {sql.catalog()}
-SELECT image_name AS id, row_number() OVER (ORDER BY catalog_no) AS result_no, '/images/' || image_name AS image_url,
-       {", ".join(FACETS)}
-FROM catalog WHERE beard AND NOT glasses AND hair_length = 'short' QUALIFY result_no <= 20"""
+_PAGE = f"""WITH {sql.catalog()}
+SELECT image_name AS id, row_number() OVER (ORDER BY catalog_no) - {{offset}} AS result_no,
+       '/images/' || image_name AS image_url, {", ".join(FACETS)}
+FROM catalog WHERE beard AND NOT glasses AND hair_length = 'short' QUALIFY result_no BETWEEN 1 AND 20"""
+
+FIRST_PAGE_SQL = _PAGE.format(offset=0)
+
+
+def search_next_page(spark: SparkSession, tables_dir: str, request: Search = BEARD_AND_SHORT_HAIR) -> DataFrame:
+    """Scroll on from the last image of a search's first page, by that image's place rather than by an offset."""
+    catalog = checkpointed(_catalog(spark, tables_dir))
+    first_page = search.result_page(catalog, request)
+    return search.page_after(catalog, request, first_page.selectExpr("max_by(id, result_no)").first()[0])
+
+
+SECOND_PAGE_SQL = _PAGE.format(offset=20)
 
 
 def paginate_search_results(spark: SparkSession, tables_dir: str, request: Search = WITH_MUSTACHE) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrlens.operators import watching
-from attrlens.plans import watch
+from attrlens.operators import drift, watching
+from attrlens.plans import flows, watch
 from attrlens.queries import shared_sql as sql
 from attrlens.sources.tables import Tables
 from attrlens.sources.workspace import Workspace
@@ -36,6 +36,15 @@ SELECT batch, detected_at, count(*) AS n_files_seen FROM sightings
 WHERE arrived_at <= detected_at AND NOT list_contains(string_split('{HANDLED_BATCHES}', ','), batch) GROUP BY ALL"""
 
 
+def score_requested_batches(spark: SparkSession, tables_dir: str, handled: str = HANDLED_BATCHES) -> DataFrame:
+    """Poll for new batches, then prepare, score and drift-check them all in one pass; gives a verdict for each."""
+    tables = Tables(spark, tables_dir)
+    workspace = tables.workspace("labels", "prepared", "registry", "weights")
+    watch.seed_ledger(workspace, handled)
+    watch.request_new_batches(workspace, tables["raw_images"])
+    return drift.verdicts(flows.score_requested(workspace, tables["raw_images"]))
+
+
 def stream_new_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watch arriving picture files and announce each batch once, the first time it is seen."""
     workspace = Workspace.scratch(spark)

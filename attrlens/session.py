@@ -15,7 +15,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Without a master, the one given to spark-submit applies."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+    }
     builder = SparkSession.builder.appName("attrlens").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from attrlens.operators import catalog, drift, search_log
+from attrlens.operators.partitioning import widen
 from attrlens.plans import publish
 from attrlens.sources.workspace import Workspace
 from attrlens.streaming.runner import for_each_delivery
@@ -23,6 +24,16 @@ def maintain_catalog(
     return for_each_delivery(workspace, "catalog", predictions, handle, every)
 
 
+def follow_prediction_files(workspace: Workspace, files: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Merge arriving prediction files into `catalog`, and republish `catalog_metrics` after each delivery."""
+
+    def handle(rows: DataFrame, tag: str) -> None:
+        publish.merge_files(workspace, widen(rows), tag)
+        publish.publish_metrics(workspace, workspace.catalog.read())
+
+    return for_each_delivery(workspace, "prediction_files", files, handle, every)
+
+
 def track_drift(workspace: Workspace, predictions: DataFrame, every: str | None = None) -> StreamingQuery:
     """Replace the report of each file that a delivery touches. The state is four counters per file."""
     baseline = drift.flag_baseline(workspace.labels.read())

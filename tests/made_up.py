@@ -84,6 +84,7 @@ def awkward_rows(small_tables: str) -> dict[str, list[tuple]]:
         for name in ("prepared_images", "label_sheet", "model_versions", "model_weights")
     }
     stems = ["", " s1_ padded ", 's1_"quoted", too', "s1_line\nbreak", "s10_#\\", "S8_顔", "s8_\U0001f600", "s8_～", "null"]
+    stems += ["cr\ronly", "cr\r\nlf", "#first", '""', "\0nul", "\ttab\t", "\N{BYTE ORDER MARK}mark", "long" * 9000]
     labels = [(stem, *(chance.choice([0, 0, 1]) for _ in range(11))) for stem in stems]
     labels += [(f"s2_{n}", *(chance.choice([0, 0, 1] * 5 + [None, 2, 2**31 - 1]) for _ in range(11))) for n in range(40)]
     names = [f"{row[0]}.png" for row in labels]

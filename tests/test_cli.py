@@ -49,6 +49,19 @@ def test_the_watchers_notice_new_files(command, data_folder):
     assert list(keyed(command("watch-batches", data_folder))) == ["new"]
 
 
+def test_requests_wait_for_a_model_and_are_served_once(command, data_folder):
+    command("watch-annotations", data_folder)
+    requested = keyed(command("watch-batches", data_folder, "--handled", "s8"))
+    assert command("serve-requests", data_folder).isEmpty()
+
+    Path(data_folder, "new_1.csv").write_text("hair,1")
+    command("watch-annotations", data_folder)
+    reported = {row.file_name for row in command("serve-requests", data_folder, "--epochs", "1").collect()}
+    assert reported and reported <= {f"predictions_{batch}.csv" for batch in requested}
+    assert command("serve-requests", data_folder).isEmpty()
+    assert len(list(Path(data_folder, "workspace", "registry").iterdir())) == 1
+
+
 def test_a_folder_of_loose_files_can_be_streamed(command, data_folder):
     command("stream-all", data_folder, "--epochs", "1")
     assert keyed(command("refresh"), 2)["total", "all"] > (0,)

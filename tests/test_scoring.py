@@ -9,12 +9,12 @@ import pytest
 
 from attrlens.operators import models
 from attrlens.plans import flows, predict, publish
-from attrlens.queries import scoring
+from attrlens.queries import scoring, watching
 from attrlens.sources import exports
 from attrlens.sources.tables import Tables
 from attrlens.sources.workspace import Workspace
 from tests import plain
-from tests.comparison import keyed, table_rows
+from tests.comparison import keyed, run_sql, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,17 @@ def predictions(logits) -> dict[str, tuple]:
     return {name: plain.published(logits[name]) for name in sorted(logits) if plain.is_picture(name)}
 
 
+@pytest.fixture(scope="module")
+def all_predictions(small_tables, predictions) -> dict[str, tuple]:
+    """Once the pending raw pictures are prepared too."""
+    layers, stored, added = plain.registered_model(small_tables, "10"), plain.prepared_pixels(small_tables), {}
+    for row in sorted(table_rows(small_tables, "raw_images"), key=lambda row: row["file_path"]):
+        name, pixels = row["file_path"].split("/")[-1], plain.normalized(row["file_bytes"])
+        if plain.is_picture(name) and name not in stored and pixels is not None:
+            added.setdefault(name, plain.published(plain.logits(layers, pixels)))
+    return predictions | added
+
+
 @pytest.fixture
 def stocked(spark, small_tables) -> Workspace:
     return Tables(spark, small_tables).workspace("labels", "prepared", "registry", "weights")
@@ -109,13 +120,18 @@ def test_stream_score_arrivals(spark, small_tables):
     assert keyed(scoring.stream_score_arrivals(spark, small_tables)) == {path: (*row, drifted[row[0]]) for path, row in expected.items()}
 
 
-def test_preprocess_predict_drift(spark, small_tables, predictions):
-    layers, stored, added = plain.registered_model(small_tables, "10"), plain.prepared_pixels(small_tables), {}
-    for row in sorted(table_rows(small_tables, "raw_images"), key=lambda row: row["file_path"]):
-        name, pixels = row["file_path"].split("/")[-1], plain.normalized(row["file_bytes"])
-        if plain.is_picture(name) and name not in stored and pixels is not None:
-            added.setdefault(name, plain.published(plain.logits(layers, pixels)))
-    flags = [values[:3] for name, values in (predictions | added).items() if name.startswith("s8")]
+def test_score_requested_batches(spark, small_tables, all_predictions):
+    expected = {}
+    for batch in run_sql(small_tables, watching.NEW_BATCHES_SQL)["batch"].to_pylist():
+        if flags := [values[:3] for name, values in all_predictions.items() if plain.batch(name) == batch]:
+            expected[f"predictions_{batch}.csv"] = (len(flags), plain.has_drifted(small_tables, flags))
+    verdicts = watching.score_requested_batches(spark, small_tables)
+    assert expected and keyed(verdicts.select("file_name", "n_current", "dataset_drift")) == expected
+
+
+def test_preprocess_predict_drift(spark, small_tables, predictions, all_predictions):
+    added = all_predictions.keys() - predictions.keys()
+    flags = [values[:3] for name, values in all_predictions.items() if name.startswith("s8")]
     report = scoring.preprocess_predict_drift(spark, small_tables)
     assert keyed(report.select("feature", "n_new_images", "n_current", "current_ones", "dataset_drift")) == {
         flag: (len(added), len(flags), ones, plain.has_drifted(small_tables, flags))
@@ -136,8 +152,8 @@ def test_a_prefix_replaces_only_its_own_file_and_an_empty_result_none(stocked, p
 def test_reruns_leave_each_image_once_and_feed_the_catalog(stocked, predictions):
     predict.backfill(stocked)
     assert predict.backfill(stocked).isEmpty()
-    predict.rescore_everything(stocked)
-    predict.rescore_everything(stocked)
+    predict.rescore(stocked)
+    predict.rescore(stocked)
     assert sorted(row.image_name for row in stocked.predictions.read().collect()) == list(predictions)
     assert keyed(publish.refresh_catalog(stocked).drop("file_name", "modified_at", "line_no")) == predictions
 
@@ -150,7 +166,7 @@ def test_the_flow_gives_the_same_report_when_run_again(spark, small_tables, stoc
 
 def test_unreadable_pictures_are_reported_and_small_ones_resized(spark, awkward_tables):
     workspace = Tables(spark, awkward_tables).workspace("prepared", "registry", "weights")
-    assert "s1_small.JPEG" in keyed(predict.rescore_everything(workspace))
+    assert "s1_small.JPEG" in keyed(predict.rescore(workspace))
     assert "s8_x.png" in keyed(workspace.table("unscored_pictures").read())
 
 

@@ -134,7 +134,7 @@ def test_resume_training(spark, small_tables):
 
 
 def test_averaging_in_a_tree_over_several_legs_equals_averaging_at_once(spark, small_tables, monkeypatch):
-    settings = TrainingSettings(epochs=1, batch_size=2, max_workers=5, min_steps_per_leg=1, max_steps_per_leg=2)
+    settings = TrainingSettings(epochs=1, batch_size=2, max_workers=5, max_steps_per_leg=2)
     flat, tree = (Tables(spark, small_tables).workspace("labels", "prepared") for _ in range(2))
     train.train_network(flat, settings, measure=False)
     monkeypatch.setattr(training, "FAN_IN", 2)
