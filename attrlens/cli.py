@@ -183,10 +183,20 @@ def _compact(workspace: Workspace, args: argparse.Namespace) -> str:
 @_command("query", "name")
 def _query(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Run a named query over the --tables folder, and store its result under results/."""
-    for module in _QUERY_MODULES:
-        if args.tables and inspect.isfunction(query := getattr(module, args.name, None)):
-            return workspace.table(f"results/{args.name}").replace(query(workspace.spark, args.tables))
-    raise SystemExit(f"Need --tables and the name of a query, not {args.name!r}")
+    query = named_queries().get(args.name)
+    if not (query and args.tables):
+        raise SystemExit(f"Give --tables and one of: {', '.join(named_queries())}")
+    return workspace.table(f"results/{args.name}").replace(query(workspace.spark, args.tables))
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that the query modules define."""
+    return {
+        name: function
+        for module in _QUERY_MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | StreamingQuery | str:

@@ -53,8 +53,12 @@ def encode(pixels: np.ndarray) -> bytes:
     height, width, _ = pixels.shape
     lines = np.zeros((height, 1 + width * 3), np.uint8)
     lines[:, 1:] = pixels.reshape(height, -1)
-    chunks = (b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0), b"IDAT" + zlib.compress(lines, 1), b"IEND")
-    return SIGNATURE + b"".join((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in chunks)
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    return SIGNATURE + _framed(b"IHDR", header) + _framed(b"IDAT", zlib.compress(lines, 1)) + _framed(b"IEND", b"")
+
+
+def _framed(kind: bytes, content: bytes) -> bytes:
+    return len(content).to_bytes(4) + kind + content + zlib.crc32(kind + content).to_bytes(4)
 
 
 def _chunks(data: bytes) -> dict[bytes, bytearray]:

@@ -36,7 +36,8 @@ def first_png_files(files: DataFrame, max_files: int) -> DataFrame:
 
 def with_prefix(prepared: DataFrame, prefix: str, exact: bool = False) -> DataFrame:
     """The pictures that a prefix selects. `s1` also takes batch `s10`, unless `exact` is set."""
-    return prepared.where(F.col("image_name").startswith(f"{prefix}_" if exact else prefix) & names.is_picture("image_name"))
+    start = f"{prefix}_" if exact else prefix
+    return prepared.where(F.col("image_name").startswith(start) & names.is_picture("image_name"))
 
 
 def scoring_order(prepared: DataFrame, prefix: str) -> DataFrame:
@@ -48,7 +49,9 @@ def scoring_order(prepared: DataFrame, prefix: str) -> DataFrame:
 def pending_names(files: DataFrame, prepared: DataFrame) -> DataFrame:
     """One row per raw picture name that the prepared store lacks."""
     waiting = picture_files(files).groupBy("image_name").agg(
-        F.min("file_path").alias("file_path"), F.count("*").alias("n_files"), F.min("modified_at").alias("waiting_since")
+        F.min("file_path").alias("file_path"), F.count("*").alias("n_files"), F.min("modified_at").alias(
+            "waiting_since"
+        )
     )
     return waiting.join(prepared, "image_name", "left_anti")
 

@@ -24,7 +24,9 @@ _PROBE_OFFSETS = (-1 / 8, -1 / 64, -1 / 1024, 0, 1 / 1024, 1 / 64, 1 / 8)
 _MAX_PASSES = 64
 
 
-def fit_temperatures(scored: DataFrame, lowest: float = 0.05, highest: float = 20.0, tolerance: float = 1e-7) -> DataFrame:
+def fit_temperatures(
+    scored: DataFrame, lowest: float = 0.05, highest: float = 20.0, tolerance: float = 1e-7
+) -> DataFrame:
     """The loss-minimising temperature for each run's last epoch and each head, with the loss before and after."""
     scored = checkpointed(scored.select("run_id", "epoch_no", "logits", "targets"))
     last_epochs = scored.groupBy("run_id").agg(F.max("epoch_no").alias("epoch_no"))
@@ -44,10 +46,8 @@ def fit_temperatures(scored: DataFrame, lowest: float = 0.05, highest: float = 2
         brackets = _narrow(margins.join(per_run(probes), ["run_id", "head"]))
 
     best = F.when(F.col("low.loss") < F.col("high.loss"), F.col("low")).otherwise(F.col("high"))
-    temperature = F.least(F.greatest(1 / best["scale"], F.lit(lowest)), F.lit(highest))
-    return brackets.select(
-        "run_id", "head", "n_examples", temperature.alias("temperature"), "loss_before", best["loss"].alias("loss_after")
-    )
+    temperature = F.least(F.greatest(1 / best["scale"], F.lit(lowest)), F.lit(highest)).alias("temperature")
+    return brackets.select("run_id", "head", "n_examples", temperature, "loss_before", best["loss"].alias("loss_after"))
 
 
 def _margins(scored: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def newest_per_image(predictions: DataFrame) -> DataFrame:
 
     As an aggregate this is combined within each task first, so a name that fills the table costs one row per task.
     """
-    newest = _named(predictions).groupBy("image_name").agg(F.max(F.struct(*_PREDICTION)).alias("row"), F.count("*").alias("n_rows"))
+    last_row = F.max(F.struct(*_PREDICTION)).alias("row")
+    newest = _named(predictions).groupBy("image_name").agg(last_row, F.count("*").alias("n_rows"))
     fields = ("file_name", "modified_at", "line_no", *PREDICTION_VALUES)
     return newest.select("image_name", *(f"row.{name}" for name in fields), "n_rows")
 
@@ -55,7 +56,9 @@ def changes(stored: DataFrame, arrivals: DataFrame, whole_files: bool = False) -
     newest = build_catalog(arrivals).select("image_name", F.struct(*_PREDICTION).alias("arrived"))
     known = prefiltered(stored, arrivals.select("image_name"))
     pairs = newest.join(known.select("image_name", F.struct(*_PREDICTION).alias("before")), "image_name", "left")
-    arrived, before = (F.struct(*(f"{side}.{name}" for name in (LOAD if whole_files else LINE_ORDER))) for side in ("arrived", "before"))
+    order = LOAD if whole_files else LINE_ORDER
+    arrived = F.struct(*(f"arrived.{name}" for name in order))
+    before = F.struct(*(f"before.{name}" for name in order))
     outcome = F.when(F.isnull("before"), "inserted").when(arrived >= before, "updated").otherwise("stale")
     winner = F.when(outcome == "stale", F.col("before")).otherwise(F.col("arrived"))
     decided = pairs.select("image_name", winner.alias("row"), outcome.alias("outcome"), "before")
@@ -108,7 +111,9 @@ def rescoring_changes(predictions: DataFrame) -> DataFrame:
         return F.coalesce(F.col(value).cast("string"), F.lit("null")).alias(value)
 
     rescorings = _with_previous(predictions.select("image_name", *_PREDICTION)).where(F.isnotnull("previous"))
-    moves = (record(feature=name, old_value=F.col(f"previous.{name}"), new_value=F.col(name)) for name in PREDICTION_VALUES)
+    moves = (
+        record(feature=name, old_value=F.col(f"previous.{name}"), new_value=F.col(name)) for name in PREDICTION_VALUES
+    )
     counts = rescorings.select("image_name", as_rows(moves)).groupBy("feature", "old_value", "new_value").agg(
         F.count("*").alias("n_rescorings"), F.count_distinct("image_name").alias("n_images")
     )

@@ -47,6 +47,8 @@ def merge_labels(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     both = stored.select("filename", F.struct(*LABELS).alias("old")).join(
         incoming.select("filename", F.struct(*LABELS).alias("new")), "filename", "full"
     )
-    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged")
-    merged = both.select("filename", F.coalesce(new, old).alias("labels"), outcome.otherwise("updated").alias("outcome"))
+    outcome = (
+        F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged").otherwise("updated")
+    )
+    merged = both.withColumns({"labels": F.coalesce(new, old), "outcome": outcome})
     return merged.select("filename", "labels.*", "outcome")

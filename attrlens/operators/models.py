@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from attrlens import schemas
-from attrlens.functions.records import record
 from attrlens.kernels import network
 
 MODEL_NAME = "face_attributes"
@@ -28,9 +27,9 @@ def numbered_versions(registry: DataFrame) -> DataFrame:
 
 def latest_versions(registry: DataFrame) -> DataFrame:
     """Each model's highest version by number, so that 10 beats 9."""
-    entry = record(rank=-F.col("number"), text=F.col("model_version"), model_uri=F.col("model_uri"), run_id=F.col("run_id"))
-    latest = numbered_versions(registry).groupBy("model_name").agg(F.min(entry).alias("top"), F.count("*").alias("n_versions"))
-    return latest.select("model_name", (-F.col("top.rank")).alias("model_version"), "top.model_uri", "top.run_id", "n_versions")
+    top = F.expr("min(struct(-number AS rank, model_version, model_uri, run_id)) AS top")
+    latest = numbered_versions(registry).groupBy("model_name").agg(top, F.count("*").alias("n_versions"))
+    return latest.selectExpr("model_name", "-top.rank AS model_version", "top.model_uri", "top.run_id", "n_versions")
 
 
 def newest_entries(registry: DataFrame, count: int, name: str = MODEL_NAME) -> list[Row]:
@@ -47,9 +46,11 @@ def highest_version(registry: DataFrame, name: str = MODEL_NAME) -> int:
 
 def newest_models(registry: DataFrame, weights: DataFrame, count: int, name: str = MODEL_NAME) -> list[Model | None]:
     """A model's highest versions, newest first; None for one that doesn't exist or lacks weights."""
-    loaded = [(entry.number, load_parameters(weights, entry.model_uri)) for entry in newest_entries(registry, count, name)]
-    models = [None if parameters is None else Model(version, parameters) for version, parameters in loaded]
-    return models + [None] * (count - len(models))
+    models = [None] * count
+    for place, entry in enumerate(newest_entries(registry, count, name)):
+        if (parameters := load_parameters(weights, entry.model_uri)) is not None:
+            models[place] = Model(entry.number, parameters)
+    return models
 
 
 def newest_model(registry: DataFrame, weights: DataFrame, name: str = MODEL_NAME) -> Model | None:
@@ -62,10 +63,10 @@ def load_parameters(weights: DataFrame, model_uri: str) -> np.ndarray | None:
     Only rows that fit the network are fetched, so the transfer is bounded by its size of 9 MB.
     """
     fits_network = " OR ".join(
-        f"(layer_name = '{layer.name}' AND unit_no BETWEEN 0 AND {layer.n_units - 1} AND size(weights) = {layer.n_inputs})"
+        f"(layer_name = '{layer.name}' AND unit_no < {layer.n_units} AND size(weights) = {layer.n_inputs})"
         for layer in network.LAYERS
     )
-    units = weights.where((F.col("model_uri") == model_uri) & F.expr(fits_network)).drop("model_uri").toArrow()
+    units = weights.where(F.col("model_uri") == model_uri).where("unit_no >= 0").where(fits_network).toArrow()
     places = list(zip(units["layer_name"].to_pylist(), units["unit_no"].to_pylist()))
     if len(set(places)) < _N_UNITS or any(chunk.values.null_count for chunk in units["weights"].chunks):
         return None

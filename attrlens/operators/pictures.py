@@ -50,7 +50,8 @@ def decode(files: DataFrame) -> DataFrame:
     def describe(picture: np.ndarray) -> tuple:
         return *picture.shape[:2], picture.tobytes(), _digest(picture)
 
-    return map_pictures(files, describe, height=pa.int32(), width=pa.int32(), pixels=pa.binary(), pixels_md5=pa.string())
+    added = {"height": pa.int32(), "width": pa.int32(), "pixels": pa.binary(), "pixels_md5": pa.string()}
+    return map_pictures(files, describe, **added)
 
 
 def foreground_boxes(files: DataFrame, threshold: int = pixels.FOREGROUND_THRESHOLD) -> DataFrame:

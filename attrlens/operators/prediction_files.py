@@ -48,7 +48,8 @@ def _inspected(files: DataFrame) -> DataFrame:
              ELSE '{LOADED}' END""")
     places = ", ".join(f"int(array_position(header, '{name}') - 1)" for name in _COLUMNS)
     parsed = files.select("file_name", "modified_at", records).withColumn("header", F.get("records", 0))
-    return parsed.withColumns({"status": F.when(wanted, verdict).otherwise("ignored"), "places": F.expr(f"array({places})")})
+    status = F.when(wanted, verdict).otherwise("ignored")
+    return parsed.withColumns({"status": status, "places": F.expr(f"array({places})")})
 
 
 def _lines(files: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ class Refit(NamedTuple):
     losses: list[float]
 
 
-def refit_output_layers(files: DataFrame, parameters: np.ndarray, n_steps: int = 20, rate: float = 0.001) -> Refit | None:
+def refit_output_layers(
+    files: DataFrame, parameters: np.ndarray, n_steps: int = 20, rate: float = 0.001
+) -> Refit | None:
     """Fit to labelled picture files; None without an example. `losses` starts before the first step.
 
     The other layers don't change, so each picture passes through them once and only their output is kept.

@@ -41,7 +41,9 @@ def run_networks(
         if source == "pixels":
             return None if data is None else as_picture(data)
         picture = pixels.decode(data)
-        return pixels.resize_bilinear(picture, SIDE, SIDE) if picture is not None and (resize or fits(picture)) else None
+        if picture is None or not (resize or fits(picture)):
+            return None
+        return pixels.resize_bilinear(picture, SIDE, SIDE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         networks = {column: Network(values) for column, values in shared.value.items()}
@@ -84,6 +86,5 @@ def sampled_flag_shares(prepared: DataFrame, model: Model | None, per_batch: int
     files = spread(prepared.join(drawn, "image_name"), "image_name").select("batch", "file_bytes")
     flag_shares = (F.avg(decisions.decision(head)).alias(f"share_{head.name}") for head in HEADS if head.is_flag)
     shares = score(files, model).groupBy("batch").agg(*flag_shares)
-    n_images = F.count("*")
-    sizes = listing.groupBy("batch").agg(n_images.alias("n_images"), F.least(n_images, F.lit(per_batch)).alias("n_sampled"))
-    return sizes.join(shares, "batch", "left")
+    sizes = listing.groupBy("batch").agg(F.count("*").alias("n_images"))
+    return sizes.withColumn("n_sampled", F.least("n_images", F.lit(per_batch))).join(shares, "batch", "left")

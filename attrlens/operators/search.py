@@ -38,7 +38,7 @@ class Search:
 
     def page_bounds(self) -> tuple[int, int]:
         """Limit and offset. One unreadable number resets both; a negative one is rejected."""
-        texts = [str(default if text is None else text) for text, default in ((self.limit, PAGE_SIZE), (self.offset, 0))]
+        texts = str(PAGE_SIZE) if self.limit is None else self.limit, "0" if self.offset is None else self.offset
         if not all(re.fullmatch(filters.PAGE_NUMBER, text) for text in texts):
             return PAGE_SIZE, 0
         limit, offset = map(int, texts)
@@ -86,7 +86,9 @@ def result_documents(catalog: DataFrame) -> DataFrame:
     """The nested form that the gallery reads."""
     result = F.struct(*CATALOG_FLAGS, F.col("hair_length").alias("hairLength"), F.col("hair_color").alias("hairColor"))
     return decoded(catalog).select(
-        F.col("image_name").alias("id"), _image_url().alias("imageUrl"), F.array(record(result=result)).alias("processeds")
+        F.col("image_name").alias("id"),
+        _image_url().alias("imageUrl"),
+        F.array(record(result=result)).alias("processeds"),
     )
 
 

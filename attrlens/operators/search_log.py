@@ -32,6 +32,7 @@ def frequent_combinations(requests: DataFrame, min_percent: float = 1) -> DataFr
     Dropping repeats is the costly step and can't be avoided. After it, exact counts cost no more than a sketch.
     """
     effective = (filters.effective_filter(facet, F.col(facet)).alias(facet) for facet in filters.FACETS)
-    counts = requests.select("request_id", *effective).distinct().groupBy(*filters.FACETS).agg(F.count("*").alias("n_requests"))
+    distinct = requests.select("request_id", *effective).distinct()
+    counts = distinct.groupBy(*filters.FACETS).agg(F.count("*").alias("n_requests"))
     counts = counts.withColumn("n_total", counts.select(F.sum("n_requests")).scalar())
     return counts.where(F.col("n_requests") * 100 >= F.col("n_total") * min_percent)

@@ -37,7 +37,8 @@ def accuracy_by_epoch(scored: DataFrame) -> DataFrame:
 
 def loss_by_epoch(scored: DataFrame) -> DataFrame:
     """The mean over examples, and the mean over mini-batch means that a training loop prints."""
-    steps = scored.groupBy(*EPOCH, "step_no").agg(F.count("*").alias("size"), F.sum(decisions.example_loss()).alias("sum"))
+    loss_sum = F.sum(decisions.example_loss()).alias("sum")
+    steps = scored.groupBy(*EPOCH, "step_no").agg(F.count("*").alias("size"), loss_sum)
     return steps.groupBy(*EPOCH).agg(
         F.sum("size").alias("n_examples"),
         F.count("*").alias("n_steps"),
@@ -46,11 +47,14 @@ def loss_by_epoch(scored: DataFrame) -> DataFrame:
     )
 
 
-def loss_quantiles(scored: DataFrame, percents: tuple[int, ...] = (50, 90, 99), rank_error: float = 0.0005) -> DataFrame:
+def loss_quantiles(
+    scored: DataFrame, percents: tuple[int, ...] = (50, 90, 99), rank_error: float = 0.0005
+) -> DataFrame:
     sketch = F.percentile_approx("loss", [percent / 100 for percent in percents], int(1 / rank_error))
     losses = scored.select(*EPOCH, decisions.example_loss().alias("loss"))
     quantiles = losses.groupBy(*EPOCH).agg(F.count("loss").alias("n_examples"), sketch.alias("quantiles"))
-    return quantiles.withColumns({f"p{percent}": F.col("quantiles")[at] for at, percent in enumerate(percents)}).drop("quantiles")
+    columns = (F.col("quantiles")[at].alias(f"p{percent}") for at, percent in enumerate(percents))
+    return quantiles.select(*EPOCH, "n_examples", *columns)
 
 
 def rank_runs(scored: DataFrame) -> DataFrame:
@@ -80,6 +84,7 @@ def assign_versions(runs: DataFrame, registry: DataFrame, name: str = models.MOD
     runs = runs.join(own.groupBy("run_id").agg(F.max("number").alias("held")), "run_id", "left")
     runs = runs.withColumn("passed_over", F.col("held").isNotNull() | ~F.col("complete"))
     queued = number_rows(runs, ["passed_over", "finished_at", "run_id"], "place")
-    version = F.when(F.col("passed_over"), F.col("held")).otherwise(F.col("place") + models.highest_version(registry, name))
+    next_free = F.col("place") + models.highest_version(registry, name)
+    version = F.when(F.col("passed_over"), F.col("held")).otherwise(next_free)
     assigned = queued.withColumns({"model_version": version, "newly_registered": ~F.col("passed_over")})
     return assigned.drop("held", "passed_over", "place")

@@ -27,7 +27,9 @@ def publish_metrics(workspace: Workspace, current: DataFrame) -> DataFrame:
     return workspace.catalog_metrics.replace(catalog.metrics(current))
 
 
-def merge_into_catalog(workspace: Workspace, arrivals: DataFrame, whole_files: bool, tag: str | None = None) -> DataFrame:
+def merge_into_catalog(
+    workspace: Workspace, arrivals: DataFrame, whole_files: bool, tag: str | None = None
+) -> DataFrame:
     """Merge prediction rows into the stored catalog, writing only the names that arrive. Returns the changes."""
     return workspace.catalog.put(catalog.changes(workspace.catalog.read(), arrivals, whole_files), tag)
 

@@ -33,7 +33,8 @@ def request_new_batches(workspace: Workspace, files: DataFrame) -> DataFrame:
 
 def seed_counts(workspace: Workspace, counts: dict[str, int]) -> None:
     """Set the remembered count of some folders. From 0, a folder's first positive count retrains."""
-    seeded = workspace.rows(schemas.FOLDER_POLLS, *({"folder": folder, "n_files": count} for folder, count in counts.items()))
+    entries = ({"folder": folder, "n_files": count} for folder, count in counts.items())
+    seeded = workspace.rows(schemas.FOLDER_POLLS, *entries)
     others = _catch_up(workspace).join(seeded, "folder", "left_anti")
     workspace.folder_counts.replace(seeded.unionByName(others))
 

@@ -58,7 +58,8 @@ good AS (
       AND {" AND ".join(f"{head.published_as} BETWEEN 0 AND {head.n_classes - 1}" for head in HEADS)}
     GROUP BY file_name)
 SELECT file_name, status, CASE WHEN status = 'loaded' THEN len(records) - 1 END AS n_rows,
-       CASE WHEN status = 'loaded' THEN 5 - len(list_intersect(header, {list(PREDICTION_VALUES)})) END AS n_missing_columns,
+       CASE WHEN status = 'loaded'
+            THEN 5 - len(list_intersect(header, {list(PREDICTION_VALUES)})) END AS n_missing_columns,
        n_rows - coalesce(n_good, 0) AS n_bad_rows
 FROM files LEFT JOIN good USING (file_name)"""
 
@@ -132,7 +133,8 @@ FROM catalog JOIN (SELECT image_name, count(*) AS n_rows FROM prediction_rows GR
 
 def publish_catalog_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the catalog's size, its counts per feature, and its hair length and colour distributions."""
-    return publish.publish_metrics(Workspace.scratch(spark), catalog.build_catalog(Tables(spark, tables_dir)["prediction_rows"]))
+    current = catalog.build_catalog(Tables(spark, tables_dir)["prediction_rows"])
+    return publish.publish_metrics(Workspace.scratch(spark), current)
 
 
 _METRICS = """
@@ -201,7 +203,8 @@ cells AS (
     FROM prediction_rows UNPIVOT INCLUDE NULLS (code FOR feature IN ({sql.VALUE_COLUMNS}))
     WHERE image_name IS NOT NULL)
 SELECT feature, old_value, new_value, count(*) AS n_rescorings, count(DISTINCT image_name) AS n_images
-FROM (SELECT *, lag(new_value) OVER (PARTITION BY image_name, feature ORDER BY modified_at, file_name, line_no) AS old_value
+FROM (SELECT *, lag(new_value) OVER (PARTITION BY image_name, feature
+                                     ORDER BY modified_at, file_name, line_no) AS old_value
       FROM cells)
 WHERE old_value IS NOT NULL GROUP BY ALL"""
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrlens.functions import names
-from attrlens.operators import catalog, drift
+from attrlens.operators import drift
 from attrlens.plans import monitor
 from attrlens.plans.predict import DEFAULT_PREFIX
 from attrlens.queries import shared_sql as sql
@@ -24,8 +24,8 @@ def _chi_square_tail(statistic: str, degrees: str) -> str:
 
 def _divergence(one: str, other: str) -> str:
     """One category's part of the Jensen-Shannon divergence."""
-    halves = (f"CASE WHEN {p} = 0 THEN 0 ELSE ({p}) * ln(2 * ({p}) / (({one}) + ({other}))) / 2 END" for p in (one, other))
-    return " + ".join(halves)
+    mean = f"((({one}) + ({other})) / 2)"
+    return " + ".join(f"CASE WHEN {p} = 0 THEN 0 ELSE ({p}) * ln(({p}) / {mean}) / 2 END" for p in (one, other))
 
 
 def _flag_distance(one: str, other: str) -> str:
@@ -47,7 +47,8 @@ predicted_cells AS {_flag_cells("prediction_rows", "lunettes", "file_name, modif
 _TESTS = f"""{_CELLS},
 sides AS (
     SELECT *, (baseline_ones + current_ones) / nullif(n_baseline + n_current, 0) AS pooled
-    FROM (SELECT file_name, feature, count(flag) AS n_current, count(*) FILTER (flag = 1) AS current_ones, avg(flag) AS p2
+    FROM (SELECT file_name, feature, count(flag) AS n_current, count(*) FILTER (flag = 1) AS current_ones,
+                 avg(flag) AS p2
           FROM predicted_cells GROUP BY ALL) file,
          LATERAL (SELECT count(flag) AS n_baseline, count(*) FILTER (flag = 1) AS baseline_ones, avg(flag) AS p1
                   FROM label_cells WHERE feature = file.feature)),
@@ -76,7 +77,9 @@ def detect_batch_drift(spark: SparkSession, tables_dir: str, prefix: str = DEFAU
     exports.write_label_csv(tables["label_sheet"], workspace.label_csv)
     exports.write_prediction_csv(batch, workspace.prediction_csv(prefix))
     report = monitor.check_exported_batch(workspace, prefix)
-    return report.select("feature", "n_baseline", "n_current", "method", "score", "drifted", "share_drifted", "dataset_drift")
+    return report.select(
+        "feature", "n_baseline", "n_current", "method", "score", "drifted", "share_drifted", "dataset_drift"
+    )
 
 
 BATCH_DRIFT_SQL = f"""WITH {_TESTS}
@@ -103,10 +106,12 @@ def stream_batch_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     workspace = tables.workspace("labels")
     monitors.track_drift(workspace, tables.stream("prediction_rows"))
-    return workspace.drift_reports.read().select("file_name", "feature", "n_current", "current_ones", "method", "score", "drifted")
+    reports = workspace.drift_reports.read()
+    return reports.select("file_name", "feature", "n_current", "current_ones", "method", "score", "drifted")
 
 
-FEATURE_DRIFT_SQL = f"WITH {_TESTS} SELECT file_name, feature, n_current, current_ones, method, score, drifted FROM verdicts"
+FEATURE_DRIFT_SQL = f"""WITH {_TESTS}
+SELECT file_name, feature, n_current, current_ones, method, score, drifted FROM verdicts"""
 
 
 def drift_category_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +147,8 @@ def hair_class_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CLASS_DRIFT_SQL = f"""WITH {sql.TARGETS},
 baseline AS (
-    SELECT unnest(['taille_cheveux', 'couleur_cheveux']) AS feature, unnest([2 - taille, couleur]) AS code FROM targets),
+    SELECT unnest(['taille_cheveux', 'couleur_cheveux']) AS feature, unnest([2 - taille, couleur]) AS code
+    FROM targets),
 predicted AS (
     SELECT file_name, unnest(['taille_cheveux', 'couleur_cheveux']) AS feature,
            unnest([taille_cheveux, couleur_cheveux]) AS code
@@ -159,7 +165,8 @@ shares AS (
            in_baseline / nullif(n1, 0) AS p1, observed / nullif(n2, 0) AS p2
     FROM counts WINDOW side AS (PARTITION BY file_name, feature)),
 measures AS (
-    SELECT file_name, feature, n1::BIGINT AS n_baseline, n2::BIGINT AS n_current, count(*) FILTER (p1 > 0) - 1 AS degrees,
+    SELECT file_name, feature, n1::BIGINT AS n_baseline, n2::BIGINT AS n_current,
+           count(*) FILTER (p1 > 0) - 1 AS degrees,
            CASE WHEN n1 * n2 > 0 AND bool_and(p1 > 0 OR p2 = 0)
                 THEN sum((observed - p1 * n2) ^ 2 / (p1 * n2)) FILTER (p1 > 0) END AS chi_square,
            sqrt(abs(sum({_divergence("p1", "p2")}))) AS js_distance
@@ -190,7 +197,7 @@ FROM pairs WHERE previous_file IS NOT NULL"""
 def drift_versus_model_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split each batch's apparent drift into a real change in the pictures and the model's own error."""
     tables = Tables(spark, tables_dir)
-    return drift.versus_model_error(catalog.labelled_catalog(tables["prediction_rows"], tables["label_sheet"]), tables["label_sheet"])
+    return drift.versus_model_error(tables["prediction_rows"], tables["label_sheet"])
 
 
 DRIFT_VERSUS_ERROR_SQL = f"""WITH {_CELLS}, {sql.catalog()},

@@ -45,7 +45,8 @@ def stream_preprocess_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the picture files as RGB pixels, and tell which of them are unreadable."""
-    return preprocess.store_decoded(Workspace.scratch(spark), Tables(spark, tables_dir).location("raw_images")).drop("pixels")
+    stored = preprocess.store_decoded(Workspace.scratch(spark), Tables(spark, tables_dir).location("raw_images"))
+    return stored.drop("pixels")
 
 
 def foreground_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +63,8 @@ def normalize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def image_input_tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the prepared pictures as the standardised values that the network takes, and sum each one up."""
-    return preprocess.store_tensors(Workspace.scratch(spark), widen(Tables(spark, tables_dir)["prepared_images"])).drop("tensor")
+    prepared = widen(Tables(spark, tables_dir)["prepared_images"])
+    return preprocess.store_tensors(Workspace.scratch(spark), prepared).drop("tensor")
 
 
 def list_image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +114,9 @@ FROM pictures ANTI JOIN prepared_images USING (image_name) GROUP BY image_name""
 def batch_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show for every batch how far its pictures have come: delivered, prepared, labelled and scored."""
     tables = Tables(spark, tables_dir)
-    return batches.progress(tables["raw_images"], tables["prepared_images"], tables["label_sheet"], tables["prediction_rows"])
+    return batches.progress(
+        tables["raw_images"], tables["prepared_images"], tables["label_sheet"], tables["prediction_rows"]
+    )
 
 
 BATCH_PROGRESS_SQL = f"""WITH {_PICTURES},

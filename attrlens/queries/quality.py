@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from attrlens.heads import FLAGS, HEAD_NAMES, HEADS
-from attrlens.operators import calibration, catalog, evaluation, scoring, training_logs
+from attrlens.operators import calibration, evaluation, scoring, training_logs
 from attrlens.plans import train
 from attrlens.queries import shared_sql as sql
 from attrlens.sources.tables import Tables
@@ -41,7 +41,8 @@ def _scored_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logits_to_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn logged network outputs into the five published prediction values."""
-    return scoring.predictions(training_logs.whole_outputs(Tables(spark, tables_dir)["training_logits"])).drop("step_no")
+    outputs = training_logs.whole_outputs(Tables(spark, tables_dir)["training_logits"])
+    return scoring.predictions(outputs).drop("step_no")
 
 
 LOGGED_PREDICTIONS_SQL = f"""WITH {_DECIDED}
@@ -121,7 +122,7 @@ pairs AS (
 def prediction_class_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure precision and recall of the published predictions against the labels, per feature and class."""
     tables = Tables(spark, tables_dir)
-    return evaluation.class_report(catalog.labelled_catalog(tables["prediction_rows"], tables["label_sheet"]), tables["label_sheet"])
+    return evaluation.class_report(tables["prediction_rows"], tables["label_sheet"])
 
 
 CLASS_REPORT_SQL = f"""WITH {_PAIRS},
@@ -140,7 +141,7 @@ GROUP BY classes.feature, class_no"""
 def prediction_accuracy_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the batches whose published predictions agree least with their labels."""
     tables = Tables(spark, tables_dir)
-    return evaluation.accuracy_by_batch(catalog.labelled_catalog(tables["prediction_rows"], tables["label_sheet"]), tables["label_sheet"])
+    return evaluation.accuracy_by_batch(tables["prediction_rows"], tables["label_sheet"])
 
 
 ACCURACY_BY_BATCH_SQL = f"""WITH {_PAIRS},

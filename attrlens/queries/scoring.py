@@ -31,7 +31,8 @@ def backfill_missing_predictions(spark: SparkSession, tables_dir: str) -> DataFr
 def preprocess_predict_drift(spark: SparkSession, tables_dir: str, prefix: str = predict.DEFAULT_PREFIX) -> DataFrame:
     """Run the on-demand flow for one prefix: prepare pending pictures, score them and check them for drift."""
     tables = Tables(spark, tables_dir)
-    report = flows.score_prefix(tables.workspace("labels", "prepared", "registry", "weights"), tables["raw_images"], prefix)
+    workspace = tables.workspace("labels", "prepared", "registry", "weights")
+    report = flows.score_prefix(workspace, tables["raw_images"], prefix)
     counts = ("n_new_images", "n_baseline", "n_current", "current_ones")
     return report.select("feature", *counts, "method", "score", "drifted", "dataset_drift")
 
@@ -83,7 +84,8 @@ LATEST_VERSIONS_SQL = """
 SELECT model_name, entry.model_version::BIGINT AS model_version, model_uri, run_id,
        count(*) OVER (PARTITION BY model_name) AS n_versions
 FROM (SELECT * FROM model_versions WHERE regexp_full_match(model_version, '[0-9]{1,18}')) entry
-QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY entry.model_version::BIGINT DESC, entry.model_version) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY model_name ORDER BY entry.model_version::BIGINT DESC, entry.model_version) = 1"""
 
 
 def _newest_model(tables: Tables) -> models.Model | None:

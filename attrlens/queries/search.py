@@ -66,7 +66,8 @@ _ACCEPTS = " AND ".join(f"wanted.{facet} IN ('any', catalog.{facet}::VARCHAR)" f
 _REQUESTS = f"""requests AS (
     SELECT DISTINCT request_id,
            {", ".join(f"coalesce((lower({flag}) = 'true')::VARCHAR, 'any') AS {flag}" for flag in CATALOG_FLAGS)},
-           coalesce(nullif(hair_color, ''), 'any') AS hair_color, coalesce(nullif(hair_length, ''), 'any') AS hair_length,
+           coalesce(nullif(hair_color, ''), 'any') AS hair_color,
+           coalesce(nullif(hair_length, ''), 'any') AS hair_length,
            coalesce(limit_text, '20') AS limit_text, coalesce(offset_text, '0') AS offset_text
     FROM search_requests)"""
 
@@ -81,7 +82,8 @@ paged AS (
            CASE WHEN readable THEN offset_text::BIGINT ELSE 0 END AS page_offset
     FROM requests)
 SELECT request_id, page_limit, page_offset, len(names) AS n_matches,
-       CASE WHEN page_limit >= 0 AND page_offset >= 0 THEN names[page_offset + 1:page_offset + page_limit] END AS image_names
+       CASE WHEN page_limit >= 0 AND page_offset >= 0
+            THEN names[page_offset + 1:page_offset + page_limit] END AS image_names
 FROM paged JOIN results USING ({", ".join(FACETS)})"""
 
 
@@ -114,7 +116,8 @@ def attach_raw_images(spark: SparkSession, tables_dir: str, request: Search = WI
 
 
 RESULT_LINKS_SQL = f"""WITH {sql.catalog()}
-SELECT image_name, file_bytes IS NOT NULL AS file_found, octet_length(file_bytes) AS n_bytes, md5(file_bytes) AS file_md5
+SELECT image_name, file_bytes IS NOT NULL AS file_found, octet_length(file_bytes) AS n_bytes,
+       md5(file_bytes) AS file_md5
 FROM catalog LEFT JOIN raw_images ON file_path = image_name WHERE glasses"""
 
 _FILTER_USE = f"""uses AS (

@@ -14,8 +14,11 @@ def announce_batches(workspace: Workspace, files: DataFrame, every: str | None =
 
     The ledger is the state. Streaming deduplication would send all files of a large batch to one task.
     """
-    listing = files.select("file_path", "modified_at")
-    return for_each_delivery(workspace, "batches", listing, lambda rows, _: watch.request_new_batches(workspace, rows), every)
+
+    def handle(rows: DataFrame, _tag: str) -> None:
+        watch.request_new_batches(workspace, rows)
+
+    return for_each_delivery(workspace, "batches", files.select("file_path", "modified_at"), handle, every)
 
 
 def follow_folder_counts(workspace: Workspace, polls: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -60,11 +60,19 @@ def png_file(samples: np.ndarray, color_type: int = 2, depth: int = 8, interlace
             bits = "".join(format(value, f"0{depth}b") for value in row.ravel())
             line = [int(bits[start : start + 8].ljust(8, "0"), 2) for start in range(0, len(bits), 8)]
             stream.append(y % 5)
-            stream += bytes((value - plain.png_guess(y % 5, line, above, x, step)) % 256 for x, value in enumerate(line))
+            stream += bytes(
+                (value - plain.png_guess(y % 5, line, above, x, step)) % 256 for x, value in enumerate(line)
+            )
             above = line
     header = struct.pack(">IIBBBBB", width, height, depth, color_type, 0, 0, interlaced)
     data = zlib.compress(stream)
-    chunks = [b"IHDR" + header, *([b"PLTE" + palette] if palette else []), b"IDAT" + data[:5], b"IDAT" + data[5:], b"IEND"]
+    chunks = [
+        b"IHDR" + header,
+        *([b"PLTE" + palette] if palette else []),
+        b"IDAT" + data[:5],
+        b"IDAT" + data[5:],
+        b"IEND",
+    ]
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
@@ -83,10 +91,22 @@ def awkward_rows(small_tables: str) -> dict[str, list[tuple]]:
         name: [tuple(row.values()) for row in table_rows(small_tables, name)]
         for name in ("prepared_images", "label_sheet", "model_versions", "model_weights")
     }
-    stems = ["", " s1_ padded ", 's1_"quoted", too', "s1_line\nbreak", "s10_#\\", "S8_顔", "s8_\U0001f600", "s8_～", "null"]
+    stems = [
+        "",
+        " s1_ padded ",
+        's1_"quoted", too',
+        "s1_line\nbreak",
+        "s10_#\\",
+        "S8_顔",
+        "s8_\U0001f600",
+        "s8_～",
+        "null",
+    ]
     stems += ["cr\ronly", "cr\r\nlf", "#first", '""', "\0nul", "\ttab\t", "\N{BYTE ORDER MARK}mark", "long" * 9000]
     labels = [(stem, *(chance.choice([0, 0, 1]) for _ in range(11))) for stem in stems]
-    labels += [(f"s2_{n}", *(chance.choice([0, 0, 1] * 5 + [None, 2, 2**31 - 1]) for _ in range(11))) for n in range(40)]
+    labels += [
+        (f"s2_{n}", *(chance.choice([0, 0, 1] * 5 + [None, 2, 2**31 - 1]) for _ in range(11))) for n in range(40)
+    ]
     names = [f"{row[0]}.png" for row in labels]
     versions = [("u1", "other", "007", "r0"), ("u2", "other", "7", None), ("u3", "other", "9" * 19, None)]
     versions += [("u4", "face_attributes", "12 ", "r1"), ("u5", "face_attributes", "04", "r2"), ("u6", "x", "٣", None)]
@@ -107,12 +127,43 @@ def awkward_rows(small_tables: str) -> dict[str, list[tuple]]:
 
 
 def _annotation_files(chance: random.Random) -> list[tuple]:
-    codes = ["3", " 3.7", "+4", "-0.5", "11e0", "110E-1", ".5e1", "5.", "3d", "inf", "0x4", "", "1 2", "\t3", ' "3"', '"8"']
+    codes = [
+        "3",
+        " 3.7",
+        "+4",
+        "-0.5",
+        "11e0",
+        "110E-1",
+        ".5e1",
+        "5.",
+        "3d",
+        "inf",
+        "0x4",
+        "",
+        "1 2",
+        "\t3",
+        ' "3"',
+        '"8"',
+    ]
     codes += ["9223372036854775807", "9223372036854775808", "-9223372036854775808.5", "1e400", "111", "."]
-    attributes = ["hair", '"hair"', "Hair", " hair", "glasses", "facial_hair", '"hair_color"', '"a""b,c"', "", "#", "smile.wide"]
+    attributes = [
+        "hair",
+        '"hair"',
+        "Hair",
+        " hair",
+        "glasses",
+        "facial_hair",
+        '"hair_color"',
+        '"a""b,c"',
+        "",
+        "#",
+        "smile.wide",
+    ]
     files = []
     for number in range(60):
-        lines = [f"{chance.choice(attributes)},{chance.choice(codes)}{chance.choice(['', ',9', ',9,9,9'])}" for _ in range(9)]
+        lines = [
+            f"{chance.choice(attributes)},{chance.choice(codes)}{chance.choice(['', ',9', ',9,9,9'])}" for _ in range(9)
+        ]
         text = chance.choice(["\n", "\r\n"]).join([*lines, "  ", chance.choice(["", "hair", "\t"])])
         files.append((f"s2_{number}.csv", at(number * 2.5), chance.choice(["", "\N{BYTE ORDER MARK}"]) + text))
     others = {"null.csv": None, "empty.csv": "", "blank.csv": "\N{BYTE ORDER MARK} \r\n\n", "x.v2.csv": "smile,1"}
@@ -167,15 +218,22 @@ def _prediction_rows(chance: random.Random, names: list[str]) -> list[tuple]:
         file_name, minutes = chance.choice(loads)
         name = "placeholder.png" if chance.random() < 0.34 else chance.choice(names)
         rows.append((file_name, at(minutes), line_no, name, value(2), value(2), value(2), value(3), value(5)))
-    rows += [("predictions_nulls.csv", at(7), 1, None, None, 1, 1, None, 9), ("predictions_one.csv", at(8), 1, "", 0, 0, 0, 0, 0)]
+    rows += [
+        ("predictions_nulls.csv", at(7), 1, None, None, 1, 1, None, 9),
+        ("predictions_one.csv", at(8), 1, "", 0, 0, 0, 0, 0),
+    ]
     return rows
 
 
 def _prediction_files() -> list[tuple]:
     texts = {
-        "predictions_s8.csv": f"{HEADER}\nplaceholder.png,1,1,1,1,1\ns2_1.png,0,0,0,0,0\ns2_2.png,1.0, 1 ,0.5,NaN,2147483648",
+        "predictions_s8.csv": (
+            f"{HEADER}\nplaceholder.png,1,1,1,1,1\ns2_1.png,0,0,0,0,0\ns2_2.png,1.0, 1 ,0.5,NaN,2147483648"
+        ),
         "predictions_one.csv": f"\r\n  \r\n{HEADER}\r\n",
-        "predictions_.csv": 'x,"barbe",image_name,barbe\n9,1,"a ""b"", c.png",0\n\n9,-1.00,"",0\n9\n9,1e0, padded.png ,',
+        "predictions_.csv": (
+            'x,"barbe",image_name,barbe\n9,1,"a ""b"", c.png",0\n\n9,-1.00,"",0\n9\n9,1e0, padded.png ,'
+        ),
         "predictions_ragged.csv": f"{HEADER}\na.png,1,1,1,1,1\nb.png,1,1,1,1,1,",
         "predictions_headless.csv": "a.png,1,1,1,1,1",
         "predictions_spaced.csv": " image_name\na.png",
@@ -183,7 +241,9 @@ def _prediction_files() -> list[tuple]:
         "predictions_blank.csv": " \n",
         "Predictions_s1.csv": f"{HEADER}\na.png,1,1,1,1,1",
     }
-    return [(name, at(5), text) for name, text in texts.items()] + [("predictions_z.csv", at(10), f"{HEADER}\ns2_3.png,,1")]
+    return [(name, at(5), text) for name, text in texts.items()] + [
+        ("predictions_z.csv", at(10), f"{HEADER}\ns2_3.png,,1")
+    ]
 
 
 def _search_requests(chance: random.Random) -> list[tuple]:

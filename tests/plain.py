@@ -150,7 +150,9 @@ def logits(layers: dict, pixels: np.ndarray) -> np.ndarray:
 
 def classes(values) -> list[int]:
     """The five decisions from eleven logits, or the five targets from eleven labels."""
-    return [int(values[start] > 0 if stop == start + 1 else np.argmax(values[start:stop])) for start, stop in HEADS.values()]
+    return [
+        int(values[start] > 0 if stop == start + 1 else np.argmax(values[start:stop])) for start, stop in HEADS.values()
+    ]
 
 
 def published(values) -> tuple[int, ...]:

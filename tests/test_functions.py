@@ -22,7 +22,10 @@ def exact_number(text: str) -> Fraction | None:
 def test_numbers_are_parsed_exactly(spark):
     chance = random.Random(0)
     pieces = [["", " ", "\t"], ["", "", "+", "-"], ["", "0", "007", "2147483647", "9223372036854775807", "1" * 45, "٣"]]
-    pieces += [["", "", ".", ".0", ".50", "." + "9" * 40, "." + "0" * 40 + "3"], ["", "", "e0", "E+1", "e-1", "e41", "e-30", "e", "d"]]
+    pieces += [
+        ["", "", ".", ".0", ".50", "." + "9" * 40, "." + "0" * 40 + "3"],
+        ["", "", "e0", "E+1", "e-1", "e41", "e-30", "e", "d"],
+    ]
     texts = sorted({"".join(map(chance.choice, [*pieces, ["", "", " ", "\n"]])) for _ in range(9000)})
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
     parsed = keyed(frame.select("text", csv_text.truncated_number("text"), csv_text.whole_number("text")))
@@ -33,16 +36,35 @@ def test_numbers_are_parsed_exactly(spark):
         assert parsed[text] == (truncated, whole), text
 
 
-@pytest.mark.parametrize(("text", "code"), [("0e" + "9" * 400, 0), ("1e" + "9" * 400, None), ("1e-" + "9" * 400, 0)], ids=range(3))
+@pytest.mark.parametrize(
+    ("text", "code"), [("0e" + "9" * 400, 0), ("1e" + "9" * 400, None), ("1e-" + "9" * 400, 0)], ids=range(3)
+)
 def test_huge_exponents_do_not_overflow(spark, text, code):
     assert spark.sql("SELECT ? AS text", [text]).select(csv_text.truncated_number("text")).first()[0] == code
 
 
 def test_fields_match_the_csv_module(spark):
     chance = random.Random(0)
-    choices = ["", "a", " a ", '""', '"a,b"', '"a""b"', '""""', ' "a"', 'a"b', "\\", '"\\"', "#", "顔", '"' + "x," * 50_000 + '"']
+    choices = [
+        "",
+        "a",
+        " a ",
+        '""',
+        '"a,b"',
+        '"a""b"',
+        '""""',
+        ' "a"',
+        'a"b',
+        "\\",
+        '"\\"',
+        "#",
+        "顔",
+        '"' + "x," * 50_000 + '"',
+    ]
     lines = sorted({",".join(chance.choices(choices, [9] * 13 + [1], k=chance.randint(2, 5))) for _ in range(600)})
-    files = spark.createDataFrame([(f"{at}.csv", line) for at, line in enumerate(lines)], "file_path string, file_text string")
+    files = spark.createDataFrame(
+        [(f"{at}.csv", line) for at, line in enumerate(lines)], "file_path string, file_text string"
+    )
     records = keyed(files.select("file_text", csv_text.records("file_text")))
     attributes = keyed(annotations.attribute_lines(files).select("filename", "attribute_name", "raw_value"))
     for at, (line, fields) in enumerate(zip(lines, csv.reader(lines))):
@@ -64,9 +86,13 @@ def test_labels_of_known_codes(spark):
         "junk inf 3.7 9": "-- - 100 00001",
     }
     text = "hair,0\nfacial_hair,{}\nglasses,{}\nhair,{}\nhair_color,{}"
-    files = spark.createDataFrame([(f"{codes}.csv", text.format(*codes.split())) for codes in cases], ["file_path", "file_text"])
+    files = spark.createDataFrame(
+        [(f"{codes}.csv", text.format(*codes.split())) for codes in cases], ["file_path", "file_text"]
+    )
     assert keyed(annotations.label_table(files)) == {
-        codes: tuple(None if mark == "-" else int(mark) for mark in marks.replace(" ", "")) for codes, marks in cases.items()
+        codes: tuple(
+            None if mark == "-" else int(mark) for mark in marks.replace(" ", "")
+        ) for codes, marks in cases.items()
     }
 
 

@@ -65,7 +65,9 @@ def test_looking_back_within_sliced_hot_keys_equals_a_plain_window(skewed):
     earlier = Window.partitionBy("key").orderBy("position", "id").rowsBetween(Window.unboundedPreceding, -1)
     hot = partitioning.hot_keys(skewed, "key")
     sliced = ordering.greatest_before(skewed, "key", ["position", "id"], F.col("id"), "greatest", hot)
-    assert_same_rows(sliced.select(*skewed.columns, "greatest"), skewed.withColumn("greatest", F.max("id").over(earlier)).toArrow())
+    assert_same_rows(
+        sliced.select(*skewed.columns, "greatest"), skewed.withColumn("greatest", F.max("id").over(earlier)).toArrow()
+    )
 
 
 def test_a_salted_lookup_spreads_the_hot_keys(spark, skewed):
@@ -110,7 +112,9 @@ def test_files_are_parsed_once_and_without_a_shuffle(spark, small_tables, plan_o
     assert labels.count("from_csv(") == rows.count("regexp_extract_all(") == 1
 
 
-@pytest.mark.parametrize("query", [picture_queries.pending_images, picture_queries.batch_progress, watching.late_image_arrivals])
+@pytest.mark.parametrize(
+    "query", [picture_queries.pending_images, picture_queries.batch_progress, watching.late_image_arrivals]
+)
 def test_inventories_read_no_picture_bytes(spark, small_tables, plan_of, query):
     assert "file_bytes" not in plan_of(query(spark, small_tables))
 

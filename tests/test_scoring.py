@@ -21,7 +21,9 @@ from tests.comparison import keyed, run_sql, table_rows
 def logits(small_tables) -> dict[str, np.ndarray]:
     """Of every readable prepared picture. Those of another size are blank, so resizing leaves their colour."""
     layers, stored = plain.registered_model(small_tables, "10"), plain.prepared_pixels(small_tables)
-    return {name: plain.logits(layers, plain.area_resize(pixels)) for name, pixels in stored.items() if pixels is not None}
+    return {
+        name: plain.logits(layers, plain.area_resize(pixels)) for name, pixels in stored.items() if pixels is not None
+    }
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +50,10 @@ def stocked(spark, small_tables) -> Workspace:
 def csv_lines(workspace: Workspace, prefix: str) -> list[list[str]]:
     folder = Path(exports.current_export(workspace.spark, workspace.prediction_csv(prefix)).removeprefix("file:"))
     parts = [list(csv.reader(part.read_text().splitlines())) for part in sorted(folder.glob("part-*"))]
-    assert all(part[0] == ["image_name", "barbe", "moustache", "lunettes", "taille_cheveux", "couleur_cheveux"] for part in parts)
+    assert all(
+        part[0] == ["image_name", "barbe", "moustache", "lunettes", "taille_cheveux", "couleur_cheveux"]
+        for part in parts
+    )
     return [line for part in parts for line in part[1:]]
 
 
@@ -78,13 +83,17 @@ def test_evaluate_latest_model(spark, small_tables, logits):
     cells = Counter()
     for filename, (_, targets) in plain.examples(small_tables).items():
         cells.update(zip(plain.HEADS, targets, plain.classes(logits[f"{filename}.png"])))
-    assert keyed(scoring.evaluate_latest_model(spark, small_tables), 3) == {cell: (count,) for cell, count in cells.items()}
+    assert keyed(scoring.evaluate_latest_model(spark, small_tables), 3) == {
+        cell: (count,) for cell, count in cells.items()
+    }
 
 
 def test_compare_model_versions(spark, small_tables):
     def right(version: str) -> np.ndarray:
         layers, examples = plain.registered_model(small_tables, version), plain.examples(small_tables).values()
-        return np.array([np.equal(plain.classes(plain.logits(layers, pixels)), targets) for pixels, targets in examples]).T
+        return np.array(
+            [np.equal(plain.classes(plain.logits(layers, pixels)), targets) for pixels, targets in examples]
+        ).T
 
     assert keyed(scoring.compare_model_versions(spark, small_tables)) == {
         head: (10, 9, len(new), new.sum(), old.sum(), (new & ~old).sum(), (old & ~new).sum())
@@ -117,7 +126,9 @@ def test_stream_score_arrivals(spark, small_tables):
         batch: plain.has_drifted(small_tables, [row[1:4] for row in expected.values() if row[0] == batch])
         for batch, *_ in expected.values()
     }
-    assert keyed(scoring.stream_score_arrivals(spark, small_tables)) == {path: (*row, drifted[row[0]]) for path, row in expected.items()}
+    assert keyed(scoring.stream_score_arrivals(spark, small_tables)) == {
+        path: (*row, drifted[row[0]]) for path, row in expected.items()
+    }
 
 
 def test_score_requested_batches(spark, small_tables, all_predictions):

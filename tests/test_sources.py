@@ -71,7 +71,9 @@ def test_labels_written_into_the_input_folder_are_not_read_back(spark, tmp_path)
     for _ in range(2):
         built = annotate.build_labels(spark, str(tmp_path), str(tmp_path), "sheet", "both", url)
     assert keyed(built) == {"s1_a b+%20.v2": (None, None, None, 1, 0, 0, *[None] * 5)}
-    assert keyed(exports.read_label_csv(spark, str(tmp_path / "sheet.csv"))) == keyed(built) == keyed(database.read_labels(spark, url))
+    assert keyed(exports.read_label_csv(spark, str(tmp_path / "sheet.csv"))) == keyed(built) == keyed(
+        database.read_labels(spark, url)
+    )
     header = next(tmp_path.glob("sheet.csv/*/part-*")).read_text().splitlines()[0]
     assert header == "filename,barbe,moustache,lunette,long,court,chauve,blonds,chatains,roux,brun,gris_bleu"
 
@@ -92,7 +94,9 @@ def test_a_refresh_replaces_catalog_and_figures_and_reports_skipped_files(worksp
     (folder / "predictions_a.csv").write_text(f"{HEADER}\na.png,1,0,0,2,0\n")
     (folder / "predictions_b.csv").write_text("lunettes,image_name\n1,b.png\n")
     (folder / "predictions_c.csv").write_text("c.png,1\n")
-    assert keyed(publish.refresh_catalog(workspace, str(folder)).select("image_name", "lunettes")) == {"a.png": (0,), "b.png": (1,)}
+    assert keyed(
+        publish.refresh_catalog(workspace, str(folder)).select("image_name", "lunettes")
+    ) == {"a.png": (0,), "b.png": (1,)}
     assert keyed(workspace.table("unloadable_files").read()) == {"predictions_c.csv": ("no_name_column",)}
     assert keyed(workspace.catalog_metrics.read(), 2)["length", "long"] == (1,)
 
@@ -103,6 +107,12 @@ def test_a_refresh_replaces_catalog_and_figures_and_reports_skipped_files(worksp
 
 def test_a_cluster_must_name_its_shared_folder(spark):
     assert session.scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None, "sparkContext.master": "yarn"})
+    cluster = Mock(
+        **{
+            "conf.get.return_value": None,
+            "sparkContext.getCheckpointDir.return_value": None,
+            "sparkContext.master": "yarn",
+        }
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)

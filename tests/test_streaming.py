@@ -45,7 +45,9 @@ def run_stream(spark, awkward_tables, tmp_path):
 
 
 def test_batches_are_announced_once(run_stream, awkward_tables):
-    workspace = run_stream(watchers.announce_batches, "raw_images", ["scoring_requests", "ledger"], order=lambda row: row[0][::-1])
+    workspace = run_stream(
+        watchers.announce_batches, "raw_images", ["scoring_requests", "ledger"], order=lambda row: row[0][::-1]
+    )
     announced = workspace.scoring_requests.read().groupBy("batch").count().toDF("batch", "n_announcements")
     assert_same_rows(announced, run_sql(awkward_tables, watching.ANNOUNCEMENTS_SQL))
 
@@ -83,7 +85,9 @@ def test_searches_count_once_however_far_apart_their_repeats(run_stream, awkward
 
 def test_the_earliest_usable_file_of_a_name_is_prepared(spark, run_stream, awkward_tables):
     writes = ["prepared", "failed_pictures"]
-    workspace = run_stream(ingest.prepare_arrivals, "raw_images", writes, ("prepared",), order=lambda row: (row[1], row[0]))
+    workspace = run_stream(
+        ingest.prepare_arrivals, "raw_images", writes, ("prepared",), order=lambda row: (row[1], row[0])
+    )
     added = workspace.prepared.read().where("file_path IS NOT NULL").drop("file_bytes")
     assert keyed(added) == keyed(pictures.stream_preprocess_images(spark, awkward_tables))
     failed = keyed(workspace.table("failed_pictures").read().drop("image_name"))
@@ -112,5 +116,7 @@ def test_each_rise_registers_one_model(run_stream, awkward_tables, tmp_path):
 
     workspace = run_stream(job, "annotation_files", ["registry", "trained_count"])
     assert sorted(row.model_version for row in workspace.registry.read().collect()) == ["1", "2", "3"]
-    assert retraining.remembered_count(workspace) == max(run_sql(awkward_tables, watching.ANNOTATION_COUNTS_SQL)["n_files"].to_pylist())
+    assert retraining.remembered_count(workspace) == max(
+        run_sql(awkward_tables, watching.ANNOTATION_COUNTS_SQL)["n_files"].to_pylist()
+    )
     assert workspace.last_training.read().first().n_examples == 60

@@ -39,7 +39,9 @@ def logged_examples(tables_dir: str) -> dict[tuple, list]:
     return {epoch: list(rows.values()) for epoch, rows in sorted(epochs.items())}
 
 
-@pytest.mark.parametrize(("count", "fraction", "expected"), [(0, 0.7, 0), (1, 0.7, 0), (90, 0.7, 62), (9, 1.0, 9), (3000, 0.7, 2100)])
+@pytest.mark.parametrize(
+    ("count", "fraction", "expected"), [(0, 0.7, 0), (1, 0.7, 0), (90, 0.7, 62), (9, 1.0, 9), (3000, 0.7, 2100)]
+)
 def test_the_split_is_exact(spark, count, fraction, expected):
     split, n_train = sampling.exact_split(names(spark, count), "filename", fraction)
     assert (n_train, len(chosen(split)), split.count()) == (expected, expected, count)
@@ -56,7 +58,9 @@ def test_the_split_depends_on_names_and_seed_only(spark, monkeypatch):
 
 
 def test_train_test_split(spark, small_tables):
-    assert Counter(keyed(labels.train_test_split(spark, small_tables)).values()) == {("train", 35): 35, ("holdout", 35): 15}
+    assert Counter(
+        keyed(labels.train_test_split(spark, small_tables)).values()
+    ) == {("train", 35): 35, ("holdout", 35): 15}
 
 
 def test_a_sample_takes_the_lowest_draws_of_each_group(spark):
@@ -77,7 +81,9 @@ def test_pair_training_examples(spark, medium_tables):
     assert keyed(queries.pair_training_examples(spark, medium_tables)) == expected
 
 
-@pytest.mark.parametrize(("query", "least"), [(queries.train_and_score_holdout, 0.7), (queries.train_linear_heads, 0.9)])
+@pytest.mark.parametrize(
+    ("query", "least"), [(queries.train_and_score_holdout, 0.7), (queries.train_linear_heads, 0.9)]
+)
 def test_models_learn(spark, medium_tables, query, least):
     examples, predicted = plain.examples(medium_tables), keyed(query(spark, medium_tables))
     assert predicted.keys() == examples.keys()
@@ -93,11 +99,17 @@ def test_recorded_metrics_are_those_of_the_registered_model(spark, small_tables)
     assert workspace.runs.read().first().parameters["optimizer"] == "Adam"
 
     layers = plain.model_layers(workspace.weights.read().toArrow().to_pylist(), f"runs/{result.run_id}")
-    trained, metrics = chosen(result.examples), keyed(workspace.metrics.read().drop("run_id", "attempt_no", "start_loss"), 2)
+    trained, metrics = chosen(result.examples), keyed(
+        workspace.metrics.read().drop("run_id", "attempt_no", "start_loss"), 2
+    )
     for subset in ("train", "holdout"):
-        pairs = [pair for name, pair in plain.examples(small_tables).items() if (name in trained) == (subset == "train")]
+        pairs = [
+            pair for name, pair in plain.examples(small_tables).items() if (name in trained) == (subset == "train")
+        ]
         scored = [(plain.logits(layers, pixels), targets) for pixels, targets in pairs]
-        figures = [(plain.loss(values, targets), *np.equal(plain.classes(values), targets)) for values, targets in scored]
+        figures = [
+            (plain.loss(values, targets), *np.equal(plain.classes(values), targets)) for values, targets in scored
+        ]
         assert metrics[4, subset] == pytest.approx((len(pairs), *np.mean(figures, axis=0)), rel=1e-4)
     assert len(metrics) == 10 and metrics[4, "train"][1] < metrics[0, "train"][1]
 
@@ -144,7 +156,9 @@ def test_averaging_in_a_tree_over_several_legs_equals_averaging_at_once(spark, s
 
 def test_the_streamed_flow_ends_with_the_model_of_the_batch_flow(spark, small_tables):
     shared = ("head", "n_examples", "n_train", "holdout_accuracy")
-    batch, streamed = queries.annotate_preprocess_train(spark, small_tables), queries.stream_retrain_on_growth(spark, small_tables)
+    batch, streamed = queries.annotate_preprocess_train(spark, small_tables), queries.stream_retrain_on_growth(
+        spark, small_tables
+    )
     assert keyed(batch.select(*shared)) == keyed(streamed.select(*shared))
     assert (batch.first().model_version, streamed.first().n_trainings, streamed.first().model_version) == (11, 2, 12)
     assert batch.first().n_labels == labels.build_label_table(spark, small_tables).count()
@@ -152,7 +166,9 @@ def test_the_streamed_flow_ends_with_the_model_of_the_batch_flow(spark, small_ta
 
 def test_both_watchers_together_score_with_the_newest_model(spark, small_tables):
     batches = queries.continuous_retrain_and_score(spark, small_tables).collect()
-    assert {version for batch in batches for version in (batch.first_model_version, batch.last_model_version)} == {11, 12}
+    assert {
+        version for batch in batches for version in (batch.first_model_version, batch.last_model_version)
+    } == {11, 12}
     assert all(batch.n_scored > 0 and batch.dataset_drift is not None for batch in batches)
 
 
@@ -197,7 +213,9 @@ def test_refitting_follows_full_batch_adam(spark, small_tables, monkeypatch, max
     workspace = Tables(spark, small_tables).workspace("labels", "prepared", "registry", "weights")
     steps = keyed(train.refit_output_layers(workspace))
     assert steps == {step_no: (len(hidden), pytest.approx(loss, rel=1e-5)) for step_no, loss in enumerate(losses)}
-    changed = saved_parameters(workspace) != models.newest_models(workspace.registry.read(), workspace.weights.read(), 2)[1].parameters
+    changed = saved_parameters(workspace) != models.newest_models(
+        workspace.registry.read(), workspace.weights.read(), 2
+    )[1].parameters
     assert changed[-715:].any() and not changed[:-715].any()
 
 
@@ -205,7 +223,9 @@ def test_refitting_follows_full_batch_adam(spark, small_tables, monkeypatch, max
 def test_temperatures_reach_the_minimum(spark, request, monkeypatch, tables, max_broadcast):
     def mean_loss(run_id: str, head: str, temperature: float) -> float:
         span, place = slice(*plain.HEADS[head]), list(plain.HEADS).index(head)
-        return np.mean([plain.head_loss(values[span] / temperature, targets[place]) for values, targets in last[run_id]])
+        return np.mean(
+            [plain.head_loss(values[span] / temperature, targets[place]) for values, targets in last[run_id]]
+        )
 
     tables_dir = request.getfixturevalue(tables)
     last = {run_id: rows for (run_id, _), rows in logged_examples(tables_dir).items()}
