@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
+_COMMA_AND_FIELD = f',((?:"{_QUOTED_CONTENT})?[^,]*)'
 _PLAIN_INTEGER = r"^ *[+-]?[0-9]+ *\z"
 # Groups: sign, whole digits, fraction digits, exponent.
 _DECIMAL = r"^ *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
@@ -16,18 +17,25 @@ def without_byte_order_mark(text: str) -> str:
 
 def lines(text: str) -> Column:
     """The lines that hold more than spaces."""
-    return F.expr(_lines(text))
+    return F.expr(rf"filter(split(replace({text}, '\r\n', '\n'), '\n'), line -> trim(line) != '')")
 
 
-def records(text: str) -> Column:
-    """The unquoted fields of every line. Unlike `from_csv`, this needs no fixed number of columns."""
+def fields(line: str) -> Column:
+    """A line's fields, unquoted. Unlike `from_csv`, this needs no fixed number of columns."""
     unquoted = f"""replace(regexp_replace(field, '^"({_QUOTED_CONTENT})"?', '$1'), '""', '"')"""
-    quoted_fields = f"""regexp_extract_all(',' || line, ',((?:"{_QUOTED_CONTENT})?[^,]*)', 1)"""
     return F.expr(f"""
-        transform({_lines(text)}, line -> CASE
-            WHEN contains(line, '"')
-            THEN transform({quoted_fields}, field -> if(startswith(field, '"'), {unquoted}, field))
-            ELSE split(line, ',') END)""")
+        CASE WHEN contains({line}, '"')
+             THEN transform(regexp_extract_all(',' || {line}, '{_COMMA_AND_FIELD}', 1),
+                            field -> if(startswith(field, '"'), {unquoted}, field))
+             ELSE split({line}, ',') END""")
+
+
+def most_fields(all_lines: str) -> Column:
+    """The number of fields in the line that has most, counted without taking any line apart."""
+    return F.expr(f"""
+        array_max(transform({all_lines}, line ->
+            CASE WHEN contains(line, '"') THEN regexp_count(',' || line, '{_COMMA_AND_FIELD}')
+                 ELSE octet_length(line) - octet_length(replace(line, ',')) + 1 END))""")
 
 
 def truncated_number(text: str) -> Column:
@@ -40,10 +48,6 @@ def whole_number(text: str) -> Column:
     return _integer(text, "int", drop_fraction=False)
 
 
-def _lines(text: str) -> str:
-    return rf"filter(split(replace({text}, '\r\n', '\n'), '\n'), line -> trim(line) != '')"
-
-
 def _integer(text: str, kind: str, drop_fraction: bool) -> Column:
     """Works on the digits, because a cast through double accepts `3d` and is inexact above 2^53.
 

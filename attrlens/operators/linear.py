@@ -18,7 +18,7 @@ from attrlens.operators.pictures import fits, map_pictures
 _EXAMPLES_PER_TASK, _MIN_TASKS = 10_000, 4
 
 
-def coarse_pixels(files: DataFrame, grid: int = 16) -> DataFrame:
+def coarse_pixels(files: DataFrame, grid: int = 8) -> DataFrame:
     """The pictures of the network's size, with `features`: the mean colours of a grid of cells."""
     cell_means = np.eye(grid, dtype=np.float32).repeat(SIDE // grid, axis=1) * (grid / SIDE)
 

@@ -14,9 +14,9 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal rows evenly over the cluster, before work that costs far more per row than the shuffle does."""
-    return rows.repartition(task_count(rows.sparkSession), unique_key)
+    return rows.repartition(task_count(rows.sparkSession), *unique_key)
 
 
 def widen(scan: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Delivered prediction files, each read by its own header.
 
 A multi-file CSV scan binds columns by position and would silently swap reordered ones. Here a file is one row,
-so its header, its checks and its line numbers need no shuffle.
+so its header, its checks and its line numbers need no shuffle. Only if some file is large are the lines spread
+over the cluster before they are taken apart.
 """
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from attrlens.functions import csv_text, names
 from attrlens.functions.records import computed_once
 from attrlens.heads import HEADS, PREDICTION_VALUES
+from attrlens.operators.partitioning import spread
 
 LOADED = "loaded"
+LARGE_FILE_BYTES = 1 << 20
 _COLUMNS = ("image_name", *PREDICTION_VALUES)
 
 
@@ -39,29 +42,28 @@ def validate(files: DataFrame) -> DataFrame:
 
 
 def _inspected(files: DataFrame) -> DataFrame:
+    """Each file's `lines`, its `status`, and the `places` of our columns in its header, -1 where one is absent."""
     wanted = names.is_prediction_file("file_name")
-    records = computed_once(F.when(wanted, csv_text.records("file_text"))).alias("records")
-    verdict = F.expr(f"""
-        CASE WHEN header IS NULL THEN 'empty'
-             WHEN NOT array_contains(header, 'image_name') THEN 'no_name_column'
-             WHEN array_max(transform(records, fields -> size(fields))) > size(header) THEN 'ragged'
-             ELSE '{LOADED}' END""")
+    status = (
+        F.when(~wanted, "ignored")
+        .when(F.isnull("header"), "empty")
+        .when(~F.array_contains("header", "image_name"), "no_name_column")
+        .when(csv_text.most_fields("lines") > F.size("header"), "ragged")
+        .otherwise(LOADED)
+    )
     places = ", ".join(f"int(array_position(header, '{name}') - 1)" for name in _COLUMNS)
-    parsed = files.select("file_name", "modified_at", records).withColumn("header", F.get("records", 0))
-    status = F.when(wanted, verdict).otherwise("ignored")
-    return parsed.withColumns({"status": status, "places": F.expr(f"array({places})")})
+    lines = computed_once(F.when(wanted, csv_text.lines("file_text"))).alias("lines")
+    split = files.select("file_name", "modified_at", lines).withColumn("header", csv_text.fields("get(lines, 0)"))
+    return split.withColumns({"status": status, "places": F.expr(f"array({places})")}).drop("header")
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """One row per data line of a loadable file, and one with a null `line_no` for any other file."""
-    lines = _inspected(files).selectExpr(
-        "file_name",
-        "modified_at",
-        "status",
-        "places",
-        f"posexplode_outer(if(status = '{LOADED}', slice(records, 2, size(records)), NULL)) AS (place, fields)",
-    )
-    texts = lines.selectExpr(
+    """One typed row per data line of a loadable file, and one with a null `line_no` for any other file."""
+    data = f"if(status = '{LOADED}', slice(lines, 2, size(lines)), NULL)"
+    lines = _inspected(files).selectExpr("*", f"posexplode_outer({data}) AS (place, line)").drop("lines")
+    if not files.where(F.octet_length("file_text") > LARGE_FILE_BYTES).isEmpty():
+        lines = spread(lines, "file_name", "place")
+    texts = lines.withColumn("fields", computed_once(csv_text.fields("line"))).selectExpr(
         "file_name",
         "modified_at",
         "status",

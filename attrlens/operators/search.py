@@ -143,7 +143,7 @@ def _asked_pages(requests: DataFrame) -> DataFrame:
 
 def _in_blocks(catalog: DataFrame) -> DataFrame:
     rows = decoded(catalog).select(*CATALOG_ORDER, filters.own_combination().alias("own"))
-    return number_rows(rows, CATALOG_ORDER, "number").withColumn("block", F.floor(F.sqrt("number") / BLOCK_GROWTH))
+    return number_rows(rows, CATALOG_ORDER, "number").withColumn("block", (F.sqrt("number") / BLOCK_GROWTH).cast("int"))
 
 
 def _spans(rows: DataFrame) -> DataFrame:

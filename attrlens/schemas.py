@@ -19,7 +19,7 @@ PREPARED_STORE = f"{PREPARED_IMAGES}, file_path string, pixels_md5 string"
 MODEL_VERSIONS = "model_uri string, model_name string, model_version string, run_id string"
 MODEL_WEIGHTS = "model_uri string, layer_name string, unit_no int, bias float, weights array<float>"
 TRAINING_LOGITS = "run_id string, epoch_no int, step_no int, logged_at timestamp, filename string, logits array<float>"
-TRAINING_STATE = "n_epochs int, n_steps bigint, n_workers int, parameters binary, second_moments binary"
+TRAINING_STATE = "n_epochs int, n_steps bigint, n_workers int, piece_no int, values binary"
 RUNS = "run_id string, kind string, recorded_at timestamp, parameters map<string,string>, summary map<string,double>"
 TRAINING_SUMMARY = (
     "head string, n_labels bigint, n_new_images bigint, n_examples bigint, n_train bigint, "

@@ -19,6 +19,8 @@ from attrlens.session import no_rows
 from attrlens.sources import filesystem
 
 REPLACE, ADD, PUT = "replace", "add", "put"
+# Commits that every read has to merge are folded into one when there are this many.
+MAX_UNMERGED_COMMITS = 100
 _COMMIT_FOLDER = re.compile(r".*/commit=(\d+)-([a-z]+)-([\w.-]+)")
 
 
@@ -79,6 +81,7 @@ class Table:
         """Append rows that take the place of all earlier rows with their keys."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to replace rows by")
+        self._compact_if_many(PUT)
         return self._write(rows, PUT, tag)
 
     def compact(self) -> None:
@@ -119,6 +122,10 @@ class Table:
             rows = rows.join(newest, (key == F.col("put_key")) & (F.col("commit") < F.col("put_at")), "left_anti")
         return rows.drop("commit")
 
+    def _compact_if_many(self, kind: str) -> None:
+        if sum(commit.kind == kind for commit in live_commits(self.spark, self.path)) >= MAX_UNMERGED_COMMITS:
+            self.compact()
+
     def _scan(self, chosen: list[Commit]) -> DataFrame:
         if not chosen and self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
@@ -136,6 +143,10 @@ class Table:
 class CounterTable(Table):
     """Counts per key. What is added are changes, which may be negative; `read` sums them."""
 
+    def add(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        self._compact_if_many(ADD)
+        return super().add(rows, tag)
+
     def read(self, before: str | None = None) -> DataFrame:
         changes = super().read(before)
         sums = (F.sum(name).alias(name) for name in changes.columns if name not in self.key)

@@ -65,10 +65,10 @@ def test_fields_match_the_csv_module(spark):
     files = spark.createDataFrame(
         [(f"{at}.csv", line) for at, line in enumerate(lines)], "file_path string, file_text string"
     )
-    records = keyed(files.select("file_text", csv_text.records("file_text")))
+    records = keyed(files.select("file_text", csv_text.fields("file_text")))
     attributes = keyed(annotations.attribute_lines(files).select("filename", "attribute_name", "raw_value"))
     for at, (line, fields) in enumerate(zip(lines, csv.reader(lines))):
-        assert records[line] == ([fields],)
+        assert records[line] == (fields,)
         assert attributes[str(at)] == (fields[0] or None, fields[1] or None)
 
 

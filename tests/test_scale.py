@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from attrlens import schemas
 from attrlens.operators import annotations, ordering, partitioning, pictures, prediction_files
 from attrlens.queries import pictures as picture_queries
 from attrlens.queries import search, watching
@@ -109,7 +110,15 @@ def test_files_are_parsed_once_and_without_a_shuffle(spark, small_tables, plan_o
     labels = plan_of(annotations.label_table(tables["annotation_files"]).where("barbe = 1"))
     rows = plan_of(prediction_files.prediction_rows(tables["prediction_files"]).where("image_name IS NOT NULL"))
     assert "Exchange" not in labels + rows
-    assert labels.count("from_csv(") == rows.count("regexp_extract_all(") == 1
+    assert labels.count("from_csv(") == rows.count("replace(file_text") == 1
+
+
+def test_the_lines_of_a_large_file_are_spread(spark):
+    text = "barbe,image_name\n" + "".join(f"1,s8_{number:07}.png\n" for number in range(1, 80_000))
+    files = spark.createDataFrame([("predictions_s8.csv", made_up.at(0), text)], schemas.PREDICTION_FILES)
+    rows = prediction_files.prediction_rows(files)
+    assert rows.where("image_name = format_string('s8_%07d.png', line_no) AND barbe = 1").count() == 79_999
+    assert largest_share(rows) < 0.2
 
 
 @pytest.mark.parametrize(

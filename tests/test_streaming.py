@@ -11,6 +11,7 @@ from attrlens.functions.filters import FACETS
 from attrlens.operators.catalog import decoded
 from attrlens.operators.training import TrainingSettings
 from attrlens.queries import catalog, drift, labels, pictures, search, watching
+from attrlens.sources import commits
 from attrlens.sources.tables import Tables
 from attrlens.streaming import ingest, monitors, retraining, watchers
 from tests import made_up
@@ -65,13 +66,20 @@ def test_labels_accumulate(run_stream, awkward_tables):
     assert_same_rows(workspace.labels.read(), run_sql(awkward_tables, labels.LABEL_TABLE_SQL))
 
 
-def test_the_catalog_and_its_counts_follow_rows_in_any_order(run_stream, awkward_tables):
+@pytest.mark.parametrize("max_unmerged", [commits.MAX_UNMERGED_COMMITS, 1])
+def test_the_catalog_and_its_counts_follow_rows_in_any_order(run_stream, awkward_tables, monkeypatch, max_unmerged):
+    monkeypatch.setattr(commits, "MAX_UNMERGED_COMMITS", max_unmerged)
     workspace = run_stream(monitors.maintain_catalog, "prediction_rows", ["catalog", "batch_metrics"], repeat=500)
     stored = decoded(workspace.catalog.read()).select("image_name", "file_name", "line_no", *FACETS)
     assert_same_rows(stored, run_sql(awkward_tables, catalog.CATALOG_SQL))
     assert_same_rows(workspace.batch_metrics.read(), run_sql(awkward_tables, catalog.BATCH_METRICS_SQL))
 
 
+def test_the_figures_follow_delivered_files(run_stream, awkward_tables):
+    workspace = run_stream(monitors.follow_prediction_files, "prediction_files", ["catalog", "catalog_metrics"])
+    assert_same_rows(workspace.catalog_metrics.read(), run_sql(awkward_tables, catalog.DELIVERED_METRICS_SQL))
+
+
 def test_drift_covers_all_rows_of_a_file(run_stream, awkward_tables):
     workspace = run_stream(monitors.track_drift, "prediction_rows", ["drift_reports"], ("labels",))
     expected = run_sql(awkward_tables, drift.FEATURE_DRIFT_SQL)
