@@ -26,7 +26,7 @@ class Box(NamedTuple):
 
 
 def decode(data: bytes | None) -> np.ndarray | None:
-    """The pixels of a whole PNG or JPEG, judged by content; None for anything else."""
+    """The pixels of a whole PNG or JPEG, told apart by content; None for anything else."""
     for codec in (png, jpeg):
         if data and data.startswith(codec.SIGNATURE):
             try:

@@ -1,5 +1,6 @@
 """The model registry, and network weights as a table with one row per unit."""
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ from attrlens.kernels import network
 
 MODEL_NAME = "face_attributes"
 _N_UNITS = sum(layer.n_units for layer in network.LAYERS)
+_log = logging.getLogger(__name__)
 
 
 class Model(NamedTuple):
@@ -54,7 +56,10 @@ def newest_models(registry: DataFrame, weights: DataFrame, count: int, name: str
 
 
 def newest_model(registry: DataFrame, weights: DataFrame, name: str = MODEL_NAME) -> Model | None:
-    return newest_models(registry, weights, 1, name)[0]
+    (model,) = newest_models(registry, weights, 1, name)
+    if model is None:
+        _log.warning("Nothing will be scored: %s has no version, or its newest one lacks weights.", name)
+    return model
 
 
 def load_parameters(weights: DataFrame, model_uri: str) -> np.ndarray | None:

@@ -97,13 +97,13 @@ runs AS (
     SELECT run_id, count(DISTINCT epoch_no) AS n_epochs, {sql.utc("max(logged_at)")} AS finished_at,
            list_has_all(list(DISTINCT epoch_no), [0, 1, 2, 3, 4]) AS complete, max(epoch_no) AS epoch_no
     FROM training_logits GROUP BY run_id),
-judged AS (SELECT *, complete AND held IS NULL AS is_new FROM runs LEFT JOIN versions USING (run_id))
+flagged AS (SELECT *, complete AND held IS NULL AS is_new FROM runs LEFT JOIN versions USING (run_id))
 SELECT run_id, n_epochs, finished_at, complete, loss AS final_loss,
        CASE WHEN is_new THEN (SELECT coalesce(max(held), 0) FROM versions)
                              + row_number() OVER (PARTITION BY is_new ORDER BY finished_at, run_id)
             ELSE held END AS model_version,
        is_new AS newly_registered
-FROM judged LEFT JOIN epochs USING (run_id, epoch_no)"""
+FROM flagged LEFT JOIN epochs USING (run_id, epoch_no)"""
 
 
 def calibrate_heads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,8 +44,8 @@ def stream_score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest.score_arrivals(workspace, tables.stream("raw_images"))
     predicted = workspace.predictions.read().withColumn("batch", names.batch_of("image_name"))
     verdicts = drift.verdicts(workspace.drift_reports.read())
-    judged = salted_lookup(predicted, verdicts, ["file_name"], "image_name", hot_keys(predicted, "file_name"))
-    return judged.select("image_name", "batch", *PREDICTION_VALUES, "dataset_drift")
+    with_verdicts = salted_lookup(predicted, verdicts, ["file_name"], "image_name", hot_keys(predicted, "file_name"))
+    return with_verdicts.select("image_name", "batch", *PREDICTION_VALUES, "dataset_drift")
 
 
 def score_image_logits(spark: SparkSession, tables_dir: str) -> DataFrame:

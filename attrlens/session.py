@@ -62,7 +62,7 @@ def task_count(spark: SparkSession) -> int:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) WHERE false")
 
 
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:

@@ -102,7 +102,7 @@ def test_the_earliest_usable_file_of_a_name_is_prepared(spark, run_stream, awkwa
     assert (failed["c/s8_twice.png"], failed["007_junk.png"]) == (("blank",), ("unreadable",))
 
 
-def test_batches_that_span_deliveries_are_scored_and_judged_whole(spark, run_stream, awkward_tables):
+def test_batches_that_span_deliveries_are_scored_and_checked_whole(spark, run_stream, awkward_tables):
     tables, continued = Tables(spark, awkward_tables), ("labels", "registry", "weights")
     cut = run_stream(ingest.score_arrivals, "raw_images", ["prepared", "predictions", "drift_reports"], continued)
     whole = tables.workspace(*continued)

@@ -8,7 +8,7 @@ import pytest
 
 from attrlens.operators import calibration, models, refitting, sampling, training
 from attrlens.operators.training import TrainingSettings
-from attrlens.plans import train
+from attrlens.plans import flows, train
 from attrlens.queries import labels, quality
 from attrlens.queries import training as queries
 from attrlens.sources.tables import Tables
@@ -164,6 +164,12 @@ def test_the_streamed_flow_ends_with_the_model_of_the_batch_flow(spark, small_ta
     assert batch.first().n_labels == labels.build_label_table(spark, small_tables).count()
 
 
+def test_a_flow_without_annotations_keeps_the_stored_labels(spark, small_tables, empty_tables):
+    workspace, nothing = Tables(spark, small_tables).workspace("labels"), Tables(spark, empty_tables)
+    assert flows.retrain(workspace, nothing["annotation_files"], nothing["raw_images"]).isEmpty()
+    assert not workspace.labels.read().isEmpty()
+
+
 def test_both_watchers_together_score_with_the_newest_model(spark, small_tables):
     batches = queries.continuous_retrain_and_score(spark, small_tables).collect()
     assert {
