@@ -11,8 +11,8 @@ from attrlens.functions import filters
 from attrlens.functions.filters import ANY, FACETS, PAGE_SIZE
 from attrlens.functions.records import constant, record
 from attrlens.heads import CATALOG_FLAGS
-from attrlens.operators.catalog import CATALOG_ORDER, decoded
-from attrlens.operators.ordering import first_rows, number_rows
+from attrlens.operators.catalog import CATALOG_ORDER, build_catalog, decoded
+from attrlens.operators.ordering import SHALLOW_ROWS, first_rows, number_rows
 from attrlens.operators.partitioning import hot_keys, salted_lookup
 from attrlens.session import checkpointed, side_by_side
 
@@ -62,6 +62,23 @@ def result_page(catalog: DataFrame, search: Search) -> DataFrame:
     return page.select(F.col("image_name").alias("id"), "result_no", _image_url().alias("image_url"), *FACETS)
 
 
+def page_from_predictions(predictions: DataFrame, search: Search) -> DataFrame:
+    """A result page where no catalog is stored, if possible without building one.
+
+    An early page lies among the earliest matching lines that nothing supersedes. Two scans find these without
+    shuffling the table. Only if too few of them remain is the whole catalog built.
+    """
+    depth = sum(search.page_bounds())
+    if depth < SHALLOW_ROWS:
+        lines = matches(predictions.where("image_name IS NOT NULL"), search).select(*CATALOG_ORDER)
+        earliest = F.broadcast(checkpointed(lines.orderBy(*CATALOG_ORDER).limit(SHALLOW_ROWS)))
+        newest = build_catalog(predictions.join(earliest, "image_name", "left_semi"))
+        standing = checkpointed(newest.join(earliest, list(CATALOG_ORDER), "left_semi"))
+        if len(standing.take(depth)) == depth:
+            return result_page(standing, search)
+    return result_page(build_catalog(predictions), search)
+
+
 def page_after(catalog: DataFrame, search: Search, last_seen: str | None) -> DataFrame:
     """The page that follows an image; empty if the catalog lacks it.
 

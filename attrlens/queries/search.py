@@ -25,7 +25,7 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_images(spark: SparkSession, tables_dir: str, request: Search = BEARD_AND_SHORT_HAIR) -> DataFrame:
     """Return one page of images whose newest prediction matches; by default a beard, no glasses and short hair."""
-    return search.result_page(_catalog(spark, tables_dir), request)
+    return search.page_from_predictions(Tables(spark, tables_dir)["prediction_rows"], request)
 
 
 _PAGE = f"""WITH {sql.catalog()}

@@ -72,6 +72,12 @@ def test_fields_match_the_csv_module(spark):
         assert attributes[str(at)] == (fields[0] or None, fields[1] or None)
 
 
+@pytest.mark.parametrize("rest", ["," * 30_000, ',"never closed', ",\0,\r,x", ',"a"b"'], ids=range(4))
+def test_nothing_after_the_code_disturbs_a_line(spark, rest):
+    files = spark.createDataFrame([("a.csv", f"hair,3{rest}\nglasses,1")], ["file_path", "file_text"])
+    assert keyed(annotations.attribute_codes(files, ["hair", "glasses"])) == {"a": (3, 1)}
+
+
 def test_the_default_code_book_is_the_delivered_one(spark, small_tables):
     assert set(load_code_book(Tables(spark, small_tables)["code_book"])) == set(DEFAULT_CODE_BOOK)
 

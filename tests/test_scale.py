@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from attrlens import schemas
 from attrlens.operators import annotations, ordering, partitioning, pictures, prediction_files
+from attrlens.operators.catalog import build_catalog
+from attrlens.operators.search import Search, page_from_predictions, result_page
 from attrlens.queries import pictures as picture_queries
-from attrlens.queries import search, watching
+from attrlens.queries import watching
 from attrlens.sources.tables import Tables
 from tests import made_up
 from tests.comparison import assert_same_rows
@@ -128,11 +130,20 @@ def test_inventories_read_no_picture_bytes(spark, small_tables, plan_of, query):
     assert "file_bytes" not in plan_of(query(spark, small_tables))
 
 
-def test_a_first_page_needs_no_global_sort(spark, small_tables, plan_of):
-    plan = plan_of(search.search_images(spark, small_tables))
+def test_the_catalog_is_combined_before_its_shuffle_and_paged_without_a_sort(spark, small_tables, plan_of):
+    plan = plan_of(result_page(build_catalog(Tables(spark, small_tables)["prediction_rows"]), Search()))
     assert "partial_max" in plan and "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_a_first_page_builds_the_catalog_only_if_the_early_lines_are_superseded(spark, small_tables, plan_of):
+    lines = Tables(spark, small_tables)["prediction_rows"]
+    rescored = lines.withColumn("modified_at", F.expr("modified_at + INTERVAL 99 DAYS"))
+    for predictions, builds_catalog in ((lines, False), (lines.union(rescored), True)):
+        page = page_from_predictions(predictions, Search(offset="40"))
+        assert ("partial_max" in plan_of(page)) == builds_catalog
+        assert_same_rows(page, result_page(build_catalog(predictions), Search(offset="40")).toArrow())
+
+
 def test_large_outputs_are_flushed_without_mixing_up_rows(spark, monkeypatch):
     monkeypatch.setattr(pictures, "_FLUSH_BYTES", 30_000)
     files = [(shade, made_up.block_picture((shade, 0, 0))) for shade in range(10)]

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from attrlens.operators import calibration, models, refitting, sampling, training
 from attrlens.operators.training import TrainingSettings
@@ -92,6 +93,14 @@ def test_models_learn(spark, medium_tables, query, least):
     assert np.mean(held_out) >= least
 
 
+def test_a_single_training_example_is_enough(spark, small_tables):
+    tables, two = Tables(spark, small_tables), sorted(plain.examples(small_tables))[:2]
+    workspace = tables.workspace("prepared")
+    workspace.labels.replace(tables["label_sheet"].where(F.col("filename").isin(two)))
+    assert all(math.isfinite(row["loss"]) for row in train.train_network(workspace, TrainingSettings(epochs=1)).metrics)
+    assert all(None not in row for row in train.train_linear_heads(workspace).collect())
+
+
 def test_recorded_metrics_are_those_of_the_registered_model(spark, small_tables):
     workspace = Tables(spark, small_tables).workspace("labels", "prepared", "registry")
     result = train.train_network(workspace)
