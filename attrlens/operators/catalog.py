@@ -7,7 +7,8 @@ from attrlens.functions import names
 from attrlens.functions.records import as_rows, record
 from attrlens.heads import CATALOG_FLAGS, HAIR_COLORS, HAIR_LENGTHS, PREDICTION_VALUES
 from attrlens.operators.ordering import greatest_before, running_totals
-from attrlens.operators.partitioning import hot_keys, prefiltered
+from attrlens.operators.partitioning import hot_keys
+from attrlens.operators.selection import prefiltered
 
 LOAD = ("modified_at", "file_name")
 LINE_ORDER = (*LOAD, "line_no")

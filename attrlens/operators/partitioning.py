@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from attrlens.session import task_count
 
-MAX_BROADCAST_BYTES = 64 << 20
-_HASH_ENTRY_BYTES = 64
 _SPLITS_PER_CORE = 3
-_MAX_LISTED_KEYS = 256
 _SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say too little about a key's share, and stand for a group of harmless size.
 _MIN_SAMPLED_ROWS = 20
@@ -26,23 +23,6 @@ def widen(scan: DataFrame) -> DataFrame:
     return spread(scan, scan.columns[0])
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """A semi-join. If the keys are few they become a filter, which lets the scan skip the other row groups."""
-    keys = others.select(key).distinct()
-    listed = [row[0] for row in keys.take(_MAX_LISTED_KEYS + 1)]
-    return rows.where(F.col(key).isin(listed)) if len(listed) <= _MAX_LISTED_KEYS else rows.join(keys, key, "left_semi")
-
-
-def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows that a later join with these one-column text keys would drop, if that needs no shuffle.
-
-    The keys are measured first. Should they be too large to broadcast, the rows are returned as they are.
-    """
-    (key,) = keys.columns
-    n_bytes = keys.agg(F.sum(F.octet_length(key) + _HASH_ENTRY_BYTES)).first()[0] or 0
-    return rows.join(F.broadcast(keys), key, "left_semi") if n_bytes <= MAX_BROADCAST_BYTES else rows
-
-
 def hot_keys(rows: DataFrame, *key: str) -> Column | None:
     """A test for the keys that would fill half a task or more on their own; None if a sample shows none.
 

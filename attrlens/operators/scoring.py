@@ -15,6 +15,7 @@ from attrlens.operators.models import Model
 from attrlens.operators.partitioning import spread
 from attrlens.operators.pictures import fits
 from attrlens.operators.sampling import sample_per_group
+from attrlens.operators.selection import with_keys
 
 _BLOCK_ROWS = 256
 _LOGIT_LAYERS = tuple(layer.name for layer in OUTPUT_LAYERS)
@@ -81,9 +82,10 @@ def predictions(scored: DataFrame) -> DataFrame:
 
 def sampled_flag_shares(prepared: DataFrame, model: Model | None, per_batch: int = 256, seed: int = 42) -> DataFrame:
     """Each batch's share of every flag, from a sample. It is drawn by name, so only drawn pictures are decoded."""
-    listing = prepared.select("image_name", names.batch_label("image_name").alias("batch"))
-    drawn = sample_per_group(listing, "batch", "image_name", per_batch, seed)
-    files = spread(prepared.join(drawn, "image_name"), "image_name").select("batch", "file_bytes")
+    batch = names.batch_label("image_name").alias("batch")
+    listing = prepared.select("image_name", batch)
+    drawn = sample_per_group(listing, "batch", "image_name", per_batch, seed).select("image_name")
+    files = spread(with_keys(prepared, drawn), "image_name").select(batch, "file_bytes")
     flag_shares = (F.avg(decisions.decision(head)).alias(f"share_{head.name}") for head in HEADS if head.is_flag)
     shares = score(files, model).groupBy("batch").agg(*flag_shares)
     sizes = listing.groupBy("batch").agg(F.count("*").alias("n_images"))

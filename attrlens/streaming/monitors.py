@@ -14,7 +14,10 @@ from attrlens.streaming.runner import for_each_delivery
 def maintain_catalog(
     workspace: Workspace, predictions: DataFrame, count_batches: bool = True, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each delivery into `catalog` in one commit, and add what it changed to `batch_metrics`."""
+    """Merge each delivery into `catalog` in one commit, and add what it changed to `batch_metrics`.
+
+    The counts are sums of changes, so they describe the catalog only if this stream built all of it.
+    """
 
     def handle(rows: DataFrame, tag: str) -> None:
         changes = publish.merge_into_catalog(workspace, rows, whole_files=False, tag=tag)

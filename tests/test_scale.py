@@ -7,8 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from attrlens import schemas
-from attrlens.operators import annotations, ordering, partitioning, pictures, prediction_files
+from attrlens.operators import annotations, ordering, partitioning, pictures, prediction_files, selection
+from attrlens.operators.batches import picture_files
 from attrlens.operators.catalog import build_catalog
+from attrlens.operators.preparation import pending_files
 from attrlens.operators.search import Search, page_from_predictions, result_page
 from attrlens.queries import pictures as picture_queries
 from attrlens.queries import watching
@@ -96,10 +98,24 @@ def test_a_hot_key_is_split_when_a_table_drops_superseded_rows(spark, workspace,
         assert "skew=true" in plan_of(rows)
 
 
-@pytest.mark.parametrize("n_keys", [3, 900])
-def test_few_or_many_keys_select_the_same_rows_as_a_semi_join(spark, skewed, n_keys):
-    keys = spark.range(n_keys).toDF("key")
-    assert partitioning.with_keys_of(skewed, keys, "key").count() == skewed.where(f"key < {n_keys}").count()
+@pytest.mark.parametrize(("n_keys", "strategy"), [(3, "Filter"), (300, "BroadcastHashJoin"), (900, "SortMergeJoin")])
+def test_keys_are_listed_broadcast_or_shuffled_by_their_measured_size(
+    spark, skewed, plan_of, monkeypatch, n_keys, strategy
+):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_BYTES", 30_000)
+    rows, keys = skewed.selectExpr("string(key) AS key"), spark.range(n_keys).selectExpr("string(id) AS key")
+    expected = skewed.where(f"key < {n_keys}").count()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        selected = selection.in_groups(rows, keys)
+        assert strategy in plan_of(selected) and selected.count() == expected
+    assert selection.prefiltered(rows, keys).count() == (30_000 if strategy == "SortMergeJoin" else expected)
+
+
+def test_the_bytes_of_prepared_pictures_are_never_shuffled(spark, small_tables, plan_of):
+    tables = Tables(spark, small_tables)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(pending_files(picture_files(tables["raw_images"]), tables["prepared_images"]))
+    assert plan.count("hashpartitioning") == 1 and plan.index("hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark, plan_of):
