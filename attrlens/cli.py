@@ -200,6 +200,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | StreamingQuery | str:
+    """Run a parsed command in its workspace."""
     earlier_rows = {}
     if args.tables:
         earlier_rows = {name: Tables(spark, args.tables)[table] for name, table in EARLIER_ROWS.items()}

@@ -23,10 +23,12 @@ def label_target(head: Head) -> Column:
 
 
 def label_targets() -> Column:
+    """The `targets` array of a label row."""
     return F.array(*map(label_target, HEADS))
 
 
 def target(head: Head) -> Column:
+    """The head's true class in a scored row."""
     return F.expr(_target(head))
 
 
@@ -45,6 +47,7 @@ def published(head: Head, model_class: Column) -> Column:
 
 
 def published_decisions() -> dict[str, Column]:
+    """The five columns of a prediction file, decided from `logits`."""
     return {head.published_as: published(head, decision(head)) for head in HEADS}
 
 

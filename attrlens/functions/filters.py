@@ -33,6 +33,7 @@ def effective_filter(facet: str, text: Column) -> Column:
 
 
 def has_filter() -> Column:
+    """Whether any filter of a logged request has text, be it `any` or junk."""
     return reduce(or_, (F.col(facet) != "" for facet in FACETS)).eqNullSafe(True)
 
 

@@ -18,10 +18,12 @@ def base_name(path: Column | str) -> Column:
 
 
 def stem(name: Column | str) -> Column:
+    """The name without its last suffix."""
     return F.regexp_replace(name, _LAST_SUFFIX, "")
 
 
 def suffix(name: Column | str) -> Column:
+    """The last suffix in lower case, with its dot."""
     return F.translate(F.regexp_extract(name, _LAST_SUFFIX, 0), ascii_uppercase, ascii_lowercase)
 
 
@@ -41,6 +43,7 @@ def labelled_picture(filename: Column | str) -> Column:
 
 
 def prediction_file(batch: Column | str) -> Column:
+    """The name of the file that holds a batch's predictions."""
     return F.concat(F.lit("predictions_"), batch, F.lit(".csv"))
 
 

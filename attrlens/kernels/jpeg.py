@@ -12,6 +12,8 @@ SIGNATURE = b"\xff\xd8\xff"
 # Marker codes.
 _SEQUENTIAL, _PROGRESSIVE = (0xC0, 0xC1), 0xC2
 _HUFFMAN, _END, _SCAN, _QUANTIZATION, _RESTART_INTERVAL, _ADOBE = 0xC4, 0xD9, 0xDA, 0xDB, 0xDD, 0xEE
+# Huffman tables for the AC coefficients have this bit set in their id.
+_AC_TABLE = 0x10
 _MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
 _RESTART = re.compile(rb"\xff[\xd0-\xd7]")
 # Rows give red, green and blue from centred Y, Cb and Cr.
@@ -20,6 +22,8 @@ _YCC_TO_RGB = np.array([[1, 0, 1.402], [1, -0.344136, -0.714136], [1, 1.772, 0]]
 
 @dataclass
 class _Component:
+    """A colour plane: its sampling rates, its size in blocks, and each block's coefficients in zigzag order."""
+
     across: int
     down: int
     table_no: int
@@ -77,7 +81,7 @@ def _code_table(counts: bytes, symbols: bytes) -> list[tuple[int, int]]:
     lengths = [length for length, count in enumerate(counts, start=1) for _ in range(count)]
     table = []
     for length, symbol in zip(lengths, symbols, strict=True):
-        table += [(length, symbol)] * (1 << 16 - length)
+        table += [(length, symbol)] * (1 << (16 - length))
     return table
 
 
@@ -107,7 +111,7 @@ def _read_scan(header: bytes, coded: bytes, components: dict, codes: dict, inter
                     block[0] = levels[part_no] << shift
                 if last:
                     read = reader.refine_band if refining else reader.read_band
-                    read(block, codes[16 | selector & 15], max(first, 1), last, shift)
+                    read(block, codes[_AC_TABLE | (selector & 15)], max(first, 1), last, shift)
 
 
 class _Coefficients:
@@ -120,16 +124,17 @@ class _Coefficients:
 
     def _peek(self) -> int:
         data, at = self.data, self.position >> 3
-        return (data[at] << 16 | data[at + 1] << 8 | data[at + 2]) >> 8 - (self.position & 7) & 0xFFFF
+        window = (data[at] << 16) | (data[at + 1] << 8) | data[at + 2]
+        return (window >> (8 - self.position % 8)) & 0xFFFF
 
     def bits(self, count: int) -> int:
-        value = self._peek() >> 16 - count if count else 0
+        value = self._peek() >> (16 - count) if count else 0
         self.position += count
         return value
 
     def signed(self, count: int) -> int:
         value = self.bits(count)
-        return value if 2 * value >> count else value + 1 - (1 << count)
+        return value if 2 * value >= (1 << count) else value + 1 - (1 << count)
 
     def symbol(self, table: list) -> int:
         length, symbol = table[self._peek()]
@@ -137,6 +142,7 @@ class _Coefficients:
         return symbol
 
     def read_band(self, block: memoryview, table: list, at: int, last: int, shift: int) -> None:
+        """The first, or only, bits of the AC coefficients from `at` to `last`."""
         while at <= last and not self.empty_bands:
             zeros, size = divmod(self.symbol(table), 16)
             if size:
@@ -147,6 +153,7 @@ class _Coefficients:
         self.empty_bands = max(self.empty_bands - 1, 0)
 
     def refine_band(self, block: memoryview, table: list, at: int, last: int, shift: int) -> None:
+        """One more bit of those coefficients: known ones are corrected, and some zeros become plus or minus one."""
         step = 1 << shift
         while at <= last:
             zeros, size = (64, 0) if self.empty_bands else divmod(self.symbol(table), 16)
@@ -164,6 +171,7 @@ class _Coefficients:
 
 
 def _to_rgb(components: dict, steps: dict, size: tuple[int, int], transform: int | None) -> np.ndarray:
+    """Inverse cosine transform, enlarging of subsampled planes, and conversion from grey, YCbCr or CMYK."""
     waves = np.cos(np.outer(np.arange(8), np.arange(1, 16, 2)) * np.pi / 16) / 2
     waves[0] /= np.sqrt(2)
     zigzag = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[0] if sum(at) % 2 else at[1]))
@@ -176,7 +184,9 @@ def _to_rgb(components: dict, steps: dict, size: tuple[int, int], transform: int
         plane = tiles.reshape(n_rows, n_columns, 8, 8).swapaxes(1, 2).reshape(n_rows * 8, -1)
         planes.append(plane[np.ix_(np.arange(size[0]) * part.down // down, np.arange(size[1]) * part.across // across)])
     values = np.stack(planes * 3 if len(planes) == 1 else planes, axis=2).clip(-128, 127)
-    is_ycc = len(planes) > 1 and (len(planes) == 3 and bytes(components) != b"RGB" if transform is None else transform)
+    if transform is None:
+        transform = len(planes) == 3 and bytes(components) != b"RGB"
+    is_ycc = len(planes) > 1 and transform
     colors = ((values[:, :, :3] @ _YCC_TO_RGB.T if is_ycc else values[:, :, :3]) + 128).clip(0, 255)
     if len(planes) == 4:
         colors = (255 - colors if is_ycc else colors) * (values[:, :, 3:] + 128) / 255

@@ -18,6 +18,8 @@ _EXACT_IN_FLOAT32 = 1 << 14
 
 
 class Box(NamedTuple):
+    """An object's leftmost column, top row, width, height, and the area within its outline."""
+
     x: int
     y: int
     w: int

@@ -15,6 +15,7 @@ def picture_files(files: DataFrame, suffixes: tuple[str, ...] = names.PICTURE_SU
 
 
 def inventory(files: DataFrame) -> DataFrame:
+    """Every picture file with its name parts, batch and size."""
     return picture_files(files).select(
         "file_path",
         "image_name",
@@ -41,6 +42,7 @@ def with_prefix(prepared: DataFrame, prefix: str, exact: bool = False) -> DataFr
 
 
 def scoring_order(prepared: DataFrame, prefix: str) -> DataFrame:
+    """The pictures of a prefix, numbered by name, and whether each is of the batch that the prefix names."""
     numbered = number_rows(with_prefix(prepared, prefix).select("image_name"), ["image_name"], "file_no")
     batch = names.batch_of("image_name")
     return numbered.withColumns({"batch": batch, "same_batch": batch.eqNullSafe(prefix)})

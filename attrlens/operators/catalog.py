@@ -29,6 +29,7 @@ def newest_per_image(predictions: DataFrame) -> DataFrame:
 
 
 def build_catalog(predictions: DataFrame) -> DataFrame:
+    """One row per image. Filter the result, not the predictions, or superseded rows come back."""
     return newest_per_image(predictions).drop("n_rows")
 
 

@@ -30,6 +30,7 @@ def complete_targets(labels: DataFrame) -> DataFrame:
 
 
 def distribution_by_batch(labels: DataFrame) -> DataFrame:
+    """Each label's ones, zeros and gaps, per batch and overall."""
     counts = labels.groupBy(names.batch_label("filename").alias("batch")).agg(
         F.count("*").alias("n_rows"),
         *(F.expr(f"count_if({label} = {value}) AS {label}_{value}") for label in LABELS for value in (0, 1)),

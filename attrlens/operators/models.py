@@ -17,6 +17,8 @@ _log = logging.getLogger(__name__)
 
 
 class Model(NamedTuple):
+    """A registered version, with its weights as one flat vector."""
+
     version: int
     parameters: np.ndarray
 
@@ -56,6 +58,7 @@ def newest_models(registry: DataFrame, weights: DataFrame, count: int, name: str
 
 
 def newest_model(registry: DataFrame, weights: DataFrame, name: str = MODEL_NAME) -> Model | None:
+    """The model to score with. An older version is never used in place of one that lacks weights."""
     (model,) = newest_models(registry, weights, 1, name)
     if model is None:
         _log.warning("Nothing will be scored: %s has no version, or its newest one lacks weights.", name)

@@ -108,6 +108,7 @@ def input_tensors(files: DataFrame) -> DataFrame:
 
 
 def fits(picture: np.ndarray) -> bool:
+    """Whether the picture has the size that the network takes."""
     return picture.shape[:2] == (SIDE, SIDE)
 
 

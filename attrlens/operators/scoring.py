@@ -61,6 +61,7 @@ def run_networks(
 
 
 def as_picture(pixel_bytes: bytes) -> np.ndarray:
+    """A `pixels` value of the network's size as an array."""
     return np.frombuffer(pixel_bytes, np.uint8).reshape(SIDE, SIDE, 3)
 
 

@@ -58,6 +58,7 @@ def matches(catalog: DataFrame, search: Search) -> DataFrame:
 
 
 def result_page(catalog: DataFrame, search: Search) -> DataFrame:
+    """The search's page in catalog order, numbered from 1."""
     page = first_rows(matches(catalog, search), CATALOG_ORDER, "result_no", *search.page_bounds())
     return page.select(F.col("image_name").alias("id"), "result_no", _image_url().alias("image_url"), *FACETS)
 
@@ -90,6 +91,7 @@ def page_after(catalog: DataFrame, search: Search, last_seen: str | None) -> Dat
 
 
 def all_pages(catalog: DataFrame, search: Search, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every match with the page it falls on. The search's own limit and offset don't apply."""
     numbered = number_rows(matches(catalog, search).select(*CATALOG_ORDER), CATALOG_ORDER, "number", total="total")
     return numbered.selectExpr(
         "image_name",

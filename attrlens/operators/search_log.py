@@ -14,6 +14,7 @@ def filter_use(requests: DataFrame) -> DataFrame:
 
 
 def daily_counts(requests: DataFrame) -> DataFrame:
+    """Distinct requests with and without a filter per UTC day, and their running totals."""
     day = clock.utc_date("requested_at").alias("request_day")
     days = filter_use(requests).distinct().groupBy(day, "has_filter").agg(F.count("*").alias("n_requests"))
     # One row per calendar day, however large the log.
@@ -22,6 +23,7 @@ def daily_counts(requests: DataFrame) -> DataFrame:
 
 
 def hourly_counts(distinct_uses: DataFrame) -> DataFrame:
+    """Requests with and without a filter per UTC hour, from `filter_use` rows without repeats."""
     hour = clock.period_start("requested_at", timedelta(hours=1)).alias("hour_start")
     return distinct_uses.groupBy(hour, "has_filter").agg(F.count("*").alias("n_requests"))
 

@@ -32,6 +32,7 @@ def scored_examples(logs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def accuracy_by_epoch(scored: DataFrame) -> DataFrame:
+    """Each head's accuracy per run and epoch, with every example weighing the same."""
     return scored.groupBy(*EPOCH).agg(F.count("*").alias("n_examples"), *evaluation.accuracies())
 
 
@@ -50,6 +51,7 @@ def loss_by_epoch(scored: DataFrame) -> DataFrame:
 def loss_quantiles(
     scored: DataFrame, percents: tuple[int, ...] = (50, 90, 99), rank_error: float = 0.0005
 ) -> DataFrame:
+    """Percentiles of the per-example loss for each run and epoch, from mergeable sketches."""
     sketch = F.percentile_approx("loss", [percent / 100 for percent in percents], int(1 / rank_error))
     losses = scored.select(*EPOCH, decisions.example_loss().alias("loss"))
     quantiles = losses.groupBy(*EPOCH).agg(F.count("loss").alias("n_examples"), sketch.alias("quantiles"))

@@ -24,6 +24,7 @@ def refresh_catalog(workspace: Workspace, input_folder: str | None = None) -> Da
 
 
 def publish_metrics(workspace: Workspace, current: DataFrame) -> DataFrame:
+    """Replace the stored figures as a whole, so that an item that has vanished doesn't linger."""
     return workspace.catalog_metrics.replace(catalog.metrics(current))
 
 
@@ -35,6 +36,7 @@ def merge_into_catalog(
 
 
 def merge_files(workspace: Workspace, files: DataFrame, tag: str | None = None) -> DataFrame:
+    """Merge delivered prediction files into the stored catalog. Returns the changes."""
     arrivals = checkpointed(prediction_files.prediction_rows(files))
     return merge_into_catalog(workspace, arrivals, whole_files=True, tag=tag)
 
@@ -54,12 +56,14 @@ def load_files(workspace: Workspace, files: DataFrame) -> DataFrame:
 
 
 def validate_files(workspace: Workspace, files: DataFrame) -> DataFrame:
+    """List the files that can't be loaded in `unloadable_files`, and return every file's verdict."""
     verdicts = checkpointed(prediction_files.validate(files))
     _report_unloadable(workspace, verdicts)
     return verdicts
 
 
 def export_documents(workspace: Workspace, current: DataFrame) -> DataFrame:
+    """Write one JSON document per catalog row, and return them as read back."""
     return exports.write_json(search.result_documents(current), workspace.path("exports", "documents.json"))
 
 

@@ -25,5 +25,6 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
     system, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])

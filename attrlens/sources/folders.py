@@ -19,14 +19,17 @@ _PICTURE_NAMES = "*.{" + ",".join(_ANY_CASE) + "}"
 
 
 def annotation_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """`file_path`, `modified_at` and `file_text`. Of a loose folder, only the top-level CSV files are opened."""
     return _files(spark, folder, schemas.ANNOTATION_FILES, "*.csv", stream)
 
 
 def prediction_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """`file_name`, `modified_at` and `file_text` of the folder's top-level files."""
     return _files(spark, folder, schemas.PREDICTION_FILES, "*", stream)
 
 
 def prepared_pictures(spark: SparkSession, folder: str) -> DataFrame:
+    """`image_name` and `file_bytes` of a flat folder of pictures that were prepared elsewhere."""
     return _files(spark, folder, schemas.PREPARED_IMAGES, _PICTURE_NAMES, stream=False)
 
 

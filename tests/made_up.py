@@ -91,17 +91,8 @@ def awkward_rows(small_tables: str) -> dict[str, list[tuple]]:
         name: [tuple(row.values()) for row in table_rows(small_tables, name)]
         for name in ("prepared_images", "label_sheet", "model_versions", "model_weights")
     }
-    stems = [
-        "",
-        " s1_ padded ",
-        's1_"quoted", too',
-        "s1_line\nbreak",
-        "s10_#\\",
-        "S8_顔",
-        "s8_\U0001f600",
-        "s8_～",
-        "null",
-    ]
+    stems = ["", " s1_ padded ", 's1_"quoted", too', "s1_line\nbreak", "s10_#\\"]
+    stems += ["S8_顔", "s8_\U0001f600", "s8_～", "null"]
     stems += ["cr\ronly", "cr\r\nlf", "#first", '""', "\0nul", "\ttab\t", "\N{BYTE ORDER MARK}mark", "long" * 9000]
     labels = [(stem, *(chance.choice([0, 0, 1]) for _ in range(11))) for stem in stems]
     labels += [
@@ -127,38 +118,11 @@ def awkward_rows(small_tables: str) -> dict[str, list[tuple]]:
 
 
 def _annotation_files(chance: random.Random) -> list[tuple]:
-    codes = [
-        "3",
-        " 3.7",
-        "+4",
-        "-0.5",
-        "11e0",
-        "110E-1",
-        ".5e1",
-        "5.",
-        "3d",
-        "inf",
-        "0x4",
-        "",
-        "1 2",
-        "\t3",
-        ' "3"',
-        '"8"',
-    ]
+    codes = ["3", " 3.7", "+4", "-0.5", "11e0", "110E-1", ".5e1", "5."]
+    codes += ["3d", "inf", "0x4", "", "1 2", "\t3", ' "3"', '"8"']
     codes += ["9223372036854775807", "9223372036854775808", "-9223372036854775808.5", "1e400", "111", "."]
-    attributes = [
-        "hair",
-        '"hair"',
-        "Hair",
-        " hair",
-        "glasses",
-        "facial_hair",
-        '"hair_color"',
-        '"a""b,c"',
-        "",
-        "#",
-        "smile.wide",
-    ]
+    attributes = ["hair", '"hair"', "Hair", " hair", "glasses", "facial_hair", '"hair_color"']
+    attributes += ['"a""b,c"', "", "#", "smile.wide"]
     files = []
     for number in range(60):
         lines = [
