@@ -17,6 +17,7 @@ from attrlens.streaming import monitors
 BEARD_AND_SHORT_HAIR = Search(beard="true", glasses="false", hair_length="short")
 WITH_MUSTACHE = Search(mustache="true")
 WITH_GLASSES = Search(glasses="true")
+_FACETS = ", ".join(FACETS)
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def search_images(spark: SparkSession, tables_dir: str, request: Search = BEARD_
 
 _PAGE = f"""WITH {sql.catalog()}
 SELECT image_name AS id, row_number() OVER (ORDER BY catalog_no) - {{offset}} AS result_no,
-       '/images/' || image_name AS image_url, {", ".join(FACETS)}
+       '/images/' || image_name AS image_url, {_FACETS}
 FROM catalog WHERE beard AND NOT glasses AND hair_length = 'short' QUALIFY result_no BETWEEN 1 AND 20"""
 
 FIRST_PAGE_SQL = _PAGE.format(offset=0)
@@ -73,18 +74,22 @@ _REQUESTS = f"""requests AS (
 
 LOGGED_ANSWERS_SQL = f"""WITH {sql.catalog()}, {_REQUESTS},
 results AS (
-    SELECT wanted.*, coalesce(list(image_name ORDER BY catalog_no) FILTER (image_name IS NOT NULL), []) AS names
-    FROM (SELECT DISTINCT {", ".join(FACETS)} FROM requests) wanted LEFT JOIN catalog ON {_ACCEPTS} GROUP BY ALL),
+    SELECT wanted.*, image_name, row_number() OVER (PARTITION BY wanted ORDER BY catalog_no) AS place
+    FROM (SELECT DISTINCT {_FACETS} FROM requests) wanted JOIN catalog ON {_ACCEPTS}),
 paged AS (
     SELECT *, regexp_full_match(limit_text, ' *[+-]?[0-9]{{1,18}} *')
               AND regexp_full_match(offset_text, ' *[+-]?[0-9]{{1,18}} *') AS readable,
            CASE WHEN readable THEN limit_text::BIGINT ELSE 20 END AS page_limit,
-           CASE WHEN readable THEN offset_text::BIGINT ELSE 0 END AS page_offset
-    FROM requests)
-SELECT request_id, page_limit, page_offset, len(names) AS n_matches,
-       CASE WHEN page_limit >= 0 AND page_offset >= 0
-            THEN names[page_offset + 1:page_offset + page_limit] END AS image_names
-FROM paged JOIN results USING ({", ".join(FACETS)})"""
+           CASE WHEN readable THEN offset_text::BIGINT ELSE 0 END AS page_offset, coalesce(total, 0) AS n_matches
+    FROM requests LEFT JOIN (SELECT {_FACETS}, count(*) AS total FROM results GROUP BY ALL) USING ({_FACETS})),
+pages AS (
+    SELECT request_id, list(image_name ORDER BY place) AS names
+    FROM (SELECT *, unnest(range(page_offset, least(page_offset + page_limit, n_matches))) + 1 AS place
+          FROM paged WHERE page_offset >= 0)
+    JOIN results USING ({_FACETS}, place) GROUP BY request_id)
+SELECT request_id, page_limit, page_offset, n_matches,
+       CASE WHEN page_limit >= 0 AND page_offset >= 0 THEN coalesce(names, []) END AS image_names
+FROM paged LEFT JOIN pages USING (request_id)"""
 
 
 def search_facet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +126,7 @@ SELECT image_name, file_bytes IS NOT NULL AS file_found, octet_length(file_bytes
 FROM catalog LEFT JOIN raw_images ON file_path = image_name WHERE glasses"""
 
 _FILTER_USE = f"""uses AS (
-    SELECT DISTINCT request_id, {sql.utc("requested_at")} AS moment, concat({", ".join(FACETS)}) <> '' AS has_filter
+    SELECT DISTINCT request_id, {sql.utc("requested_at")} AS moment, concat({_FACETS}) <> '' AS has_filter
     FROM search_requests)"""
 
 
