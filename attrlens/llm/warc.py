@@ -30,6 +30,7 @@ _RECORD_TYPES = {
     "digest": pa.binary(),
 }
 _PLAIN_START, _GZIP_START, _BLANK_LINE = b"WARC/", b"\x1f\x8b\x08", b"\r\n\r\n"
+_VERSION_LINE = re.compile(rb"WARC/[0-9]+\.[0-9]+\r\n")
 _GZIP_WINDOW = 31
 _MAX_HEADER_BYTES = 1 << 20
 # Deflate can expand a thousandfold, so small reads bound the memory.
@@ -154,12 +155,12 @@ class _Scanner:
             if len(head) < _MAX_HEADER_BYTES and _BLANK_LINE not in head:
                 head += inflated
             length += len(data) - len(inflater.unused_data)
-        whole = inflater.eof and head.startswith(_PLAIN_START)
+        whole = inflater.eof and _VERSION_LINE.match(head)
         return _Record(length, head.partition(_BLANK_LINE)[0]) if whole else None
 
     def _record(self, offset: int) -> _Record | None:
         head = self._read(offset, _READ_BYTES)
-        if not head.startswith(_PLAIN_START):
+        if not _VERSION_LINE.match(head):
             return None
         header = (head if _BLANK_LINE in head else self._read(offset, _MAX_HEADER_BYTES)).partition(_BLANK_LINE)[0]
         if not re.fullmatch(r"[0-9]{1,18}", body_size := _field(header, b"Content-Length") or ""):
