@@ -118,7 +118,8 @@ class Detector:
         found: dict[int, list[Mention]] = {}
         for rule, pattern in self.rules:
             for row, text in _matching(texts, rule.hint):
-                for match in pattern.finditer(text):
+                # A group of digits before a card number starts a wrong reading of it, which mustn't hide the right one.
+                for match in pattern.finditer(text, overlapped=rule.kind == CARD):
                     value = _canonical(rule.kind, match[0])
                     if any(map(str.isalnum, value)) and rule.is_valid(value):
                         found.setdefault(row, []).append(Mention(*match.span(), rule.kind, value))
