@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import accumulate, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ _FAN_IN = 64
 _CHUNKS_PER_BATCH = 128
 # A state is `_SPAN` times the characters of its piece before the cut, plus those after. A text's two ends have 0.
 _SPAN, _EDGE = 1 << 10, 0
-_MATRIX = "matrix array<struct<enter int, leave int, score double>>"
+_STRETCH = "document binary, place bigint"
+_MATRIX = "array<struct<enter int, leave int, score double>>"
 _MATRIX_TYPE = pa.list_(pa.struct({"enter": pa.int32(), "leave": pa.int32(), "score": pa.float64()}))
 
 # The finite entries of a transfer matrix, by entering and leaving state.
@@ -104,6 +106,15 @@ def best_states(matrices: list[Matrix], enter: int, leave: int) -> list[int]:
     return states[::-1]
 
 
+class _Path(NamedTuple):
+    """The sizes of an encoding's first and last piece, the score of the last, and the score of all."""
+
+    first_size: int
+    last_size: int
+    last_score: float
+    score: float
+
+
 class _Lattice:
     """A chunk comes with `reach` characters on either side, so that it sees every piece that covers its cuts."""
 
@@ -122,27 +133,27 @@ class _Lattice:
         shared, paths, matrix = self._shared_stretch(text, start + self.reach, stop - self.reach), {}, {}
         for first, last in product(self._piece_ends(text, start)[0], self._piece_ends(text, stop)[1]):
             stretches = [text[a:b] for a, b in pairwise([first, *shared, last])]
-            for stretch in stretches:
-                if stretch not in paths:
-                    paths[stretch] = self._path(stretch)
-            first_size, (_, last_size, last_score, _) = paths[stretches[0]][0], paths[stretches[-1]]
-            enter, leave = _state(text, start, first, first + first_size), _state(text, stop, last - last_size, last)
+            paths |= {stretch: self._path(stretch) for stretch in stretches if stretch not in paths}
+            head, tail = paths[stretches[0]], paths[stretches[-1]]
+            enter = _state(text, start, first, first + head.first_size)
+            leave = _state(text, stop, last - tail.last_size, last)
             if enter is not None and leave is not None:
                 # The piece over the closing cut is the next chunk's to count.
-                matrix[enter, leave] = sum(paths[stretch][3] for stretch in stretches) - last_score * (leave != _EDGE)
+                handed_on = 0 if leave == _EDGE else tail.last_score
+                matrix[enter, leave] = sum(paths[stretch].score for stretch in stretches) - handed_on
         return matrix
 
-    def _path(self, text: str) -> tuple[int, int, float, float]:
-        """The sizes of the text's first and last piece, the score of the last, and the score of all."""
+    def _path(self, text: str) -> _Path:
         (ids,) = self.model.merge([text])
-        first_size, last_size = (len(self.model.spellings[number]) or 1 for number in (ids[0], ids[-1]))
-        return first_size, last_size, self.model.scores[ids[-1]], self.model.scores[ids].sum()
+        sizes = (len(self.model.spellings[number]) or 1 for number in (ids[0], ids[-1]))
+        return _Path(*sizes, self.model.scores[ids[-1]], self.model.scores[ids].sum())
 
     def _piece_ends(self, text: str, cut: int) -> tuple[set[int], set[int]]:
         """Where the pieces that hold the character after the cut can start, and where they can end."""
         if cut in (0, len(text)):
             return {cut}, {cut}
-        starts, ends = range(max(cut - self.reach + 1, 0), cut + 1), range(cut + 1, min(cut + self.reach, len(text)) + 1)
+        starts = range(max(cut - self.reach + 1, 0), cut + 1)
+        ends = range(cut + 1, min(cut + self.reach, len(text)) + 1)
         spans = [(cut, cut + 1), *((a, b) for a, b in product(starts, ends) if text[a:b] in self.pieces)]
         return {a for a, _ in spans}, {b for _, b in spans}
 
@@ -170,7 +181,7 @@ def _encode_in_chunks(rows: DataFrame, row_type: str, lattice: _Lattice, chunk_c
             chunks = pa.table(owned | dict(zip(("place", "text", "start", "stop"), map(list, columns))))
             yield from chunks.to_batches(_CHUNKS_PER_BATCH)
 
-    @F.arrow_udf(_MATRIX.removeprefix("matrix "))
+    @F.arrow_udf(_MATRIX)
     def transfer_matrix(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         return _matrix_column(map(lattice.transfer_matrix, texts.to_pylist(), starts.to_pylist(), stops.to_pylist()))
 
@@ -209,12 +220,12 @@ def _scan(stretches: DataFrame, most_per_document: int) -> DataFrame:
 
     runs = stretches.withColumn("run", F.expr(f"place div {_FAN_IN}"))
     if most_per_document > _FAN_IN:
-        products = runs.groupBy("document", "run").applyInArrow(multiply, f"document binary, place bigint, {_MATRIX}")
+        products = runs.groupBy("document", "run").applyInArrow(multiply, f"{_STRETCH}, matrix {_MATRIX}")
         outer_states = _scan(staged(products), math.ceil(most_per_document / _FAN_IN))
         runs = runs.join(outer_states.withColumnRenamed("place", "run"), ["document", "run"])
     else:
         runs = runs.withColumns({"enter": F.lit(_EDGE), "leave": F.lit(_EDGE)})
-    return runs.groupBy("document", "run").applyInArrow(hand_down, "document binary, place bigint, enter int, leave int")
+    return runs.groupBy("document", "run").applyInArrow(hand_down, f"{_STRETCH}, enter int, leave int")
 
 
 def _matrix_column(matrices: Iterator[Matrix]) -> pa.Array:

@@ -61,8 +61,8 @@ def encoded_and_verified(docs: DataFrame) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item, and the evidence for its best match."""
-    docs = read_table(spark, tables_dir, "documents")
-    return decontamination.flag_leaks(docs, decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark")))
+    docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return decontamination.flag_leaks(docs, decontamination.find_leaks(docs, benchmark))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +73,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place, length and checksum in the token files, as read back from them."""
-    folder = scratch_folder(spark)
-    token_files.write_token_files(read_table(spark, tables_dir, "documents"), tokenizer_path(WORD_MODEL), folder, END_ID)
+    docs, folder = read_table(spark, tables_dir, "documents"), scratch_folder(spark)
+    token_files.write_token_files(docs, tokenizer_path(WORD_MODEL), folder, END_ID)
     stored = token_files.read_token_files(spark, folder, as_bytes=True)
     return stored.selectExpr("doc_id", "start", "octet_length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
@@ -100,7 +100,8 @@ def robust_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document lies in 24 shuffled shards of equal row counts, with its size and checksum as stored."""
-    shards = shuffling.write_shuffled_shards(read_table(spark, tables_dir, "documents"), scratch_folder(spark), N_SHARDS)
+    docs = read_table(spark, tables_dir, "documents")
+    shards = shuffling.write_shuffled_shards(docs, scratch_folder(spark), N_SHARDS)
     stored = whole_text().cast("binary")
     return shards.select(
         "doc_id",

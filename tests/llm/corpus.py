@@ -30,8 +30,8 @@ def prose(seed: int, n_words: int) -> str:
 def junk(seed: int, n_words: int) -> str:
     """Prose that is shouted, strewn with symbols, cut into a menu, or stuttered."""
     words = prose(seed, n_words).split()
-    spoil = (lambda word: f"{word.upper()}!!", lambda word: f"{word}###", lambda word: f"{word} |", "{0} {0} {0}".format)
-    return " ".join(map(spoil[seed % 4], words))
+    pattern = ("{1}!!", "{0}###", "{0} |", "{0} {0} {0}")[seed % 4]
+    return " ".join(pattern.format(word, word.upper()) for word in words)
 
 
 ODD_TEXTS = [

@@ -46,4 +46,5 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, tables_dir, odd_docs, no_d
 def test_rewritten_texts_are_counted_anew(spark, tables_dir):
     docs = documents(spark, [(1, "Mrs Wolfeschlegelsteinhausen wrote.")])
     row = corpus_pipeline.hide_personal_data(spark, docs, tables_dir).first()
-    assert row.n_chars == len(row.text) < 30 and list(row.asDict()) == read_table(spark, tables_dir, "documents").columns
+    assert row.n_chars == len(row.text) < 30
+    assert list(row.asDict()) == read_table(spark, tables_dir, "documents").columns

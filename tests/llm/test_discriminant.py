@@ -85,6 +85,7 @@ def test_the_query_is_accurate_on_labels_that_it_never_sees(spark, medium_tables
     assert len(held_out) > 50 and np.mean([scores[row["doc_id"]][2] == row["quality"] for row in held_out]) >= 0.97
 
     flipped = F.when(queries.held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
-    read_table(spark, medium_tables, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_table(spark, medium_tables, "labels").withColumn("quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_tables}/documents.parquet")
     assert keyed(queries.quality_scores(spark, str(tmp_path))) == scores

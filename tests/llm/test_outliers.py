@@ -29,7 +29,8 @@ def plain_statistics(text: str | None) -> tuple:
 def test_statistics_of_odd_and_repetitive_rows(spark):
     chance = random.Random(0)
     rows = odd_rows() + [(1000 + size, " ".join(chance.choices("aab", k=size)), None, "x", 0) for size in range(6, 90)]
-    verdicts = flag_outliers(documents(spark, rows, clashing=True)).select("doc_id", *BASE, "kept", "distance").collect()
+    docs = documents(spark, rows, clashing=True)
+    verdicts = flag_outliers(docs).select("doc_id", *BASE, "kept", "distance").collect()
     assert bag(row[:-2] for row in verdicts) == bag((row[0], *plain_statistics(row[1])) for row in rows)
     assert all((row.kept, row.distance) == (False, None) for row in verdicts if row.base_failed)
 

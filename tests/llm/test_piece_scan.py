@@ -63,5 +63,6 @@ def test_an_empty_table_has_no_ids(no_docs, piece_model):
 
 
 def test_the_query_encodes_every_document(spark, small_tables, piece_library):
-    expected = {row["doc_id"]: (piece_library.encode(row["text"]), True) for row in table_rows(small_tables, "documents")}
+    rows = table_rows(small_tables, "documents")
+    expected = {row["doc_id"]: (piece_library.encode(row["text"]), True) for row in rows}
     assert keyed(queries.sentence_pieces(spark, small_tables).select("doc_id", "ids", "round_trip")) == expected

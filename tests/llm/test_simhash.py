@@ -59,7 +59,8 @@ def test_the_tree_finds_every_pair_once_and_shards_part_none(radius):
     expected = plain_pairs(points, radius)
     assert sorted(pair for found in vantage.close_pairs(points, radius) for pair in zip(*found)) == expected
 
-    shards = [set(members) for _, members in vantage.route(vantage.plan_shards(points[::8], 64, radius), points, radius)]
+    tree = vantage.plan_shards(points[::8], 64, radius)
+    shards = [set(members) for _, members in vantage.route(tree, points, radius)]
     assert len(shards) > 4 and max(map(len, shards)) < len(points) / 2
     assert all(any({points[one], points[other]} <= shard for shard in shards) for one, other in expected)
 
@@ -78,7 +79,8 @@ def test_odd_rows_and_drifting_copies_are_grouped_as_by_brute_force(spark):
         rows.append((1000 + step * 37 % 200, " ".join(words), "en", "web", 0))
     expected = plain_groups(rows)
     assert len({row[1] for row in expected}) > len({row[2] for row in expected}) + 50
-    assert unsigned(simhash.near_duplicate_groups(documents(spark, rows, clashing=True), shard_size=64)) == bag(expected)
+    groups = simhash.near_duplicate_groups(documents(spark, rows, clashing=True), shard_size=64)
+    assert unsigned(groups) == bag(expected)
 
 
 def test_a_shuffled_chain_and_a_star_become_two_components(spark):
