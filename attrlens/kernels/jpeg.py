@@ -7,11 +7,15 @@ from itertools import batched, product
 
 import numpy as np
 
+from attrlens.kernels.bands import bands
+
 SIGNATURE = b"\xff\xd8\xff"
 
 # Marker codes.
 _SEQUENTIAL, _PROGRESSIVE = (0xC0, 0xC1), 0xC2
 _HUFFMAN, _END, _SCAN, _QUANTIZATION, _RESTART_INTERVAL, _ADOBE = 0xC4, 0xD9, 0xDA, 0xDB, 0xDD, 0xEE
+# Lossless, hierarchical and arithmetic-coded frames.
+_OTHER_MODES = (0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF)
 # Huffman tables for the AC coefficients have this bit set in their id.
 _AC_TABLE = 0x10
 _MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
@@ -31,8 +35,8 @@ class _Component:
     blocks: np.ndarray | None = None
 
 
-def decode(data: bytes, max_pixels: int) -> np.ndarray:
-    """Return height x width x 3 bytes; a cut or damaged file raises."""
+def decode(data: bytes) -> np.ndarray:
+    """Return height x width x 3 bytes; a cut or damaged file raises, and one of another mode NotImplementedError."""
     steps, codes, components = {}, {}, {}
     interval, transform, progressive, size, n_scans = 0, None, False, None, 0
     position = 2
@@ -42,7 +46,9 @@ def decode(data: bytes, max_pixels: int) -> np.ndarray:
         body = data[found.end() + 2 : position]
         if marker in (*_SEQUENTIAL, _PROGRESSIVE):
             progressive = marker == _PROGRESSIVE
-            size, components = _frame(body, max_pixels)
+            size, components = _frame(body, len(data))
+        elif marker in _OTHER_MODES:
+            raise NotImplementedError("not a Huffman-coded cosine-transform JPEG")
         elif marker == _QUANTIZATION:
             while body:
                 table = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, 1)
@@ -63,16 +69,19 @@ def decode(data: bytes, max_pixels: int) -> np.ndarray:
     return _to_rgb(components, steps, size, transform)
 
 
-def _frame(body: bytes, max_pixels: int) -> tuple[tuple[int, int], dict[int, _Component]]:
+def _frame(body: bytes, file_bytes: int) -> tuple[tuple[int, int], dict[int, _Component]]:
     precision, height, width, count = struct.unpack_from(">BHHB", body)
     components = {key: _Component(rate >> 4, rate & 15, table) for key, rate, table in batched(body[6:], 3)}
     rates = np.array([(part.down, part.across) for part in components.values()])
-    if precision != 8 or count not in (1, 3, 4) or not 0 < height * width <= max_pixels or not rates.all():
-        raise ValueError("unsupported JPEG frame")
+    if precision == 12:
+        raise NotImplementedError("12-bit JPEG")
+    # Every block of 64 pixels takes at least one bit, so a header that claims more is damaged.
+    if precision != 8 or count not in (1, 3, 4) or not 0 < height * width <= 64 * 8 * file_bytes or not rates.all():
+        raise ValueError("invalid JPEG frame")
     size, top_rate = np.array([height, width]), rates.max(axis=0)
     for part, rate in zip(components.values(), rates):
         part.size = tuple(-(-size * rate // (8 * top_rate)))
-        part.blocks = np.zeros((*(-(-size // (8 * top_rate)) * rate), 64), np.int32)
+        part.blocks = np.zeros((*(-(-size // (8 * top_rate)) * rate), 64), np.int16)
     return (height, width), components
 
 
@@ -177,17 +186,22 @@ def _to_rgb(components: dict, steps: dict, size: tuple[int, int], transform: int
     zigzag = sorted(np.ndindex(8, 8), key=lambda at: (sum(at), at[0] if sum(at) % 2 else at[1]))
     basis = np.array([np.outer(waves[y], waves[x]).ravel() for y, x in zigzag], np.float32)
     down, across = max(part.down for part in components.values()), max(part.across for part in components.values())
-    planes = []
-    for part in components.values():
-        n_rows, n_columns, _ = part.blocks.shape
-        tiles = (part.blocks.astype(np.float32) * steps[part.table_no]) @ basis
-        plane = tiles.reshape(n_rows, n_columns, 8, 8).swapaxes(1, 2).reshape(n_rows * 8, -1)
-        planes.append(plane[np.ix_(np.arange(size[0]) * part.down // down, np.arange(size[1]) * part.across // across)])
-    values = np.stack(planes * 3 if len(planes) == 1 else planes, axis=2).clip(-128, 127)
     if transform is None:
-        transform = len(planes) == 3 and bytes(components) != b"RGB"
-    is_ycc = len(planes) > 1 and transform
-    colors = ((values[:, :, :3] @ _YCC_TO_RGB.T if is_ycc else values[:, :, :3]) + 128).clip(0, 255)
-    if len(planes) == 4:
-        colors = (255 - colors if is_ycc else colors) * (values[:, :, 3:] + 128) / 255
-    return np.rint(colors).astype(np.uint8)
+        transform = len(components) == 3 and bytes(components) != b"RGB"
+
+    def plane(part: _Component, band: slice) -> np.ndarray:
+        rows, columns = np.arange(band.start, band.stop) * part.down // down, np.arange(size[1]) * part.across // across
+        blocks = part.blocks[rows[0] // 8 : rows[-1] // 8 + 1]
+        tiles = (blocks.astype(np.float32) * steps[part.table_no]) @ basis
+        values = tiles.reshape(len(blocks), -1, 8, 8).swapaxes(1, 2).reshape(len(blocks) * 8, -1)
+        return values[np.ix_(rows - rows[0] // 8 * 8, columns)]
+
+    pixels, is_ycc = np.empty((*size, 3), np.uint8), len(components) > 1 and transform
+    for band in bands(*size):
+        planes = [plane(part, band) for part in components.values()]
+        values = np.stack(planes * 3 if len(planes) == 1 else planes, axis=2).clip(-128, 127)
+        colors = ((values[:, :, :3] @ _YCC_TO_RGB.T if is_ycc else values[:, :, :3]) + 128).clip(0, 255)
+        if len(planes) == 4:
+            colors = (255 - colors if is_ycc else colors) * (values[:, :, 3:] + 128) / 255
+        pixels[band] = np.rint(colors)
+    return pixels

@@ -7,9 +7,10 @@ from typing import NamedTuple
 import numpy as np
 
 from attrlens.kernels import jpeg, png
+from attrlens.kernels.bands import bands
 
-# A header that claims more pixels than this is taken for damage rather than allocated.
-MAX_PIXELS = 1 << 28
+# Why a file gives no pixels: it is no whole PNG or JPEG, a rare kind of JPEG, or more than the task's memory holds.
+DAMAGED, UNSUPPORTED, OUT_OF_MEMORY = "damaged", "unsupported", "out_of_memory"
 # Thousandths of red, green and blue in a grey value, and the lightest rounded grey that is foreground.
 GREY_WEIGHTS = np.array([299, 587, 114], np.float32)
 FOREGROUND_THRESHOLD = 240
@@ -27,15 +28,24 @@ class Box(NamedTuple):
     area: float
 
 
-def decode(data: bytes | None) -> np.ndarray | None:
-    """The pixels of a whole PNG or JPEG, told apart by content; None for anything else."""
+def read(data: bytes | None) -> np.ndarray | str:
+    """The pixels of a whole PNG or JPEG of any size, told apart by content; otherwise the reason why not."""
     for codec in (png, jpeg):
         if data and data.startswith(codec.SIGNATURE):
             try:
-                return codec.decode(data, MAX_PIXELS)
+                return codec.decode(data)
+            except NotImplementedError:
+                return UNSUPPORTED
+            except MemoryError:
+                return OUT_OF_MEMORY
             except (ValueError, LookupError, struct.error, zlib.error):
-                return None
-    return None
+                break
+    return DAMAGED
+
+
+def decode(data: bytes | None) -> np.ndarray | None:
+    """Like `read`, with None in place of a reason."""
+    return None if isinstance(picture := read(data), str) else picture
 
 
 def largest_object(pixels: np.ndarray, threshold: int = FOREGROUND_THRESHOLD) -> Box | None:
@@ -46,11 +56,7 @@ def largest_object(pixels: np.ndarray, threshold: int = FOREGROUND_THRESHOLD) ->
     """
     height, width, _ = pixels.shape
     stride = width + 2
-    mask = np.zeros((height, stride), bool)
-    grey = pixels.reshape(-1, 3).astype(np.float32) @ GREY_WEIGHTS
-    mask[:, 1:-1] = (grey < threshold * 1000 + 500).reshape(height, width)
-    flat = mask.ravel()
-    edges = np.flatnonzero(flat[1:] != flat[:-1])
+    edges = np.concatenate([_run_edges(pixels[band], threshold) + band.start * stride for band in bands(height, width)])
     if not len(edges):
         return None
     starts, ends = _fill_holes(edges[0::2], edges[1::2], stride)
@@ -67,6 +73,16 @@ def largest_object(pixels: np.ndarray, threshold: int = FOREGROUND_THRESHOLD) ->
     return Box(left, top, int((ends % stride).max()) - left, int(starts[-1] // stride) + 1 - top, float(areas[winner]))
 
 
+def _run_edges(pixels: np.ndarray, threshold: int) -> np.ndarray:
+    """Where horizontal runs of foreground start and end, with the rows laid end to end and two places apart."""
+    height, width, _ = pixels.shape
+    mask = np.zeros((height, width + 2), bool)
+    grey = pixels.reshape(-1, 3).astype(np.float32) @ GREY_WEIGHTS
+    mask[:, 1:-1] = (grey < threshold * 1000 + 500).reshape(height, width)
+    flat = mask.ravel()
+    return np.flatnonzero(flat[1:] != flat[:-1])
+
+
 def _fill_holes(starts: np.ndarray, ends: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """Join the runs on both sides of every gap that is not 4-connected to the outside."""
     gap_starts = np.concatenate([[-2 * stride], ends])
@@ -124,7 +140,9 @@ def _triangles(source: int, target: int) -> np.ndarray:
 
 
 def _resample(pixels: np.ndarray, by_row: np.ndarray, by_column: np.ndarray, divisor: int) -> np.ndarray:
-    sums = by_row @ pixels.transpose(2, 0, 1).astype(by_row.dtype, order="C") @ by_column.T.copy()
+    sums, columns = 0, by_column.T.copy()
+    for band in bands(*pixels.shape[:2]):
+        sums += by_row[:, band] @ pixels[band].transpose(2, 0, 1).astype(by_row.dtype, order="C") @ columns
     sums /= divisor
     sums += 0.5
     resized = np.empty((len(by_row), len(by_column), 3), np.uint8)

@@ -8,6 +8,8 @@ import zlib
 
 import numpy as np
 
+from attrlens.kernels.bands import bands
+
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Per colour type: samples in a pixel, and the bit depths that the standard allows.
@@ -19,33 +21,37 @@ _PASSES = {
     1: ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)),
 }
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+# No deflate stream expands by more, so a header that claims more is damaged.
+_MAX_EXPANSION = 1032
 
 
-def decode(data: bytes, max_pixels: int) -> np.ndarray:
+def decode(data: bytes) -> np.ndarray:
     """Return height x width x 3 bytes. Alpha is dropped, grey repeated, a palette looked up."""
     chunks = _chunks(data)
     width, height, depth, color_type, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     n_samples, depths = _COLOR_TYPES[color_type]
-    if depth not in depths or not 0 < width * height <= max_pixels:
+    inflater, compressed = zlib.decompressobj(), chunks[b"IDAT"]
+    if depth not in depths or not 0 < width * height * n_samples * depth <= 8 * _MAX_EXPANSION * len(compressed):
         raise ValueError("invalid PNG header")
 
-    samples = np.empty((height, width, n_samples), np.uint8)
-    inflater, compressed = zlib.decompressobj(), chunks[b"IDAT"]
+    def colors(samples: np.ndarray) -> np.ndarray:
+        if color_type == _PALETTE:
+            return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3).take(samples[:, :, 0], axis=0)
+        return samples[:, :, :3] if n_samples >= 3 else samples[:, :, :1] * np.uint8(255 // (2 ** min(depth, 8) - 1))
+
+    pixels = np.empty((height, width, 3), np.uint8)
     for left, top, column_step, row_step in _PASSES[interlace]:
-        target = samples[top::row_step, left::column_step]
-        if target.size:
-            n_rows, n_columns, _ = target.shape
-            line_bytes = 1 + (n_columns * n_samples * depth + 7) // 8
-            lines = np.frombuffer(inflater.decompress(compressed, n_rows * line_bytes), np.uint8)
+        target = pixels[top::row_step, left::column_step]
+        n_rows, n_columns, _ = target.shape
+        line_bytes = 1 + (n_columns * n_samples * depth + 7) // 8
+        rows = np.zeros((1, line_bytes - 1), np.uint8)
+        for band in bands(n_rows, n_columns) if target.size else ():
+            n_lines = band.stop - band.start
+            lines = np.frombuffer(inflater.decompress(compressed, n_lines * line_bytes), np.uint8)
             compressed = inflater.unconsumed_tail
-            rows = _unfilter(lines.reshape(n_rows, line_bytes), max(1, n_samples * depth // 8))
-            target[:] = _unpack(rows, depth)[:, : n_columns * n_samples].reshape(target.shape)
-
-    if color_type == _PALETTE:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3).take(samples[:, :, 0], axis=0)
-    if n_samples < 3:
-        return np.repeat(samples[:, :, :1] * np.uint8(255 // (2 ** min(depth, 8) - 1)), 3, axis=2)
-    return np.ascontiguousarray(samples[:, :, :3])
+            rows = _unfilter(lines.reshape(n_lines, line_bytes), rows[-1], max(1, n_samples * depth // 8))
+            target[band] = colors(_unpack(rows, depth)[:, : n_columns * n_samples].reshape(n_lines, n_columns, -1))
+    return pixels
 
 
 def encode(pixels: np.ndarray) -> bytes:
@@ -76,14 +82,14 @@ def _chunks(data: bytes) -> dict[bytes, bytearray]:
     return chunks
 
 
-def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
+def _unfilter(lines: np.ndarray, row_above: np.ndarray, pixel_bytes: int) -> np.ndarray:
     """Undo the row filters. The first byte of each line names its filter."""
     filters, rows = lines[:, 0], lines[:, 1:]
     if filters.max() > _PAETH:
         raise ValueError("unknown PNG row filter")
     if not filters.any():
         return rows
-    rows = np.concatenate([np.zeros_like(rows[:1]), rows])
+    rows = np.concatenate([row_above[None], rows])
     from_left = np.flatnonzero(filters == _SUB) + 1
     by_pixel = rows.reshape(len(rows), -1, pixel_bytes)
     by_pixel[from_left] = by_pixel[from_left].cumsum(axis=1, dtype=np.uint8)

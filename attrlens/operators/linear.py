@@ -25,7 +25,7 @@ def coarse_pixels(files: DataFrame, grid: int = 8) -> DataFrame:
     def describe(picture: np.ndarray) -> tuple | None:
         return ((cell_means @ standardize(picture) @ cell_means.T).ravel(),) if fits(picture) else None
 
-    described = map_pictures(files, describe, features=pa.list_(pa.float32())).drop("readable")
+    described = map_pictures(files, describe, features=pa.list_(pa.float32())).drop("readable", "problem")
     return described.where(F.col("features").isNotNull()).withColumn("features", array_to_vector("features"))
 
 

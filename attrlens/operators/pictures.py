@@ -1,7 +1,7 @@
 """Pixel work on a `file_bytes` column.
 
-Each operator decodes a picture once and does all its steps in one pass, so only compressed bytes are shuffled
-before it. A bad file affects only its own row. `pixels` columns hold RGB bytes, row by row from the top.
+Each operator decodes a picture once and does all its steps in one pass, where the bytes are read. A bad file
+affects only its own row. `pixels` columns hold RGB bytes, row by row from the top.
 """
 
 import hashlib
@@ -18,24 +18,36 @@ from attrlens.kernels import network, pixels, png
 from attrlens.kernels.network import SIDE
 
 _FLUSH_BYTES = 16 << 20
+# The most that one value of a column can hold.
+_MAX_VALUE_BYTES = (1 << 31) - (1 << 25)
 _FLOATS = pa.list_(pa.float32())
 
 
 def map_pictures(files: DataFrame, describe: Callable[[np.ndarray], tuple | None], **added: pa.DataType) -> DataFrame:
     """Replace `file_bytes` by `readable` and the added columns, which `describe` computes from the pixels.
 
-    They are null for an unreadable file, and where `describe` returns None.
+    They are null where `describe` returns None, and for an unreadable file, whose `problem` tells the reason.
     """
-    schema = pa.schema({"readable": pa.bool_(), **added})
+    schema = pa.schema({"readable": pa.bool_(), "problem": pa.string(), **added})
     nothing = (None,) * len(added)
 
+    def row_of(data: bytes | None) -> tuple:
+        if isinstance(picture := pixels.read(data), str):
+            return False, picture, *nothing
+        try:
+            values = describe(picture) or nothing
+            if _n_bytes(values) <= _MAX_VALUE_BYTES:
+                return True, None, *values
+        except MemoryError:
+            pass
+        return False, pixels.OUT_OF_MEMORY, *nothing
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passed, rows, n_bytes = batch.drop_columns("file_bytes"), [], 0
             for end, data in enumerate(batch["file_bytes"], start=1):
-                picture = pixels.decode(data.as_py())
-                rows.append((False, *nothing) if picture is None else (True, *(describe(picture) or nothing)))
-                n_bytes += sum(memoryview(value).nbytes for value in rows[-1] if isinstance(value, bytes | np.ndarray))
+                rows.append(row_of(data.as_py()))
+                n_bytes += _n_bytes(rows[-1])
                 if n_bytes >= _FLUSH_BYTES or end == len(batch):
                     columns = passed[end - len(rows) : end].columns + list(map(pa.array, zip(*rows), schema.types))
                     yield pa.RecordBatch.from_arrays(columns, passed.schema.names + schema.names)
@@ -92,7 +104,7 @@ def prepare(files: DataFrame, width: int = SIDE, height: int = SIDE, keep_blank:
 def training_pixels(files: DataFrame) -> DataFrame:
     """Add `pixels`, which is null unless the picture is readable and has the network's size."""
     described = map_pictures(files, lambda picture: (picture.tobytes(),) if fits(picture) else None, pixels=pa.binary())
-    return described.drop("readable")
+    return described.drop("readable", "problem")
 
 
 def input_tensors(files: DataFrame) -> DataFrame:
@@ -112,9 +124,13 @@ def fits(picture: np.ndarray) -> bool:
     return picture.shape[:2] == (SIDE, SIDE)
 
 
+def _n_bytes(values: tuple) -> int:
+    return sum(memoryview(value).nbytes for value in values if isinstance(value, bytes | np.ndarray))
+
+
 def _digest(picture: np.ndarray) -> str:
     return hashlib.md5(picture, usedforsecurity=False).hexdigest()
 
 
 def _readable(described: DataFrame) -> DataFrame:
-    return described.where("readable").drop("readable")
+    return described.where("readable").drop("readable", "problem")

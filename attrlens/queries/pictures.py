@@ -16,7 +16,7 @@ _PICTURES = f"""pictures AS (
 
 def preprocess_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crop and resize the raw pictures that aren't prepared yet; status 1 is added, -1 skipped and 0 failed."""
-    return _preprocess(spark, tables_dir).drop("outcome")
+    return _preprocess(spark, tables_dir).drop("outcome", "problem")
 
 
 def preprocess_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_preprocess_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the picture files as RGB pixels, and tell which of them are unreadable."""
     stored = preprocess.store_decoded(Workspace.scratch(spark), Tables(spark, tables_dir).location("raw_images"))
-    return stored.drop("pixels")
+    return stored.drop("pixels", "problem")
 
 
 def foreground_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
