@@ -11,7 +11,7 @@ from attrlens.sources.workspace import Workspace
 from attrlens.streaming import watchers
 
 # The batches that were handled before the watcher was set up.
-HANDLED_BATCHES = "s1,s2,s3,s4,s5,s6,s7,s8,s9"
+HANDLED_BATCHES = "s7,s8,s1,s9,s4,s3,s6,s2,s5"
 
 _SIGHTINGS = f"""sightings AS (
     SELECT batch, {sql.utc("modified_at")} AS arrived_at,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from attrlens import schemas
 from attrlens.session import scratch_folder
 from attrlens.sources import filesystem
+from attrlens.sources.streams import parquet_stream
 from attrlens.sources.workspace import Workspace
 
 INPUT_SCHEMAS = {
@@ -63,4 +64,4 @@ class Tables:
             # A file stream takes a folder or a pattern, but not a single file.
             location = f"{self.folder}/{{{name}.parquet}}"
         options = {"maxBytesPerTrigger": delivery_bytes} if delivery_bytes else {}
-        return self.spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(location)
+        return parquet_stream(self.spark, location, INPUT_SCHEMAS[name], **options)
