@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TASK_BYTES = 64 << 20
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -55,9 +56,10 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a wide stage: the session's shuffle partitions if it names them, and at least one per core."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
+    """Tasks for a wide stage: at least one per core, per shuffle partition that the session names, and per 64 MB."""
+    n_named = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(spark.sparkContext.defaultParallelism, n_named, -(-n_bytes // TASK_BYTES))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,67 +1,189 @@
-"""Folders of small files as tables with one row per file.
+"""Folders of files as tables with one row per file.
 
-A location that ends in `.parquet` is a *packed* folder: the same rows, stored as Parquet. Large collections
-should be packed, since Spark lists loose files in one process. Spark's listing also passes over empty files
-and names that start with `_` or `.`. A missing folder has no files.
+A location that ends in `.parquet` is a *packed* folder: the same rows, stored as Parquet, which is much cheaper to
+read than many small files. A *loose* folder is listed and read in tasks, and gives every file whatever its name,
+size or age. A file that can't be opened has null content. A missing folder has no files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from typing import BinaryIO, NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrlens import schemas
-from attrlens.functions.names import PICTURE_SUFFIXES
-from attrlens.session import no_rows
-from attrlens.sources import filesystem
+from attrlens.functions import names
+from attrlens.session import TASK_BYTES, checkpointed, no_rows, task_count
+from attrlens.sources import filesystem, task_files
+from attrlens.sources.streams import parquet_stream
+
+PIECE_BYTES = TASK_BYTES
+# Groups: the export's name, its commit if it has commits, and the part or marker.
+_EXPORTED = r"^([^/]+\.csv)/(commit=[^/]+/)?(part-[^/]*|_SUCCESS)\z"
+
+
+class Inbox(NamedTuple):
+    """Asks for a folder as a stream.
+
+    A loose folder's listing is compared with a ledger at `location`, now and then at the interval `every`. What
+    is new, or has another time or size than before, is a delivery. Each stream needs a ledger of its own.
+    """
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_ANY_CASE = ("".join(f"[{letter}{letter.upper()}]" for letter in suffix) for suffix in PICTURE_SUFFIXES)
-_PICTURE_NAMES = "*.{" + ",".join(_ANY_CASE) + "}"
+    location: str
+    every: str | None = None
 
 
-def annotation_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+def is_packed(folder: str) -> bool:
+    return folder.rstrip("/").endswith(".parquet")
+
+
+def annotation_files(spark: SparkSession, folder: str, inbox: Inbox | None = None) -> DataFrame:
     """`file_path`, `modified_at` and `file_text`. Of a loose folder, only the top-level CSV files are opened."""
-    return _files(spark, folder, schemas.ANNOTATION_FILES, "*.csv", stream)
+
+    def listed() -> DataFrame:
+        return _whole(task_files.listing(spark, folder).where(F.col("file_path").endswith(".csv")))
+
+    return _files(spark, folder, schemas.ANNOTATION_FILES, listed, inbox)
 
 
-def prediction_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """`file_name`, `modified_at` and `file_text` of the folder's top-level files."""
-    return _files(spark, folder, schemas.PREDICTION_FILES, "*", stream)
+def prediction_files(spark: SparkSession, folder: str, inbox: Inbox | None = None) -> DataFrame:
+    """`file_name`, `modified_at` and `file_text` of the folder's top-level files and CSV exports.
+
+    In a loose folder, an export's parts and the stretches of a large file are `n_pieces` rows of one name. Each
+    starts with the header, and `piece_no` orders them.
+    """
+    return _files(
+        spark, folder, schemas.PREDICTION_FILES, lambda: _pieces(task_files.listing(spark, folder, nested=True)), inbox
+    )
 
 
 def prepared_pictures(spark: SparkSession, folder: str) -> DataFrame:
     """`image_name` and `file_bytes` of a flat folder of pictures that were prepared elsewhere."""
-    return _files(spark, folder, schemas.PREPARED_IMAGES, _PICTURE_NAMES, stream=False)
 
+    def listed() -> DataFrame:
+        return _whole(task_files.listing(spark, folder).where(names.is_picture("file_path")))
+
+    return _files(spark, folder, schemas.PREPARED_IMAGES, listed, None)
 
-def raw_pictures(spark: SparkSession, folder: str, stream: bool = False, leave_out: tuple[str, ...] = ()) -> DataFrame:
+
+def raw_pictures(
+    spark: SparkSession, folder: str, inbox: Inbox | None = None, leave_out: tuple[str, ...] = ()
+) -> DataFrame:
     """Pictures in the folder and its subfolders, except under the locations left out, such as earlier output."""
-    files = _files(spark, folder, schemas.RAW_IMAGES, _PICTURE_NAMES, stream, nested=True)
-    root = filesystem.qualified(spark, folder) + "/"
-    for location in (filesystem.qualified(spark, location) + "/" for location in leave_out):
-        if location.startswith(root) and location != root:
-            files = files.where(~F.col("file_path").startswith(location.removeprefix(root)))
-    return files
 
+    def listed() -> DataFrame:
+        files = task_files.listing(spark, folder, nested=True, leave_out=leave_out)
+        return _whole(files.where(names.is_picture("file_path")))
+
+    return _files(spark, folder, schemas.RAW_IMAGES, listed, inbox)
 
-def _files(spark: SparkSession, folder: str, schema: str, names: str, stream: bool, nested: bool = False) -> DataFrame:
-    if not stream and not filesystem.exists(spark, folder):
+
+def _files(
+    spark: SparkSession, folder: str, schema: str, listed: Callable[[], DataFrame], inbox: Inbox | None
+) -> DataFrame:
+    """`listed` gives the `name`, `file_path`, `modified_at`, `start` and `stop` of what there is to read."""
+    if not inbox and not filesystem.exists(spark, folder):
         return no_rows(spark, schema)
-    reader = spark.readStream if stream else spark.read
-    if folder.rstrip("/").endswith(".parquet"):
-        return reader.schema(schema).parquet(folder)
+    if is_packed(folder):
+        return parquet_stream(spark, folder, schema) if inbox else spark.read.schema(schema).parquet(folder)
 
     root = filesystem.qualified(spark, folder)
-    reader = reader.format("binaryFile").schema(_BINARY_FILES)
-    files = reader.load(folder, pathGlobFilter=names, recursiveFileLookup=True)
-    if not nested:
-        # A filter on file metadata applies to the listing, so files in subfolders are never opened.
-        depth = len([part for part in root.split("/") if part]) + 1
-        files = files.where(F.size(F.split("_metadata.file_path", "/+")) == depth)
-    relative_path = F.substr("path", F.lit(len(root) + 2))
+    files = _read_as_they_come(_arrivals(spark, listed, inbox), root) if inbox else _read_on_demand(listed(), root)
     columns = {
-        **dict.fromkeys(("file_path", "file_name", "image_name"), relative_path),
-        "modified_at": F.col("modificationTime"),
+        **dict.fromkeys(("file_path", "file_name", "image_name"), F.col("name")),
+        "modified_at": F.col("modified_at"),
         "file_bytes": F.col("content"),
         "file_text": F.make_valid_utf8(F.col("content").cast("string")),
     }
-    return files.select(*(columns[name].alias(name) for name in no_rows(spark, schema).columns))
+    numbering = (name for name in ("piece_no", "n_pieces") if name in files.columns)
+    return files.select(*(columns[name].alias(name) for name in no_rows(spark, schema).columns), *numbering)
+
+
+def _whole(listing: DataFrame) -> DataFrame:
+    return listing.selectExpr("file_path AS name", "file_path", "modified_at", "0L AS start", "length AS stop")
+
+
+def _pieces(listing: DataFrame) -> DataFrame:
+    """The top-level files and the parts of each export's newest finished commit, in stretches of bounded size."""
+    export, commit, part = (F.regexp_extract("file_path", _EXPORTED, group) for group in (1, 2, 3))
+    same_file, top_level = Window.partitionBy("name"), names.is_top_level("file_path")
+    found = listing.where(top_level | (export != "")).withColumn("name", F.substring_index("file_path", "/", 1))
+    found = found.withColumn("current", F.max(F.when(part == "_SUCCESS", commit)).over(same_file))
+    found = found.where(top_level | (commit == F.col("current")) & (part != "_SUCCESS"))
+    pieces = found.withColumn("start", F.expr(f"explode(sequence(0L, greatest(length - 1, 0L), {PIECE_BYTES}L))"))
+    return pieces.select(
+        "name",
+        "file_path",
+        F.max("modified_at").over(same_file).alias("modified_at"),
+        "start",
+        F.least(F.col("start") + PIECE_BYTES, "length").alias("stop"),
+        F.row_number().over(same_file.orderBy("file_path", "start")).alias("piece_no"),
+        F.count("*").over(same_file).alias("n_pieces"),
+    )
+
+
+def _arrivals(spark: SparkSession, listed: Callable[[], DataFrame], inbox: Inbox) -> DataFrame:
+    """The ledger as a stream. A file's pieces go into one ledger file, so they are delivered together."""
+
+    def poll(*_) -> None:
+        new, started = listed(), filesystem.exists(spark, inbox.location)
+        if started:
+            new = checkpointed(new.join(spark.read.schema(new.schema).parquet(inbox.location), new.columns, "anti"))
+        if not (started and new.isEmpty()):
+            new.repartition("name").write.mode("append").parquet(inbox.location)
+
+    poll()
+    if inbox.every:
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        polling = ticks.writeStream.foreachBatch(poll).trigger(processingTime=inbox.every)
+        polling.start(checkpointLocation=f"{inbox.location}-polls")
+    return parquet_stream(spark, inbox.location, spark.read.parquet(inbox.location).schema)
+
+
+def _read_on_demand(pieces: DataFrame, root: str) -> DataFrame:
+    """`content` as a column, so that files are opened only if it is used, and only those that pass the filters."""
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        wanted = zip(paths.to_pylist(), starts.to_pylist(), stops.to_pylist())
+        return pa.array([_read(f"{root}/{path}", start, stop) for path, start, stop in wanted], pa.binary())
+
+    n_tasks = task_count(pieces.sparkSession, pieces.agg(F.expr("sum(stop - start)")).first()[0] or 0)
+    dealt = pieces.repartition(n_tasks, "file_path", "start")
+    return dealt.withColumn("content", content("file_path", "start", "stop"))
+
+
+def _read_as_they_come(pieces: DataFrame, root: str) -> DataFrame:
+    """`content` for a stream. The size of a delivery isn't known beforehand, so files are handed on one by one."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, piece in enumerate(batch.drop_columns("modified_at").to_pylist()):
+                content = _read(f"{root}/{piece['file_path']}", piece["start"], piece["stop"])
+                yield batch[row : row + 1].append_column("content", pa.array([content], pa.binary()))
+
+    dealt = pieces.repartition(task_count(pieces.sparkSession), "file_path", "start")
+    return dealt.mapInArrow(read, f"{pieces.schema.toDDL()}, content binary")
+
+
+def _read(location: str, start: int, stop: int) -> bytes | None:
+    """A whole file, or the header and the lines of one stretch of it."""
+    try:
+        with task_files.open_file(location) as stream:
+            header = next((line for line in stream if line.strip(b" \r\n")), b"") if start else b""
+            first, last = start and _line_border(stream, start), _line_border(stream, stop)
+            stream.seek(first)
+            return header + stream.read(last - first)
+    except (FileNotFoundError, PermissionError):
+        return None
+
+
+def _line_border(stream: BinaryIO, offset: int) -> int:
+    """The end of the first whole line after the offset whose quotes pair up, so that a quoted line break isn't one."""
+    stream.seek(offset)
+    stream.readline()
+    for line in stream:
+        if b"," in line and line.count(b'"') % 2 == 0:
+            break
+    return stream.tell()

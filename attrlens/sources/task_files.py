@@ -54,6 +54,11 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
 
 
+def is_file(location: str) -> bool:
+    system, path = resolve(location)
+    return system.get_file_info(path).is_file
+
+
 def open_file(location: str) -> io.BufferedReader:
     """A seekable stream of the file's bytes as stored."""
     system, path = resolve(location)

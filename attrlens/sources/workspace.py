@@ -10,6 +10,7 @@ from attrlens.functions.names import LABEL_BASE_NAME
 from attrlens.functions.records import constant
 from attrlens.session import scratch_folder
 from attrlens.sources.commits import CounterTable, Table
+from attrlens.sources.folders import Inbox
 
 
 class Workspace:
@@ -38,6 +39,9 @@ class Workspace:
         self.weights = self.table("weights", schemas.MODEL_WEIGHTS, start=weights)
 
         self.predictions = self.table("predictions", schemas.PREDICTION_STORE, key=("file_name",), start=predictions)
+        self.exports = self.path("exports")
+        self.awaiting_scores = self.table("awaiting_scores", "image_name string")
+        self.unscored_pictures = self.table("unscored_pictures", schemas.UNSCORED_PICTURES, key=("image_name",))
         self.catalog = self.table("catalog", schemas.PREDICTION_ROWS, key=("image_name",))
         self.catalog_metrics = self.table("catalog_metrics", schemas.CATALOG_METRICS)
         self.batch_metrics = self._counters("batch_metrics", schemas.BATCH_METRICS, "batch")
@@ -67,7 +71,11 @@ class Workspace:
         return Table(self.spark, self.path(name), schema, **layout)
 
     def prediction_csv(self, prefix: str) -> str:
-        return self.path("exports", f"predictions_{prefix}.csv")
+        return f"{self.exports}/predictions_{prefix}.csv"
+
+    def inbox(self, name: str, every: str | None = None) -> Inbox:
+        """A ledger of this workspace, for following one folder as a stream."""
+        return Inbox(self.path("inbox", name), every)
 
     def rows(self, schema: str, *records: dict) -> DataFrame:
         """A few bookkeeping rows as one partition, built without starting a Python worker."""
