@@ -11,13 +11,16 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 
 
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str, n_bytes: int = 0) -> DataFrame:
     """Deal rows evenly over the cluster, before work that costs far more per row than the shuffle does."""
-    return rows.repartition(task_count(rows.sparkSession), *unique_key)
+    return rows.repartition(task_count(rows.sparkSession, n_bytes), *unique_key)
 
 
 def widen(scan: DataFrame) -> DataFrame:
-    """Spread a scan by its first column if it has too few splits to keep all cores busy. A large one isn't shuffled."""
+    """Spread a scan by its first column if it has too few splits to keep all cores busy. A large one isn't shuffled.
+
+    Later filters and semi-joins are pushed below the shuffle, so widen first and select then.
+    """
     if scan.rdd.getNumPartitions() >= _SPLITS_PER_CORE * scan.sparkSession.sparkContext.defaultParallelism:
         return scan
     return spread(scan, scan.columns[0])

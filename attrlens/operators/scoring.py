@@ -12,7 +12,7 @@ from attrlens.heads import HEADS
 from attrlens.kernels import pixels
 from attrlens.kernels.network import OUTPUT_LAYERS, SIDE, Network
 from attrlens.operators.models import Model
-from attrlens.operators.partitioning import spread
+from attrlens.operators.partitioning import widen
 from attrlens.operators.pictures import fits
 from attrlens.operators.sampling import sample_per_group
 from attrlens.operators.selection import with_keys
@@ -86,7 +86,7 @@ def sampled_flag_shares(prepared: DataFrame, model: Model | None, per_batch: int
     batch = names.batch_label("image_name").alias("batch")
     listing = prepared.select("image_name", batch)
     drawn = sample_per_group(listing, "batch", "image_name", per_batch, seed).select("image_name")
-    files = spread(with_keys(prepared, drawn), "image_name").select(batch, "file_bytes")
+    files = with_keys(widen(prepared), drawn).select(batch, "file_bytes")
     flag_shares = (F.avg(decisions.decision(head)).alias(f"share_{head.name}") for head in HEADS if head.is_flag)
     shares = score(files, model).groupBy("batch").agg(*flag_shares)
     sizes = listing.groupBy("batch").agg(F.count("*").alias("n_images"))

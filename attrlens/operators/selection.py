@@ -16,8 +16,24 @@ _MAX_LISTED_GROUPS = 256
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """A semi-join: by broadcast if the keys measure small enough, else by shuffle."""
-    keys = checkpointed(keys)
-    return rows.join(F.broadcast(keys) if _fit_broadcast(keys) else keys, keys.columns, "left_semi")
+    return rows.join(measured(keys), keys.columns, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `with_keys` leaves out."""
+    return rows.join(measured(keys), keys.columns, "left_anti")
+
+
+def measured(narrow: DataFrame) -> DataFrame:
+    """A text key and a few short columns, computed once, and marked for broadcast if they measure small enough."""
+    narrow = checkpointed(narrow)
+    return F.broadcast(narrow) if _fit_broadcast(narrow) else narrow
+
+
+def in_span(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows from the smallest key to the largest, of any type. A scan can skip the files that lie outside."""
+    (key,) = keys.columns
+    return rows.where(F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar()))
 
 
 def in_groups(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -35,5 +51,5 @@ def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _fit_broadcast(keys: DataFrame) -> bool:
-    n_bytes = keys.agg(F.sum(F.octet_length(*keys.columns) + _HASH_ENTRY_BYTES)).first()[0]
+    n_bytes = keys.agg(F.sum(F.octet_length(keys.columns[0]) + _HASH_ENTRY_BYTES)).first()[0]
     return (n_bytes or 0) <= MAX_BROADCAST_BYTES
