@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_CONTENT})?+[^,]*+'
 _COMMA_AND_FIELD = f",({_FIELD})"
+_CLOSED_FIELD = rf'(?<![^,\n])"{_QUOTED_CONTENT}"(?=,|\r?\n|\z)'
+_RECORD = rf'(?:[^\r\n"]++|{_CLOSED_FIELD}|"|\r(?!\n))++'
 _PLAIN_INTEGER = r"^ *[+-]?[0-9]+ *\z"
 # Groups: sign, whole digits, fraction digits, exponent.
 _DECIMAL = r"^ *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z"
 _BIGINT_DIGITS = 19
-_SHORT_LINE_BYTES = 1000
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -22,11 +23,16 @@ def lines(text: str) -> Column:
     return F.expr(rf"filter(split(replace({text}, '\r\n', '\n'), '\n'), line -> trim(line) != '')")
 
 
+def records(text: str) -> Column:
+    """Like `lines`, but a line break within a properly closed quoted field belongs to that field."""
+    return F.expr(f"filter(regexp_extract_all({text}, r'{_RECORD}', 0), line -> trim(line) != '')")
+
+
 def leading_fields(line: Column, schema: str) -> Column:
     """A line's first fields as a struct of the flat schema. Absent and empty ones are null, further ones ignored."""
     # Spark's parser fails the job on a line with very many fields, so it doesn't get to see the ignored ones.
     wanted = F.regexp_extract(line, f"^{_FIELD}(?:,{_FIELD}){{0,{schema.count(',')}}}", 0)
-    return F.from_csv(F.when(F.octet_length(line) > _SHORT_LINE_BYTES, wanted).otherwise(line), schema, {"escape": '"'})
+    return F.from_csv(wanted, schema, {"escape": '"'})
 
 
 def fields(line: str) -> Column:

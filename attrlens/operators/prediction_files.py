@@ -5,28 +5,48 @@ so its header, its checks and its line numbers need no shuffle. Only if some fil
 over the cluster before they are taken apart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrlens.functions import csv_text, names
 from attrlens.functions.records import computed_once
 from attrlens.heads import HEADS, PREDICTION_VALUES
 from attrlens.operators.partitioning import spread
+from attrlens.operators.selection import measured
 
 LOADED = "loaded"
 LARGE_FILE_BYTES = 1 << 20
 _COLUMNS = ("image_name", *PREDICTION_VALUES)
 
 
-def file_status(files: DataFrame) -> DataFrame:
-    """Each file's `status`: ignored, empty, no_name_column, ragged or loaded."""
-    return _inspected(files).select("file_name", "status")
+def inspect(files: DataFrame) -> DataFrame:
+    """The files cut into `lines`, with their `status`: ignored, empty, no_name_column, ragged or loaded.
+
+    The pieces of a file share one status, and `n_before` counts the data lines of the earlier ones.
+    """
+    pieces = _inspected(files)
+    if "piece_no" not in files.columns:
+        return pieces.withColumn("n_before", F.lit(0))
+    whole, n_lines = Window.partitionBy("file_name"), F.col("n_lines")
+    summaries = pieces.where("n_pieces > 1").withColumn("n_lines", F.expr("greatest(size(lines) - 1, 0)")).select(
+        "file_name",
+        "piece_no",
+        # Pieces have one header, so they can differ only by `ragged`, which sorts last.
+        F.max("status").over(whole).alias("file_status"),
+        (F.sum(n_lines).over(whole.orderBy("piece_no")) - n_lines).alias("n_before"),
+    )
+    joined = pieces.join(measured(summaries), ["file_name", "piece_no"], "left").fillna({"n_before": 0})
+    return joined.withColumn("status", F.coalesce("file_status", "status"))
 
 
 def prediction_rows(files: DataFrame) -> DataFrame:
     """The data lines of the loadable files, typed."""
-    lines = _lines(files.where(names.is_prediction_file("file_name"))).where("line_no IS NOT NULL")
-    return lines.select("file_name", "line_no", "modified_at", *_COLUMNS)
+    return typed_rows(inspect(files.where(names.is_prediction_file("file_name"))))
+
+
+def typed_rows(inspected: DataFrame) -> DataFrame:
+    """`prediction_rows` of files that have been through `inspect`."""
+    return _lines(inspected).where("line_no IS NOT NULL").select("file_name", "line_no", "modified_at", *_COLUMNS)
 
 
 def validate(files: DataFrame) -> DataFrame:
@@ -38,7 +58,7 @@ def validate(files: DataFrame) -> DataFrame:
         "n_bad_rows": f"count(line_no) - count_if(image_name IS NOT NULL AND {in_range})",
     }
     if_loaded = (F.expr(f"if(status = '{LOADED}', {figure}, NULL) AS {name}") for name, figure in figures.items())
-    return _lines(files).groupBy("file_name", "status").agg(*if_loaded)
+    return _lines(inspect(files)).groupBy("file_name", "status").agg(*if_loaded)
 
 
 def _inspected(files: DataFrame) -> DataFrame:
@@ -52,22 +72,24 @@ def _inspected(files: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     places = ", ".join(f"int(array_position(header, '{name}') - 1)" for name in _COLUMNS)
-    lines = computed_once(F.when(wanted, csv_text.lines("file_text"))).alias("lines")
-    split = files.select("file_name", "modified_at", lines).withColumn("header", csv_text.fields("get(lines, 0)"))
+    lines = computed_once(F.when(wanted, csv_text.records("file_text"))).alias("lines")
+    split = files.withColumn("n_bytes", F.octet_length("file_text")).select("*", lines).drop("file_text")
+    split = split.withColumn("header", csv_text.fields("get(lines, 0)"))
     return split.withColumns({"status": status, "places": F.expr(f"array({places})")}).drop("header")
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def _lines(inspected: DataFrame) -> DataFrame:
     """One typed row per data line of a loadable file, and one with a null `line_no` for any other file."""
     data = f"if(status = '{LOADED}', slice(lines, 2, size(lines)), NULL)"
-    lines = _inspected(files).selectExpr("*", f"posexplode_outer({data}) AS (place, line)").drop("lines")
-    if not files.where(F.octet_length("file_text") > LARGE_FILE_BYTES).isEmpty():
-        lines = spread(lines, "file_name", "place")
+    lines = inspected.selectExpr("*", f"posexplode_outer({data}) AS (place, line)").drop("lines")
+    largest, n_bytes = inspected.agg(F.max("n_bytes"), F.sum("n_bytes")).first()
+    if (largest or 0) > LARGE_FILE_BYTES:
+        lines = spread(lines, "file_name", "place", n_bytes=n_bytes)
     texts = lines.withColumn("fields", computed_once(csv_text.fields("line"))).selectExpr(
         "file_name",
         "modified_at",
         "status",
-        "place + 1L AS line_no",
+        "n_before + place + 1L AS line_no",
         "bigint(size(places) - size(array_remove(places, -1))) AS n_missing_columns",
         *(f"nullif(get(fields, places[{at}]), '') AS {name}" for at, name in enumerate(_COLUMNS)),
     )

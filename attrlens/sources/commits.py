@@ -43,6 +43,10 @@ def live_commits(spark: SparkSession, folder: str, before: str | None = None) ->
     return finished[max((at for at, commit in enumerate(finished) if commit.kind == REPLACE), default=0) :]
 
 
+def commit_name(number: int, kind: str, tag: str | None = None) -> str:
+    return f"commit={number:08d}-{kind}-{tag or uuid.uuid4().hex}"
+
+
 def save_commit(spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str, tag: str | None = None) -> str:
     """Run the write unless its tag is committed already, and return where the commit lies."""
     if tag and not re.fullmatch(r"[\w.-]+", tag):
@@ -50,7 +54,7 @@ def save_commit(spark: SparkSession, writer: DataFrameWriter, folder: str, kind:
     if tag and (done := [commit for commit in commits(spark, folder) if commit.tag == tag]):
         return done[0].path
     number = max((commit.number for commit in commits(spark, folder, finished=False)), default=0) + 1
-    path = f"{folder}/commit={number:08d}-{kind}-{tag or uuid.uuid4().hex}"
+    path = f"{folder}/{commit_name(number, kind, tag)}"
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
     return path
 

@@ -5,9 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from attrlens import session
-from attrlens.plans import annotate, monitor, publish
-from attrlens.sources import database, exports
+from attrlens import schemas, session
+from attrlens.operators import batches, prediction_files
+from attrlens.plans import annotate, monitor, publish, watch
+from attrlens.sources import database, exports, folders
 from attrlens.sources.commits import Table
 from attrlens.sources.tables import Tables
 from tests.comparison import keyed
@@ -116,3 +117,54 @@ def test_a_cluster_must_name_its_shared_folder(spark):
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_a_loose_folder_gives_every_file_whatever_its_name_or_size(spark, workspace, tmp_path):
+    sizes = {"s1_a.png": 1, "_DSC1.png": 2, ".b.png": 3, "s1_empty.png": 0, "_new/s1_c.png": 4, "a:[b]*%41.JPG": 5}
+    for path, size in (sizes | {"_a.csv": 1, ".b.csv": 1, "empty.csv": 0, "sub/c.csv": 1}).items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(b"\n" * size)
+    listed = batches.inventory(folders.raw_pictures(spark, str(tmp_path)))
+    assert dict(listed.select("file_path", "n_bytes").collect()) == sizes
+    assert watch.poll_folder(workspace, str(tmp_path)).first().n_files == 3
+
+
+def test_labels_overwrite_a_plain_file_that_stays_one(spark, tmp_path):
+    (tmp_path / "csv_global.csv").write_text("filename,barbe\nstale,1\n")
+    for stem in ("a", 'b,"c"\nd'):
+        (tmp_path / f"{stem}.csv").write_text("glasses,1")
+        built = annotate.build_labels(spark, str(tmp_path), str(tmp_path))
+        assert keyed(exports.read_label_csv(spark, str(tmp_path / "csv_global.csv"))) == keyed(built)
+    text = (tmp_path / "csv_global.csv").read_text()
+    assert text.startswith("filename,barbe,moustache,lunette,long,") and text.count("filename") == 1
+    assert built.count() == 2 and len(list(tmp_path.iterdir())) == 3
+
+
+def test_exported_names_come_back_whatever_their_characters(spark, tmp_path):
+    image_names = ["a\nb.png", '"q".png', 'x","y\r\n".png', " padded .png", "#é\t\\.png", "cr\r.png", "\n\n.png"]
+    files = ("predictions_plain.csv", "predictions_(none).csv")
+    (tmp_path / files[0]).write_text(f"{HEADER}\nstale.png,1,1,1,1,1\n")
+    rows = [(file_name, name, 1, 0, 1, 2, 4) for file_name in files for name in image_names]
+    for some in (rows[:1] + rows[-1:], rows):
+        predictions = spark.createDataFrame(some, f"file_name string, {schemas.PREDICTIONS}")
+        exports.write_prediction_csvs(predictions, str(tmp_path))
+    loaded = prediction_files.prediction_rows(folders.prediction_files(spark, str(tmp_path))).drop("modified_at")
+    assert keyed(loaded, 2) == {
+        (file_name, line_no): (name, 1, 0, 1, 2, 4)
+        for file_name in files
+        for line_no, name in enumerate(sorted(image_names), start=1)
+    }
+    assert (tmp_path / files[0]).is_file()
+
+
+def test_a_file_that_is_read_in_pieces_is_numbered_and_judged_whole(spark, tmp_path, monkeypatch):
+    image_names = [f"{number}\nbroken.png" if number % 3 else f"{number}.png" for number in range(60)]
+    text = "\n \nbarbe,image_name\n" + "".join(f'1,"{name}"\r\n' for name in image_names)
+    (tmp_path / "predictions_long.csv").write_text(text)
+    (tmp_path / "predictions_ragged.csv").write_text(f"{text}1,a.png,1\n")
+    monkeypatch.setattr(folders, "PIECE_BYTES", 50)
+    files = folders.prediction_files(spark, str(tmp_path))
+    assert files.count() > 20
+    rows = prediction_files.prediction_rows(files)
+    assert sorted(rows.select("line_no", "image_name").collect()) == list(enumerate(image_names, start=1))
+    assert keyed(prediction_files.validate(files).select("status", "n_rows")) == {"loaded": (60,), "ragged": (None,)}
