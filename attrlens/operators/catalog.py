@@ -76,8 +76,14 @@ def metrics(catalog: DataFrame) -> DataFrame:
         *(("color", color, f"couleur_cheveux = {code}") for code, color in enumerate(HAIR_COLORS)),
     ]
     counters = (record(metric=metric, item=item, n_images=F.expr(f"count_if({test})")) for metric, item, test in tests)
-    figures = catalog.agg(F.array(*counters).alias("figures")).select(F.inline("figures"))
-    return figures.where(F.col("metric").isin("total", "feature") | (F.col("n_images") > 0))
+    return _shown(catalog.agg(F.array(*counters).alias("figures")).select(F.inline("figures")))
+
+
+def moved_metrics(figures: DataFrame, catalog_changes: DataFrame) -> DataFrame:
+    """The `metrics` of a catalog after `changes`, from its figures before them."""
+    replaced = metrics(catalog_changes.where(F.isnotnull("before")).select("before.*"))
+    terms = figures.union(metrics(catalog_changes)).union(replaced.withColumn("n_images", -F.col("n_images")))
+    return _shown(terms.groupBy("metric", "item").agg(F.sum("n_images").alias("n_images")))
 
 
 def batch_metric_changes(catalog_changes: DataFrame) -> DataFrame:
@@ -145,6 +151,10 @@ def file_summaries(before: DataFrame, delivered: DataFrame, after: DataFrame) ->
     return files.select("file_name", outcome.alias("outcome"), n_before, "n_rows", "n_images", "n_beard")
 
 
+def _shown(figures: DataFrame) -> DataFrame:
+    return figures.where(F.col("metric").isin("total", "feature") | (F.col("n_images") > 0))
+
+
 def _named(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("image_name").isNotNull())
 

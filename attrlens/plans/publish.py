@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from attrlens.operators import catalog, prediction_files, search
 from attrlens.operators.partitioning import widen
-from attrlens.session import checkpointed
+from attrlens.operators.selection import in_span
+from attrlens.session import checkpointed, side_by_side, staged
 from attrlens.sources import exports, folders
 from attrlens.sources.workspace import Workspace
 
@@ -13,26 +14,35 @@ from attrlens.sources.workspace import Workspace
 def refresh_catalog(workspace: Workspace, input_folder: str | None = None) -> DataFrame:
     """Rebuild the catalog and its figures from a folder of prediction files, or else from the prediction store."""
     if input_folder is None:
-        predictions = workspace.predictions.read()
-    else:
-        files = widen(folders.prediction_files(workspace.spark, input_folder))
-        _report_unloadable(workspace, prediction_files.file_status(files))
-        predictions = prediction_files.prediction_rows(files)
-    stored = workspace.catalog.replace(catalog.build_catalog(predictions))
-    publish_metrics(workspace, stored)
+        return _replace_catalog(workspace, workspace.predictions.read())
+    return refresh_from_files(workspace, widen(folders.prediction_files(workspace.spark, input_folder)))
+
+
+def refresh_from_files(workspace: Workspace, files: DataFrame) -> DataFrame:
+    """`refresh_catalog` from these files, whose text is read once. Skipped ones are listed in `unloadable_files`."""
+    inspected = staged(prediction_files.inspect(files))
+    _, stored = side_by_side(
+        workspace.spark,
+        lambda: _report_unloadable(workspace, inspected),
+        lambda: _replace_catalog(workspace, prediction_files.typed_rows(inspected)),
+    )
     return stored
 
 
-def publish_metrics(workspace: Workspace, current: DataFrame) -> DataFrame:
+def publish_metrics(workspace: Workspace, current: DataFrame, tag: str | None = None) -> DataFrame:
     """Replace the stored figures as a whole, so that an item that has vanished doesn't linger."""
-    return workspace.catalog_metrics.replace(catalog.metrics(current))
+    return workspace.catalog_metrics.replace(catalog.metrics(current), tag)
 
 
 def merge_into_catalog(
     workspace: Workspace, arrivals: DataFrame, whole_files: bool, tag: str | None = None
 ) -> DataFrame:
-    """Merge prediction rows into the stored catalog, writing only the names that arrive. Returns the changes."""
-    return workspace.catalog.put(catalog.changes(workspace.catalog.read(), arrivals, whole_files), tag)
+    """Merge prediction rows into the stored catalog, writing only the names that arrive. Returns the changes.
+
+    A batch's names sort together, so only the stored rows within the span of the arriving names are read.
+    """
+    stored = in_span(workspace.catalog.read(), arrivals.select("image_name"))
+    return workspace.catalog.put(catalog.changes(stored, arrivals, whole_files), tag)
 
 
 def merge_files(workspace: Workspace, files: DataFrame, tag: str | None = None) -> DataFrame:
@@ -41,6 +51,20 @@ def merge_files(workspace: Workspace, files: DataFrame, tag: str | None = None)
     return merge_into_catalog(workspace, arrivals, whole_files=True, tag=tag)
 
 
+def merge_and_publish(workspace: Workspace, files: DataFrame, tag: str | None = None) -> None:
+    """Merge files, and move the stored figures by what changed.
+
+    Figures are tagged with the version of the catalog that they describe. It is counted anew only if none fit.
+    """
+    figures_fit = workspace.catalog_metrics.has(_catalog_tag(workspace))
+    changes = merge_files(workspace, files, tag)
+    if figures_fit:
+        moved = catalog.moved_metrics(workspace.catalog_metrics.read(), changes)
+        workspace.catalog_metrics.replace(moved, _catalog_tag(workspace))
+    else:
+        publish_metrics(workspace, workspace.catalog.read(), _catalog_tag(workspace))
+
+
 def upsert_files(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Merge delivered files into the stored catalog, and return the whole catalog with each row's `outcome`."""
     before = workspace.catalog.read()
@@ -64,7 +88,7 @@ def validate_files(workspace: Workspace, files: DataFrame) -> DataFrame:
 
 def export_documents(workspace: Workspace, current: DataFrame) -> DataFrame:
     """Write one JSON document per catalog row, and return them as read back."""
-    return exports.write_json(search.result_documents(current), workspace.path("exports", "documents.json"))
+    return exports.write_json(search.result_documents(current), f"{workspace.exports}/documents.json")
 
 
 def export_pictures(workspace: Workspace, results: DataFrame, raw_files: DataFrame) -> DataFrame:
@@ -75,6 +99,16 @@ def export_pictures(workspace: Workspace, results: DataFrame, raw_files: DataFra
     return links.select("image_name", F.isnotnull("n_bytes").alias("file_found"), "n_bytes", "file_md5")
 
 
+def _replace_catalog(workspace: Workspace, predictions: DataFrame) -> DataFrame:
+    stored = workspace.catalog.replace(catalog.build_catalog(predictions))
+    publish_metrics(workspace, stored, _catalog_tag(workspace))
+    return stored
+
+
+def _catalog_tag(workspace: Workspace) -> str:
+    return f"catalog-{workspace.catalog.version()}"
+
+
 def _report_unloadable(workspace: Workspace, verdicts: DataFrame) -> None:
     unloadable = verdicts.where(F.col("status") != prediction_files.LOADED).select("file_name", "status")
-    workspace.table("unloadable_files").replace(unloadable)
+    workspace.table("unloadable_files").replace(unloadable.distinct())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from attrlens import schemas
 from attrlens.functions import names
 from attrlens.operators import watching
+from attrlens.operators.selection import in_span
 from attrlens.session import checkpointed
 from attrlens.sources import filesystem, folders
 from attrlens.sources.workspace import Workspace
@@ -53,7 +54,7 @@ def request_retraining(
 ) -> DataFrame:
     """Decide the polls that aren't decided yet, record a request for every rise, and remember the last counts."""
     remembered = _catch_up(workspace)
-    fresh = polls.join(workspace.poll_decisions.read(), "poll_id", "left_anti")
+    fresh = polls.join(in_span(workspace.poll_decisions.read(), polls.select("poll_id")), "poll_id", "left_anti")
     decided = workspace.poll_decisions.add(watching.decide_polls(fresh, remembered, order), tag)
     _catch_up(workspace)
     return decided

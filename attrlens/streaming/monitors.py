@@ -28,11 +28,13 @@ def maintain_catalog(
 
 
 def follow_prediction_files(workspace: Workspace, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge arriving prediction files into `catalog`, and republish `catalog_metrics` after each delivery."""
+    """Merge arriving prediction files into `catalog`, and move `catalog_metrics` by what each delivery changed.
+
+    A file that is rewritten in a loose folder arrives again. An image that it no longer names keeps its row.
+    """
 
     def handle(rows: DataFrame, tag: str) -> None:
-        publish.merge_files(workspace, widen(rows), tag)
-        publish.publish_metrics(workspace, workspace.catalog.read())
+        publish.merge_and_publish(workspace, widen(rows), tag)
 
     return for_each_delivery(workspace, "prediction_files", files, handle, every)
 

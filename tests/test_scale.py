@@ -1,9 +1,10 @@
 """What keeps the jobs workable on large, skewed tables: slicing, salting, pruning and the absence of shuffles."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from attrlens import schemas
@@ -12,9 +13,11 @@ from attrlens.operators.batches import picture_files
 from attrlens.operators.catalog import build_catalog
 from attrlens.operators.preparation import pending_files
 from attrlens.operators.search import Search, page_from_predictions, result_page
+from attrlens.plans import predict, preprocess, publish, train
 from attrlens.queries import pictures as picture_queries
 from attrlens.queries import watching
 from attrlens.sources.tables import Tables
+from attrlens.sources.workspace import Workspace
 from tests import made_up
 from tests.comparison import assert_same_rows
 
@@ -118,6 +121,44 @@ def test_the_bytes_of_prepared_pictures_are_never_shuffled(spark, small_tables,
     assert plan.count("hashpartitioning") == 1 and plan.index("hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """Fills with the detailed plan of every frame that is written from now on."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def explaining(writer, frame) -> None:
+        frame.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        start_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explaining)
+    return plans
+
+
+def test_pictures_in_many_splits_are_processed_where_they_are_read(spark, small_tables, tmp_path, written_plans):
+    tables, split = Tables(spark, small_tables), Tables(spark, str(tmp_path))
+    for name in ("raw_images", "prepared_images"):
+        tables[name].repartition(30).write.parquet(split.location(name))
+    known = {"labels": tables["label_sheet"], "registry": tables["model_versions"], "weights": tables["model_weights"]}
+    workspace = Workspace(spark, str(tmp_path / "workspace"), prepared=split["prepared_images"], **known)
+    written_plans.clear()
+    settings = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        preprocess.preprocess(workspace, split.location("raw_images"))
+        predict.predict_prefix(workspace)
+        predict.rescore(workspace)
+        train.store_examples(workspace)
+        preprocess.rebuild_from_png(workspace, split.location("raw_images"))
+    plans = "".join(written_plans)
+    assert len(re.findall(r"MapInArrow\nInput .*file_bytes", plans)) == 5
+    assert re.search(r"Exchange\nInput ", plans) and not re.search(r"Exchange\nInput .*file_bytes", plans)
+
+
+def test_a_refresh_reads_the_files_text_once(spark, workspace, small_tables, written_plans):
+    publish.refresh_catalog(workspace, Tables(spark, small_tables).location("prediction_files"))
+    assert len(re.findall(r"ReadSchema: .*file_text", "".join(written_plans))) == 1
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark, plan_of):
     assert "Exchange" not in plan_of(partitioning.widen(spark.range(100, numPartitions=24)))
     assert partitioning.widen(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == 8
@@ -128,7 +169,7 @@ def test_files_are_parsed_once_and_without_a_shuffle(spark, small_tables, plan_o
     labels = plan_of(annotations.label_table(tables["annotation_files"]).where("barbe = 1"))
     rows = plan_of(prediction_files.prediction_rows(tables["prediction_files"]).where("image_name IS NOT NULL"))
     assert "Exchange" not in labels + rows
-    assert labels.count("from_csv(") == rows.count("replace(file_text") == 1
+    assert labels.count("from_csv(") == rows.count("regexp_extract_all(file_text") == 1
 
 
 def test_the_lines_of_a_large_file_are_spread(spark):
