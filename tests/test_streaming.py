@@ -1,6 +1,8 @@
 """Streams give their one-delivery result whatever the cut into deliveries, and across crashes and restarts."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,18 +12,26 @@ from pyspark.errors import StreamingQueryException
 from attrlens.functions.filters import FACETS
 from attrlens.operators.catalog import decoded
 from attrlens.operators.training import TrainingSettings
+from attrlens.plans import preprocess, publish
 from attrlens.queries import catalog, drift, labels, pictures, search, watching
-from attrlens.sources import commits
+from attrlens.sources import commits, folders
 from attrlens.sources.tables import Tables
 from attrlens.streaming import ingest, monitors, retraining, watchers
 from tests import made_up
 from tests.comparison import assert_same_rows, keyed, run_sql, table_rows
-from tests.faults import stopping_before
+from tests.faults import Stopped, stopping_before
+
+
+def back_date(path: str | Path) -> None:
+    os.utime(path, (time.time() - 30 * 24 * 3600,) * 2)
 
 
 @pytest.fixture
 def run_stream(spark, awkward_tables, tmp_path):
-    """Deliver a table in three parts, with a restart for each and a crash at every named write of the second."""
+    """Deliver a table in three parts, with a restart for each and a crash at every named write of the second.
+
+    The second part is dated 30 days back, like a file that was moved in or restored.
+    """
 
     def run(job, name: str, crash_at: list[str], continued: tuple[str, ...] = (), order=None, repeat: int = 0):
         rows = [tuple(row.values()) for row in table_rows(awkward_tables, name)]
@@ -33,8 +43,10 @@ def run_stream(spark, awkward_tables, tmp_path):
         for part in range(3):
             delivery = rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3]
             pq.write_table(made_up.as_table(name, delivery), f"{inbox.location(name)}/{part}.parquet")
+            if part == 1:
+                back_date(f"{inbox.location(name)}/{part}.parquet")
             for table in crash_at if part == 1 else []:
-                with stopping_before(table), pytest.raises(StreamingQueryException, match="Stopped"):
+                with stopping_before(table), pytest.raises((StreamingQueryException, Stopped), match=f"/{table}/"):
                     job(workspace, inbox.stream(name))
             job(workspace, inbox.stream(name))
         written = sorted(Path(workspace.root).glob("*/commit=*"))
@@ -104,7 +116,8 @@ def test_the_earliest_usable_file_of_a_name_is_prepared(spark, run_stream, awkwa
 
 def test_batches_that_span_deliveries_are_scored_and_checked_whole(spark, run_stream, awkward_tables):
     tables, continued = Tables(spark, awkward_tables), ("labels", "registry", "weights")
-    cut = run_stream(ingest.score_arrivals, "raw_images", ["prepared", "predictions", "drift_reports"], continued)
+    writes = ["prepared", "awaiting_scores", "predictions", "drift_reports"]
+    cut = run_stream(ingest.score_arrivals, "raw_images", writes, continued)
     whole = tables.workspace(*continued)
     ingest.score_arrivals(whole, tables.stream("raw_images"))
     assert_same_rows(cut.predictions.read().drop("modified_at"), whole.predictions.read().drop("modified_at").toArrow())
@@ -128,3 +141,94 @@ def test_each_rise_registers_one_model(run_stream, awkward_tables, tmp_path):
         run_sql(awkward_tables, watching.ANNOTATION_COUNTS_SQL)["n_files"].to_pylist()
     )
     assert workspace.last_training.read().first().n_examples == 60
+
+
+def test_a_loose_folder_delivers_late_hidden_and_rewritten_files(spark, workspace, tmp_path):
+    def deliver(**texts: str) -> dict:
+        for stem, text in texts.items():
+            (tmp_path / f"{stem}.csv").write_text(text)
+        if "late" in texts:
+            back_date(tmp_path / "late.csv")
+        ingest.label_arrivals(workspace, folders.annotation_files(spark, str(tmp_path), workspace.inbox("labels")))
+        return keyed(workspace.labels.read().select("filename", "lunette"))
+
+    assert deliver(first="glasses,1", _copying="") == {"first": (1,)}
+    assert deliver(late="glasses,1", _copying="glasses,1", first="glasses,11") == {
+        "first": (0,),
+        "late": (1,),
+        "_copying": (1,),
+    }
+
+
+def test_a_loose_folder_is_polled_at_the_interval(spark, workspace, tmp_path):
+    files = folders.annotation_files(spark, str(tmp_path), workspace.inbox("labels", every="1 second"))
+    try:
+        ingest.label_arrivals(workspace, files, every="1 second")
+        (tmp_path / "later.csv").write_text("glasses,1")
+        deadline = time.monotonic() + 120
+        while workspace.labels.read().isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    assert list(keyed(workspace.labels.read())) == ["later"]
+
+
+def test_a_rewritten_prediction_file_moves_catalog_and_figures_without_a_recount(
+    spark, workspace, tmp_path, monkeypatch
+):
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+
+    def deliver(lines: str) -> None:
+        (folder / "predictions_s8.csv").write_text(f"{made_up.HEADER}\n{lines}")
+        monitors.follow_prediction_files(workspace, folders.prediction_files(spark, str(folder), workspace.inbox("in")))
+
+    deliver("a.png,1,0,0,2,0\n")
+    monkeypatch.setattr(publish, "publish_metrics", lambda *_: pytest.fail("The catalog was counted anew"))
+    deliver("a.png,0,0,0,1,0\nb.png,0,1,0,1,0\n")
+    assert keyed(workspace.catalog.read().select("image_name", "barbe")) == {"a.png": (0,), "b.png": (0,)}
+    assert keyed(workspace.catalog_metrics.read().drop("metric")) == {
+        item: (count,) for item, count in dict(all=2, beard=0, mustache=1, glasses=0, short=2, blond=2).items()
+    }
+
+
+def test_arrivals_that_were_prepared_earlier_wait_for_a_model_and_are_then_scored(spark, awkward_tables):
+    tables = Tables(spark, awkward_tables)
+    early = tables.workspace("labels")
+    preprocess.prepare_pending(early, tables["raw_images"])
+    ingest.score_arrivals(early, tables.stream("raw_images"))
+    assert early.predictions.read().isEmpty() and "007_fine.png" in keyed(early.awaiting_scores.read())
+
+    later = tables.workspace("labels", "registry", "weights", root=early.root)
+    ingest.score_arrivals(later, tables.stream("raw_images"))
+    usable = {"s8_twice.png", "s8_late.JPG", "s8_later.jpeg", "S8_a b+%20é.PNG", "007_fine.png"}
+    assert set(keyed(later.predictions.read().select("image_name"))) == usable
+    assert later.awaiting_scores.read().isEmpty()
+    assert later.drift_reports.read().where("file_name = 'predictions_s8.csv'").first().n_current == 3
+
+
+def test_both_watchers_survive_a_stop_and_score_each_delivery_with_its_newest_model(spark, workspace, tmp_path):
+    folder = tmp_path / "data"
+    folder.mkdir()
+
+    def deliver(batch: str) -> None:
+        for number in range(5):
+            (folder / f"{batch}_{number}.png").write_bytes(made_up.block_picture((number, 0, 0)))
+            (folder / f"{batch}_{number}.csv").write_text("hair,3\nglasses,1\nfacial_hair,1\nhair_color,1")
+
+    def run() -> None:
+        annotated = folders.annotation_files(spark, str(folder), workspace.inbox("annotations"))
+        raw_files = folders.raw_pictures(spark, str(folder), workspace.inbox("pictures"))
+        retraining.retrain_and_score(workspace, annotated, raw_files, settings=TrainingSettings(epochs=1))
+
+    deliver("a")
+    run()
+    deliver("b")
+    with stopping_before("predictions"), pytest.raises(StreamingQueryException, match="Stopped"):
+        run()
+    deliver("a")
+    run()
+    status = retraining.batch_status(workspace).select("batch", "n_scored", "first_model_version", "last_model_version")
+    assert keyed(status) == {"a": (5, 1, 1), "b": (5, 2, 2)}
+    assert (workspace.registry.read().count(), retraining.remembered_count(workspace)) == (2, 10)
