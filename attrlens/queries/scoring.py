@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from attrlens.functions import names
+from attrlens.functions.filters import FACETS
 from attrlens.heads import PREDICTION_VALUES
-from attrlens.operators import drift, evaluation, examples, models, scoring
+from attrlens.operators import catalog, drift, evaluation, examples, models, scoring
 from attrlens.operators.partitioning import hot_keys, salted_lookup, widen
 from attrlens.plans import flows, predict
 from attrlens.sources.tables import Tables
@@ -37,6 +38,14 @@ def preprocess_predict_drift(spark: SparkSession, tables_dir: str, prefix: str =
     return report.select("feature", *counts, "method", "score", "drifted", "dataset_drift")
 
 
+def score_and_publish_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take all pictures through to the gallery: prepare, score, rewrite the prediction files, refresh the catalog."""
+    tables = Tables(spark, tables_dir)
+    workspace = tables.workspace("prepared", "registry", "weights")
+    stored = flows.score_and_publish(workspace, tables.location("raw_images"), tables.location("prediction_files"))
+    return catalog.decoded(stored).select("image_name", "file_name", "rescored", *FACETS)
+
+
 def stream_score_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepare, score and drift-check batches as their files arrive, late files included."""
     tables = Tables(spark, tables_dir)
