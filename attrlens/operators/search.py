@@ -1,5 +1,6 @@
 """Searching the catalog: one search, all pages of one, or a whole log of requests at once."""
 
+import json
 import re
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +27,11 @@ BLOCK_GROWTH = 16
 
 @dataclass(frozen=True)
 class Search:
-    """A search as the gallery sends it: every parameter is text, or None if absent."""
+    """A search as the gallery sends it: every parameter is text, or None if absent.
+
+    `after` is the `cursor` of the last row seen, and takes the place of the offset. It costs the same at any depth,
+    and stays valid when rows come, go or are scored again, that last one included.
+    """
 
     beard: str | None = None
     mustache: str | None = None
@@ -35,6 +40,7 @@ class Search:
     hair_length: str | None = None
     limit: str | None = None
     offset: str | None = None
+    after: str | None = None
 
     def page_bounds(self) -> tuple[int, int]:
         """Limit and offset. One unreadable number resets both; a negative one is rejected."""
@@ -44,7 +50,7 @@ class Search:
         limit, offset = map(int, texts)
         if limit < 0 or offset < 0:
             raise ValueError("limit and offset must not be negative")
-        return limit, offset
+        return limit, offset if self.after is None else 0
 
 
 def matches(catalog: DataFrame, search: Search) -> DataFrame:
@@ -54,13 +60,19 @@ def matches(catalog: DataFrame, search: Search) -> DataFrame:
         if (text := getattr(search, facet)) is not None:
             wanted = filters.effective_filter(facet, F.lit(text))
             rows = rows.where((wanted == ANY) | (F.col(facet).cast("string") == wanted))
+    if search.after is not None:
+        micros, file_name, line_no, image_name = map(F.lit, json.loads(search.after))
+        last_seen = F.timestamp_micros(micros.cast("bigint")), file_name, line_no.cast("bigint"), image_name
+        rows = rows.where(F.struct(*CATALOG_ORDER) > record(**dict(zip(CATALOG_ORDER, last_seen))))
     return rows
 
 
 def result_page(catalog: DataFrame, search: Search) -> DataFrame:
-    """The search's page in catalog order, numbered from 1."""
+    """The search's page in catalog order, numbered from 1. A row's `cursor` spells out its place in that order."""
     page = first_rows(matches(catalog, search), CATALOG_ORDER, "result_no", *search.page_bounds())
-    return page.select(F.col("image_name").alias("id"), "result_no", _image_url().alias("image_url"), *FACETS)
+    cursor = F.expr("to_json(array(string(unix_micros(modified_at)), file_name, string(line_no), image_name))")
+    shown = F.col("image_name").alias("id"), "result_no", _image_url().alias("image_url"), *FACETS
+    return page.select(*shown, cursor.alias("cursor"))
 
 
 def page_from_predictions(predictions: DataFrame, search: Search) -> DataFrame:
@@ -80,16 +92,6 @@ def page_from_predictions(predictions: DataFrame, search: Search) -> DataFrame:
     return result_page(build_catalog(predictions), search)
 
 
-def page_after(catalog: DataFrame, search: Search, last_seen: str | None) -> DataFrame:
-    """The page that follows an image; empty if the catalog lacks it.
-
-    Unlike an offset, this costs the same at any depth, and doesn't repeat rows when earlier ones come or go.
-    """
-    place = F.struct(*CATALOG_ORDER)
-    last_place = catalog.where(F.col("image_name") == last_seen).agg(F.max(place)).scalar()
-    return result_page(catalog.where(place > last_place), search)
-
-
 def all_pages(catalog: DataFrame, search: Search, page_size: int = PAGE_SIZE) -> DataFrame:
     """Every match with the page it falls on. The search's own limit and offset don't apply."""
     numbered = number_rows(matches(catalog, search).select(*CATALOG_ORDER), CATALOG_ORDER, "number", total="total")
@@ -131,7 +133,7 @@ def answer_requests(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Every distinct request's number of matches and page of names.
 
     Requests are never joined with catalog rows. Each distinct page is answered once: counts per block of the
-    catalog tell which blocks hold it, and only those are ranked.
+    catalog tell which blocks hold it, and it is sliced from the lists of names of those blocks.
     """
     asked, rows = side_by_side(catalog.sparkSession, partial(_asked_pages, requests), partial(_in_blocks, catalog))
     spans = checkpointed(_spans(rows))
@@ -141,13 +143,11 @@ def answer_requests(catalog: DataFrame, requests: DataFrame) -> DataFrame:
 
     accepted = F.expr("page_limit >= 0 AND page_offset >= 0")
     pages = asked.selectExpr(*_PAGE, "page_offset AS start", "least(page_offset + page_limit, n_matches) AS stop")
-    pages = checkpointed(pages.where(accepted).where("start < stop").distinct())
-
-    places = pages.selectExpr(*_PAGE, "explode(sequence(start, stop - 1)) AS position")
-    # Spark takes exploded rows to be as few as their source, and would broadcast them.
-    entries = places.hint("merge").join(_ranked(rows, _spans_in_demand(spans, pages)), ["combination", "position"])
-    in_order = F.sort_array(F.collect_list(F.struct("position", "image_name")))
-    answers = entries.groupBy(*_PAGE).agg(in_order["image_name"].alias("image_names"))
+    cuts = checkpointed(_cuts(pages.where(accepted).where("start < stop").distinct(), spans))
+    lists = _name_lists(rows, cuts.select("combination", "block").distinct())
+    parts = cuts.join(lists, ["combination", "block"]).withColumn("names", F.slice("names", "first", "size"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "names")))
+    answers = parts.groupBy(*_PAGE).agg(F.flatten(in_order["names"]).alias("image_names"))
 
     answered = salted_lookup(asked, answers, _PAGE, "request_id", hot_keys(asked, *_PAGE))
     image_names = F.when(accepted, F.coalesce("image_names", F.array())).alias("image_names")
@@ -174,21 +174,25 @@ def _spans(rows: DataFrame) -> DataFrame:
     return sizes.select("combination", "block", (stop - F.col("size")).alias("start"), stop.alias("stop"))
 
 
-def _spans_in_demand(spans: DataFrame, pages: DataFrame) -> DataFrame:
+def _cuts(pages: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per page and block that holds some of it: the `first` place, from 1, and the `size` of that part."""
     stretches = F.expr(f"explode(sequence(start div {STRETCH}, (stop - 1) div {STRETCH}))")
-    demand = pages.withColumn("stretch", stretches).groupBy("combination", "stretch")
-    demand = demand.agg(F.min("start").alias("wanted_start"), F.max("stop").alias("wanted_stop"))
-    met = spans.withColumn("stretch", stretches).join(demand, ["combination", "stretch"])
-    return met.where("start < wanted_stop AND wanted_start < stop").select("combination", "block", "start").distinct()
+    blocks = spans.withColumn("stretch", stretches).withColumnsRenamed({"start": "block_start", "stop": "block_stop"})
+    met = pages.withColumn("stretch", stretches).join(blocks, ["combination", "stretch"])
+    met = met.withColumns({"start": F.greatest("start", "block_start"), "stop": F.least("stop", "block_stop")})
+    # A page and a block may meet on several stretches. The one where their overlap starts counts.
+    return met.where(f"start < stop AND start div {STRETCH} = stretch").selectExpr(
+        *_PAGE, "block", "int(start - block_start + 1) AS first", "int(stop - start) AS size"
+    )
 
 
-def _ranked(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """The name at every position of the given spans."""
-    candidates = rows.join(spans.select("block").distinct(), "block", "left_semi")
+def _name_lists(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The matching `names` in order, for each wanted combination and block."""
+    candidates = rows.join(wanted.select("block").distinct(), "block", "left_semi")
     candidates = candidates.withColumn("combination", F.explode(filters.matched_combinations("own")))
-    place = F.row_number().over(Window.partitionBy("combination", "block").orderBy("number"))
-    in_spans = candidates.join(spans, ["combination", "block"])
-    return in_spans.select("combination", (F.col("start") + place - 1).alias("position"), "image_name")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "image_name")))
+    matching = candidates.join(wanted, ["combination", "block"], "left_semi")
+    return matching.groupBy("combination", "block").agg(in_order["image_name"].alias("names"))
 
 
 def _image_url() -> Column:

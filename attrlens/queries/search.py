@@ -1,5 +1,7 @@
 """Queries that search the catalog, and queries on the log of searches."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from attrlens.functions.filters import FACETS
@@ -9,7 +11,6 @@ from attrlens.operators.catalog import build_catalog
 from attrlens.operators.search import Search
 from attrlens.plans import publish
 from attrlens.queries import shared_sql as sql
-from attrlens.session import checkpointed
 from attrlens.sources.tables import Tables
 from attrlens.sources.workspace import Workspace
 from attrlens.streaming import monitors
@@ -26,7 +27,7 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_images(spark: SparkSession, tables_dir: str, request: Search = BEARD_AND_SHORT_HAIR) -> DataFrame:
     """Return one page of images whose newest prediction matches; by default a beard, no glasses and short hair."""
-    return search.page_from_predictions(Tables(spark, tables_dir)["prediction_rows"], request)
+    return search.page_from_predictions(Tables(spark, tables_dir)["prediction_rows"], request).drop("cursor")
 
 
 _PAGE = f"""WITH {sql.catalog()}
@@ -38,10 +39,12 @@ FIRST_PAGE_SQL = _PAGE.format(offset=0)
 
 
 def search_next_page(spark: SparkSession, tables_dir: str, request: Search = BEARD_AND_SHORT_HAIR) -> DataFrame:
-    """Scroll on from the last image of a search's first page, by that image's place rather than by an offset."""
-    catalog = checkpointed(_catalog(spark, tables_dir))
-    first_page = search.result_page(catalog, request)
-    return search.page_after(catalog, request, first_page.selectExpr("max_by(id, result_no)").first()[0])
+    """Scroll on from the last row of a search's page, by that row's cursor rather than by an offset."""
+    predictions = Tables(spark, tables_dir)["prediction_rows"]
+    page = search.page_from_predictions(predictions, request)
+    if cursor := page.selectExpr("max_by(cursor, result_no)").first()[0]:
+        page = search.page_from_predictions(predictions, replace(request, after=cursor))
+    return page.drop("cursor")
 
 
 SECOND_PAGE_SQL = _PAGE.format(offset=20)

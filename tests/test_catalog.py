@@ -1,8 +1,10 @@
 """Searching, merging and sizing the catalog, and the watchers' memory."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from attrlens import schemas
 from attrlens.operators import catalog, search
@@ -46,6 +48,18 @@ def test_a_search_pages_through_the_newest_rows(three_images, request_, expected
     assert [(row.result_no, row.id) for row in page] == list(enumerate(expected, start=1))
 
 
+def test_pages_tile_from_any_offset_and_across_a_rescore(spark, small_tables):
+    predictions, request = Tables(spark, small_tables)["prediction_rows"], Search(offset="40")
+    expected = [row.id for row in search.page_from_predictions(predictions, Search(offset="60")).collect()]
+    assert [row.id for row in search_queries.search_next_page(spark, small_tables, request).collect()] == expected
+
+    last_seen = search.page_from_predictions(predictions, request).collect()[-1]
+    again = predictions.where(F.col("image_name") == last_seen.id).withColumn("modified_at", F.lit(at(10**7)))
+    page = search.result_page(catalog.build_catalog(predictions.union(again)), replace(request, after=last_seen.cursor))
+    assert len(expected) == 20 and [row.id for row in page.collect()] == expected
+    assert search_queries.search_next_page(spark, small_tables, Search(offset="900000")).isEmpty()
+
+
 def test_a_negative_page_is_rejected(three_images):
     with pytest.raises(ValueError, match="negative"):
         search.result_page(three_images, Search(offset="-1"))
