@@ -40,6 +40,11 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory, small_tables) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_rows(small_tables))

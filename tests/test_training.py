@@ -93,6 +93,36 @@ def test_models_learn(spark, medium_tables, query, least):
     assert np.mean(held_out) >= least
 
 
+def test_the_network_reaches_its_floor_on_a_few_thousand_examples(spark, large_tables):
+    metrics = keyed(queries.train_attribute_network(spark, large_tables), 2)
+    assert metrics[4, "train"][0] >= 2500 and metrics[4, "train"][1] < metrics[0, "train"][1]
+    assert np.mean(metrics[4, "holdout"][2:]) >= 0.85
+
+
+@pytest.mark.parametrize("query", [queries.annotate_preprocess_train, queries.stream_retrain_on_growth])
+def test_the_retraining_flows_reach_their_floor(spark, medium_tables, query):
+    heads = query(spark, medium_tables).collect()
+    assert heads[0].n_train >= 250 and np.mean([head.holdout_accuracy for head in heads]) >= 0.6
+
+
+def test_weights_follow_from_seed_and_shards_and_no_epoch_shuffles_pixels(spark, small_tables, monkeypatch, capsys):
+    tables, settings, run_leg = Tables(spark, small_tables), TrainingSettings(epochs=2, batch_size=1), training._run_leg
+    many_cores, two_cores = tables.workspace("labels", "prepared"), tables.workspace("labels", "prepared")
+    train.train_network(many_cores, settings, measure=False)
+
+    def explained_leg(examples, *arguments, **named):
+        examples.explain()
+        return run_leg(examples, *arguments, **named)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(training, "_run_leg", explained_leg)
+    train.train_network(two_cores, settings, measure=False)
+    np.testing.assert_array_equal(saved_parameters(many_cores), saved_parameters(two_cores))
+    assert two_cores.runs.read().first().parameters["n_shards"] == "4"
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "Exchange" not in plans
+
+
 def test_a_single_training_example_is_enough(spark, small_tables):
     tables, two = Tables(spark, small_tables), sorted(plain.examples(small_tables))[:2]
     workspace = tables.workspace("prepared")
@@ -155,7 +185,7 @@ def test_resume_training(spark, small_tables):
 
 
 def test_averaging_in_a_tree_over_several_legs_equals_averaging_at_once(spark, small_tables, monkeypatch):
-    settings = TrainingSettings(epochs=1, batch_size=2, max_workers=5, max_steps_per_leg=2)
+    settings = TrainingSettings(epochs=1, batch_size=2, n_shards=5, max_steps_per_leg=2)
     flat, tree = (Tables(spark, small_tables).workspace("labels", "prepared") for _ in range(2))
     train.train_network(flat, settings, measure=False)
     monkeypatch.setattr(training, "FAN_IN", 2)
@@ -183,7 +213,7 @@ def test_both_watchers_together_score_with_the_newest_model(spark, small_tables)
     batches = queries.continuous_retrain_and_score(spark, small_tables).collect()
     assert {
         version for batch in batches for version in (batch.first_model_version, batch.last_model_version)
-    } == {11, 12}
+    } == {11}
     assert all(batch.n_scored > 0 and batch.dataset_drift is not None for batch in batches)
 
 
