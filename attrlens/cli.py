@@ -19,12 +19,14 @@ from attrlens.session import build_session
 from attrlens.sources import exports, folders
 from attrlens.sources.tables import EARLIER_ROWS, Tables
 from attrlens.sources.workspace import Workspace
-from attrlens.streaming import ingest, retraining
+from attrlens.streaming import ingest, monitors, retraining
 
 _QUERY_MODULES = (catalog, drift, labels, pictures, quality, scoring, searches, training, watching)
 
 _OPTIONS = {
     "folder": {"help": "a folder of files, or a packed one that ends in .parquet"},
+    "predictions": {"help": "a folder of prediction CSVs, or a packed one"},
+    "--from-folder": {"help": "a folder of prediction CSVs, such as the workspace's exports, in place of the store"},
     "table": {"help": "a workspace table, such as prepared or catalog"},
     "name": {"help": "a query's name, as listed in the README"},
     "--base-name": {"default": LABEL_BASE_NAME, "help": "of the label CSV"},
@@ -34,6 +36,7 @@ _OPTIONS = {
     "--size": {"type": int, "nargs": 2, "default": (64, 64), "metavar": ("WIDTH", "HEIGHT")},
     "--max-files": {"type": int, "default": 0, "help": "0 means all"},
     "--epochs": {"type": int, "default": TrainingSettings.epochs},
+    "--shards": {"type": int, "help": "tasks that train side by side; by default about the root of the mini-batches"},
     "--run-id": {"help": "makes the run resumable under this name"},
     "--prefix": {"default": predict.DEFAULT_PREFIX},
     "--exact": {"action": "store_true", "help": "take only the batch of that name, so that s1 leaves out s10"},
@@ -73,18 +76,18 @@ def _rebuild(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return written.groupBy("cropped").count()
 
 
-@_command("train", "--epochs", "--run-id")
+@_command("train", "--epochs", "--shards", "--run-id")
 def _train(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Train on the stored labels and pictures, and register the model."""
-    result = train.train_network(workspace, TrainingSettings(args.epochs), args.run_id, resumable=bool(args.run_id))
+    result = train.train_network(workspace, _settings(args), args.run_id, resumable=bool(args.run_id))
     return workspace.metrics.read().where(F.col("run_id") == result.run_id).orderBy("epoch_no", "subset")
 
 
-@_command("retrain", "folder", "--epochs", "--leave-out")
+@_command("retrain", "folder", "--epochs", "--shards", "--leave-out")
 def _retrain(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Annotate, preprocess and train."""
     annotation_files = folders.annotation_files(workspace.spark, args.folder)
-    return flows.retrain(workspace, annotation_files, _raw(workspace, args), settings=TrainingSettings(args.epochs))
+    return flows.retrain(workspace, annotation_files, _raw(workspace, args), settings=_settings(args))
 
 
 @_command("predict", "--prefix", "--exact")
@@ -107,9 +110,9 @@ def _backfill(workspace: Workspace, _: argparse.Namespace) -> DataFrame:
 
 @_command("drift", "--prefix")
 def _drift(workspace: Workspace, args: argparse.Namespace) -> DataFrame | str:
-    """Check one prefix's prediction CSV against the label CSV."""
+    """Check one prefix's current predictions against the label CSV."""
     report = monitor.check_exported_batch(workspace, args.prefix, args.label_csv)
-    return "No report: the label CSV or the prediction CSV is missing." if report is None else report
+    return "No report: the label CSV or the predictions are missing." if report is None else report
 
 
 @_command("score", "folder", "--prefix", "--exact", "--leave-out")
@@ -124,10 +127,17 @@ def _load(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     return publish.load_files(workspace, folders.prediction_files(workspace.spark, args.folder))
 
 
-@_command("refresh")
-def _refresh(workspace: Workspace, _: argparse.Namespace) -> DataFrame:
-    """Rebuild the catalog and its figures from the prediction store."""
-    publish.refresh_catalog(workspace)
+@_command("refresh", "--from-folder")
+def _refresh(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the catalog and its figures from the prediction store, or from a folder."""
+    publish.refresh_catalog(workspace, args.from_folder)
+    return workspace.catalog_metrics.read()
+
+
+@_command("publish", "folder", "predictions", "--leave-out")
+def _publish(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
+    """Preprocess, score everything, rewrite the prediction CSVs, and rebuild the catalog from their folder."""
+    flows.score_and_publish(workspace, args.folder, args.predictions, _left_out(args))
     return workspace.catalog_metrics.read()
 
 
@@ -151,25 +161,33 @@ def _watch_annotations(workspace: Workspace, args: argparse.Namespace) -> DataFr
     return watch.poll_folder(workspace, args.folder)
 
 
-@_command("serve-requests", "folder", "--epochs", "--leave-out")
+@_command("serve-requests", "folder", "--epochs", "--shards", "--leave-out")
 def _serve_requests(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Do what the watchers asked for: retrain once if requested, then score all requested batches."""
     annotation_files, raw_files = folders.annotation_files(workspace.spark, args.folder), _raw(workspace, args)
-    flows.retrain_if_requested(workspace, annotation_files, raw_files, settings=TrainingSettings(args.epochs))
+    flows.retrain_if_requested(workspace, annotation_files, raw_files, settings=_settings(args))
     return flows.score_requested(workspace, raw_files)
 
 
 @_command("stream-score", "folder", "--every", "--leave-out")
 def _stream_score(workspace: Workspace, args: argparse.Namespace) -> StreamingQuery:
     """Prepare, score and drift-check pictures as they arrive."""
-    return ingest.score_arrivals(workspace, _raw(workspace, args, stream=True), args.every)
+    return ingest.score_arrivals(workspace, _raw(workspace, args, workspace.inbox("score", args.every)), args.every)
+
 
+@_command("stream-catalog", "predictions", "--every")
+def _stream_catalog(workspace: Workspace, args: argparse.Namespace) -> StreamingQuery:
+    """Keep the catalog and its figures current as prediction CSVs arrive or are rewritten."""
+    files = folders.prediction_files(workspace.spark, args.predictions, workspace.inbox("predictions", args.every))
+    return monitors.follow_prediction_files(workspace, files, args.every)
 
-@_command("stream-all", "folder", "--epochs", "--every", "--leave-out")
+
+@_command("stream-all", "folder", "--epochs", "--shards", "--every", "--leave-out")
 def _stream_all(workspace: Workspace, args: argparse.Namespace) -> StreamingQuery:
     """Retrain as annotations arrive, and score pictures as they arrive."""
-    arrivals = folders.annotation_files(workspace.spark, args.folder, stream=True), _raw(workspace, args, stream=True)
-    return retraining.retrain_and_score(workspace, *arrivals, settings=TrainingSettings(args.epochs), every=args.every)
+    annotated = folders.annotation_files(workspace.spark, args.folder, workspace.inbox("annotations", args.every))
+    raw_files = _raw(workspace, args, workspace.inbox("pictures", args.every))
+    return retraining.retrain_and_score(workspace, annotated, raw_files, settings=_settings(args), every=args.every)
 
 
 @_command("compact", "table")
@@ -227,18 +245,24 @@ def parser() -> argparse.ArgumentParser:
 
 def main() -> None:
     args = parser().parse_args()
-    result = run(build_session(), args)
+    spark = build_session()
+    result = run(spark, args)
     if isinstance(result, DataFrame):
         result.show(50, truncate=60)
     elif isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        # A loose folder is polled by a query of its own, whose failure must end the job too.
+        spark.streams.awaitAnyTermination()
     else:
         print(result)
 
 
+def _settings(args: argparse.Namespace) -> TrainingSettings:
+    return TrainingSettings(args.epochs, n_shards=args.shards)
+
+
 def _left_out(args: argparse.Namespace) -> tuple[str, ...]:
     return tuple(filter(None, (*args.leave_out, args.prepared)))
 
 
-def _raw(workspace: Workspace, args: argparse.Namespace, stream: bool = False) -> DataFrame:
-    return preprocess.raw_files(workspace, args.folder, _left_out(args), stream)
+def _raw(workspace: Workspace, args: argparse.Namespace, inbox: folders.Inbox | None = None) -> DataFrame:
+    return preprocess.raw_files(workspace, args.folder, _left_out(args), inbox)

@@ -67,5 +67,14 @@ def test_a_folder_of_loose_files_can_be_streamed(command, data_folder):
     assert keyed(command("refresh"), 2)["total", "all"] > (0,)
 
 
+def test_a_folder_is_published_refreshed_and_followed(command, data_folder, small_tables, tmp_path):
+    predictions = str(tmp_path / "predictions")
+    figures = keyed(command("--tables", small_tables, "publish", data_folder, predictions), 2)
+    assert figures["total", "all"] > (0,) and keyed(command("refresh", "--from-folder", predictions), 2) == figures
+    command("stream-catalog", predictions)
+    first, second = command("search", "--limit", "2").collect()
+    assert command("search", "--after", first.cursor).first().id == second.id
+
+
 def test_a_named_query_is_stored(command, small_tables):
     assert keyed(command("--tables", small_tables, "query", "latest_model_versions"))["face_attributes"][0] == 10
