@@ -15,7 +15,7 @@ from attrlens.llm.surface_features import FEATURES, surface_features
 
 THRESHOLD = 0.3
 POOLING = 0.01
-SHRINKAGE = 0.01
+SHRINKAGE = 0.1
 _MIN_VARIANCE = 1e-4
 _LABEL_ROW_BYTES = 48
 
