@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from attrlens.llm.pieces import PieceModel
 from attrlens.session import staged
 
 CHUNK_CHARS = 1 << 15
+_ADDED = ("ids", "n_chunks", "round_trip")
 _FAN_IN = 64
 _CHUNKS_PER_BATCH = 128
 # A state is `_SPAN` times the characters of its piece before the cut, plus those after. A text's two ends have 0.
@@ -43,29 +45,32 @@ Matrix = dict[tuple[int, int], float]
 def encode(
     docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), chunk_chars: int = CHUNK_CHARS
 ) -> DataFrame:
-    """The columns `keep`, `ids` as the SentencePiece library gives them, and `n_chunks`.
+    """The columns `keep`, `ids` as the SentencePiece library gives them, `n_chunks`, and `round_trip`.
 
     A text of under `chunk_chars` is one chunk, whose states are known, so it is traced where it is read. Longer
     ones are cut every `chunk_chars`, within words too, and their chunks are dealt over the cluster.
+    `round_trip` tells whether all ids of a text, decoded together, give that text again.
 
     Every input row gives one row, repeated rows and null ids included. A null or empty text has no ids. Other
-    columns are ignored, and so are kept ones named `ids` or `n_chunks`.
+    columns are ignored, and so are kept ones named like the three added.
     """
     lattice = _Lattice(model)
     if chunk_chars < 2 * lattice.reach:
         raise ValueError(f"A chunk must have at least {2 * lattice.reach} characters")
-    kept = F.struct(*(name for name in keep if name.lower() not in ("ids", "n_chunks")))
+    kept = F.struct(*(name for name in keep if name.lower() not in _ADDED))
     rows = docs.select(kept.alias("row"), whole_text().alias("text"))
     row_type = f"row struct<{rows.schema['row'].dataType.toDDL()}>"
 
     def trace_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slabs(batches):
-            yield pa.record_batch({"row": batch["row"], "ids": model.encode(model.normalized(batch["text"]))})
+            ids = model.encode(model.normalized(batch["text"]))
+            round_trip = pc.equal(model.decode(ids), batch["text"])
+            yield pa.record_batch({"row": batch["row"], "ids": ids, "round_trip": round_trip})
 
     is_short = F.length("text") < chunk_chars
-    short = rows.where(is_short).mapInArrow(trace_whole, f"{row_type}, ids array<int>").withColumn("n_chunks", F.lit(1))
+    short = rows.where(is_short).mapInArrow(trace_whole, f"{row_type}, ids array<int>, round_trip boolean")
     giants = _encode_in_chunks(rows.where(~is_short), row_type, lattice, chunk_chars)
-    return short.unionByName(giants).select("row.*", "ids", "n_chunks")
+    return short.withColumn("n_chunks", F.lit(1)).unionByName(giants).select("row.*", *_ADDED)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -190,7 +195,7 @@ def _encode_in_chunks(rows: DataFrame, row_type: str, lattice: _Lattice, chunk_c
         return pa.concat_arrays([model.encode(texts[part]) for part in arrays.slabs(texts)])
 
     # A document is known by its content, which a retried task finds again. Repeated rows are encoded once.
-    named = rows.withColumn("document", F.unhex(F.sha2(F.concat(F.to_json("row"), "text"), 256)))
+    named = rows.withColumn("document", _row_digest(F.col("text")))
     chunks = named.mapInArrow(cut, f"{row_type}, document binary, place bigint, text string, start bigint, stop bigint")
     chunks = chunks.groupBy(chunks.columns).agg(F.count("*").alias("n_copies"))
     chunks = staged(chunks.withColumn("matrix", transfer_matrix("text", "start", "stop")))
@@ -202,8 +207,13 @@ def _encode_in_chunks(rows: DataFrame, row_type: str, lattice: _Lattice, chunk_c
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))
     whole = traced.groupBy("document", "row", "n_copies").agg(in_order.alias("parts"))
-    copies = whole.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
-    return copies.select("row", F.flatten("parts.ids").alias("ids"), F.size("parts").alias("n_chunks"))
+    whole = whole.withColumns({"ids": F.flatten("parts.ids"), "n_chunks": F.size("parts")})
+    checked = whole.withColumn("round_trip", _row_digest(decode("ids", model)) == F.col("document"))
+    return checked.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row", *_ADDED)
+
+
+def _row_digest(text: Column) -> Column:
+    return F.unhex(F.sha2(F.concat(F.to_json("row"), text), 256))
 
 
 def _scan(stretches: DataFrame, most_per_document: int) -> DataFrame:

@@ -52,11 +52,8 @@ def surrogate_key(spark: SparkSession) -> bytes:
 
 def encoded_and_verified(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, `n_chunks`, `ids`, and `round_trip`: whether the ids decode to the text again."""
-    model = PieceModel.load(tokenizer_path(PIECE_MODEL))
-    hashed = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_hash"))
-    encoded = piece_scan.encode(hashed, model, keep=("doc_id", "text_hash"))
-    round_trip = (F.xxhash64(piece_scan.decode("ids", model)) == F.col("text_hash")).alias("round_trip")
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "n_chunks", "ids", round_trip)
+    encoded = piece_scan.encode(docs, PieceModel.load(tokenizer_path(PIECE_MODEL)))
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "n_chunks", "ids", "round_trip")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def test_cuts_within_unbroken_runs_change_nothing(spark, piece_model, piece_libr
     alphabets = ("a", " ", "ab", "ing", "= -", "the r", "*/\r", "é𐍈漢", "▁ x")
     texts = ["".join(chance.choices(letters, k=chance.randrange(30, 200))) for letters in alphabets for _ in range(12)]
     encoded = piece_scan.encode(documents(spark, list(enumerate(texts))), piece_model, chunk_chars=32)
-    assert [row.ids for row in sorted(encoded.collect())] == piece_library.encode(texts)
+    expected = [(piece_library.encode(text), "▁" not in text) for text in texts]
+    assert [(row.ids, row.round_trip) for row in sorted(encoded.collect())] == expected
 
 
 def test_products_are_associative_and_lead_to_the_best_path():
