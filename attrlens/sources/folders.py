@@ -19,6 +19,7 @@ from attrlens.sources import filesystem, task_files
 from attrlens.sources.streams import parquet_stream
 
 PIECE_BYTES = TASK_BYTES
+_EXPORT_FOLDER = r"^[^/]+\.csv(/commit=[^/]+)?\z"
 # Groups: the export's name, its commit if it has commits, and the part or marker.
 _EXPORTED = r"^([^/]+\.csv)/(commit=[^/]+/)?(part-[^/]*|_SUCCESS)\z"
 
@@ -53,9 +54,11 @@ def prediction_files(spark: SparkSession, folder: str, inbox: Inbox | None = Non
     In a loose folder, an export's parts and the stretches of a large file are `n_pieces` rows of one name. Each
     starts with the header, and `piece_no` orders them.
     """
-    return _files(
-        spark, folder, schemas.PREDICTION_FILES, lambda: _pieces(task_files.listing(spark, folder, nested=True)), inbox
-    )
+
+    def listed() -> DataFrame:
+        return _pieces(task_files.listing(spark, folder, nested=F.col("file_path").rlike(_EXPORT_FOLDER)))
+
+    return _files(spark, folder, schemas.PREDICTION_FILES, listed, inbox)
 
 
 def prepared_pictures(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attrlens.session import checkpointed, task_count
 from attrlens.sources import filesystem
@@ -23,14 +24,16 @@ from attrlens.sources import filesystem
 _ENTRIES = "file_path string, modified_at timestamp, length bigint"
 _ENTRY_TYPES = {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64()}
 _ENTRIES_PER_BATCH = 10_000
-_READ_AHEAD_BYTES = 4 << 20
+_BUFFER_BYTES = 4 << 20
 _UNFINISHED = ".unfinished"
 
 
-def listing(spark: SparkSession, folder: str, nested: bool = False, leave_out: tuple[str, ...] = ()) -> DataFrame:
+def listing(
+    spark: SparkSession, folder: str, nested: bool | Column = False, leave_out: tuple[str, ...] = ()
+) -> DataFrame:
     """`file_path` (relative), `modified_at` and `length` of the files there now. A missing folder has none.
 
-    Each level of subfolders is dealt to the tasks. The subfolders at the locations left out aren't entered.
+    Subfolders are entered if they pass `nested` and aren't at a location left out. Each level is dealt to the tasks.
     """
     root = filesystem.qualified(spark, folder)
     skipped = {filesystem.qualified(spark, location).removeprefix(f"{root}/") for location in leave_out}
@@ -42,7 +45,7 @@ def listing(spark: SparkSession, folder: str, nested: bool = False, leave_out: t
             yield pa.record_batch(list(zip(*rows)), schema=pa.schema(_ENTRY_TYPES))
 
     found = level = checkpointed(spark.sql("SELECT '' AS file_path").mapInArrow(entries, _ENTRIES))
-    while nested and not (subfolders := level.where("length IS NULL")).isEmpty():
+    while not (subfolders := level.where(F.isnull("length") & nested)).isEmpty():
         level = checkpointed(subfolders.repartition(task_count(spark), "file_path").mapInArrow(entries, _ENTRIES))
         found = found.union(level)
     return found.where("length IS NOT NULL")
@@ -62,7 +65,7 @@ def is_file(location: str) -> bool:
 def open_file(location: str) -> io.BufferedReader:
     """A seekable stream of the file's bytes as stored."""
     system, path = resolve(location)
-    return io.BufferedReader(system.open_input_file(path), _READ_AHEAD_BYTES)
+    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
 
 
 @contextmanager
@@ -72,8 +75,9 @@ def new_file(location: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(path)
     system.create_dir(folder)
     unfinished = f"{folder}/.{uuid.uuid4().hex}{_UNFINISHED}"
+    stream = system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES)
     try:
-        with system.open_output_stream(unfinished, compression=None, buffer_size=_READ_AHEAD_BYTES) as stream:
+        with stream:
             yield stream
         system.move(unfinished, path)
     except Exception:
