@@ -144,13 +144,17 @@ class Table:
         return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-class CounterTable(Table):
-    """Counts per key. What is added are changes, which may be negative; `read` sums them."""
+class SmallTable(Table):
+    """A table that is cheap to rewrite, so its appended commits are folded into one as well."""
 
     def add(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         self._compact_if_many(ADD)
         return super().add(rows, tag)
 
+
+class CounterTable(SmallTable):
+    """Counts per key. What is added are changes, which may be negative; `read` sums them."""
+
     def read(self, before: str | None = None) -> DataFrame:
         changes = super().read(before)
         sums = (F.sum(name).alias(name) for name in changes.columns if name not in self.key)

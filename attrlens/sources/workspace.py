@@ -9,7 +9,7 @@ from attrlens import schemas
 from attrlens.functions.names import LABEL_BASE_NAME
 from attrlens.functions.records import constant
 from attrlens.session import scratch_folder
-from attrlens.sources.commits import CounterTable, Table
+from attrlens.sources.commits import CounterTable, SmallTable, Table
 from attrlens.sources.folders import Inbox
 
 
@@ -33,8 +33,8 @@ class Workspace:
         self.label_csv = self.path(f"{LABEL_BASE_NAME}.csv")
         self.prepared = self.table("prepared", schemas.PREPARED_STORE, key=("image_name",), start=prepared)
 
-        self.runs = self.table("runs", schemas.RUNS, key=("run_id",))
-        self.metrics = self.table("metrics", schemas.EPOCH_METRICS, key=("run_id", "epoch_no", "subset"))
+        self.runs = self._small("runs", schemas.RUNS, "run_id")
+        self.metrics = self._small("metrics", schemas.EPOCH_METRICS, "run_id", "epoch_no", "subset")
         self.registry = self.table("registry", schemas.MODEL_VERSIONS, start=registry)
         self.weights = self.table("weights", schemas.MODEL_WEIGHTS, start=weights)
 
@@ -47,11 +47,11 @@ class Workspace:
         self.batch_metrics = self._counters("batch_metrics", schemas.BATCH_METRICS, "batch")
         self.drift_reports = self.table("drift_reports", schemas.DRIFT_REPORTS, key=("file_name",))
 
-        self.ledger = self.table("ledger", "batch string")
-        self.scoring_requests = self.table("scoring_requests", schemas.SCORING_REQUESTS)
+        self.ledger = self._small("ledger", "batch string")
+        self.scoring_requests = self._small("scoring_requests", schemas.SCORING_REQUESTS)
         self.folder_counts = self.table("folder_counts", schemas.FOLDER_POLLS)
         self.poll_decisions = self.table("poll_decisions", schemas.POLL_DECISIONS)
-        self.retraining_requests = self.table("retraining_requests", schemas.POLL_DECISIONS)
+        self.retraining_requests = self._small("retraining_requests", schemas.POLL_DECISIONS)
         self.trained_count = self.table("trained_count", "n_files bigint")
         self.last_training = self.table("last_training", schemas.TRAINING_SUMMARY)
 
@@ -92,5 +92,8 @@ class Workspace:
         }
         self.runs.add(self.rows(schemas.RUNS, run).withColumn("recorded_at", F.current_timestamp()), tag=run_id)
 
+    def _small(self, name: str, schema: str, *key: str) -> SmallTable:
+        return SmallTable(self.spark, self.path(name), schema, key)
+
     def _counters(self, name: str, schema: str, *key: str) -> CounterTable:
         return CounterTable(self.spark, self.path(name), schema, key)

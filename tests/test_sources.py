@@ -8,7 +8,7 @@ import pytest
 from attrlens import schemas, session
 from attrlens.operators import batches, prediction_files
 from attrlens.plans import annotate, monitor, publish, watch
-from attrlens.sources import database, exports, folders
+from attrlens.sources import commits, database, exports, folders
 from attrlens.sources.commits import Table
 from attrlens.sources.tables import Tables
 from tests.comparison import keyed
@@ -50,6 +50,13 @@ def test_an_unfinished_write_is_invisible_and_a_tag_counts_once(spark, table):
     assert values(table.read()) == [0, 1, 2, 3, 5]
 
 
+def test_a_small_table_folds_its_appends(workspace, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_UNMERGED_COMMITS", 2)
+    for batch in "abca":
+        workspace.ledger.add(workspace.rows("batch string", {"batch": batch}), tag=batch)
+    assert sorted(keyed(workspace.ledger.read())) == ["a", "b", "c"] and len(workspace.ledger.superseded()) == 2
+
+
 def test_a_tag_cannot_leave_the_tables_folder(table):
     with pytest.raises(ValueError, match="tag"):
         table.add(table.start, tag="../elsewhere")
