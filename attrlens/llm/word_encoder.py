@@ -1,6 +1,8 @@
 """Encoding with a `tokenizers` model, each distinct word once where the model allows it."""
 
+import re
 from itertools import batched
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,8 @@ from tokenizers import Tokenizer
 from attrlens.llm import arrays
 
 MEMORY_BYTES = 48 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 1024
+_PLAIN_WORD = "^[a-z]+$"
 _PROBE = "It's a\ttest,\r\n\nof 12  words\x0bAND\x0cmore é "
 
 
@@ -26,9 +29,12 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         by_words = [number for word in _PROBE.split() for number in self._ids(word)]
         self.by_words = self._ids(_PROBE) == by_words and all(token.split() == [token] for token in added)
+        # Normalising and splitting cost more than the merges, and often leave a word of lower-case letters as it is.
+        merges_suffice = self._merged(ascii_lowercase) == self._ids(ascii_lowercase)
+        self.skips_splitting = merges_suffice and not any(re.match(_PLAIN_WORD, token.lower()) for token in added)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's own."""
@@ -42,6 +48,9 @@ class WordEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
     def _remembered(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. A full memory keeps its older half, where the common words are."""
         while self.words.nbytes + self.word_ids.nbytes > self.memory_bytes:
@@ -51,13 +60,19 @@ class WordEncoder:
         wanted_as = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-
-        encoded = (self._encode_words(some) for some in batched(new.to_pylist(), _WORDS_PER_CALL))
-        self.words, self.word_ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.word_ids, *encoded])
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self.skips_splitting
+        unknown = places < 0
+        for is_new, encode in ((unknown & is_plain, self._merge_words), (unknown & ~is_plain, self._encode_words)):
+            new = words.filter(is_new)
+            spelled = new.to_numpy(zero_copy_only=False)
+            places[is_new] = len(self.words) + np.arange(len(new))
+            self.words = pa.concat_arrays([self.words, new])
+            self.word_ids = pa.concat_arrays([self.word_ids, *map(encode, batched(spelled, _WORDS_PER_CALL))])
         return self.word_ids.take(places)
 
+    def _merge_words(self, words: tuple[str, ...]) -> pa.ListArray:
+        return pa.array(list(map(self._merged, words)), pa.list_(pa.int32()))
+
     def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
         """One call for many words. Where each token starts tells whose it is."""
         encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
