@@ -1,8 +1,8 @@
 """Delivered prediction files, each read by its own header.
 
-A multi-file CSV scan binds columns by position and would silently swap reordered ones. Here a file is one row,
-so its header, its checks and its line numbers need no shuffle. Only if some file is large are the lines spread
-over the cluster before they are taken apart.
+A multi-file CSV scan binds columns by position and would silently swap reordered ones. Here a file, or a
+piece of one with its header, is one row, so its checks and line numbers need no shuffle. Only if some row is large
+are the lines spread over the cluster before they are taken apart.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from attrlens.functions import csv_text, names
 from attrlens.functions.records import computed_once
 from attrlens.heads import HEADS, PREDICTION_VALUES
+from attrlens.operators.catalog import LOAD
 from attrlens.operators.partitioning import spread
 from attrlens.operators.selection import measured
 
@@ -27,15 +28,15 @@ def inspect(files: DataFrame) -> DataFrame:
     pieces = _inspected(files)
     if "piece_no" not in files.columns:
         return pieces.withColumn("n_before", F.lit(0))
-    whole, n_lines = Window.partitionBy("file_name"), F.col("n_lines")
+    whole, n_lines = Window.partitionBy(*LOAD), F.col("n_lines")
     summaries = pieces.where("n_pieces > 1").withColumn("n_lines", F.expr("greatest(size(lines) - 1, 0)")).select(
-        "file_name",
+        *LOAD,
         "piece_no",
         # Pieces have one header, so they can differ only by `ragged`, which sorts last.
         F.max("status").over(whole).alias("file_status"),
         (F.sum(n_lines).over(whole.orderBy("piece_no")) - n_lines).alias("n_before"),
     )
-    joined = pieces.join(measured(summaries), ["file_name", "piece_no"], "left").fillna({"n_before": 0})
+    joined = pieces.join(measured(summaries), [*LOAD, "piece_no"], "left").fillna({"n_before": 0})
     return joined.withColumn("status", F.coalesce("file_status", "status"))
 
 

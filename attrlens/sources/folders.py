@@ -19,6 +19,7 @@ from attrlens.sources import filesystem, task_files
 from attrlens.sources.streams import parquet_stream
 
 PIECE_BYTES = TASK_BYTES
+_SOURCE_FILE = ("file_path", "unix_micros(modified_at) AS file_micros", "length")
 _EXPORT_FOLDER = r"^[^/]+\.csv(/commit=[^/]+)?\z"
 # Groups: the export's name, its commit if it has commits, and the part or marker.
 _EXPORTED = r"^([^/]+\.csv)/(commit=[^/]+/)?(part-[^/]*|_SUCCESS)\z"
@@ -85,7 +86,7 @@ def raw_pictures(
 def _files(
     spark: SparkSession, folder: str, schema: str, listed: Callable[[], DataFrame], inbox: Inbox | None
 ) -> DataFrame:
-    """`listed` gives the `name`, `file_path`, `modified_at`, `start` and `stop` of what there is to read."""
+    """`listed` gives each row's `name` and `modified_at`, and the bytes `start` to `stop` of the file behind it."""
     if not inbox and not filesystem.exists(spark, folder):
         return no_rows(spark, schema)
     if is_packed(folder):
@@ -104,7 +105,7 @@ def _files(
 
 
 def _whole(listing: DataFrame) -> DataFrame:
-    return listing.selectExpr("file_path AS name", "file_path", "modified_at", "0L AS start", "length AS stop")
+    return listing.selectExpr("file_path AS name", "modified_at", *_SOURCE_FILE, "0L AS start", "length AS stop")
 
 
 def _pieces(listing: DataFrame) -> DataFrame:
@@ -117,8 +118,8 @@ def _pieces(listing: DataFrame) -> DataFrame:
     pieces = found.withColumn("start", F.expr(f"explode(sequence(0L, greatest(length - 1, 0L), {PIECE_BYTES}L))"))
     return pieces.select(
         "name",
-        "file_path",
         F.max("modified_at").over(same_file).alias("modified_at"),
+        *map(F.expr, _SOURCE_FILE),
         "start",
         F.least(F.col("start") + PIECE_BYTES, "length").alias("stop"),
         F.row_number().over(same_file.orderBy("file_path", "start")).alias("piece_no"),
@@ -158,13 +159,18 @@ def _read_on_demand(pieces: DataFrame, root: str) -> DataFrame:
 
 
 def _read_as_they_come(pieces: DataFrame, root: str) -> DataFrame:
-    """`content` for a stream. The size of a delivery isn't known beforehand, so files are handed on one by one."""
+    """`content` for a stream. The size of a delivery isn't known beforehand, so files are handed on one by one.
+
+    An entry whose file has changed since is passed over, as a later entry stands for it. So none comes twice.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, piece in enumerate(batch.drop_columns("modified_at").to_pylist()):
-                content = _read(f"{root}/{piece['file_path']}", piece["start"], piece["stop"])
-                yield batch[row : row + 1].append_column("content", pa.array([content], pa.binary()))
+                location = f"{root}/{piece['file_path']}"
+                if task_files.state(location) == (piece["file_micros"], piece["length"]):
+                    content = pa.array([_read(location, piece["start"], piece["stop"])], pa.binary())
+                    yield batch[row : row + 1].append_column("content", content)
 
     dealt = pieces.repartition(task_count(pieces.sparkSession), "file_path", "start")
     return dealt.mapInArrow(read, f"{pieces.schema.toDDL()}, content binary")

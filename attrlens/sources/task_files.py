@@ -57,9 +57,15 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
 
 
-def is_file(location: str) -> bool:
+def state(location: str) -> tuple[int, int] | None:
+    """A file's modification time in microseconds, and its length; None if there is no such file."""
     system, path = resolve(location)
-    return system.get_file_info(path).is_file
+    info = system.get_file_info(path)
+    return (info.mtime_ns // 1000, info.size) if info.is_file else None
+
+
+def is_file(location: str) -> bool:
+    return state(location) is not None
 
 
 def open_file(location: str) -> io.BufferedReader:

@@ -111,7 +111,7 @@ def test_the_earliest_usable_file_of_a_name_is_prepared(spark, run_stream, awkwa
     added = workspace.prepared.read().where("file_path IS NOT NULL").drop("file_bytes")
     assert keyed(added) == keyed(pictures.stream_preprocess_images(spark, awkward_tables))
     failed = keyed(workspace.table("failed_pictures").read().drop("image_name"))
-    assert (failed["c/s8_twice.png"], failed["007_junk.png"]) == (("blank",), ("unreadable",))
+    assert (failed["c/s8_twice.png"], failed["007_junk.png"]) == (("blank", None), ("unreadable", "damaged"))
 
 
 def test_batches_that_span_deliveries_are_scored_and_checked_whole(spark, run_stream, awkward_tables):
@@ -160,6 +160,14 @@ def test_a_loose_folder_delivers_late_hidden_and_rewritten_files(spark, workspac
     }
 
 
+def test_a_file_that_two_polls_saw_grow_is_delivered_once(spark, workspace, tmp_path):
+    for text in ("glasses,1", "glasses,11"):
+        (tmp_path / "growing.csv").write_text(text)
+        files = folders.annotation_files(spark, str(tmp_path), workspace.inbox("labels"))
+    ingest.label_arrivals(workspace, files)
+    assert keyed(workspace.labels.read().select("filename", "lunette")) == {"growing": (0,)}
+
+
 def test_a_loose_folder_is_polled_at_the_interval(spark, workspace, tmp_path):
     files = folders.annotation_files(spark, str(tmp_path), workspace.inbox("labels", every="1 second"))
     try:
