@@ -25,7 +25,7 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def measured(narrow: DataFrame) -> DataFrame:
-    """A text key and a few short columns, computed once, and marked for broadcast if they measure small enough."""
+    """Columns of text and numbers, computed once, and marked for broadcast if they measure small enough."""
     narrow = checkpointed(narrow)
     return F.broadcast(narrow) if _fit_broadcast(narrow) else narrow
 
@@ -51,5 +51,6 @@ def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _fit_broadcast(keys: DataFrame) -> bool:
-    n_bytes = keys.agg(F.sum(F.octet_length(keys.columns[0]) + _HASH_ENTRY_BYTES)).first()[0]
+    sizes = (F.ifnull(F.octet_length(name), F.lit(0)) if kind == "string" else 8 for name, kind in keys.dtypes)
+    n_bytes = keys.agg(F.sum(sum(sizes, F.lit(_HASH_ENTRY_BYTES)))).first()[0]
     return (n_bytes or 0) <= MAX_BROADCAST_BYTES
