@@ -22,6 +22,7 @@ MAX_STEPS = 20
 # Steps end when no group's log determinant falls by more than this.
 TOLERANCE = 0.01
 _RINGS_PER_LOG_UNIT = 128
+_BIN_WIDTH = 1 / 8
 
 
 def fit_groups(points: DataFrame, n_dimensions: int, support: float = SUPPORT) -> DataFrame:
@@ -54,17 +55,26 @@ def with_distances(points: DataFrame, fits: DataFrame, n_dimensions: int, broadc
 
 
 def _median_start(points: DataFrame, n_dimensions: int) -> DataFrame:
-    """Medians, and spreads from the quartiles, which lie 1.349 standard deviations apart in a normal sample."""
-    axes = range(n_dimensions)
-    quartiles = (F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in axes)
-    weights = (f"1 / (1 + pow((q{i}[2] - q{i}[0]) / 1.349D, 2))" if i == j else "0D" for i, j in product(axes, axes))
-    summaries = points.groupBy("group").agg(F.count("*").alias("n_points"), *quartiles)
-    return summaries.select(
+    """Medians, and spreads from the quartiles, which lie 1.349 standard deviations apart in a normal sample.
+
+    They are read from histograms, whose bins spread a large group over many tasks and don't depend on row order.
+    """
+    values = points.select("group", F.posexplode("vector").alias("axis", "value"))
+    bins = values.groupBy("group", "axis", (F.rint(F.col("value") / _BIN_WIDTH) * _BIN_WIDTH).alias("value")).count()
+    one_axis = Window.partitionBy("group", "axis")
+    shares = bins.withColumn("share", F.sum("count").over(one_axis.orderBy("value")) / F.sum("count").over(one_axis))
+    lower, median, upper = (F.min(F.when(F.col("share") >= share, F.col("value"))) for share in (0.25, 0.5, 0.75))
+    weight = 1 / (1 + ((upper - lower) / 1.349) ** 2)
+    summary = F.struct("axis", F.sum("count").alias("n_points"), median.alias("median"), weight.alias("weight"))
+    per_axis = shares.groupBy("group", "axis").agg(summary.alias("summary"))
+
+    diagonal = (f"axes[{i}].weight" if i == j else "0D" for i, j in product(range(n_dimensions), repeat=2))
+    return per_axis.groupBy("group").agg(F.sort_array(F.collect_list("summary")).alias("axes")).selectExpr(
         "group",
-        "n_points",
-        F.array(*(F.col(f"q{i}")[1] for i in axes)).alias("center"),
-        F.expr(f"array({', '.join(weights)})").alias("precision"),
-        F.lit(math.inf).alias("log_determinant"),
+        "axes[0].n_points AS n_points",
+        "axes.median AS center",
+        f"array({', '.join(diagonal)}) AS precision",
+        "double('inf') AS log_determinant",
     )
 
 
