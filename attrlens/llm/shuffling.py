@@ -40,7 +40,7 @@ def write_shuffled_shards(
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     n_bytes = docs.agg(F.sum(F.octet_length(whole_text()).cast("bigint") + _ROW_BYTES)).first()[0] or 0
-    n_buckets = max(n_shards, math.ceil(n_bytes / bucket_bytes))
+    n_buckets = max(math.ceil(n_bytes / bucket_bytes), 1)
 
     draw = F.xxhash64(F.lit(seed).cast("bigint"), *key)
     rows = docs.drop("shard", "slot").select(
