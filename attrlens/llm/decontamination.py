@@ -45,7 +45,7 @@ class LeakRules:
     A candidate, from `min_cosine` on, is a leak if one of these holds:
 
     - its LCS with the item is at least `item_share` of the item's words;
-    - its LCS with one passage is at least `passage_words`, so that a part of a long item counts;
+    - it has a part of the item: `run_words` in a row, or an LCS of `passage_words` with one passage;
     - it holds the answer word for word, and its LCS with the question is at least `question_share`.
 
     An item without an answer of its own is taken to end in one of `answer_words`. An item of fewer than
@@ -54,6 +54,7 @@ class LeakRules:
 
     min_cosine: float = 0.45
     item_share: float = 0.7
+    run_words: int = 13
     passage_words: int = 20
     question_share: float = 0.5
     answer_words: int = 4
@@ -142,9 +143,16 @@ class _Item:
         matched = all_places ^ row
         return matched.bit_count(), (matched & (1 << self.n_question) - 1).bit_count()
 
-    def answered_in(self, words: np.ndarray) -> bool:
-        answer = self.words[self.n_question :]
-        return any(np.array_equal(words[at : at + len(answer)], answer) for at in np.flatnonzero(words == answer[0]))
+    def match(self, words: np.ndarray, n_in_passage: int, rules: LeakRules) -> tuple[float, bool] | None:
+        """If the words are a leak of this item, its share in their LCS and whether they hold its answer."""
+        n_in_item, n_in_question = self.common_lengths(words)
+        share, answer = n_in_item / len(self.words), self.words[self.n_question :]
+        copied = share >= rules.item_share or n_in_passage >= rules.passage_words
+        copied = copied or n_in_item >= rules.run_words and _share_a_run(self.words, words, rules.run_words)
+        if not copied and n_in_question < rules.question_share * self.n_question:
+            return None
+        answered = _share_a_run(answer, words, len(answer))
+        return (share, answered) if copied or answered else None
 
 
 def _parse_items(rows: pa.Table, rules: LeakRules) -> list[_Item]:
@@ -171,9 +179,10 @@ class _Search:
         # -1 takes the zero vector like an unknown word, but equals no word of a text.
         self.passages, _ = in_rows(numbers, offsets, PASSAGE_WORDS, -1)
         self.directions = _unit_rows(space.project(self.passages))
-        # A leak reaches its share in at least one passage, less what the edge of a window cuts off.
+        # In some passage a leak has half its run, or its share less what the edge of a window cuts off.
+        least_words = min(rules.run_words / 2, rules.passage_words)
         least_share = 0.8 * min(rules.item_share, rules.question_share)
-        self.least_common = np.minimum(least_share * np.diff(offsets), rules.passage_words)
+        self.least_common = np.minimum(least_share * np.diff(offsets), least_words)
 
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slabs(batches):
@@ -198,14 +207,8 @@ class _Search:
             before = _STRIDE + int(_STRETCH * start)
             after = PASSAGE_WORDS + _STRIDE + int(_STRETCH * max(len(item.words) - start - _STRIDE, 0))
             stretch = words[max(at - before, offsets[row]) : min(at + after, offsets[row + 1])]
-
-            n_in_item, n_in_question = item.common_lengths(stretch)
-            share = n_in_item / len(item.words)
-            copied = share >= self.rules.item_share or n_in_passage >= self.rules.passage_words
-            if copied or n_in_question >= self.rules.question_share * item.n_question:
-                answered = item.answered_in(stretch)
-                if copied or answered:
-                    best[row, item] = max((share, answered, round(cosine, 3)), best.get((row, item), ()))
+            if match := item.match(stretch, n_in_passage, self.rules):
+                best[row, item] = max((*match, round(cosine, 3)), best.get((row, item), ()))
         return best
 
     def _checked_candidates(self, strides: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
@@ -239,5 +242,11 @@ def _common_lengths(passages: np.ndarray, stretches: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~rows)
 
 
+def _share_a_run(one: np.ndarray, other: np.ndarray, size: int) -> bool:
+    """Whether `size` consecutive words of the one stand in the other."""
+    runs = {one[at : at + size].tobytes() for at in range(len(one) - size + 1)}
+    return any(other[at : at + size].tobytes() in runs for at in range(len(other) - size + 1))
+
+
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]

@@ -83,12 +83,13 @@ def test_copies_and_rewordings_are_found_and_near_misses_are_not(spark):
         7: f"They counted {answer}.",
         8: " ".join(ITEMS[40].split()[10:17]),
         9: " ".join(sorted(ITEMS[41].split())),
+        11: " ".join(ITEMS[42].split()[18:38]),
     }
     rows = [(doc_id, within_prose(doc_id + 10, passage)) for doc_id, passage in planted.items()]
     rows += [(10, f"{prose(3, 20_000)} {ITEMS[0]}"), *((100 + seed, prose(100 + seed, 300)) for seed in range(50))]
     benchmark = benchmark_of(spark, [*enumerate(ITEMS), (900, question, answer), (901, long_item)])
     leaks = keyed(find_leaks(documents(spark, rows), benchmark, block_bytes=40_000), 2)
-    assert set(leaks) == {(1, 3), (2, 4), (3, 30), (4, 900), (5, 901), (10, 0)}
+    assert set(leaks) == {(1, 3), (2, 4), (3, 30), (4, 900), (5, 901), (10, 0), (11, 42)}
     assert leaks[1, 3][:2] == (1, True) and leaks[4, 900][1] and leaks[4, 900][0] < 0.7
 
 
