@@ -3,6 +3,7 @@
 Equal fingerprints are searched as one, so a group of copies costs a single point however large it is.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +20,9 @@ from attrlens.session import staged
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SHARD_SIZE = 1 << 16
-# The top of the tree is planned from this many fingerprints per shard, and from at most `_MAX_SAMPLE` in all.
+# Shards are planned from this many fingerprints each. The top of the tree takes about `MAX_TOP_SAMPLE` at most.
 _SAMPLED_PER_SHARD = 64
-_MAX_SAMPLE = 1 << 19
+MAX_TOP_SAMPLE = 1 << 19
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -74,7 +75,8 @@ def near_duplicate_groups(
         linked = roots != np.arange(len(points))
         return pa.table({"one": points[linked], "other": points[roots[linked]]})
 
-    links = _shards(distinct, max_distance, shard_size).applyInArrow(spanning_links, "one bigint, other bigint")
+    shards = overlapping_shards(distinct, max_distance, shard_size)
+    links = shards.applyInArrow(spanning_links, "one bigint, other bigint")
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     rooted = staged(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     first_ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -106,23 +108,50 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, shar
         return pa.table({"one": points[ones], "other": points[others]})
 
     distinct = staged(prints.select("fingerprint").dropna().distinct())
-    return _shards(distinct, max_distance, shard_size).applyInArrow(pairs, "one bigint, other bigint").distinct()
+    shards = overlapping_shards(distinct, max_distance, shard_size)
+    return shards.applyInArrow(pairs, "one bigint, other bigint").distinct()
 
 
-def _shards(distinct: DataFrame, max_distance: int, shard_size: int) -> GroupedData:
-    """Distinct fingerprints in overlapping shards of about `shard_size` or fewer."""
-    points = distinct.select("fingerprint")
-    share = min(_SAMPLED_PER_SHARD / shard_size, _MAX_SAMPLE / max(points.count(), 1))
-    sample = points.where(F.pmod(F.xxhash64("fingerprint"), 1 << 40) < share * (1 << 40)).toArrow()
-    tree = vantage.plan_shards(np.sort(sample[0].to_numpy()).view(np.uint64), _SAMPLED_PER_SHARD, max_distance)
+def overlapping_shards(
+    distinct: DataFrame, max_distance: int, shard_size: int, max_top_sample: int = MAX_TOP_SAMPLE
+) -> GroupedData:
+    """Distinct values of `fingerprint` in shards of about `shard_size` or fewer. Close ones share a shard.
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shards, members = zip(*vantage.route(tree, batch[0].to_numpy().view(np.uint64), max_distance))
-            numbers = np.repeat(shards, [len(part) for part in members])
-            yield pa.record_batch({"shard": numbers, "fingerprint": np.concatenate(members).view(np.int64)})
+    The top of the tree is planned from a bounded sample. Where that is too thin to reach down to shards, each of
+    its branches is dealt to several tasks, which all plan the same subtree from the branch's own denser sample.
+    """
 
-    return points.mapInArrow(deal, "shard bigint, fingerprint bigint").groupBy("shard")
+    def plan(sample: pa.Table) -> vantage.Split | int:
+        points = np.sort(sample["fingerprint"].to_numpy()).view(np.uint64)
+        return vantage.plan_shards(points, _SAMPLED_PER_SHARD, max_distance)
+
+    def deal(tree: vantage.Split | int, rows: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+        leaves, members = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for leaf, points in vantage.route(tree, rows["fingerprint"].to_numpy().view(np.uint64), max_distance):
+            leaves.append(np.full(len(points), leaf))
+            members.append(points.view(np.int64))
+        return pa.record_batch({"shard": np.concatenate(leaves), "fingerprint": np.concatenate(members)})
+
+    def deal_branch(key: tuple, part: pa.Table) -> pa.Table:
+        is_sample = part["is_sample"].to_numpy()
+        dealt = pa.table(deal(plan(part.filter(is_sample)), part.filter(~is_sample)))
+        return dealt.append_column("branch", pa.repeat(key[0], len(dealt)))
+
+    def sampled(rows: DataFrame, fraction: float) -> DataFrame:
+        return rows.where(F.pmod(F.xxhash64("fingerprint"), 1 << 40) < fraction * (1 << 40))
+
+    prints, share = distinct.select("fingerprint"), min(_SAMPLED_PER_SHARD / shard_size, 1)
+    n_parts = max(math.ceil(prints.count() * share / max_top_sample), 1)
+    top, schema = plan(sampled(prints, share / n_parts).toArrow()), "shard bigint, fingerprint bigint"
+    leaves = prints.mapInArrow(lambda batches: (deal(top, batch) for batch in batches), schema)
+    if n_parts == 1:
+        return leaves.groupBy("shard")
+
+    branches = leaves.withColumnRenamed("shard", "branch")
+    parts = branches.withColumns({"part": F.pmod(F.hash("fingerprint"), n_parts), "is_sample": F.lit(False)})
+    samples = sampled(branches, share).select("*", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))), F.lit(True))
+    shards = parts.union(samples).groupBy("branch", "part").applyInArrow(deal_branch, f"{schema}, branch bigint")
+    return shards.groupBy("branch", "shard")
 
 
 def _roots(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -79,7 +79,13 @@ def _distances(points: np.ndarray, vantage: np.ndarray) -> np.ndarray:
 
 
 def _vantage_point(points: np.ndarray) -> np.uint64:
-    """Of a few candidates, the one whose distances spread widest, which leaves the fewest points near a cut."""
-    candidates = points[:: max(1, len(points) // _VANTAGE_TRIALS)]
+    """Of a few candidates, the one whose distances spread widest, which leaves the fewest points near a cut.
+
+    Half of them are random outsiders. The members of a dense group of near copies are all about equally far from
+    one another, so only a point outside the group tells them apart.
+    """
+    members = points[:: max(1, len(points) // _VANTAGE_TRIALS)]
+    outsiders = np.random.PCG64([len(points), int(points[0])]).random_raw(_VANTAGE_TRIALS)
+    candidates = np.concatenate([members, outsiders])
     others = points[1 :: max(1, len(points) // _TRIAL_POINTS)]
     return candidates[_distances(others, candidates[:, None]).var(axis=1).argmax()]

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from attrlens.llm import queries, simhash, vantage
 from attrlens.llm.components import component_roots
@@ -65,6 +66,23 @@ def test_the_tree_finds_every_pair_once_and_shards_part_none(radius):
     assert all(any({points[one], points[other]} <= shard for shard in shards) for one, other in expected)
 
 
+def test_a_dense_group_of_near_copies_is_split_into_shards_of_the_usual_size():
+    flips = np.uint64(1) << np.random.default_rng(0).integers(64, size=(1_000_000, 5), dtype=np.uint64)
+    points = np.unique(np.bitwise_xor.reduce(flips, axis=1))
+    tree = vantage.plan_shards(points[:: simhash.SHARD_SIZE // 64], 64, radius=2)
+    assert max(len(members) for _, members in vantage.route(tree, points, 2)) < 2 * simhash.SHARD_SIZE
+
+
+def test_shards_stay_small_and_part_no_pair_when_the_top_sample_is_too_thin(spark):
+    signed = np.sort(clustered_points().view(np.int64))
+    prints = spark.createDataFrame([(value,) for value in signed.tolist()], "fingerprint bigint")
+    grouped = simhash.overlapping_shards(prints, max_distance=2, shard_size=128, max_top_sample=100)
+    shards = [set(row.members) for row in grouped.agg(F.collect_list("fingerprint").alias("members")).collect()]
+    assert max(map(len, shards)) < 2 * 128 and set().union(*shards) == set(signed.tolist())
+    pairs = plain_pairs(signed.view(np.uint64), 2)
+    assert all(any({signed[one], signed[other]} <= shard for shard in shards) for one, other in pairs)
+
+
 def test_pairs_across_shards_are_exact(spark):
     signed = np.sort(clustered_points().view(np.int64))
     prints = spark.createDataFrame([(value,) for value in [*signed.tolist() * 2, None]], "fingerprint bigint")
