@@ -5,8 +5,10 @@ Spark's image source decodes files only, not a binary column, so packed pictures
 
 import struct
 import zlib
+from functools import cache
 
 import numpy as np
+from numpy.lib.stride_tricks import as_strided
 
 from attrlens.kernels.bands import bands
 
@@ -20,7 +22,11 @@ _PASSES = {
     0: ((0, 0, 1, 1),),
     1: ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)),
 }
-_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+# Two bytes differ by -255 to 255.
+_N_DIFFERENCES = 511
+# A band's diagonals take memory by the square of its height, so narrower pictures get no higher bands.
+_LEAST_BAND_WIDTH = 1024
 # No deflate stream expands by more, so a header that claims more is damaged.
 _MAX_EXPANSION = 1032
 
@@ -45,7 +51,7 @@ def decode(data: bytes) -> np.ndarray:
         n_rows, n_columns, _ = target.shape
         line_bytes = 1 + (n_columns * n_samples * depth + 7) // 8
         rows = np.zeros((1, line_bytes - 1), np.uint8)
-        for band in bands(n_rows, n_columns) if target.size else ():
+        for band in bands(n_rows, max(n_columns, _LEAST_BAND_WIDTH)) if target.size else ():
             n_lines = band.stop - band.start
             lines = np.frombuffer(inflater.decompress(compressed, n_lines * line_bytes), np.uint8)
             compressed = inflater.unconsumed_tail
@@ -90,37 +96,47 @@ def _unfilter(lines: np.ndarray, row_above: np.ndarray, pixel_bytes: int) -> np.
     if not filters.any():
         return rows
     rows = np.concatenate([row_above[None], rows])
-    from_left = np.flatnonzero(filters == _SUB) + 1
     by_pixel = rows.reshape(len(rows), -1, pixel_bytes)
+    from_left = np.flatnonzero(filters == _SUB) + 1
     by_pixel[from_left] = by_pixel[from_left].cumsum(axis=1, dtype=np.uint8)
+    from_both = np.flatnonzero(filters >= _AVERAGE) + 1
+    first, last = from_both[[0, -1]].tolist() if len(from_both) else (0, 0)
     for y, kind in enumerate(filters.tolist(), start=1):
-        if kind == _UP:
+        if y == first:
+            _undo_by_diagonals(by_pixel[first - 1 : last + 1], filters[first - 1 : last])
+        elif kind == _UP and not first < y < last:
             rows[y] += rows[y - 1]
-        elif kind >= _AVERAGE:
-            undo = _undo_average if kind == _AVERAGE else _undo_paeth
-            line, above = bytearray(rows[y]), rows[y - 1].tobytes()
-            for lane in range(pixel_bytes):
-                line[lane::pixel_bytes] = undo(line[lane::pixel_bytes], above[lane::pixel_bytes])
-            rows[y] = np.frombuffer(line, np.uint8)
     return rows[1:]
 
 
-def _undo_average(residuals: bytearray, above: bytes) -> list[int]:
-    left = 0
-    return [left := (residual + ((left + up) >> 1)) & 255 for residual, up in zip(residuals, above)]
-
-
-def _undo_paeth(residuals: bytearray, above: bytes) -> list[int]:
-    values, left, corner = [], 0, 0
-    for residual, up in zip(residuals, above):
-        if up != corner:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            if to_left > to_up or to_left > to_corner:
-                left = up if to_up <= to_corner else corner
-            corner = up
-        left = (left + residual) & 255
-        values.append(left)
-    return values
+def _undo_by_diagonals(by_pixel: np.ndarray, filters: np.ndarray) -> None:
+    """Undo in place the filters that look upward. The first row is finished, and `filters` are the other rows'.
+
+    A pixel waits for its left and upper neighbours, so all pixels of a rising diagonal can be done in one step.
+    """
+    height, width, step = by_pixel.shape
+    # Each row starts one diagonal later than the row above. What lies left of the picture stays zero.
+    diagonals = np.zeros((height + width, height * step), np.int32)
+    across, down = diagonals.strides
+    picture = as_strided(diagonals[1:], by_pixel.shape, (across + down * step, across, down))
+    picture[:] = by_pixel
+    kinds, table = filters.astype(np.int32).repeat(step), _predictions()
+    centres, looks_up = kinds * _N_DIFFERENCES**2 + _N_DIFFERENCES**2 // 2, (kinds >= _UP).astype(np.int32)
+    below, above = diagonals[:, step:], diagonals[:, :-step]
+    for own, left, up, corner in zip(below[2:], below[1:], above[1:], above):
+        own += (corner + table.take(centres + (left - corner) * _N_DIFFERENCES + (up - corner))) * looks_up
+        own &= 255
+    by_pixel[:] = picture
+
+
+@cache
+def _predictions() -> np.ndarray:
+    """What a filter predicts, by filter, left and upper byte. All bytes are counted from the one in the corner."""
+    left, up = np.mgrid[-255:256, -255:256]
+    table = np.zeros((_PAETH + 1, *left.shape), np.int32)
+    nearest = np.argmin([abs(up), abs(left), abs(left + up)], axis=0)
+    table[_UP], table[_AVERAGE], table[_PAETH] = up, (left + up) >> 1, np.choose(nearest, [left, up, 0])
+    return table.ravel()
 
 
 def _unpack(rows: np.ndarray, depth: int) -> np.ndarray:

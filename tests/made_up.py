@@ -46,8 +46,10 @@ def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def png_file(samples: np.ndarray, color_type: int = 2, depth: int = 8, interlaced: bool = False, palette=b"") -> bytes:
-    """Encode height x width x samples values, cycling through all five row filters."""
+def png_file(
+    samples: np.ndarray, color_type: int = 2, depth: int = 8, interlaced: bool = False, palette=b"", filters=range(5)
+) -> bytes:
+    """Encode height x width x samples values, cycling through the row filters."""
     height, width, n_samples = samples.shape
     passes = [samples]
     if interlaced:
@@ -59,10 +61,8 @@ def png_file(samples: np.ndarray, color_type: int = 2, depth: int = 8, interlace
         for y, row in enumerate(rows):
             bits = "".join(format(value, f"0{depth}b") for value in row.ravel())
             line = [int(bits[start : start + 8].ljust(8, "0"), 2) for start in range(0, len(bits), 8)]
-            stream.append(y % 5)
-            stream += bytes(
-                (value - plain.png_guess(y % 5, line, above, x, step)) % 256 for x, value in enumerate(line)
-            )
+            stream.append(kind := filters[y % len(filters)])
+            stream += bytes((value - plain.png_guess(kind, line, above, x, step)) % 256 for x, value in enumerate(line))
             above = line
     header = struct.pack(">IIBBBBB", width, height, depth, color_type, 0, 0, interlaced)
     data = zlib.compress(stream)
