@@ -11,8 +11,17 @@ import regex
 from attrlens.llm.person_names import CLOSING_TITLES, FAMILY, FEMALE, MALE, STOCKS, TITLES, NameStock, script_of
 
 EMAIL, SECRET, IBAN, CARD, IPV4, IPV6, SSN, PHONE = "email", "secret", "iban", "card", "ipv4", "ipv6", "ssn", "phone"
+MAC, STREET = "mac", "street_address"
 # Kinds whose separators belong to a mention's layout, not to the entity.
-GROUPED_KINDS = (IBAN, CARD, SSN, PHONE)
+GROUPED_KINDS = (IBAN, CARD, SSN, PHONE, MAC)
+# Words for a street in English, French, Spanish and German, and those that join them to its name.
+_ENGLISH_STREET = "Street|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd"
+_FRENCH_STREET = "rue|avenue|boulevard|chemin|impasse"
+_SPANISH_STREET = "Calle|Avenida|Paseo"
+_GERMAN_STREET = "straße|strasse|gasse|allee"
+_JOINING_WORDS = "de|del|des|du|la|las|los"
+# The parts of a street address that say nothing about whose it is.
+STREET_WORDS = rf"(?i:\b(?:{_ENGLISH_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}|{_JOINING_WORDS})|{_GERMAN_STREET})\b"
 
 
 class Mention(NamedTuple):
@@ -40,30 +49,45 @@ def _is_ipv6(value: str) -> bool:
 
 
 class _Rule(NamedTuple):
-    """`hint` is a linear-time pattern that every text with a match also matches. `\\K` starts the mention."""
+    """`hint` is a linear-time pattern that every text with a match also matches. `\\K` starts the mention.
+
+    A match that isn't valid is tried again up to each of its groups `end`, longest first. Letters of scripts without
+    spaces count as line ends unless `sees_unspaced`, so that they neither hide a value nor become part of it.
+    """
 
     kind: str
     hint: str
     pattern: str
     is_valid: Callable[[str], bool] = bool
+    sees_unspaced: bool = False
 
 
+_UNSPACED = regex.compile(r"[\p{Han}\p{scx=Hiragana}\p{scx=Katakana}\p{Hangul}\p{Thai}]")
+_EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}"
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+\K[A-Za-z0-9+/=\s]{40,}+"
+_PHONE_WORDS = r"(?i:phone|t[eé]l|tel[eé]fono?|mobile|fax)\.?:? "
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _SECRET_WORDS = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
-# How well-known services start their access keys.
-_KEY_PREFIXES = r"(?:gh[pousr]_|xox[abps]-|[sr]k_live_|sk-|AIza|Bearer )"
+# How access keys of well-known services and JSON web tokens start.
+_KEY_PREFIXES = r"(?:gh[pousr]_|xox[abps]-|[sr]k_live_|sk-|AIza|eyJ|Bearer )"
+_NAME_WORD = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|['’]\p{Lu})?[\p{Ll}\p{M}]++(?:-\p{Lu}[\p{Ll}\p{M}]++)?"
+_STREET_NAME = rf"(?: (?:{_JOINING_WORDS})){{0,2}}(?: {_NAME_WORD}){{1,3}}"
+# Beside a street's name, a number from 1900 to 2099 is far more often a year.
+_HOUSE_NUMBER = r"(?!(?:19|20)[0-9]{2}\b)[1-9][0-9]{0,4}[A-Da-d]?"
 # Where mentions overlap, the earlier rule wins.
 _RULES = (
-    _Rule(EMAIL, "@", r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}"),
+    _Rule(SECRET, "@", r"://[^\s:/@]*+:\K[^\s/@]++(?=@)"),
+    _Rule(EMAIL, "@", _EMAIL),
+    _Rule(EMAIL, "@", _EMAIL, sees_unspaced=True),
     _Rule(SECRET, "A[KS]IA", r"\bA[KS]IA\K[A-Z0-9]{16}\b"),
     _Rule(SECRET, _KEY_PREFIXES, rf"(?<![\w-]){_KEY_PREFIXES}\K(?=[\w.-]*[0-9])[\w.-]{{19,}}\w"),
-    _Rule(SECRET, "PRIVATE KEY-----", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+\K[A-Za-z0-9+/=\s]{40,}+"),
-    _Rule(SECRET, _SECRET_WORDS, rf"""{_SECRET_WORDS}["']? ?[:=] ?["']\K[^\s"']{{6,}}+(?=["'])"""),
+    _Rule(SECRET, "PRIVATE KEY-----", _PRIVATE_KEY, sees_unspaced=True),
+    _Rule(SECRET, _SECRET_WORDS, rf"""{_SECRET_WORDS}["']? ?[:=] ?["']\K[^\s"']{{6,}}+(?=["'])""", sees_unspaced=True),
     _Rule(SECRET, _SECRET_WORDS, rf"""{_SECRET_WORDS}(?:=| ?[:=] ?(?=[^\s"',;]{{0,200}}[0-9]))\K[^\s"',;]{{6,}}+"""),
     _Rule(
         IBAN,
         "[A-Z][A-Z][0-9][0-9]",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}(?P<end>)){2,7}(?: [A-Z0-9]{1,3})?)\b",
         lambda value: len(value) >= 15 and iban_remainder(value) == 1,
     ),
     _Rule(
@@ -74,6 +98,7 @@ _RULES = (
     ),
     _Rule(IPV4, r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", rf"(?<!\w|[0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.[0-9])"),
     _Rule(IPV6, ":[0-9a-fA-F]*:", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])", _is_ipv6),
+    _Rule(MAC, "(?:[0-9a-fA-F]{2}[:-]){5}", r"(?i)(?<!\w|\b\w\w[:-])(?:[0-9a-f]{2}[:-]){5}[0-9a-f]{2}(?![:-]?\w)"),
     _Rule(SSN, "[0-9]-[0-9][0-9]-[0-9]", r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\w-])"),
     _Rule(
         PHONE,
@@ -87,8 +112,16 @@ _RULES = (
         r"(?:\([0-9]{1,4}\) ?)?[0-9](?:[ .-]?[0-9]){5,11}(?![0-9])",
         lambda value: len(value) >= 7,
     ),
+    _Rule(PHONE, f"{_PHONE_WORDS}[0-9]", rf"\b(?i:t[eé]l[eé])?{_PHONE_WORDS}\K[0-9](?:[ ./-]?[0-9]){{8,12}}\b"),
+    _Rule(
+        STREET,
+        rf" (?:{_ENGLISH_STREET}|{_FRENCH_STREET})\b|(?:{_SPANISH_STREET}|{_GERMAN_STREET}) ",
+        rf"\b(?:{_HOUSE_NUMBER}(?: [NESW]\.?)?(?: {_NAME_WORD}){{1,3}} (?:{_ENGLISH_STREET})"
+        rf"|{_HOUSE_NUMBER},? (?:{_FRENCH_STREET}){_STREET_NAME}"
+        rf"|(?:{_SPANISH_STREET}){_STREET_NAME},? {_HOUSE_NUMBER}"
+        rf"|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_GERMAN_STREET}) {_HOUSE_NUMBER})\b",
+    ),
 )
-_NAME_WORD = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|['’]\p{Lu})?[\p{Ll}\p{M}]++(?:-\p{Lu}[\p{Ll}\p{M}]++)?"
 
 
 class Detector:
@@ -116,13 +149,11 @@ class Detector:
     def mentions(self, texts: pa.Array) -> dict[int, list[Mention]]:
         """For each row that has any, its mentions in order and without overlaps."""
         found: dict[int, list[Mention]] = {}
+        hinted = {hint: list(_matching(texts, hint)) for hint in {rule.hint for rule in _RULES}}
         for rule, pattern in self.rules:
-            for row, text in _matching(texts, rule.hint):
-                # A group of digits before a card number starts a wrong reading of it, which mustn't hide the right one.
-                for match in pattern.finditer(text, overlapped=rule.kind == CARD):
-                    value = _canonical(rule.kind, match[0])
-                    if any(map(str.isalnum, value)) and rule.is_valid(value):
-                        found.setdefault(row, []).append(Mention(*match.span(), rule.kind, value))
+            for row, text in hinted[rule.hint]:
+                for mention in _valid_matches(rule, pattern, text):
+                    found.setdefault(row, []).append(mention)
         for row, text in _matching(texts, self.name_hint):
             for mention in (*self._cased_names(text), *self._chinese_names(text)):
                 found.setdefault(row, []).append(mention)
@@ -162,9 +193,22 @@ def _matching(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())
 
 
+def _valid_matches(rule: _Rule, pattern: regex.Pattern, text: str) -> Iterator[Mention]:
+    if not (rule.sees_unspaced or text.isascii()):
+        text = _UNSPACED.sub("\n", text)
+    # A group of digits before a card number starts a wrong reading of it, which mustn't hide the right one.
+    for match in pattern.finditer(text, overlapped=rule.kind in (CARD, IBAN)):
+        earlier_ends = match.ends("end") if "end" in pattern.groupindex else []
+        for end in (match.end(), *reversed(earlier_ends)):
+            value = _canonical(rule.kind, text[match.start() : end])
+            if any(map(str.isalnum, value)) and rule.is_valid(value):
+                yield Mention(match.start(), end, rule.kind, value)
+                break
+
+
 def _canonical(kind: str, written: str) -> str:
     if kind in GROUPED_KINDS:
-        return "".join(filter(str.isalnum, written))
+        return "".join(filter(str.isalnum, written)).upper()
     return written if kind == SECRET else written.lower()
 
 

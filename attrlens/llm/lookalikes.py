@@ -7,13 +7,21 @@ import unicodedata
 from collections.abc import Callable, Mapping, Sequence
 from itertools import count
 
+import regex
+
 from attrlens.llm import entities
-from attrlens.llm.person_names import NAME_KINDS, NameStock, script_of
+from attrlens.llm.person_names import FAMILY, NAME_KINDS, NameStock, script_of
 
 # The first draws of a name take a listed one. Later draws coin one, of which there are any number.
 _LISTED_NAME_DRAWS = 1
 # A format that this many draws found taken is too crowded to hold all entities, and grows by a digit per draw.
 SAME_SIZE_DRAWS = 8
+# Before that, an IPv4 address has this many more draws among all addresses, so that it stays a valid one.
+_ANY_ADDRESS_DRAWS = 24
+# A street address falls into words that stay, the house number, and the words of the street's own name.
+_STREET_PART = regex.compile(
+    rf"{entities.STREET_WORDS}|(?P<number>[0-9]+)[a-d]?|(?P<name>(?:(?!{entities.STREET_WORDS})[\p{{L}}\p{{M}}]){{2,}})"
+)
 
 Pick = Callable[[Sequence], object]
 
@@ -26,13 +34,23 @@ def draw(key: bytes, kind: str, value: str, attempt: int, stocks: Mapping[str, N
         number = hashlib.blake2b(next(counter).to_bytes(8), key=seed, digest_size=8).digest()
         return options[int.from_bytes(number) % len(options)]
 
-    if kind in NAME_KINDS and (stock := stocks.get(script_of(value))):
+    more = "0" * max(attempt + 1 - SAME_SIZE_DRAWS, 0)
+
+    def name_like(word: str, name_kind: str) -> str:
+        if not (stock := stocks.get(script_of(word))):
+            return _reshaped(word + more, pick)
         if attempt < _LISTED_NAME_DRAWS:
-            return pick(stock.names[kind].split())
+            return pick(stock.names[name_kind].split())
         syllables = (pick(stock.syllables.split()) for _ in range(2 + (attempt - _LISTED_NAME_DRAWS)))
-        return "".join(syllables) + pick(stock.endings[kind].split())
+        return "".join(syllables) + pick(stock.endings[name_kind].split())
 
-    more = "0" * max(attempt + 1 - SAME_SIZE_DRAWS, 0)
+    def street_part(part: regex.Match) -> str:
+        if part["number"]:
+            return pick(string.digits[1:]) + _reshaped(part["number"][1:], pick) + part[0][len(part["number"]) :]
+        return name_like(part[0], FAMILY) if part["name"] else part[0]
+
+    if kind in NAME_KINDS:
+        return name_like(value, kind)
     match kind:
         case entities.EMAIL:
             user, _, host = value.partition("@")
@@ -47,19 +65,27 @@ def draw(key: bytes, kind: str, value: str, attempt: int, stocks: Mapping[str, N
         case entities.SSN:
             parts = pick(range(1, 666)), pick(range(1, 100)), pick(range(1, 10_000))
             return "{:03d}{:02d}{:04d}".format(*parts) + _reshaped(more, pick)
-        case entities.IPV4:
+        case entities.IPV4 if attempt < SAME_SIZE_DRAWS:
             octets = (pick(range(10 ** (len(octet) - 1), min(10 ** len(octet), 256))) for octet in value.split("."))
-            return ".".join(map(str, octets)) + _reshaped(more, pick)
+            return ".".join(map(str, octets))
+        case entities.IPV4:
+            return ".".join(str(pick(range(1, 256))) for _ in range(4)) + _reshaped(more[_ANY_ADDRESS_DRAWS:], pick)
+        case entities.STREET:
+            return _STREET_PART.sub(street_part, value)
     return _reshaped(value + more, pick)
 
 
 def styled(kind: str, surrogate: str, written: str) -> str:
     """The surrogate with the separators or the capitals of one mention."""
     if kind in entities.GROUPED_KINDS:
-        characters = iter(surrogate)
+        characters = iter(surrogate.lower() if written.islower() else surrogate)
         return "".join([next(characters) if old.isalnum() else old for old in written]) + "".join(characters)
     if kind == entities.SECRET:
         return surrogate
+    return " ".join(map(_cased, surrogate.split(" "), written.split(" ")))
+
+
+def _cased(surrogate: str, written: str) -> str:
     if written.isupper():
         return surrogate.upper()
     return surrogate.capitalize() if written[0].isupper() else surrogate

@@ -23,9 +23,9 @@ _SPAN_FIELDS = {"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
 def replace_personal_data(docs: DataFrame, key: bytes, stocks: Mapping[str, NameStock] = STOCKS) -> DataFrame:
     """`row`, a struct of each input row with its `text` rewritten, and `spans`: where the surrogates stand in that.
 
-    Names, e-mail and IP addresses, phone, card, bank account and social security numbers, and secrets are found.
-    A surrogate keeps the kind, script, gender, layout and check digits of what it replaces. Throughout the corpus,
-    one entity has one surrogate however it is written, no two have the same, and none is itself a value found.
+    Found are names; street, e-mail, IP and MAC addresses; phone, card, bank account and social security numbers; and
+    secrets. A surrogate keeps the kind, script, gender, layout and check digits of what it replaces. Throughout the
+    corpus, one entity has one surrogate however it is written, no two have the same, and none is itself a value found.
 
     Only documents with mentions are shuffled. They are first stored, as they came, in the shared folder, which
     must be as well protected as the input. All other rows pass unchanged, null and empty texts among them. Texts
