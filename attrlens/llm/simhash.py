@@ -8,13 +8,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from attrlens.llm import arrays, vantage
-from attrlens.llm.columns import ids_and_texts, let, words_of
+from attrlens.llm.columns import ids_and_texts
 from attrlens.llm.components import component_roots
 from attrlens.llm.joins import lookup
+from attrlens.llm.span_hashes import xxh64
 from attrlens.session import staged
 
 SHINGLE_WORDS = 3
@@ -23,7 +25,9 @@ SHARD_SIZE = 1 << 16
 # Shards are planned from this many fingerprints each. The top of the tree takes about `MAX_TOP_SAMPLE` at most.
 _SAMPLED_PER_SHARD = 64
 MAX_TOP_SAMPLE = 1 << 19
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SEED = 42
+# The arrays for this much text stay in the processor's cache.
+_SLAB_BYTES = 1 << 19
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -34,16 +38,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     words is one shingle, and one without words has fingerprint zero.
     """
 
-    def shingle_hashes(words: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + at) for at in range(shingle_words))))
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        return F.when(F.size(words) > 0, F.transform(starts, shingle)).otherwise(F.array())
-
     def majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, offsets = arrays.flat(batch["hashes"])
+        for batch in arrays.in_slabs(batches, _SLAB_BYTES):
+            hashes, offsets = shingle_hashes(batch["text"], shingle_words)
             cells = arrays.row_numbers(offsets) * 256
             votes = [
                 np.bincount(cells + byte, minlength=256 * len(batch)).reshape(-1, 256) @ _BITS_OF_BYTE
@@ -52,9 +49,27 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             bits = np.packbits(2 * np.hstack(votes) > np.diff(offsets)[:, None], axis=1, bitorder="little")
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": bits.view(np.int64).ravel()})
 
-    hashes = let(words_of(F.translate("text", _CAPITALS, _CAPITALS.lower())), shingle_hashes)
-    hashed = ids_and_texts(docs).select("doc_id", hashes.alias("hashes"))
-    return hashed.mapInArrow(majority_bits, "doc_id bigint, fingerprint bigint")
+    return ids_and_texts(docs).mapInArrow(majority_bits, "doc_id bigint, fingerprint bigint")
+
+
+def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' shingles in a row, and the offsets of each text's own.
+
+    With exactly one space left after every word, each shingle is a stretch of the same bytes and needn't be built.
+    """
+    data, offsets = arrays.utf8(pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " "))
+    blank = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    closes_word = blank & ~np.roll(blank, 1)
+    spaced = np.where(blank, ord(" "), data)[~blank | closes_word]
+    word_starts = np.append(0, np.flatnonzero(spaced == ord(" ")) + 1)
+
+    word_offsets = np.flatnonzero(closes_word).searchsorted(offsets)
+    n_words = np.diff(word_offsets)
+    n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
+    shingle_offsets = arrays.offsets_of(n_shingles)
+    first = np.arange(shingle_offsets[-1]) + np.repeat((word_offsets - shingle_offsets)[:-1], n_shingles)
+    following = first + np.repeat(np.minimum(n_words, shingle_words), n_shingles)
+    return xxh64(spaced, word_starts[first], word_starts[following] - 1, _SEED), shingle_offsets
 
 
 def near_duplicate_groups(

@@ -5,20 +5,28 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from attrlens.llm import queries, simhash, vantage
 from attrlens.llm.components import component_roots
+from attrlens.llm.span_hashes import xxh64
 from tests.comparison import keyed, table_rows
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 
-def plain_fingerprint(text: str | None) -> int:
+def plain_hashes(text: str | None, size: int = 3) -> list[int]:
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    starts = range(max(len(words) - 2, 1)) if words else ()
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in starts], np.uint64)
+    starts = range(max(len(words) - size + 1, 1)) if words else ()
+    return [xxhash.xxh64_intdigest(b" ".join(words[at : at + size]), 42) for at in starts]
+
+
+def plain_fingerprint(text: str | None) -> int:
+    hashes = np.array(plain_hashes(text), np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -54,6 +62,21 @@ def plain_pairs(points: np.ndarray, radius: int) -> list[tuple]:
     return list(zip(ones.tolist(), others.tolist()))
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_stretches_of_every_size_hash_as_in_the_library(seed):
+    data = np.random.default_rng(0).integers(256, size=150, dtype=np.uint8)
+    starts, ends = np.triu_indices(len(data) + 1)
+    expected = [xxhash.xxh64_intdigest(data[start:end].tobytes(), seed) for start, end in zip(starts, ends)]
+    assert xxh64(data, starts, ends, seed).tolist() == expected
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("aZÄ字😀 \0\b\t\n\v\f\r\x0e\x1f\x85\xa0", max_size=60), min_size=1), st.integers(1, 5))
+def test_shingles_hash_as_if_built_one_by_one(texts, size):
+    hashes, offsets = simhash.shingle_hashes(pa.array(["sliced off", *texts])[1:], size)
+    assert [own.tolist() for own in np.split(hashes, offsets[1:-1])] == [plain_hashes(text, size) for text in texts]
+
+
 @pytest.mark.parametrize("radius", [1, 2, 5])
 def test_the_tree_finds_every_pair_once_and_shards_part_none(radius):
     points = clustered_points()
