@@ -132,7 +132,6 @@ class Detector:
 
     def __init__(self, stocks: Mapping[str, NameStock] = STOCKS):
         self.stocks = stocks
-        self.rules = [(rule, regex.compile(rule.pattern)) for rule in _RULES]
         cased = [stock for script, stock in stocks.items() if script != "CJK"]
         self.given = {name: kind for stock in cased for kind in (FEMALE, MALE) for name in stock.names[kind].split()}
         given_names, titles = [name.title() for name in self.given], "|".join(TITLES)
@@ -150,9 +149,9 @@ class Detector:
         """For each row that has any, its mentions in order and without overlaps."""
         found: dict[int, list[Mention]] = {}
         hinted = {hint: list(_matching(texts, hint)) for hint in {rule.hint for rule in _RULES}}
-        for rule, pattern in self.rules:
+        for rule in _RULES:
             for row, text in hinted[rule.hint]:
-                for mention in _valid_matches(rule, pattern, text):
+                for mention in _valid_matches(rule, text):
                     found.setdefault(row, []).append(mention)
         for row, text in _matching(texts, self.name_hint):
             for mention in (*self._cased_names(text), *self._chinese_names(text)):
@@ -193,7 +192,8 @@ def _matching(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())
 
 
-def _valid_matches(rule: _Rule, pattern: regex.Pattern, text: str) -> Iterator[Mention]:
+def _valid_matches(rule: _Rule, text: str) -> Iterator[Mention]:
+    pattern = regex.compile(rule.pattern)
     if not (rule.sees_unspaced or text.isascii()):
         text = _UNSPACED.sub("\n", text)
     # A group of digits before a card number starts a wrong reading of it, which mustn't hide the right one.
