@@ -148,9 +148,8 @@ class Detector:
     def mentions(self, texts: pa.Array) -> dict[int, list[Mention]]:
         """For each row that has any, its mentions in order and without overlaps."""
         found: dict[int, list[Mention]] = {}
-        hinted = {hint: list(_matching(texts, hint)) for hint in {rule.hint for rule in _RULES}}
         for rule in _RULES:
-            for row, text in hinted[rule.hint]:
+            for row, text in _matching(texts, rule.hint):
                 for mention in _valid_matches(rule, text):
                     found.setdefault(row, []).append(mention)
         for row, text in _matching(texts, self.name_hint):
@@ -189,7 +188,7 @@ class Detector:
 
 def _matching(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, hint))
-    return zip(rows.to_pylist(), texts.take(rows).to_pylist())
+    return ((row, texts[row].as_py()) for row in rows.to_pylist())
 
 
 def _valid_matches(rule: _Rule, text: str) -> Iterator[Mention]:
