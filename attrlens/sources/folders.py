@@ -5,6 +5,7 @@ read than many small files. A *loose* folder is listed and read in tasks, and gi
 size or age. A file that can't be opened has null content. A missing folder has no files.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from typing import BinaryIO, NamedTuple
 
@@ -19,6 +20,9 @@ from attrlens.sources import filesystem, task_files
 from attrlens.sources.streams import parquet_stream
 
 PIECE_BYTES = TASK_BYTES
+# How far past a cut a closing quote is looked for. Without a bound, each piece of an unquoted file would read it all.
+QUOTED_FIELD_BYTES = 1 << 20
+_UNPAIRED_QUOTE = re.compile(rb'(?:[^"]++|"")*+"(?P<field_end>,|\r?\n|\Z)?')
 _SOURCE_FILE = ("file_path", "unix_micros(modified_at) AS file_micros", "length")
 _EXPORT_FOLDER = r"^[^/]+\.csv(/commit=[^/]+)?\z"
 # Groups: the export's name, its commit if it has commits, and the part or marker.
@@ -189,10 +193,17 @@ def _read(location: str, start: int, stop: int) -> bytes | None:
 
 
 def _line_border(stream: BinaryIO, offset: int) -> int:
-    """The end of the first whole line after the offset whose quotes pair up, so that a quoted line break isn't one."""
+    """The first line end after the offset that can't lie in a quoted field of up to `QUOTED_FIELD_BYTES`.
+
+    In such a field quotes come in pairs until it closes, so the next unpaired quote would have to end a field.
+    """
     stream.seek(offset)
     stream.readline()
+    border = stream.tell()
     for line in stream:
-        if b"," in line and line.count(b'"') % 2 == 0:
+        unpaired = _UNPAIRED_QUOTE.match(line)
+        if unpaired and unpaired["field_end"] is not None:
+            border = stream.tell()
+        elif unpaired or stream.tell() - border > QUOTED_FIELD_BYTES:
             break
-    return stream.tell()
+    return border

@@ -1,9 +1,14 @@
 """Commits, exports, folders and the shared folder."""
 
+import csv
+import io
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from attrlens import schemas, session
 from attrlens.operators import batches, prediction_files
@@ -164,8 +169,9 @@ def test_exported_names_come_back_whatever_their_characters(spark, tmp_path):
     assert (tmp_path / files[0]).is_file()
 
 
-def test_a_file_that_is_read_in_pieces_is_numbered_and_judged_whole(spark, tmp_path, monkeypatch):
-    image_names = [f"{number}\nbroken.png" if number % 3 else f"{number}.png" for number in range(60)]
+@pytest.mark.parametrize("ending", ["\nbroken.png", "\na,b\nc,d\ne.png"])
+def test_a_file_that_is_read_in_pieces_is_numbered_and_judged_whole(spark, tmp_path, monkeypatch, ending):
+    image_names = [f"{number}{ending}" if number % 3 else f"{number}.png" for number in range(60)]
     text = "\n \nbarbe,image_name\n" + "".join(f'1,"{name}"\r\n' for name in image_names)
     (tmp_path / "predictions_long.csv").write_text(text)
     (tmp_path / "predictions_ragged.csv").write_text(f"{text}1,a.png,1\n")
@@ -175,3 +181,18 @@ def test_a_file_that_is_read_in_pieces_is_numbered_and_judged_whole(spark, tmp_p
     rows = prediction_files.prediction_rows(files)
     assert sorted(rows.select("line_no", "image_name").collect()) == list(enumerate(image_names, start=1))
     assert keyed(prediction_files.validate(files).select("status", "n_rows")) == {"loaded": (60,), "ragged": (None,)}
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.text('a,"\n', max_size=8), min_size=1, max_size=3), max_size=12), st.integers(1, 30))
+def test_pieces_hold_whole_records_wherever_a_file_is_cut(tmp_path_factory, records, piece_bytes):
+    path = tmp_path_factory.mktemp("pieces") / "predictions_odd.csv"
+    with path.open("w", newline="") as stream:
+        csv.writer(stream).writerows([["image_name"], *records])
+    size = path.stat().st_size
+    read = []
+    for start, stop in pairwise([*range(0, size, piece_bytes), size]):
+        header, *own = csv.reader(io.StringIO(folders._read(f"file:{path}", start, stop).decode(), newline=""))
+        assert header == ["image_name"]
+        read += own
+    assert read == records
