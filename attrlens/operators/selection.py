@@ -1,33 +1,76 @@
-"""Picking rows out of a large table by text keys, without shuffling the table if the keys turn out to be few.
+"""Picking rows out of a large table by their keys, so that what is shuffled follows the wanted rows, not the table.
+
+Keys that measure small are broadcast, and nothing is shuffled. Of more keys a Bloom filter of bounded size is
+broadcast, and only the rows that pass it go into the exact join. Adaptive execution can't do this: by the time it knows
+a side's size, the other is being shuffled already.
 
-Adaptive execution can't do this: by the time it knows a side to be small, the other is being shuffled already.
 `keys` is a frame with one column, named like the column of `rows` that it selects by.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attrlens.operators.bloom import BloomFilter
 from attrlens.session import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_LISTED_GROUPS = 256
 _HASH_ENTRY_BYTES = 64
-_MAX_LISTED_GROUPS = 256
+# A filter that is fuller than this isn't worth its broadcast.
+_MAX_FALSE_POSITIVES = 0.5
+
+
+class Size(NamedTuple):
+    """Of a narrow frame as a hash table."""
+
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
+
+def size_of(narrow: DataFrame) -> Size:
+    """Measure columns of text and numbers."""
+    sizes = (F.ifnull(F.octet_length(name), F.lit(0)) if kind == "string" else 8 for name, kind in narrow.dtypes)
+    n_rows, n_bytes = narrow.agg(F.count("*"), F.sum(sum(sizes, F.lit(_HASH_ENTRY_BYTES)))).first()
+    return Size(n_rows, n_bytes or 0)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A semi-join: by broadcast if the keys measure small enough, else by shuffle."""
-    return rows.join(measured(keys), keys.columns, "left_semi")
+def joined(rows: DataFrame, narrow: DataFrame, key: str, how: str = "inner", at_most: Size | None = None) -> DataFrame:
+    """An inner or semi-join with a narrow frame. That needn't be measured if it is known to be `at_most` small."""
+    narrow, bloom = _prepared(narrow, key, at_most)
+    return (bloom.passed(rows) if bloom else rows).join(narrow, key, how)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that `with_keys` leaves out."""
-    return rows.join(measured(keys), keys.columns, "left_anti")
+def with_keys(rows: DataFrame, keys: DataFrame, at_most: Size | None = None) -> DataFrame:
+    """The rows that have one of the keys."""
+    return joined(rows, keys, *keys.columns, "left_semi", at_most)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, at_most: Size | None = None) -> DataFrame:
+    """The rows that `with_keys` leaves out. Those that a Bloom filter rejects go round the join, in a second scan."""
+    keys, bloom = _prepared(keys, *keys.columns, at_most)
+    others = (bloom.passed(rows) if bloom else rows).join(keys, keys.columns, "left_anti")
+    return others.unionByName(bloom.rejected(rows)) if bloom else others
+
+
+def prefiltered(rows: DataFrame, keys: DataFrame, size: Size | None = None) -> DataFrame:
+    """Drop early what a later join with the keys would drop; beyond the size of a broadcast, nearly all of it."""
+    size = size or size_of(keys)
+    if size.fits_broadcast:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    bloom = _useful_filter(keys, *keys.columns, size)
+    return bloom.passed(rows) if bloom else rows
 
 
 def measured(narrow: DataFrame) -> DataFrame:
     """Columns of text and numbers, computed once, and marked for broadcast if they measure small enough."""
     narrow = checkpointed(narrow)
-    return F.broadcast(narrow) if _fit_broadcast(narrow) else narrow
+    return F.broadcast(narrow) if size_of(narrow).fits_broadcast else narrow
 
 
 def in_span(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -36,21 +79,27 @@ def in_span(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.where(F.col(key).between(keys.agg(F.min(key)).scalar(), keys.agg(F.max(key)).scalar()))
 
 
+def listed(keys: DataFrame) -> list | None:
+    """The distinct keys, if they are few enough to be spelt out in a filter."""
+    values = [row[0] for row in keys.distinct().take(MAX_LISTED_GROUPS + 1)]
+    return values if len(values) <= MAX_LISTED_GROUPS else None
+
+
 def in_groups(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """A semi-join on a key that many rows share. A few such keys become a filter, so the scan can skip the rest."""
-    groups = keys.distinct()
-    listed = [row[0] for row in groups.take(_MAX_LISTED_GROUPS + 1)]
-    if len(listed) > _MAX_LISTED_GROUPS:
-        return with_keys(rows, groups)
-    return rows.where(F.col(*keys.columns).isin(listed))
+    values = listed(keys)
+    return with_keys(rows, keys.distinct()) if values is None else rows.where(F.col(*keys.columns).isin(values))
 
 
-def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop early what a later join with the keys would drop. If they are too many, the rows stay as they are."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _fit_broadcast(keys) else rows
+def _prepared(narrow: DataFrame, key: str, at_most: Size | None) -> tuple[DataFrame, BloomFilter | None]:
+    """The narrow side of a join, either marked for broadcast or with a filter for the other side."""
+    if at_most and at_most.fits_broadcast:
+        return F.broadcast(narrow), None
+    narrow = checkpointed(narrow)
+    size = size_of(narrow)
+    return (F.broadcast(narrow), None) if size.fits_broadcast else (narrow, _useful_filter(narrow, key, size))
 
 
-def _fit_broadcast(keys: DataFrame) -> bool:
-    sizes = (F.ifnull(F.octet_length(name), F.lit(0)) if kind == "string" else 8 for name, kind in keys.dtypes)
-    n_bytes = keys.agg(F.sum(sum(sizes, F.lit(_HASH_ENTRY_BYTES)))).first()[0]
-    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+def _useful_filter(narrow: DataFrame, key: str, size: Size) -> BloomFilter | None:
+    bloom = BloomFilter.of(narrow, key, size.n_rows)
+    return bloom if bloom.false_positive_rate <= _MAX_FALSE_POSITIVES else None
