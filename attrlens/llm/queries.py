@@ -1,6 +1,7 @@
 """Each text operator applied to a whole corpus with its production settings, as a function of (spark, tables_dir)."""
 
 import logging
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from attrlens.llm import (
     decontamination,
     discriminant,
+    divergence,
+    filter_audit,
     outliers,
     piece_scan,
     shuffling,
@@ -15,6 +18,7 @@ from attrlens.llm import (
     surrogates,
     token_counts,
     token_files,
+    toxicity,
 )
 from attrlens.llm.columns import whole_text
 from attrlens.llm.pieces import PieceModel
@@ -33,7 +37,7 @@ log = logging.getLogger(__name__)
 
 
 def held_out() -> Column:
-    """A fixed fifth of the ids, whose labels the quality classifier never sees."""
+    """A fixed fifth of the ids, whose labels the classifiers never see."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
@@ -123,3 +127,85 @@ def whole_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), model)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance of being toxic once its disguises are undone, and whether its label was held out."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    scored = toxicity.with_scores(docs, toxicity.fit(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every language and source, how far its vocabulary is from each other source's, and what it overuses."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+SOURCE_DIVERGENCES_SQL = rf"""
+WITH docs AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents),
+uses AS (
+    SELECT row_no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, coalesce(own.n, 0)::HUGEINT AS n, kept.n::HUGEINT AS lang_n
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) own USING (lang, source, term)),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER own AS p,
+           1 + 1000000000 * (lang_n + 1) // sum(lang_n + 1) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200"""
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every language, what each of five filters keeps and removes at each step of each of their 120 orders."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    return filter_audit.audit_filters(docs, labels)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+steps AS (
+    SELECT filter_order, step::INTEGER AS step, filter_order[step] AS letter
+    FROM orders, range(1, 6) numbers(step) WHERE length(filter_order) = 5),
+docs AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM docs),
+fates AS (
+    SELECT *, contains(failed, letter) AS fails, translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged LEFT JOIN labels USING (doc_id), steps),
+figures AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (NOT gone AND NOT fails) AS kept, count(*) FILTER (NOT gone AND fails) AS removed,
+           count(*) FILTER (gone AND fails) AS redundant, count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (NOT gone AND fails AND quality = 1) AS good_lost,
+           count(*) FILTER (NOT gone AND fails AND toxic = 1) AS toxic_lost
+    FROM fates GROUP BY ALL)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM figures"""

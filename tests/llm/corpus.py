@@ -3,6 +3,9 @@
 import random
 from itertools import accumulate, product
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 # Names that the operators use for their own columns.
 CLASHING = (
     "row key id group vector score predicted shard slot bucket draw rank position ids n_chunks place fingerprint "
-    "component_id mentions spans number n_words kept n_tokens start item_id leaked_id quality features a.b"
+    "component_id mentions spans number n_words kept n_tokens start item_id leaked_id quality features a.b "
+    "term count word bit block part item value cell digest toxic restored"
 ).split()
 _SYLLABLES = "ba ce di fo gu ha ke li mo nu pa re si to vu wé zö".split()
 VOCABULARY = ["".join(parts) for size in (1, 2, 3) for parts in product(_SYLLABLES, repeat=size)]
@@ -74,3 +78,11 @@ def documents(spark: SparkSession, rows: list[tuple], clashing: bool = False) ->
 def bag(rows) -> list[tuple]:
     """Rows in a fixed order, for comparing results that may hold nulls and repeats."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
+
+
+def corpus_sql(tables_dir: str, sql: str) -> pa.Table:
+    """What DuckDB gives for a statement over the documents and their labels."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "labels"):
+            connection.register(name, pq.read_table(f"{tables_dir}/{name}.parquet"))
+        return connection.sql(sql).to_arrow_table()
