@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels inside the closures that use it, so executors need no copy of this package.
+# Task code travels inside the closures that use it. For what can only travel by name, see `shipping`.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from attrlens.kernels import network, pixels, png
 from attrlens.kernels.network import SIDE
+from attrlens.shipping import shipped
 
 _FLUSH_BYTES = 16 << 20
 # The most that one value of a column can hold.
@@ -53,7 +54,7 @@ def map_pictures(files: DataFrame, describe: Callable[[np.ndarray], tuple | None
                     yield pa.RecordBatch.from_arrays(columns, passed.schema.names + schema.names)
                     rows, n_bytes = [], 0
 
-    return files.mapInArrow(run, StructType([*files.drop("file_bytes").schema, *from_arrow_schema(schema)]))
+    return shipped(files).mapInArrow(run, StructType([*files.drop("file_bytes").schema, *from_arrow_schema(schema)]))
 
 
 def decode(files: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from attrlens.operators.partitioning import widen
 from attrlens.operators.pictures import fits
 from attrlens.operators.sampling import sample_per_group
 from attrlens.operators.selection import with_keys
+from attrlens.shipping import shipped
 
 _BLOCK_ROWS = 256
 _LOGIT_LAYERS = tuple(layer.name for layer in OUTPUT_LAYERS)
@@ -57,7 +58,7 @@ def run_networks(
                 block = block.append_column(column, _as_lists(np.hstack([outputs[layer] for layer in layers]), scored))
             yield block.drop_columns(source)
 
-    return pictures.mapInArrow(run, result.schema)
+    return shipped(pictures).mapInArrow(run, result.schema)
 
 
 def as_picture(pixel_bytes: bytes) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Questions to the Hadoop file system, so that any storage Spark can read is a valid location."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +30,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a small file that doesn't exist yet."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
