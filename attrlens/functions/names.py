@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 PICTURE_SUFFIXES = ("png", "jpg", "jpeg")
 LABEL_BASE_NAME = "csv_global"
+BATCH = "[a-zA-Z0-9]+"
 NO_BATCH = "(none)"
 ALL_BATCHES = "(all)"
 
@@ -29,7 +30,7 @@ def suffix(name: Column | str) -> Column:
 
 def batch_of(name: Column | str) -> Column:
     """The letters and digits before a name's first underscore; null if the name doesn't start that way."""
-    return F.nullif(F.regexp_extract(name, "^([a-zA-Z0-9]+)_", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(name, f"^({BATCH})_", 1), F.lit(""))
 
 
 def batch_label(name: Column | str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from attrlens.functions import names
 from attrlens.operators.ordering import first_rows, number_rows
+from attrlens.operators.selection import prefiltered
 
 
 def picture_files(files: DataFrame, suffixes: tuple[str, ...] = names.PICTURE_SUFFIXES) -> DataFrame:
@@ -14,6 +15,11 @@ def picture_files(files: DataFrame, suffixes: tuple[str, ...] = names.PICTURE_SU
     return files.where(names.is_picture("file_path", suffixes)).withColumn("image_name", names.base_name("file_path"))
 
 
+def batches_of(pictures: DataFrame) -> DataFrame:
+    """The `batch` of every `image_name`."""
+    return pictures.select(names.batch_label("image_name").alias("batch"))
+
+
 def inventory(files: DataFrame) -> DataFrame:
     """Every picture file with its name parts, batch and size."""
     return picture_files(files).select(
@@ -49,13 +55,14 @@ def scoring_order(prepared: DataFrame, prefix: str) -> DataFrame:
 
 
 def pending_names(files: DataFrame, prepared: DataFrame) -> DataFrame:
-    """One row per raw picture name that the prepared store lacks."""
-    waiting = picture_files(files).groupBy("image_name").agg(
-        F.min("file_path").alias("file_path"), F.count("*").alias("n_files"), F.min("modified_at").alias(
-            "waiting_since"
-        )
+    """One row per raw picture name that the prepared store lacks. Stored names without a raw file stay put."""
+    pictures = picture_files(files)
+    waiting = pictures.groupBy("image_name").agg(
+        F.min("file_path").alias("file_path"),
+        F.count("*").alias("n_files"),
+        F.min("modified_at").alias("waiting_since"),
     )
-    return waiting.join(prepared, "image_name", "left_anti")
+    return waiting.join(prefiltered(prepared, pictures.select("image_name")), "image_name", "left_anti")
 
 
 def progress(files: DataFrame, prepared: DataFrame, labels: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from attrlens.heads import CATALOG_FLAGS
 from attrlens.operators.catalog import CATALOG_ORDER, build_catalog, decoded
 from attrlens.operators.ordering import SHALLOW_ROWS, first_rows, number_rows
 from attrlens.operators.partitioning import hot_keys, salted_lookup
+from attrlens.operators.selection import joined
 from attrlens.session import checkpointed, side_by_side
 
 _PAGE = ["combination", "page_limit", "page_offset"]
@@ -114,9 +115,9 @@ def result_documents(catalog: DataFrame) -> DataFrame:
 
 
 def raw_files_of(results: DataFrame, files: DataFrame) -> DataFrame:
-    """The results whose link resolves to a raw file, with its bytes."""
+    """The results whose link resolves to a raw file, with its bytes. Those of other files aren't shuffled."""
     served = files.where(F.col("file_bytes").isNotNull()).select(F.col("file_path").alias("image_name"), "file_bytes")
-    found = results.join(served, "image_name")
+    found = joined(served, results, "image_name")
     return found.withColumns({"n_bytes": F.length("file_bytes").cast("bigint"), "file_md5": F.md5("file_bytes")})
 
 

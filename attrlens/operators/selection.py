@@ -51,9 +51,9 @@ def with_keys(rows: DataFrame, keys: DataFrame, at_most: Size | None = None) ->
     return joined(rows, keys, *keys.columns, "left_semi", at_most)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, at_most: Size | None = None) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `with_keys` leaves out. Those that a Bloom filter rejects go round the join, in a second scan."""
-    keys, bloom = _prepared(keys, *keys.columns, at_most)
+    keys, bloom = _prepared(keys, *keys.columns, None)
     others = (bloom.passed(rows) if bloom else rows).join(keys, keys.columns, "left_anti")
     return others.unionByName(bloom.rejected(rows)) if bloom else others
 

@@ -111,6 +111,10 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before the write with a tag. Later writes don't change the frame."""
+        return self._with_commits(before).drop("commit")
+
+    def _with_commits(self, before: str | None = None) -> DataFrame:
+        """Each row with the name of its `commit`, which is empty for those of `start`."""
         live = live_commits(self.spark, self.path, before)
         rows = self._scan(live)
         has_start = self.start is not None and not (live and live[0].kind == REPLACE)
@@ -121,10 +125,12 @@ class Table:
         if puts:
             # Joining on a struct shuffles both sides anew, which lets adaptive execution split a hot key.
             key = F.struct(*self.key)
-            newest = self._scan(puts).groupBy(*self.key).agg(F.max("commit").alias("put_at"))
-            newest = newest.select(key.alias("put_key"), "put_at")
+            newest = self._last_puts(puts).select(key.alias("put_key"), "put_at")
             rows = rows.join(newest, (key == F.col("put_key")) & (F.col("commit") < F.col("put_at")), "left_anti")
-        return rows.drop("commit")
+        return rows
+
+    def _last_puts(self, puts: list[Commit]) -> DataFrame:
+        return self._scan(puts).groupBy(*self.key).agg(F.max("commit").alias("put_at"))
 
     def _compact_if_many(self, kind: str) -> None:
         if sum(commit.kind == kind for commit in live_commits(self.spark, self.path)) >= MAX_UNMERGED_COMMITS:
@@ -133,14 +139,19 @@ class Table:
     def _scan(self, chosen: list[Commit]) -> DataFrame:
         if not chosen and self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        if not chosen:
+        if not (paths := self._paths(chosen)):
             return no_rows(self.spark, f"{self.schema}, commit string")
         reader = self.spark.read.schema(f"{self.schema}, commit string") if self.schema else self.spark.read
-        return reader.option("basePath", self.path).parquet(*(commit.path for commit in chosen))
+        return reader.option("basePath", self.path).parquet(*paths)
+
+    def _paths(self, chosen: list[Commit]) -> list[str]:
+        return [commit.path for commit in chosen]
+
+    def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
+        return rows.write.format("parquet").partitionBy(*self.partition_by)
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
-        writer = rows.write.format("parquet").partitionBy(*self.partition_by)
-        path = save_commit(self.spark, writer, self.path, kind, tag)
+        path = save_commit(self.spark, self._writer(rows, kind), self.path, kind, tag)
         return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

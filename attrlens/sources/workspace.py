@@ -11,6 +11,7 @@ from attrlens.functions.records import constant
 from attrlens.session import scratch_folder
 from attrlens.sources.commits import CounterTable, SmallTable, Table
 from attrlens.sources.folders import Inbox
+from attrlens.sources.picture_store import PictureStore
 
 
 class Workspace:
@@ -31,7 +32,7 @@ class Workspace:
 
         self.labels = self.table("labels", schemas.LABEL_SHEET, key=("filename",), start=labels)
         self.label_csv = self.path(f"{LABEL_BASE_NAME}.csv")
-        self.prepared = self.table("prepared", schemas.PREPARED_STORE, key=("image_name",), start=prepared)
+        self.prepared = PictureStore(spark, self.path("prepared"), schemas.PREPARED_STORE, ("image_name",), prepared)
 
         self.runs = self._small("runs", schemas.RUNS, "run_id")
         self.metrics = self._small("metrics", schemas.EPOCH_METRICS, "run_id", "epoch_no", "subset")

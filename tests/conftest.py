@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from attrlens.session import build_session
 from attrlens.sources.workspace import Workspace
@@ -53,3 +54,27 @@ def awkward_tables(tmp_path_factory, small_tables) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame) -> str:
+        capsys.readouterr()
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """Fills with the detailed plan of every frame that is written from now on."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def explaining(writer, frame) -> None:
+        frame.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        start_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explaining)
+    return plans

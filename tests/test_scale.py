@@ -1,10 +1,9 @@
 """What keeps the jobs workable on large, skewed tables: slicing, salting, pruning and the absence of shuffles."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrameWriter, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from attrlens import schemas
@@ -20,6 +19,7 @@ from attrlens.sources.tables import Tables
 from attrlens.sources.workspace import Workspace
 from tests import made_up
 from tests.comparison import assert_same_rows
+from tests.plans import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -29,27 +29,6 @@ def skewed(spark):
     return spark.range(30_000).selectExpr("id", key, "hash(id) AS position", "id % 7 - 3 AS amount")
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame) -> str:
-        capsys.readouterr()
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def largest_share(frame) -> float:
     sizes = [row[1] for row in frame.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
@@ -111,7 +90,7 @@ def test_keys_are_listed_broadcast_or_shuffled_by_their_measured_size(
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         selected = selection.in_groups(rows, keys)
         assert strategy in plan_of(selected) and selected.count() == expected
-    assert selection.prefiltered(rows, keys).count() == (30_000 if strategy == "SortMergeJoin" else expected)
+    assert selection.prefiltered(rows, keys).count() == expected
 
 
 def test_the_bytes_of_prepared_pictures_are_never_shuffled(spark, small_tables, plan_of):
@@ -121,20 +100,6 @@ def test_the_bytes_of_prepared_pictures_are_never_shuffled(spark, small_tables,
     assert plan.count("hashpartitioning") == 1 and plan.index("hashpartitioning") < plan.index("BroadcastHashJoin")
 
 
-@pytest.fixture
-def written_plans(monkeypatch, capsys) -> list[str]:
-    """Fills with the detailed plan of every frame that is written from now on."""
-    plans, start_writer = [], DataFrameWriter.__init__
-
-    def explaining(writer, frame) -> None:
-        frame.explain("formatted")
-        plans.append(capsys.readouterr().out)
-        start_writer(writer, frame)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", explaining)
-    return plans
-
-
 def test_pictures_in_many_splits_are_processed_where_they_are_read(spark, small_tables, tmp_path, written_plans):
     tables, split = Tables(spark, small_tables), Tables(spark, str(tmp_path))
     for name in ("raw_images", "prepared_images"):
