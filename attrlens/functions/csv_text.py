@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_CONTENT = r'(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED_CONTENT})?+[^,]*+'
+QUOTED_CONTENT = r'(?:[^"]++|"")*+'
+_FIELD = f'(?:"{QUOTED_CONTENT})?+[^,]*+'
 _COMMA_AND_FIELD = f",({_FIELD})"
-_CLOSED_FIELD = rf'(?<![^,\n])"{_QUOTED_CONTENT}"(?=,|\r?\n|\z)'
+_CLOSED_FIELD = rf'(?<![^,\n])"{QUOTED_CONTENT}"(?=,|\r?\n|\z)'
 _RECORD = rf'(?:[^\r\n"]++|{_CLOSED_FIELD}|"|\r(?!\n))++'
 _PLAIN_INTEGER = r"^ *[+-]?[0-9]+ *\z"
 # Groups: sign, whole digits, fraction digits, exponent.
@@ -37,7 +37,7 @@ def leading_fields(line: Column, schema: str) -> Column:
 
 def fields(line: str) -> Column:
     """A line's fields, unquoted. Unlike `from_csv`, this needs no fixed number of columns."""
-    unquoted = f"""replace(regexp_replace(field, '^"({_QUOTED_CONTENT})"?', '$1'), '""', '"')"""
+    unquoted = f"""replace(regexp_replace(field, '^"({QUOTED_CONTENT})"?', '$1'), '""', '"')"""
     return F.expr(f"""
         CASE WHEN contains({line}, '"')
              THEN transform(regexp_extract_all(',' || {line}, '{_COMMA_AND_FIELD}', 1),

@@ -20,6 +20,13 @@ LARGE_FILE_BYTES = 1 << 20
 _COLUMNS = ("image_name", *PREDICTION_VALUES)
 
 
+def newest_copies(files: DataFrame) -> DataFrame:
+    """Of each file name, the rows of the last poll that saw it change, or else those with the latest time."""
+    copies = files.withColumn("copy", F.col("poll_no") if "poll_no" in files.columns else F.unix_micros("modified_at"))
+    newest = copies.groupBy("file_name").agg(F.max("copy").alias("copy"))
+    return copies.join(measured(newest), newest.columns, "left_semi").drop("copy")
+
+
 def inspect(files: DataFrame) -> DataFrame:
     """The files cut into `lines`, with their `status`: ignored, empty, no_name_column, ragged or loaded.
 
@@ -73,8 +80,11 @@ def _inspected(files: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     places = ", ".join(f"int(array_position(header, '{name}') - 1)" for name in _COLUMNS)
-    lines = computed_once(F.when(wanted, csv_text.records("file_text"))).alias("lines")
-    split = files.withColumn("n_bytes", F.octet_length("file_text")).select("*", lines).drop("file_text")
+    records = csv_text.records("file_text")
+    if "header_text" in files.columns:
+        records = F.concat(csv_text.records("ifnull(header_text, '')"), records)
+    lines = computed_once(F.when(wanted, records)).alias("lines")
+    split = files.withColumn("n_bytes", F.octet_length("file_text")).select("*", lines).drop("file_text", "header_text")
     split = split.withColumn("header", csv_text.fields("get(lines, 0)"))
     return split.withColumns({"status": status, "places": F.expr(f"array({places})")}).drop("header")
 

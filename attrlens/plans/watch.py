@@ -44,7 +44,7 @@ def poll_folder(workspace: Workspace, folder: str) -> DataFrame:
     """Count a folder's annotation files now, and decide on that poll. A missing folder changes nothing."""
     spark, n_files = workspace.spark, None
     if filesystem.exists(spark, folder):
-        n_files = folders.annotation_files(spark, folder).where(names.is_annotation_file("file_path")).count()
+        n_files = folders.top_level_names(spark, folder).where(names.is_annotation_file("file_path")).count()
     poll = {"poll_id": time.time_ns(), "folder": folder, "polled_at": datetime.now(UTC).isoformat(), "n_files": n_files}
     return request_retraining(workspace, workspace.rows(schemas.FOLDER_POLLS, poll))
 

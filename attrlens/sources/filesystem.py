@@ -1,5 +1,6 @@
 """Questions to the Hadoop file system, so that any storage Spark can read is a valid location."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool, int, int]]:
+    """Each entry's name, whether it is a folder, its time in seconds and its length. They are fetched page by page."""
+    system, path = _resolve(spark, folder)
+    statuses = system.listStatusIterator(path)
+    while statuses.hasNext():
+        status = statuses.next()
+        yield status.getPath().getName(), status.isDirectory(), status.getModificationTime() // 1000, status.getLen()
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Make a small file that doesn't exist yet."""
     system, path = _resolve(spark, location)

@@ -5,9 +5,10 @@ read than many small files. A *loose* folder is listed and read in tasks, and gi
 size or age. A file that can't be opened has null content. A missing folder has no files.
 """
 
-import re
+import hashlib
 from collections.abc import Callable, Iterator
-from typing import BinaryIO, NamedTuple
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,25 +16,25 @@ from pyspark.sql import functions as F
 
 from attrlens import schemas
 from attrlens.functions import names
-from attrlens.session import TASK_BYTES, checkpointed, no_rows, task_count
-from attrlens.sources import filesystem, task_files
+from attrlens.session import checkpointed, no_rows, task_count
+from attrlens.sources import csv_pieces, filesystem, ledger, task_files
 from attrlens.sources.streams import parquet_stream
 
-PIECE_BYTES = TASK_BYTES
-# How far past a cut a closing quote is looked for. Without a bound, each piece of an unquoted file would read it all.
-QUOTED_FIELD_BYTES = 1 << 20
-_UNPAIRED_QUOTE = re.compile(rb'(?:[^"]++|"")*+"(?P<field_end>,|\r?\n|\Z)?')
+# An export whose name is too long for a file has a short one, and keeps its own in this file.
+NAME_FILE = "_NAME"
+_MAX_NAME_BYTES, _SHORT_NAME_BYTES = 255, 128
 _SOURCE_FILE = ("file_path", "unix_micros(modified_at) AS file_micros", "length")
 _EXPORT_FOLDER = r"^[^/]+\.csv(/commit=[^/]+)?\z"
 # Groups: the export's name, its commit if it has commits, and the part or marker.
-_EXPORTED = r"^([^/]+\.csv)/(commit=[^/]+/)?(part-[^/]*|_SUCCESS)\z"
+_EXPORTED = r"^([^/]+\.csv)/(commit=[^/]+/)?(part-[^/]*|_[A-Z]+)\z"
+_FIRST_SEEN = "sign > 0 AND NOT known"
 
 
 class Inbox(NamedTuple):
     """Asks for a folder as a stream.
 
     A loose folder's listing is compared with a ledger at `location`, now and then at the interval `every`. What
-    is new, or has another time or size than before, is a delivery. Each stream needs a ledger of its own.
+    is new, or has another time or size than before, is delivered. Each stream needs a ledger of its own.
     """
 
     location: str
@@ -44,11 +45,25 @@ def is_packed(folder: str) -> bool:
     return folder.rstrip("/").endswith(".parquet")
 
 
+def storable_name(name: str) -> str:
+    """The name under which a CSV export lies in its folder."""
+    if len(spelt := name.encode()) <= _MAX_NAME_BYTES:
+        return name
+    return f"{spelt[:_SHORT_NAME_BYTES].decode(errors='ignore')}~{hashlib.sha256(spelt).hexdigest()}.csv"
+
+
+def top_level_names(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_path` of the files directly in the folder, none of which is opened or asked for its time."""
+    if is_packed(folder) and filesystem.exists(spark, folder):
+        return spark.read.schema("file_path string").parquet(folder).where(names.is_top_level("file_path"))
+    return task_files.file_names(spark, folder)
+
+
 def annotation_files(spark: SparkSession, folder: str, inbox: Inbox | None = None) -> DataFrame:
     """`file_path`, `modified_at` and `file_text`. Of a loose folder, only the top-level CSV files are opened."""
 
     def listed() -> DataFrame:
-        return _whole(task_files.listing(spark, folder).where(F.col("file_path").endswith(".csv")))
+        return _whole(task_files.listing(spark, folder, wanted=F.col("file_path").endswith(".csv")))
 
     return _files(spark, folder, schemas.ANNOTATION_FILES, listed, inbox)
 
@@ -56,21 +71,23 @@ def annotation_files(spark: SparkSession, folder: str, inbox: Inbox | None = Non
 def prediction_files(spark: SparkSession, folder: str, inbox: Inbox | None = None) -> DataFrame:
     """`file_name`, `modified_at` and `file_text` of the folder's top-level files and CSV exports.
 
-    In a loose folder, an export's parts and the stretches of a large file are `n_pieces` rows of one name. Each
-    starts with the header, and `piece_no` orders them.
+    In a loose folder, an export's parts and the stretches of a large file are `n_pieces` rows of one name, in the
+    order of `piece_no`. One that doesn't start with the header has it as `header_text`. In a stream, `poll_no` orders
+    the copies of a name, and a file that was removed arrives with a null text.
     """
 
     def listed() -> DataFrame:
-        return _pieces(task_files.listing(spark, folder, nested=F.col("file_path").rlike(_EXPORT_FOLDER)))
+        return _with_exports(task_files.listing(spark, folder, nested=F.col("file_path").rlike(_EXPORT_FOLDER)), root)
 
-    return _files(spark, folder, schemas.PREDICTION_FILES, listed, inbox)
+    root = filesystem.qualified(spark, folder)
+    return _files(spark, folder, schemas.PREDICTION_FILES, listed, inbox, partial(_in_pieces, root=root))
 
 
 def prepared_pictures(spark: SparkSession, folder: str) -> DataFrame:
     """`image_name` and `file_bytes` of a flat folder of pictures that were prepared elsewhere."""
 
     def listed() -> DataFrame:
-        return _whole(task_files.listing(spark, folder).where(names.is_picture("file_path")))
+        return _whole(task_files.listing(spark, folder, wanted=names.is_picture("file_path")))
 
     return _files(spark, folder, schemas.PREPARED_IMAGES, listed, None)
 
@@ -81,65 +98,109 @@ def raw_pictures(
     """Pictures in the folder and its subfolders, except under the locations left out, such as earlier output."""
 
     def listed() -> DataFrame:
-        files = task_files.listing(spark, folder, nested=True, leave_out=leave_out)
-        return _whole(files.where(names.is_picture("file_path")))
+        return _whole(task_files.listing(spark, folder, True, leave_out, names.is_picture("file_path")))
 
     return _files(spark, folder, schemas.RAW_IMAGES, listed, inbox)
 
 
+def picture_listing(spark: SparkSession, folder: str, inbox: Inbox | None = None) -> DataFrame:
+    """`file_path` and `modified_at` of the top-level pictures. No file is opened, and no subfolder is entered."""
+    wanted = names.is_picture("file_path")
+
+    def listed() -> DataFrame:
+        return _whole(task_files.listing(spark, folder, wanted=wanted))
+
+    if is_packed(folder):
+        files = raw_pictures(spark, folder, inbox).where(names.is_top_level("file_path") & wanted)
+    else:
+        files = _changes(spark, listed, inbox, _in_one_piece).where(_FIRST_SEEN) if inbox else listed()
+    return files.select("file_path", "modified_at")
+
+
 def _files(
-    spark: SparkSession, folder: str, schema: str, listed: Callable[[], DataFrame], inbox: Inbox | None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    listed: Callable[[], DataFrame],
+    inbox: Inbox | None,
+    in_pieces: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """`listed` gives each row's `name` and `modified_at`, and the bytes `start` to `stop` of the file behind it."""
+    """`listed` gives each row's `name` and `modified_at`, and the file behind it.
+
+    Rows that come `in_pieces` are numbered, so their stream can tell copies apart, and follows every change.
+    """
     if not inbox and not filesystem.exists(spark, folder):
         return no_rows(spark, schema)
     if is_packed(folder):
         return parquet_stream(spark, folder, schema) if inbox else spark.read.schema(schema).parquet(folder)
 
-    root = filesystem.qualified(spark, folder)
-    files = _read_as_they_come(_arrivals(spark, listed, inbox), root) if inbox else _read_on_demand(listed(), root)
+    root, cut = filesystem.qualified(spark, folder), in_pieces or _in_one_piece
+    if inbox:
+        changes = _changes(spark, listed, inbox, cut).where("sign > 0 OR gone" if in_pieces else _FIRST_SEEN)
+        files = _read_as_they_come(changes if in_pieces else changes.drop("poll_no"), root)
+    else:
+        files = _read_on_demand(cut(listed()), root)
     columns = {
         **dict.fromkeys(("file_path", "file_name", "image_name"), F.col("name")),
         "modified_at": F.col("modified_at"),
         "file_bytes": F.col("content"),
         "file_text": F.make_valid_utf8(F.col("content").cast("string")),
     }
-    numbering = (name for name in ("piece_no", "n_pieces") if name in files.columns)
+    numbering = (name for name in ("piece_no", "n_pieces", "header_text", "poll_no") if name in files.columns)
     return files.select(*(columns[name].alias(name) for name in no_rows(spark, schema).columns), *numbering)
 
 
 def _whole(listing: DataFrame) -> DataFrame:
-    return listing.selectExpr("file_path AS name", "modified_at", *_SOURCE_FILE, "0L AS start", "length AS stop")
+    return listing.selectExpr("file_path AS name", "modified_at", *_SOURCE_FILE)
+
 
+def _with_exports(listing: DataFrame, root: str) -> DataFrame:
+    """The top-level files, and under the name of each export the `n_parts` of its newest finished commit."""
+
+    @F.arrow_udf("string")
+    def own_name(paths: pa.Array) -> pa.Array:
+        return pa.array([path and _read(f"{root}/{path}") for path in paths.to_pylist()], pa.string())
 
-def _pieces(listing: DataFrame) -> DataFrame:
-    """The top-level files and the parts of each export's newest finished commit, in stretches of bounded size."""
     export, commit, part = (F.regexp_extract("file_path", _EXPORTED, group) for group in (1, 2, 3))
     same_file, top_level = Window.partitionBy("name"), names.is_top_level("file_path")
     found = listing.where(top_level | (export != "")).withColumn("name", F.substring_index("file_path", "/", 1))
-    found = found.withColumn("current", F.max(F.when(part == "_SUCCESS", commit)).over(same_file))
-    found = found.where(top_level | (commit == F.col("current")) & (part != "_SUCCESS"))
-    pieces = found.withColumn("start", F.expr(f"explode(sequence(0L, greatest(length - 1, 0L), {PIECE_BYTES}L))"))
-    return pieces.select(
-        "name",
+    found = found.withColumns(
+        {
+            "current": F.max(F.when(part == "_SUCCESS", commit)).over(same_file),
+            "name_file": F.max(F.when(part == NAME_FILE, F.col("file_path"))).over(same_file),
+        }
+    )
+    parts = found.where(top_level | (commit == F.col("current")) & part.startswith("part-")).select(
+        F.coalesce(own_name("name_file"), "name").alias("name"),
         F.max("modified_at").over(same_file).alias("modified_at"),
+        F.count("*").over(same_file).alias("n_parts"),
         *map(F.expr, _SOURCE_FILE),
-        "start",
-        F.least(F.col("start") + PIECE_BYTES, "length").alias("stop"),
-        F.row_number().over(same_file.orderBy("file_path", "start")).alias("piece_no"),
-        F.count("*").over(same_file).alias("n_pieces"),
     )
+    return checkpointed(parts)
+
+
+def _in_one_piece(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "0L AS start", "length AS stop")
+
 
+def _in_pieces(files: DataFrame, root: str) -> DataFrame:
+    same_file = Window.partitionBy("name")
+    return csv_pieces.cut(files, root).withColumns(
+        {
+            "piece_no": F.row_number().over(same_file.orderBy("file_path", "start")),
+            "n_pieces": F.count("*").over(same_file),
+            "header_text": F.make_valid_utf8(F.col("header").cast("string")),
+        }
+    ).drop("header")
 
-def _arrivals(spark: SparkSession, listed: Callable[[], DataFrame], inbox: Inbox) -> DataFrame:
-    """The ledger as a stream. A file's pieces go into one ledger file, so they are delivered together."""
+
+def _changes(
+    spark: SparkSession, listed: Callable[[], DataFrame], inbox: Inbox, in_pieces: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ledger as a stream."""
 
     def poll(*_) -> None:
-        new, started = listed(), filesystem.exists(spark, inbox.location)
-        if started:
-            new = checkpointed(new.join(spark.read.schema(new.schema).parquet(inbox.location), new.columns, "anti"))
-        if not (started and new.isEmpty()):
-            new.repartition("name").write.mode("append").parquet(inbox.location)
+        ledger.record_changes(listed(), inbox.location, in_pieces)
 
     poll()
     if inbox.every:
@@ -172,38 +233,16 @@ def _read_as_they_come(pieces: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             for row, piece in enumerate(batch.drop_columns("modified_at").to_pylist()):
                 location = f"{root}/{piece['file_path']}"
-                if task_files.state(location) == (piece["file_micros"], piece["length"]):
-                    content = pa.array([_read(location, piece["start"], piece["stop"])], pa.binary())
-                    yield batch[row : row + 1].append_column("content", content)
+                if piece["gone"] or task_files.state(location) == (piece["file_micros"], piece["length"]):
+                    content = None if piece["gone"] else _read(location, piece["start"], piece["stop"])
+                    yield batch[row : row + 1].append_column("content", pa.array([content], pa.binary()))
 
     dealt = pieces.repartition(task_count(pieces.sparkSession), "file_path", "start")
     return dealt.mapInArrow(read, f"{pieces.schema.toDDL()}, content binary")
 
 
-def _read(location: str, start: int, stop: int) -> bytes | None:
-    """A whole file, or the header and the lines of one stretch of it."""
+def _read(location: str, start: int = 0, stop: int | None = None) -> bytes | None:
     try:
-        with task_files.open_file(location) as stream:
-            header = next((line for line in stream if line.strip(b" \r\n")), b"") if start else b""
-            first, last = start and _line_border(stream, start), _line_border(stream, stop)
-            stream.seek(first)
-            return header + stream.read(last - first)
+        return task_files.read_bytes(location, start, stop)
     except (FileNotFoundError, PermissionError):
         return None
-
-
-def _line_border(stream: BinaryIO, offset: int) -> int:
-    """The first line end after the offset that can't lie in a quoted field of up to `QUOTED_FIELD_BYTES`.
-
-    In such a field quotes come in pairs until it closes, so the next unpaired quote would have to end a field.
-    """
-    stream.seek(offset)
-    stream.readline()
-    border = stream.tell()
-    for line in stream:
-        unpaired = _UNPAIRED_QUOTE.match(line)
-        if unpaired and unpaired["field_end"] is not None:
-            border = stream.tell()
-        elif unpaired or stream.tell() - border > QUOTED_FIELD_BYTES:
-            break
-    return border

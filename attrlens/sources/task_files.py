@@ -5,50 +5,83 @@ they write. These helpers see every file and write under a given name. Locations
 """
 
 import io
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import reduce
 from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrlens.session import checkpointed, task_count
+from attrlens.session import checkpointed, no_rows, scratch_folder, task_count
 from attrlens.sources import filesystem
 
-_ENTRIES = "file_path string, modified_at timestamp, length bigint"
-_ENTRY_TYPES = {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64()}
-_ENTRIES_PER_BATCH = 10_000
+PAGE_ENTRIES = 10_000
+_ENTRIES = "file_path string, is_folder boolean, modified_at timestamp, length bigint"
+_ENTRY_TYPES = pa.schema(
+    {"file_path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64()}
+)
 _BUFFER_BYTES = 4 << 20
 _UNFINISHED = ".unfinished"
 
 
 def listing(
-    spark: SparkSession, folder: str, nested: bool | Column = False, leave_out: tuple[str, ...] = ()
+    spark: SparkSession,
+    folder: str,
+    nested: bool | Column = False,
+    leave_out: tuple[str, ...] = (),
+    wanted: bool | Column = True,
 ) -> DataFrame:
-    """`file_path` (relative), `modified_at` and `length` of the files there now. A missing folder has none.
+    """`file_path` (relative), `modified_at` and `length` of the `wanted` files there now. A missing folder has none.
 
-    Subfolders are entered if they pass `nested` and aren't at a location left out. Each level is dealt to the tasks.
+    Subfolders are entered if they pass `nested` and aren't at a location left out; each level is dealt to the tasks.
+    One folder's names can only be read in sequence, so they are passed on in pages. Where times and lengths take a
+    call per file, as on mounted storage, all tasks share those calls.
     """
     root = filesystem.qualified(spark, folder)
-    skipped = {filesystem.qualified(spark, location).removeprefix(f"{root}/") for location in leave_out}
+    skipped = [filesystem.qualified(spark, location).removeprefix(f"{root}/") for location in leave_out]
+    is_entered, is_taken = F.col("is_folder") & nested, ~F.col("is_folder") & wanted
+    level, found = _top_level(spark, root), []
+    while True:
+        level = checkpointed(level.where(~F.col("file_path").isin(skipped)))
+        n_subfolders, n_bare = level.agg(F.count_if(is_entered), F.count_if(is_taken & F.isnull("length"))).first()
+        found.append(_described(level.where(is_taken), root, n_bare) if n_bare else level.where(is_taken))
+        if not n_subfolders:
+            return reduce(DataFrame.union, found).drop("is_folder")
+        level = _next_level(level.where(is_entered).repartition(min(n_subfolders, task_count(spark))), root)
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subfolders = (path for batch in batches for path in batch["file_path"].to_pylist())
-        found = (entry for entry in _entries(root, subfolders) if entry[0] not in skipped)
-        for rows in batched(found, _ENTRIES_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), schema=pa.schema(_ENTRY_TYPES))
 
-    found = level = checkpointed(spark.sql("SELECT '' AS file_path").mapInArrow(entries, _ENTRIES))
-    while not (subfolders := level.where(F.isnull("length") & nested)).isEmpty():
-        level = checkpointed(subfolders.repartition(task_count(spark), "file_path").mapInArrow(entries, _ENTRIES))
-        found = found.union(level)
-    return found.where("length IS NOT NULL")
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_path` of the files directly in the folder. That takes no call per file, so it is the way to count them."""
+    return _top_level(spark, filesystem.qualified(spark, folder)).where("NOT is_folder").select("file_path")
+
+
+def pages(root: str, subfolders: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    """What lies directly in the subfolders. A task streams a mounted one, but gets a remote one at once."""
+    system, base = resolve(root)
+
+    def mounted(subfolder: str) -> Iterator[tuple]:
+        with suppress(FileNotFoundError), os.scandir(f"{base}/{subfolder}") as entries:
+            for entry in entries:
+                yield posixpath.join(subfolder, entry.name), entry.is_dir(), None, None
+
+    def remote(subfolder: str) -> Iterator[tuple]:
+        for info in system.get_file_info(fs.FileSelector(f"{base}/{subfolder}".rstrip("/"), allow_not_found=True)):
+            state = _state(root, info)
+            yield posixpath.join(subfolder, info.base_name), not state, *(state or (None, None))
+
+    return _paged(entry for subfolder in subfolders for entry in (mounted if is_mounted(root) else remote)(subfolder))
+
+
+def is_mounted(location: str) -> bool:
+    return location.startswith("file:")
 
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
@@ -60,8 +93,7 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
 def state(location: str) -> tuple[int, int] | None:
     """A file's modification time in microseconds, and its length; None if there is no such file."""
     system, path = resolve(location)
-    info = system.get_file_info(path)
-    return (info.mtime_ns // 1000, info.size) if info.is_file else None
+    return _state(location, system.get_file_info(path))
 
 
 def is_file(location: str) -> bool:
@@ -74,6 +106,21 @@ def open_file(location: str) -> io.BufferedReader:
     return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
 
 
+def read_bytes(location: str, start: int = 0, stop: int | None = None) -> bytes:
+    with open_file(location) as stream:
+        stream.seek(start)
+        return stream.read(-1 if stop is None else stop - start)
+
+
+def parquet_rows(folder: str) -> Iterator[tuple]:
+    """The rows of a partition that Spark has written. A missing one has none."""
+    system, path = resolve(folder)
+    for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+        if info.base_name.startswith("part-"):
+            with parquet.ParquetFile(info.path, filesystem=system) as part:
+                yield from zip(*part.read(use_threads=False).to_pydict().values())
+
+
 @contextmanager
 def new_file(location: str) -> Iterator[pa.NativeFile]:
     """A stream whose bytes appear under the name only once all are written, so a lost task leaves no half file."""
@@ -91,13 +138,42 @@ def new_file(location: str) -> Iterator[pa.NativeFile]:
         raise
 
 
-def _entries(root: str, subfolders: Iterable[str]) -> Iterator[tuple[str, int | None, int | None]]:
-    """What lies directly in the subfolders. A folder has no time and no length."""
-    system, base = resolve(root)
-    for subfolder in subfolders:
-        for info in system.get_file_info(fs.FileSelector(f"{base}/{subfolder}".rstrip("/"), allow_not_found=True)):
-            path = posixpath.join(subfolder, info.base_name)
-            if info.type == fs.FileType.Directory:
-                yield path, None, None
-            elif info.is_file and not path.endswith(_UNFINISHED):
-                yield path, info.mtime_ns // 1000, info.size
+def _top_level(spark: SparkSession, root: str) -> DataFrame:
+    """Remote storage is paged by Hadoop's client, which only the driver reaches. Each page is stored as it comes."""
+    if is_mounted(root):
+        return _next_level(spark.sql("SELECT '' AS file_path"), root)
+    stored, entries = scratch_folder(spark), filesystem.entries(spark, root) if filesystem.exists(spark, root) else ()
+    for page in _paged((name, is_folder, seconds * 10**6, length) for name, is_folder, seconds, length in entries):
+        spark.createDataFrame(pa.table(page), _ENTRIES).write.mode("append").parquet(stored)
+    return spark.read.schema(_ENTRIES).parquet(stored) if filesystem.exists(spark, stored) else no_rows(spark, _ENTRIES)
+
+
+def _next_level(subfolders: DataFrame, root: str) -> DataFrame:
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pages(root, (path for batch in batches for path in batch["file_path"].to_pylist()))
+
+    return subfolders.mapInArrow(enter, _ENTRIES)
+
+
+def _described(files: DataFrame, root: str, n_files: int) -> DataFrame:
+    """With their times and lengths, and without what is no regular file or has gone since it was listed."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = resolve(root)
+        for paths in (batch["file_path"].to_pylist() for batch in batches):
+            states = (_state(root, info) for info in system.get_file_info([f"{base}/{path}" for path in paths]))
+            yield from _paged((path, False, *state) for path, state in zip(paths, states) if state)
+
+    n_tasks = min(-(-n_files // PAGE_ENTRIES), task_count(files.sparkSession))
+    return checkpointed(files.select("file_path").repartition(n_tasks).mapInArrow(describe, _ENTRIES))
+
+
+def _paged(entries: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    for page in batched((entry for entry in entries if not entry[0].endswith(_UNFINISHED)), PAGE_ENTRIES):
+        yield pa.record_batch(list(zip(*page)), schema=_ENTRY_TYPES)
+
+
+def _state(location: str, info: fs.FileInfo) -> tuple[int, int] | None:
+    """The clients of remote storage agree on a time only to the second."""
+    unit = 1 if is_mounted(location) else 10**6
+    return (info.mtime_ns // (1000 * unit) * unit, info.size) if info.is_file else None

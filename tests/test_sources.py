@@ -2,18 +2,17 @@
 
 import csv
 import io
-from itertools import pairwise
+import random
+from collections import defaultdict
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from attrlens import schemas, session
 from attrlens.operators import batches, prediction_files
 from attrlens.plans import annotate, monitor, publish, watch
-from attrlens.sources import commits, database, exports, folders
+from attrlens.sources import commits, csv_pieces, database, exports, folders
 from attrlens.sources.commits import Table
 from attrlens.sources.tables import Tables
 from tests.comparison import keyed
@@ -175,7 +174,7 @@ def test_a_file_that_is_read_in_pieces_is_numbered_and_judged_whole(spark, tmp_p
     text = "\n \nbarbe,image_name\n" + "".join(f'1,"{name}"\r\n' for name in image_names)
     (tmp_path / "predictions_long.csv").write_text(text)
     (tmp_path / "predictions_ragged.csv").write_text(f"{text}1,a.png,1\n")
-    monkeypatch.setattr(folders, "PIECE_BYTES", 50)
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 50)
     files = folders.prediction_files(spark, str(tmp_path))
     assert files.count() > 20
     rows = prediction_files.prediction_rows(files)
@@ -183,16 +182,19 @@ def test_a_file_that_is_read_in_pieces_is_numbered_and_judged_whole(spark, tmp_p
     assert keyed(prediction_files.validate(files).select("status", "n_rows")) == {"loaded": (60,), "ragged": (None,)}
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.text('a,"\n', max_size=8), min_size=1, max_size=3), max_size=12), st.integers(1, 30))
-def test_pieces_hold_whole_records_wherever_a_file_is_cut(tmp_path_factory, records, piece_bytes):
-    path = tmp_path_factory.mktemp("pieces") / "predictions_odd.csv"
-    with path.open("w", newline="") as stream:
-        csv.writer(stream).writerows([["image_name"], *records])
-    size = path.stat().st_size
-    read = []
-    for start, stop in pairwise([*range(0, size, piece_bytes), size]):
-        header, *own = csv.reader(io.StringIO(folders._read(f"file:{path}", start, stop).decode(), newline=""))
+@pytest.mark.parametrize("piece_bytes", [2, 30])
+def test_pieces_hold_whole_records_wherever_a_file_is_cut(spark, tmp_path, monkeypatch, piece_bytes):
+    def field() -> str:
+        return "".join(chance.choices('a,"\n', k=chance.randrange(9)))
+
+    chance, written, read = random.Random(piece_bytes), {}, defaultdict(list)
+    for name in (f"predictions_{number}.csv" for number in range(300)):
+        written[name] = [[field() for _ in range(chance.randint(1, 3))] for _ in range(chance.randrange(13))]
+        with (tmp_path / name).open("w", newline="") as stream:
+            csv.writer(stream).writerows([["image_name"], *written[name]])
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", piece_bytes)
+    for piece in sorted(folders.prediction_files(spark, str(tmp_path)).collect(), key=lambda piece: piece.piece_no):
+        header, *own = csv.reader(io.StringIO((piece.header_text or "") + piece.file_text, newline=""))
         assert header == ["image_name"]
-        read += own
-    assert read == records
+        read[piece.file_name] += own
+    assert read == written
