@@ -67,6 +67,23 @@ def changes(stored: DataFrame, arrivals: DataFrame, whole_files: bool = False) -
     return decided.select("image_name", "row.*", "outcome", "before")
 
 
+def revisions(stored: DataFrame, withdrawn: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Like `changes`, where the stored rows of the `withdrawn` names no longer count.
+
+    `candidates` are the new lines and all other lines of those names. A name that is left without any has the outcome
+    `removed` and null for all fields. Names whose row stays as it is are left out.
+    """
+    row = F.struct(*_PREDICTION)
+    offers = _named(candidates).select("image_name", row.alias("offered"), F.lit(False).alias("withdrawn"))
+    touched = offers.unionByName(withdrawn.selectExpr("image_name", "true AS withdrawn"), allowMissingColumns=True)
+    known = prefiltered(stored, touched.select("image_name")).select("image_name", row.alias("before"))
+    newest = touched.groupBy("image_name").agg(*(F.max(name).alias(name) for name in ("offered", "withdrawn")))
+    winner = F.expr("if(withdrawn, offered, greatest(offered, before))")
+    outcome = F.when(F.isnull("row"), "removed").when(F.isnull("before"), "inserted").otherwise("updated")
+    decided = newest.join(known, "image_name", "left").withColumn("row", winner).where("NOT row <=> before")
+    return decided.select("image_name", "row.*", outcome.alias("outcome"), "before")
+
+
 def metrics(catalog: DataFrame) -> DataFrame:
     """The catalog's size, its counts per feature, and its non-zero counts per hair length and colour."""
     tests = [
@@ -80,9 +97,10 @@ def metrics(catalog: DataFrame) -> DataFrame:
 
 
 def moved_metrics(figures: DataFrame, catalog_changes: DataFrame) -> DataFrame:
-    """The `metrics` of a catalog after `changes`, from its figures before them."""
+    """The `metrics` of a catalog after `changes` or `revisions`, from its figures before them."""
     replaced = metrics(catalog_changes.where(F.isnotnull("before")).select("before.*"))
-    terms = figures.union(metrics(catalog_changes)).union(replaced.withColumn("n_images", -F.col("n_images")))
+    added = metrics(catalog_changes.where(F.col("outcome") != "removed"))
+    terms = figures.union(added).union(replaced.withColumn("n_images", -F.col("n_images")))
     return _shown(terms.groupBy("metric", "item").agg(F.sum("n_images").alias("n_images")))
 
 

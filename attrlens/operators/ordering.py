@@ -20,7 +20,12 @@ _SLICE, _PLACE = "_slice", "_place"
 
 def number_rows(rows: DataFrame, order: Sequence[str], number: str, total: str | None = None) -> DataFrame:
     """Sort the rows and number them from 1. `total` names an optional column for the number of rows."""
-    sliced = _slices(rows, order)
+    return number_slices(_slices(rows, order), F.col(_SLICE), F.col(_PLACE), number, total)
+
+
+def number_slices(rows: DataFrame, slice_no: Column, place: Column, number: str, total: str | None = None) -> DataFrame:
+    """`number_rows` for rows that lie in slices already, within each of which their places are consecutive."""
+    sliced = rows.withColumns({_SLICE: slice_no, _PLACE: place})
     summaries = sorted(sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(_PLACE).alias("first")).collect())
     before = list(accumulate((summary.size for summary in summaries), initial=0))
     shifts = {summary[_SLICE]: n_before + 1 - summary.first for summary, n_before in zip(summaries, before)}
@@ -28,6 +33,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], number: str, total: str |
     return numbered.withColumn(total, F.lit(before[-1]).cast("bigint")) if total else numbered
 
 
+def follows(order: Sequence[str], values: Sequence, or_equals: bool = False) -> Column:
+    """Whether a row sorts after the values. Unlike a comparison of structs, this reaches a Parquet scan."""
+    column, value = F.col(order[0]), F.lit(values[0])
+    if len(order) == 1:
+        return column >= value if or_equals else column > value
+    return (column >= value) & ((column > value) | follows(order[1:], values[1:], or_equals))
+
+
 def first_rows(rows: DataFrame, order: Sequence[str], number: str, limit: int, offset: int = 0) -> DataFrame:
     """Up to `limit` rows after skipping `offset`, numbered from 1."""
     if offset + limit > SHALLOW_ROWS:

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +14,7 @@ from attrlens.functions.filters import ANY, FACETS, PAGE_SIZE
 from attrlens.functions.records import constant, record
 from attrlens.heads import CATALOG_FLAGS
 from attrlens.operators.catalog import CATALOG_ORDER, build_catalog, decoded
-from attrlens.operators.ordering import SHALLOW_ROWS, first_rows, number_rows
+from attrlens.operators.ordering import SHALLOW_ROWS, first_rows, follows, number_rows
 from attrlens.operators.partitioning import hot_keys, salted_lookup
 from attrlens.operators.selection import joined
 from attrlens.session import checkpointed, side_by_side
@@ -53,6 +54,13 @@ class Search:
             raise ValueError("limit and offset must not be negative")
         return limit, offset if self.after is None else 0
 
+    def last_seen(self) -> tuple[int, str, int, str] | None:
+        """The cursor's place in the catalog's order, with its time in microseconds."""
+        if self.after is None:
+            return None
+        micros, file_name, line_no, image_name = json.loads(self.after)
+        return int(micros), file_name, int(line_no), image_name
+
 
 def matches(catalog: DataFrame, search: Search) -> DataFrame:
     """The decoded catalog rows that pass all filters. A null passes only an absent filter."""
@@ -61,10 +69,8 @@ def matches(catalog: DataFrame, search: Search) -> DataFrame:
         if (text := getattr(search, facet)) is not None:
             wanted = filters.effective_filter(facet, F.lit(text))
             rows = rows.where((wanted == ANY) | (F.col(facet).cast("string") == wanted))
-    if search.after is not None:
-        micros, file_name, line_no, image_name = map(F.lit, json.loads(search.after))
-        last_seen = F.timestamp_micros(micros.cast("bigint")), file_name, line_no.cast("bigint"), image_name
-        rows = rows.where(F.struct(*CATALOG_ORDER) > record(**dict(zip(CATALOG_ORDER, last_seen))))
+    if place := search.last_seen():
+        rows = rows.where(follows(CATALOG_ORDER, (F.timestamp_micros(F.lit(place[0])), *place[1:])))
     return rows
 
 
@@ -76,6 +82,15 @@ def result_page(catalog: DataFrame, search: Search) -> DataFrame:
     return page.select(*shown, cursor.alias("cursor"))
 
 
+def page_from_stretches(stretches: Iterable[DataFrame], search: Search) -> DataFrame:
+    """The page from the first that fills it, of ever longer beginnings of the catalog; else from the last."""
+    depth = sum(search.page_bounds())
+    for stretch in stretches:
+        if matches(stretch, search).count() >= depth:
+            break
+    return result_page(stretch, search)
+
+
 def page_from_predictions(predictions: DataFrame, search: Search) -> DataFrame:
     """A result page where no catalog is stored, if possible without building one.
 

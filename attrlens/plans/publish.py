@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attrlens.functions import names
 from attrlens.operators import catalog, prediction_files, search
 from attrlens.operators.partitioning import widen
-from attrlens.operators.selection import in_span
+from attrlens.operators.selection import in_groups, in_span, with_keys
 from attrlens.session import checkpointed, side_by_side, staged
 from attrlens.sources import exports, folders
 from attrlens.sources.workspace import Workspace
@@ -51,13 +52,35 @@ def merge_files(workspace: Workspace, files: DataFrame, tag: str | None = None)
     return merge_into_catalog(workspace, arrivals, whole_files=True, tag=tag)
 
 
-def merge_and_publish(workspace: Workspace, files: DataFrame, tag: str | None = None) -> None:
-    """Merge files, and move the stored figures by what changed.
+def replace_files(workspace: Workspace, files: DataFrame, tag: str | None = None) -> DataFrame:
+    """Let each file take the place of its earlier copy, and revise the catalog. Returns the revisions.
+
+    An image whose row came from such a copy falls back to its next-newest line in any file, or leaves the catalog. A
+    file that can't be loaded, or is gone, has no lines. So the catalog is the one that a refresh would build. The lines
+    of other files are read only if rows were withdrawn, and only within the span of their names.
+    """
+    copies = prediction_files.newest_copies(staged(files.where(names.is_prediction_file("file_name"))))
+    delivered = copies.select("file_name").distinct()
+    # A row without an image stands for each file, so that one without lines replaces its earlier copy too.
+    lines = prediction_files.prediction_rows(copies).unionByName(delivered, allowMissingColumns=True)
+    candidates = workspace.followed_lines.put(lines.sortWithinPartitions("image_name"), tag)
+
+    stored = workspace.catalog.read()
+    withdrawn = checkpointed(in_groups(stored, delivered).select("image_name"))
+    nearby = in_span(stored, candidates.select("image_name").union(withdrawn))
+    if not withdrawn.isEmpty():
+        candidates = candidates.unionByName(with_keys(in_span(workspace.followed_lines.read(), withdrawn), withdrawn))
+        candidates = checkpointed(candidates)
+    return workspace.catalog.put(catalog.revisions(nearby, withdrawn, candidates), tag)
+
+
+def replace_and_publish(workspace: Workspace, files: DataFrame, tag: str | None = None) -> None:
+    """`replace_files`, and move the stored figures by what changed.
 
     Figures are tagged with the version of the catalog that they describe. It is counted anew only if none fit.
     """
     figures_fit = workspace.catalog_metrics.has(_catalog_tag(workspace))
-    changes = merge_files(workspace, files, tag)
+    changes = replace_files(workspace, files, tag)
     if figures_fit:
         moved = catalog.moved_metrics(workspace.catalog_metrics.read(), changes)
         workspace.catalog_metrics.replace(moved, _catalog_tag(workspace))
@@ -86,6 +109,11 @@ def validate_files(workspace: Workspace, files: DataFrame) -> DataFrame:
     return verdicts
 
 
+def search_catalog(workspace: Workspace, request: search.Search) -> DataFrame:
+    """A page of the stored catalog. Files before the request's cursor, and most after the page, aren't opened."""
+    return search.page_from_stretches(workspace.catalog.stretches(request.last_seen()), request)
+
+
 def export_documents(workspace: Workspace, current: DataFrame) -> DataFrame:
     """Write one JSON document per catalog row, and return them as read back."""
     return exports.write_json(search.result_documents(current), f"{workspace.exports}/documents.json")

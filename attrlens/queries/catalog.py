@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from attrlens.functions.filters import FACETS
 from attrlens.heads import HEADS, PREDICTION_VALUES
 from attrlens.operators import catalog, prediction_files
-from attrlens.operators.ordering import number_rows
 from attrlens.operators.partitioning import widen
 from attrlens.plans import publish
 from attrlens.queries import shared_sql as sql
@@ -83,8 +82,9 @@ GROUP BY ALL"""
 
 def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the searchable catalog from all delivered prediction files, keeping each image's newest line."""
-    stored = publish.refresh_catalog(Workspace.scratch(spark), Tables(spark, tables_dir).location("prediction_files"))
-    numbered = catalog.decoded(number_rows(stored, catalog.CATALOG_ORDER, "catalog_no"))
+    workspace = Workspace.scratch(spark)
+    publish.refresh_catalog(workspace, Tables(spark, tables_dir).location("prediction_files"))
+    numbered = catalog.decoded(workspace.catalog.numbered("catalog_no"))
     return numbered.select("image_name", "catalog_no", "file_name", *FACETS)
 
 

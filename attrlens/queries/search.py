@@ -39,11 +39,12 @@ FIRST_PAGE_SQL = _PAGE.format(offset=0)
 
 
 def search_next_page(spark: SparkSession, tables_dir: str, request: Search = BEARD_AND_SHORT_HAIR) -> DataFrame:
-    """Scroll on from the last row of a search's page, by that row's cursor rather than by an offset."""
-    predictions = Tables(spark, tables_dir)["prediction_rows"]
-    page = search.page_from_predictions(predictions, request)
+    """Store the catalog in order, and scroll on from the last row of a search's page by that row's cursor."""
+    workspace = Workspace.scratch(spark)
+    workspace.catalog.replace(_catalog(spark, tables_dir))
+    page = publish.search_catalog(workspace, request)
     if cursor := page.selectExpr("max_by(cursor, result_no)").first()[0]:
-        page = search.page_from_predictions(predictions, replace(request, after=cursor))
+        page = publish.search_catalog(workspace, replace(request, after=cursor))
     return page.drop("cursor")
 
 

@@ -19,7 +19,7 @@ PREPARED_STORE = f"{PREPARED_IMAGES}, file_path string, pixels_md5 string"
 MODEL_VERSIONS = "model_uri string, model_name string, model_version string, run_id string"
 MODEL_WEIGHTS = "model_uri string, layer_name string, unit_no int, bias float, weights array<float>"
 TRAINING_LOGITS = "run_id string, epoch_no int, step_no int, logged_at timestamp, filename string, logits array<float>"
-TRAINING_STATE = "n_epochs int, n_steps bigint, n_shards int, piece_no int, values binary"
+TRAINING_STATE = "seed bigint, n_shards int, n_epochs int, n_steps bigint, location string, attempt_no int"
 RUNS = "run_id string, kind string, recorded_at timestamp, parameters map<string,string>, summary map<string,double>"
 TRAINING_SUMMARY = (
     "head string, n_labels bigint, n_new_images bigint, n_examples bigint, n_train bigint, "
@@ -33,6 +33,7 @@ EPOCH_METRICS = (
 PREDICTIONS = f"image_name string, {_columns(PREDICTION_VALUES, 'int')}"
 PREDICTION_ROWS = f"file_name string, modified_at timestamp, line_no bigint, {PREDICTIONS}"
 PREDICTION_STORE = f"{PREDICTION_ROWS}, model_version bigint"
+CATALOG_STORE = f"{PREDICTION_ROWS}, modified_micros bigint"
 PREDICTION_FILES = "file_name string, modified_at timestamp, file_text string"
 UNSCORED_PICTURES = "image_name string, model_version bigint"
 CATALOG_METRICS = "metric string, item string, n_images bigint"

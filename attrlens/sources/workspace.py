@@ -9,6 +9,7 @@ from attrlens import schemas
 from attrlens.functions.names import LABEL_BASE_NAME
 from attrlens.functions.records import constant
 from attrlens.session import scratch_folder
+from attrlens.sources.catalog_store import CatalogStore
 from attrlens.sources.commits import CounterTable, SmallTable, Table
 from attrlens.sources.folders import Inbox
 from attrlens.sources.picture_store import PictureStore
@@ -43,7 +44,8 @@ class Workspace:
         self.exports = self.path("exports")
         self.awaiting_scores = self.table("awaiting_scores", "image_name string")
         self.unscored_pictures = self.table("unscored_pictures", schemas.UNSCORED_PICTURES, key=("image_name",))
-        self.catalog = self.table("catalog", schemas.PREDICTION_ROWS, key=("image_name",))
+        self.followed_lines = self.table("followed_lines", schemas.PREDICTION_ROWS, key=("file_name",))
+        self.catalog = CatalogStore(spark, self.path("catalog"), schemas.CATALOG_STORE, ("image_name",))
         self.catalog_metrics = self.table("catalog_metrics", schemas.CATALOG_METRICS)
         self.batch_metrics = self._counters("batch_metrics", schemas.BATCH_METRICS, "batch")
         self.drift_reports = self.table("drift_reports", schemas.DRIFT_REPORTS, key=("file_name",))

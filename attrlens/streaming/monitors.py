@@ -28,13 +28,14 @@ def maintain_catalog(
 
 
 def follow_prediction_files(workspace: Workspace, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge arriving prediction files into `catalog`, and move `catalog_metrics` by what each delivery changed.
+    """Keep `catalog` and `catalog_metrics` as a refresh would leave them, writing only what a delivery changes.
 
-    A file that is rewritten in a loose folder arrives again. An image that it no longer names keeps its row.
+    A file that is rewritten or removed arrives again. An image that it no longer names falls back to its next-newest
+    file, or leaves the catalog.
     """
 
     def handle(rows: DataFrame, tag: str) -> None:
-        publish.merge_and_publish(workspace, widen(rows), tag)
+        publish.replace_and_publish(workspace, widen(rows), tag)
 
     return for_each_delivery(workspace, "prediction_files", files, handle, every)
 
