@@ -19,7 +19,7 @@ from attrlens.session import build_session
 from attrlens.sources import exports, folders
 from attrlens.sources.tables import EARLIER_ROWS, Tables
 from attrlens.sources.workspace import Workspace
-from attrlens.streaming import ingest, monitors, retraining
+from attrlens.streaming import ingest, monitors, retraining, watchers
 
 _QUERY_MODULES = (catalog, drift, labels, pictures, quality, scoring, searches, training, watching)
 
@@ -36,7 +36,7 @@ _OPTIONS = {
     "--size": {"type": int, "nargs": 2, "default": (64, 64), "metavar": ("WIDTH", "HEIGHT")},
     "--max-files": {"type": int, "default": 0, "help": "0 means all"},
     "--epochs": {"type": int, "default": TrainingSettings.epochs},
-    "--shards": {"type": int, "help": "tasks that train side by side; by default about the root of the mini-batches"},
+    "--shards": {"type": int, "default": TrainingSettings.n_shards, "help": "tasks that train side by side"},
     "--run-id": {"help": "makes the run resumable under this name"},
     "--prefix": {"default": predict.DEFAULT_PREFIX},
     "--exact": {"action": "store_true", "help": "take only the batch of that name, so that s1 leaves out s10"},
@@ -145,14 +145,14 @@ def _publish(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
 def _search(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Show one page of the catalog."""
     request = search.Search(**{field.name: getattr(args, field.name) for field in fields(search.Search)})
-    return search.result_page(workspace.catalog.read(), request)
+    return publish.search_catalog(workspace, request)
 
 
 @_command("watch-batches", "folder", "--handled")
 def _watch_batches(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     """Record a scoring request for each new picture batch."""
     watch.seed_ledger(workspace, args.handled)
-    return watch.request_new_batches(workspace, folders.raw_pictures(workspace.spark, args.folder))
+    return watch.request_new_batches(workspace, folders.picture_listing(workspace.spark, args.folder))
 
 
 @_command("watch-annotations", "folder")
@@ -169,6 +169,14 @@ def _serve_requests(workspace: Workspace, args: argparse.Namespace) -> DataFrame
     return flows.score_requested(workspace, raw_files)
 
 
+@_command("stream-batches", "folder", "--handled", "--every")
+def _stream_batches(workspace: Workspace, args: argparse.Namespace) -> StreamingQuery:
+    """Record a scoring request for each new picture batch as its first file arrives."""
+    watch.seed_ledger(workspace, args.handled)
+    files = folders.picture_listing(workspace.spark, args.folder, workspace.inbox("batches", args.every))
+    return watchers.announce_batches(workspace, files, args.every)
+
+
 @_command("stream-score", "folder", "--every", "--leave-out")
 def _stream_score(workspace: Workspace, args: argparse.Namespace) -> StreamingQuery:
     """Prepare, score and drift-check pictures as they arrive."""
@@ -177,7 +185,7 @@ def _stream_score(workspace: Workspace, args: argparse.Namespace) -> StreamingQu
 
 @_command("stream-catalog", "predictions", "--every")
 def _stream_catalog(workspace: Workspace, args: argparse.Namespace) -> StreamingQuery:
-    """Keep the catalog and its figures current as prediction CSVs arrive or are rewritten."""
+    """Keep the catalog and its figures current as prediction CSVs arrive, are rewritten or are removed."""
     files = folders.prediction_files(workspace.spark, args.predictions, workspace.inbox("predictions", args.every))
     return monitors.follow_prediction_files(workspace, files, args.every)
 

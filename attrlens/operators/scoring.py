@@ -1,6 +1,6 @@
 """Running the network over a table of pictures. A model is broadcast; its size is fixed at 9 MB."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +18,16 @@ from attrlens.operators.sampling import sample_per_group
 from attrlens.operators.selection import with_keys
 from attrlens.shipping import shipped
 
+# A flat vector, or a function that tasks call to read one where it is stored.
+Weights = np.ndarray | Callable[[], np.ndarray]
+PIXEL_BYTES = SIDE * SIDE * 3
 _BLOCK_ROWS = 256
 _LOGIT_LAYERS = tuple(layer.name for layer in OUTPUT_LAYERS)
 
 
 def run_networks(
     pictures: DataFrame,
-    parameters: Mapping[str, np.ndarray | None],
+    parameters: Mapping[str, Weights | None],
     resize: bool = True,
     layers: Sequence[str] = _LOGIT_LAYERS,
 ) -> DataFrame:
@@ -37,7 +40,8 @@ def run_networks(
     result = pictures.drop(source).withColumns(dict.fromkeys(parameters, F.lit(None).cast("array<float>")))
     if any(values is None for values in parameters.values()):
         return result.limit(0)
-    shared = pictures.sparkSession.sparkContext.broadcast(dict(parameters))
+    stored = {column: read for column, read in parameters.items() if callable(read)}
+    shared = None if stored.keys() == parameters.keys() else pictures.sparkSession.sparkContext.broadcast(parameters)
 
     def network_input(data: bytes | None) -> np.ndarray | None:
         if source == "pixels":
@@ -48,7 +52,8 @@ def run_networks(
         return pixels.resize_bilinear(picture, SIDE, SIDE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        networks = {column: Network(values) for column, values in shared.value.items()}
+        weights = shared.value if shared else stored
+        networks = {column: Network(flat() if callable(flat) else flat) for column, flat in weights.items()}
         for block in (batch[at : at + _BLOCK_ROWS] for batch in batches for at in range(0, len(batch), _BLOCK_ROWS)):
             inputs = [network_input(data) for data in block[source].to_pylist()]
             usable = [picture for picture in inputs if picture is not None]

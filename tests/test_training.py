@@ -1,6 +1,7 @@
 """Splitting, training, resuming, refitting and calibrating."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -105,22 +106,21 @@ def test_the_retraining_flows_reach_their_floor(spark, medium_tables, query):
     assert heads[0].n_train >= 250 and np.mean([head.holdout_accuracy for head in heads]) >= 0.6
 
 
-def test_weights_follow_from_seed_and_shards_and_no_epoch_shuffles_pixels(spark, small_tables, monkeypatch, capsys):
-    tables, settings, run_leg = Tables(spark, small_tables), TrainingSettings(epochs=2, batch_size=1), training._run_leg
+def test_weights_follow_from_seed_and_shards_and_no_epoch_shuffles_pixels(
+    spark, small_tables, monkeypatch, written_plans, plan_of
+):
+    tables, averaged, legs = Tables(spark, small_tables), training._averaged, []
     many_cores, two_cores = tables.workspace("labels", "prepared"), tables.workspace("labels", "prepared")
+    settings = TrainingSettings(epochs=2, batch_size=1, max_steps_per_leg=5)
     train.train_network(many_cores, settings, measure=False)
-
-    def explained_leg(examples, *arguments, **named):
-        examples.explain()
-        return run_leg(examples, *arguments, **named)
+    assert len(re.findall(r"Exchange\nInput .*pixels#", "".join(written_plans))) == 1
 
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
-    monkeypatch.setattr(training, "_run_leg", explained_leg)
+    monkeypatch.setattr(training, "_averaged", lambda pieces, *rest: legs.append(pieces) or averaged(pieces, *rest))
     train.train_network(two_cores, settings, measure=False)
     np.testing.assert_array_equal(saved_parameters(many_cores), saved_parameters(two_cores))
     assert two_cores.runs.read().first().parameters["n_shards"] == "4"
-    plans = capsys.readouterr().out
-    assert plans.count("Physical Plan") == 2 and "Exchange" not in plans
+    assert len(legs) == 4 and not any("Exchange" in plan_of(pieces) for pieces in legs)
 
 
 def test_a_single_training_example_is_enough(spark, small_tables):
