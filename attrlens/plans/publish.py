@@ -7,7 +7,7 @@ from attrlens.functions import names
 from attrlens.operators import catalog, prediction_files, search
 from attrlens.operators.partitioning import widen
 from attrlens.operators.selection import in_groups, in_span, with_keys
-from attrlens.session import checkpointed, side_by_side, staged
+from attrlens.session import LARGE_ROWS, checkpointed, side_by_side, staged
 from attrlens.sources import exports, folders
 from attrlens.sources.workspace import Workspace
 
@@ -15,7 +15,7 @@ from attrlens.sources.workspace import Workspace
 def refresh_catalog(workspace: Workspace, input_folder: str | None = None) -> DataFrame:
     """Rebuild the catalog and its figures from a folder of prediction files, or else from the prediction store."""
     if input_folder is None:
-        return _replace_catalog(workspace, workspace.predictions.read())
+        return replace_catalog(workspace, workspace.predictions.read())
     return refresh_from_files(workspace, widen(folders.prediction_files(workspace.spark, input_folder)))
 
 
@@ -25,11 +25,18 @@ def refresh_from_files(workspace: Workspace, files: DataFrame) -> DataFrame:
     _, stored = side_by_side(
         workspace.spark,
         lambda: _report_unloadable(workspace, inspected),
-        lambda: _replace_catalog(workspace, prediction_files.typed_rows(inspected)),
+        lambda: replace_catalog(workspace, prediction_files.typed_rows(inspected)),
     )
     return stored
 
 
+def replace_catalog(workspace: Workspace, predictions: DataFrame) -> DataFrame:
+    """Store the catalog of these prediction rows, in order, and its figures."""
+    stored = workspace.catalog.replace(catalog.build_catalog(predictions))
+    publish_metrics(workspace, stored, _catalog_tag(workspace))
+    return stored
+
+
 def publish_metrics(workspace: Workspace, current: DataFrame, tag: str | None = None) -> DataFrame:
     """Replace the stored figures as a whole, so that an item that has vanished doesn't linger."""
     return workspace.catalog_metrics.replace(catalog.metrics(current), tag)
@@ -59,17 +66,17 @@ def replace_files(workspace: Workspace, files: DataFrame, tag: str | None = None
     file that can't be loaded, or is gone, has no lines. So the catalog is the one that a refresh would build. The lines
     of other files are read only if rows were withdrawn, and only within the span of their names.
     """
-    copies = prediction_files.newest_copies(staged(files.where(names.is_prediction_file("file_name"))))
+    copies = prediction_files.newest_copies(staged(files.where(names.is_prediction_file("file_name")), **LARGE_ROWS))
     delivered = copies.select("file_name").distinct()
     # A row without an image stands for each file, so that one without lines replaces its earlier copy too.
     lines = prediction_files.prediction_rows(copies).unionByName(delivered, allowMissingColumns=True)
-    candidates = workspace.followed_lines.put(lines.sortWithinPartitions("image_name"), tag)
+    candidates = workspace.file_lines.put(lines.sortWithinPartitions("image_name"), tag)
 
     stored = workspace.catalog.read()
     withdrawn = checkpointed(in_groups(stored, delivered).select("image_name"))
     nearby = in_span(stored, candidates.select("image_name").union(withdrawn))
     if not withdrawn.isEmpty():
-        candidates = candidates.unionByName(with_keys(in_span(workspace.followed_lines.read(), withdrawn), withdrawn))
+        candidates = candidates.unionByName(with_keys(in_span(workspace.file_lines.read(), withdrawn), withdrawn))
         candidates = checkpointed(candidates)
     return workspace.catalog.put(catalog.revisions(nearby, withdrawn, candidates), tag)
 
@@ -127,12 +134,6 @@ def export_pictures(workspace: Workspace, results: DataFrame, raw_files: DataFra
     return links.select("image_name", F.isnotnull("n_bytes").alias("file_found"), "n_bytes", "file_md5")
 
 
-def _replace_catalog(workspace: Workspace, predictions: DataFrame) -> DataFrame:
-    stored = workspace.catalog.replace(catalog.build_catalog(predictions))
-    publish_metrics(workspace, stored, _catalog_tag(workspace))
-    return stored
-
-
 def _catalog_tag(workspace: Workspace) -> str:
     return f"catalog-{workspace.catalog.version()}"
 

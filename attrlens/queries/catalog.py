@@ -149,13 +149,18 @@ CATALOG_METRICS_SQL = f"WITH {sql.catalog()} {_METRICS}"
 
 
 def stream_prediction_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the catalog and its figures current as prediction files are delivered, with no refresh by hand."""
-    workspace = Workspace.scratch(spark)
-    monitors.follow_prediction_files(workspace, Tables(spark, tables_dir).stream("prediction_files"))
+    """Keep the catalog and its figures current as files are delivered, some in place of loaded ones."""
+    tables = Tables(spark, tables_dir)
+    workspace = tables.workspace("predictions")
+    monitors.follow_prediction_files(workspace, tables.stream("prediction_files"))
     return workspace.catalog_metrics.read()
 
 
-DELIVERED_METRICS_SQL = f"WITH {_DELIVERED}, {sql.catalog('delivered')} {_METRICS}"
+DELIVERED_METRICS_SQL = f"""WITH {_DELIVERED},
+folder AS (
+    SELECT * FROM delivered UNION ALL BY NAME
+    SELECT * FROM prediction_rows ANTI JOIN (FROM files WHERE status <> 'ignored') USING (file_name)),
+{sql.catalog("folder")} {_METRICS}"""
 
 
 def stream_catalog_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

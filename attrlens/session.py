@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 TASK_BYTES = 64 << 20
+# By default Parquet takes a hundred rows into a row group, however large they are.
+LARGE_ROWS = {"parquet.page.size.row.check.min": 1}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -55,10 +57,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+def staged(rows: DataFrame, *partition_by: str, **options) -> DataFrame:
     """Like `checkpointed`, but as Parquet, so that later reads can skip heavy columns and partitions."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

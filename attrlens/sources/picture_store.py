@@ -106,9 +106,9 @@ class PictureStore(Table):
         return ((size, some) for size, commits in by_size.items() for some in batched(commits, _COMMITS_PER_SCAN))
 
     def _paths(self, chosen: list[Commit]) -> list[str]:
-        commits = super()._paths(chosen)
         if self.only_folders is None or not chosen:
-            return commits
+            return super()._paths(chosen)
+        commits = {commit.path for commit in chosen}
         pattern = f"{self.path}/commit=*/n_buckets=*/batch={{{','.join({_SHARED_FOLDER, *self.only_folders})}}}"
         return sorted({path for path in filesystem.matching(self.spark, pattern) if path.rsplit("/", 2)[0] in commits})
 

@@ -44,7 +44,7 @@ class Workspace:
         self.exports = self.path("exports")
         self.awaiting_scores = self.table("awaiting_scores", "image_name string")
         self.unscored_pictures = self.table("unscored_pictures", schemas.UNSCORED_PICTURES, key=("image_name",))
-        self.followed_lines = self.table("followed_lines", schemas.PREDICTION_ROWS, key=("file_name",))
+        self.file_lines = self.table("file_lines", schemas.PREDICTION_ROWS, key=("file_name",), start=predictions)
         self.catalog = CatalogStore(spark, self.path("catalog"), schemas.CATALOG_STORE, ("image_name",))
         self.catalog_metrics = self.table("catalog_metrics", schemas.CATALOG_METRICS)
         self.batch_metrics = self._counters("batch_metrics", schemas.BATCH_METRICS, "batch")

@@ -31,12 +31,14 @@ def follow_prediction_files(workspace: Workspace, files: DataFrame, every: str |
     """Keep `catalog` and `catalog_metrics` as a refresh would leave them, writing only what a delivery changes.
 
     A file that is rewritten or removed arrives again. An image that it no longer names falls back to its next-newest
-    file, or leaves the catalog.
+    file, or leaves the catalog. A workspace without a catalog starts from that of its earlier predictions.
     """
 
     def handle(rows: DataFrame, tag: str) -> None:
         publish.replace_and_publish(workspace, widen(rows), tag)
 
+    if workspace.file_lines.start is not None and not workspace.catalog_metrics.version():
+        publish.replace_catalog(workspace, workspace.file_lines.read())
     return for_each_delivery(workspace, "prediction_files", files, handle, every)
 
 

@@ -1,6 +1,7 @@
 """Comparing a DataFrame with what DuckDB gives for the same tables."""
 
 import math
+from collections.abc import Iterable
 from datetime import datetime
 
 import duckdb
@@ -23,9 +24,9 @@ def keyed(frame: DataFrame, n_key_columns: int = 1) -> dict:
     return by_key
 
 
-def run_sql(tables_dir: str, sql: str) -> pa.Table:
+def run_sql(tables_dir: str, sql: str, tables: Iterable[str] = INPUT_SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
+        for name in tables:
             connection.register(name, pq.read_table(f"{tables_dir}/{name}.parquet"))
         return connection.sql(sql).to_arrow_table()
 

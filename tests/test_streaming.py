@@ -88,8 +88,8 @@ def test_the_catalog_and_its_counts_follow_rows_in_any_order(run_stream, awkward
 
 
 def test_the_figures_follow_delivered_files(run_stream, awkward_tables):
-    writes = ["followed_lines", "catalog", "catalog_metrics"]
-    workspace = run_stream(monitors.follow_prediction_files, "prediction_files", writes)
+    writes = ["file_lines", "catalog", "catalog_metrics"]
+    workspace = run_stream(monitors.follow_prediction_files, "prediction_files", writes, ("predictions",))
     assert_same_rows(workspace.catalog_metrics.read(), run_sql(awkward_tables, catalog.DELIVERED_METRICS_SQL))
 
 
