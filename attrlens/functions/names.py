@@ -25,7 +25,12 @@ def stem(name: Column | str) -> Column:
 
 def suffix(name: Column | str) -> Column:
     """The last suffix in lower case, with its dot."""
-    return F.translate(F.regexp_extract(name, _LAST_SUFFIX, 0), ascii_uppercase, ascii_lowercase)
+    return ascii_lower(F.regexp_extract(name, _LAST_SUFFIX, 0))
+
+
+def ascii_lower(text: Column) -> Column:
+    """Unlike `lower`, this spares each JVM the seconds that it takes to load Unicode's case tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def batch_of(name: Column | str) -> Column:

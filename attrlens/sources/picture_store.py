@@ -116,7 +116,7 @@ class PictureStore(Table):
         return super()._scan(chosen).drop("n_buckets", "batch")
 
     def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
-        folder = F.coalesce(F.lower(F.left(names.batch_of("image_name"), F.lit(_MAX_FOLDER_NAME))), F.lit(""))
+        folder = F.coalesce(names.ascii_lower(names.batch_of("image_name").substr(1, _MAX_FOLDER_NAME)), F.lit(""))
         counts = rows.select(folder.alias("batch")).rollup("batch").count()
         sizes = dict(counts.orderBy(F.desc("count"), "batch").take(MAX_FOLDERS))
         n_pictures = sizes.pop(None, 0)
