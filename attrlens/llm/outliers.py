@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from attrlens.llm import robust_covariance
 from attrlens.llm.columns import whole_text
-from attrlens.llm.joins import lookup
 from attrlens.llm.text_statistics import text_statistics
 from attrlens.session import staged
 
@@ -15,7 +14,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # Text statistics have heavier tails than a normal law, whose 99.9 percent limit would be 5.1 in eight dimensions.
 MAX_DISTANCE = 7.0
-MIN_GROUP_SIZE = 20
+# A group of this many texts counts as much for its own fit as the whole corpus does.
+EVEN_GROUP_SIZE = 20
 # Each transformed statistic, with the least spread that it is credited with even where a group shows none.
 STATISTICS = {
     "ln(n_words)": 0.5,
@@ -35,18 +35,19 @@ def flag_outliers(
     by: Sequence[str] = ("lang", "source"),
     max_distance: float = MAX_DISTANCE,
     support: float = robust_covariance.SUPPORT,
-    min_group_size: int = MIN_GROUP_SIZE,
+    even_group_size: int = EVEN_GROUP_SIZE,
 ) -> DataFrame:
     """`doc_id`, the columns of `text_statistics`, `base_failed`, `kept` and `distance`. No Python runs in tasks.
 
     A text fails the base rules if it has under 20 words, or over 30 percent of them in repeated windows. All
     other texts enter a minimum-covariance-determinant fit of `STATISTICS` for their group, which ignores up to
-    1 - `support` of junk. They are kept within the Mahalanobis distance `max_distance` of that fit. A group with
-    fewer than `min_group_size` of them can't tell what is typical, and is held to the whole corpus's fit.
+    1 - `support` of junk. They are kept within the Mahalanobis distance `max_distance` of that fit. Few texts tell
+    little of what is typical, so every fit is mixed with the whole corpus's: its own share is n² / (n² + e²) for n
+    texts, where e is `even_group_size`.
 
     Every input row gives one row, repeated rows and null ids included, and equal texts of a group fare alike. A
     null text is empty, so it fails the base rules and has no distance. Null is a group value like any other.
-    Texts of any length are read whole, once. Other columns are ignored.
+    Texts of any length are read whole, once. An empty table gives no rows. Other columns are ignored.
     """
     group = F.xxhash64(F.to_json(F.struct(F.lit(0), *by))).bitwiseOR(1)
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
@@ -57,13 +58,10 @@ def flag_outliers(
 
     both_groups = F.explode(F.array("group", F.lit(_WHOLE_CORPUS))).alias("group")
     points = rows.where(~F.col("base_failed")).select("id", "vector", both_groups)
-    fits = robust_covariance.fit_groups(points, len(STATISTICS), support)
-    few_groups = robust_covariance.few_fits(fits, len(STATISTICS))
-
-    sized = lookup(rows, fits.select("group", "n_points"), "group", "id", few_groups)
-    judge = F.when(F.col("n_points") >= min_group_size, F.col("group")).otherwise(_WHOLE_CORPUS)
-    judged = sized.withColumn("group", judge).drop("n_points")
-    measured = robust_covariance.with_distances(judged, fits, len(STATISTICS), few_groups)
+    size = len(STATISTICS)
+    fits = robust_covariance.fit_groups(points, size, support)
+    fits = robust_covariance.mixed_with(fits, _WHOLE_CORPUS, size, even_group_size)
+    measured = robust_covariance.with_distances(rows, fits, size, robust_covariance.few_fits(fits, size))
     distance = F.when(~F.col("base_failed"), F.sqrt("squared_distance"))
     return measured.select(
         F.col("id").alias("doc_id"),

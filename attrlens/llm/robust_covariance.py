@@ -39,6 +39,21 @@ def fit_groups(points: DataFrame, n_dimensions: int, support: float = SUPPORT) -
     return fits.drop("gain")
 
 
+def mixed_with(fits: DataFrame, prior_group: int, n_dimensions: int, even_size: int) -> DataFrame:
+    """The mean and covariance of a mixture of each fit with that of one group; half and half at `even_size`."""
+    fitted = F.struct("center", _inverted(F.col("precision"), n_dimensions)["precision"].alias("covariance"))
+    prior = fits.where(F.col("group") == prior_group).select(fitted).scalar()
+    share = F.expr(f"pow(n_points, 2) / (pow(n_points, 2) + {even_size**2}) AS share")
+    both = checkpointed(fits.select("group", "n_points", share, fitted.alias("own"), prior.alias("prior")))
+    both = both.withColumn("gap", F.expr("zip_with(own.center, prior.center, (a, b) -> a - b)"))
+    covariance = F.expr(f"""
+        transform(own.covariance, (cell, at) -> share * cell + (1 - share) * prior.covariance[at]
+                  + share * (1 - share) * gap[int(at / {n_dimensions})] * gap[at % {n_dimensions}])""")
+    center = F.expr("zip_with(prior.center, gap, (start, step) -> start + share * step) AS center")
+    inverse = F.inline(F.array(_inverted(covariance, n_dimensions)))
+    return checkpointed(both.select("group", "n_points", center, inverse))
+
+
 def few_fits(fits: DataFrame, n_dimensions: int) -> bool:
     return fits_broadcast(fits, 128 + 8 * n_dimensions * (n_dimensions + 1))
 

@@ -1,5 +1,6 @@
 """Text statistics against plain counting, and the robust fit against a version that sorts."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from attrlens.llm import queries, robust_covariance
-from attrlens.llm.outliers import flag_outliers
+from attrlens.llm.outliers import STATISTICS, flag_outliers
 from tests.comparison import keyed, table_rows
 from tests.llm.corpus import bag, documents, junk, odd_rows, prose
 
@@ -68,6 +69,37 @@ def test_what_is_unusual_depends_on_the_source(spark):
     assert rejected == {*range(1000, 1020), 3000, 3001}
 
 
+def test_groups_of_any_size_are_judged_by_one_rule(spark):
+    def plain_fit(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lower, center, upper = np.quantile(np.rint(points * 8) / 8, [0.25, 0.5, 0.75], 0, method="inverted_cdf")
+        covariance = np.diag(1 + ((upper - lower) / 1.349) ** 2)
+        for _ in range(30):
+            nearest = points[distances(points, center, covariance).argsort()[: math.ceil(0.75 * len(points))]]
+            center = nearest.mean(axis=0)
+            spread = (nearest - center).T @ (nearest - center) / len(nearest)
+            covariance = spread * robust_covariance.consistency_factor(0.75, 8) + np.eye(8)
+        return center, covariance
+
+    def distances(points: np.ndarray, center: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+        return np.sqrt(((points - center) @ np.linalg.inv(covariance) * (points - center)).sum(axis=1))
+
+    texts = [(prose(seed, 80 + 3 * seed), "books") for seed in range(200)] + [(prose(0, 500_000), "books")]
+    texts += [(prose(seed, 150).upper(), str(size)) for size in (1, 19, 20) for seed in range(size)]
+    docs = documents(spark, [(at, text, "en", source, 0) for at, (text, source) in enumerate(texts)])
+    vector = (f"{statistic} / {spread}" for statistic, spread in STATISTICS.items())
+    verdicts = np.array(sorted(flag_outliers(docs).selectExpr("doc_id", "kept", "distance", *vector).collect()), float)
+    sources, (prior_center, prior_covariance) = np.array(texts, object)[:, 1], plain_fit(verdicts[:, 3:])
+    for source in set(sources):
+        own = verdicts[sources == source]
+        (center, covariance), share = plain_fit(own[:, 3:]), len(own) ** 2 / (len(own) ** 2 + 400)
+        gap = center - prior_center
+        mixed = share * covariance + (1 - share) * prior_covariance + share * (1 - share) * np.outer(gap, gap)
+        expected = distances(own[:, 3:], prior_center + share * gap, mixed)
+        np.testing.assert_allclose(own[:, 2], expected, rtol=0.03, atol=0.1)
+        np.testing.assert_array_equal(own[:, 1], expected <= 7)
+    assert [verdicts[sources == source, 1].sum() for source in ("1", "19", "20")] == [0, 19, 20]
+
+
 def test_an_empty_table_has_no_verdicts(no_docs):
     assert flag_outliers(no_docs).isEmpty()
 
