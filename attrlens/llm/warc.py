@@ -10,11 +10,12 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrlens.llm import arrays
 from attrlens.llm.columns import whole_text
+from attrlens.session import checkpointed, staged
 from attrlens.sources import filesystem, task_files
 
 FILE_BYTES = 1 << 30
@@ -46,8 +47,9 @@ class _Record(NamedTuple):
 def write_warc(pages: DataFrame, folder: str, captured_at: str, file_bytes: int = FILE_BYTES, level: int = 1) -> None:
     """Archive `page_id`, `url` and `html` as `resource` records in `.warc.gz` files, without a shuffle.
 
-    `captured_at` is their date, like 2024-01-31T00:00:00Z. Every row gives a record. Null texts are empty, and
-    line breaks in an address are percent-encoded. The folder must not exist yet.
+    `captured_at` is their date, like 2024-01-31T00:00:00Z. Every row gives a record, repeated ones too, with its whole
+    text of any length. Null texts are empty, and line breaks in an address are percent-encoded. Other columns are
+    ignored, and an empty table writes nothing. The folder must not exist yet.
     """
     spark = pages.sparkSession
     if filesystem.exists(spark, folder):
@@ -87,23 +89,43 @@ def scan_records(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTE
 
     Every byte is in a row: what can't be read as a record, up to the next one that can, is a row that isn't
     `intact`, and so is an empty file. Files are read in splits of `split_bytes`, and records are streamed, so
-    neither has a size limit. A missing folder has no rows.
+    neither has a size limit. The rows are those of one reader going through the file, whatever the split size. A
+    missing folder has no rows.
     """
     root = filesystem.qualified(spark, folder)
     files = task_files.listing(spark, root, nested=True).where(F.col("file_path").rlike(r"(?i)\.warc(\.gz)?\z"))
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
-    splits = files.select("file_path", "length", F.explode(starts).alias("start"))
+    splits = files.select("file_path", "length", F.explode(starts).alias("split")).withColumn("start", F.col("split"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, size, start in (split.values() for batch in batches for split in batch.to_pylist()):
+        schema = pa.schema(_RECORD_TYPES | {"split": pa.int64()})
+        for path, size, split, start in (split.values() for batch in batches for split in batch.to_pylist()):
             with task_files.open_file(f"{root}/{path}") as stream:
-                rows = _Scanner(stream, size, path.lower().endswith(".gz")).rows(start, start + split_bytes)
+                rows = _Scanner(stream, size, path.lower().endswith(".gz")).rows(start, split + split_bytes)
                 for some in batched(rows, _RECORDS_PER_BATCH):
-                    yield pa.record_batch([[path] * len(some), *zip(*some)], schema=pa.schema(_RECORD_TYPES))
+                    yield pa.record_batch([[path] * len(some), *zip(*some), [split] * len(some)], schema=schema)
 
-    n_splits, n_bytes = splits.agg(F.count("*"), F.sum(F.least(F.expr("length - start"), F.lit(split_bytes)))).first()
-    n_tasks = max((n_bytes or 0) // split_bytes, min(n_splits, spark.sparkContext.defaultParallelism), 1)
-    return splits.repartition(n_tasks).mapInArrow(scan, RECORDS)
+    def scanned(some: DataFrame) -> DataFrame:
+        n_splits, n_bytes = some.agg(F.count("*"), F.expr(f"sum(least(length - split, {split_bytes}L))")).first()
+        n_tasks = max((n_bytes or 0) // split_bytes, min(n_splits, spark.sparkContext.defaultParallelism), 1)
+        return some.select(splits.columns).repartition(n_tasks).mapInArrow(scan, f"{RECORDS}, split bigint")
+
+    rows = scanned(splits)
+    if not splits.where("split > 0").isEmpty():
+        while not (wrong := checkpointed(_out_of_step(splits, rows := staged(rows), split_bytes))).isEmpty():
+            rows = rows.join(wrong, ["file_path", "split"], "left_anti").unionByName(scanned(wrong))
+    return rows.select(*_RECORD_TYPES)
+
+
+def _out_of_step(splits: DataFrame, rows: DataFrame, split_bytes: int) -> DataFrame:
+    """The splits whose rows don't begin where those before them end, with that place as their new `start`.
+
+    A split has to guess its first record, and errs if it starts within one whose payload is itself an archive.
+    """
+    spans = rows.groupBy("file_path", "split").agg(*map(F.expr, ("min(offset) first", "max(offset + length) end")))
+    before = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    chained = splits.join(spans, ["file_path", "split"], "left").withColumn("start", F.max("end").over(before))
+    return chained.where(f"split > 0 AND NOT first <=> if(start < least(split + {split_bytes}L, length), start, NULL)")
 
 
 class _Scanner:
@@ -114,6 +136,7 @@ class _Scanner:
         self.marker, self.record_at = (_GZIP_START, self._gzip_record) if compressed else (_PLAIN_START, self._record)
 
     def rows(self, start: int, stop: int) -> Iterator[tuple]:
+        """From the first record at or after `start`."""
         if not self.size:
             yield 0, 0, False, None, None, self._digest(0, 0)
         offset = self._next_record(start, stop) if start else 0

@@ -2,11 +2,14 @@
 
 import gzip
 import hashlib
+import json
 import random
-from itertools import accumulate
+from base64 import b64encode
+from itertools import accumulate, groupby
 from pathlib import Path
 
 import pytest
+import xxhash
 
 from attrlens.llm import fixity, warc
 from tests.comparison import keyed
@@ -30,6 +33,14 @@ def write_archive(folder: Path, files: dict[str, list[bytes]]) -> str:
     return str(folder)
 
 
+def plain_records(files: dict[str, list[bytes]]) -> list[tuple[str, int, bytes]]:
+    return [
+        (name, offset, hashlib.sha256(stored).digest())
+        for name, records in files.items()
+        for offset, stored in zip(accumulate(map(len, records), initial=0), records)
+    ]
+
+
 ORIGINAL = {
     "big.warc.gz": [record(number) for number in range(300)],
     "deep/_plain.warc": [record(number, compressed=False) for number in range(4)],
@@ -83,6 +94,43 @@ def test_every_byte_is_in_one_row_however_files_are_split(spark, tmp_path, split
     )
 
 
+@pytest.mark.parametrize("split_bytes", [150, 2500])
+def test_an_archive_within_a_record_is_payload_however_the_file_is_split(spark, tmp_path, split_bytes):
+    def records(compressed: bool) -> list[bytes]:
+        payload = b"".join(record(number, 300, compressed) for number in range(20))
+        outer = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(payload), payload)
+        outer = gzip.compress(outer, compresslevel=0) if compressed else outer
+        return [outer, record(1, 50, compressed), b"junk", outer, outer]
+
+    files = {"a.warc.gz": records(True), "b.warc": records(False)}
+    scanned = warc.scan_records(spark, write_archive(tmp_path, files), split_bytes)
+    assert bag(scanned.select("file_path", "offset", "digest")) == bag(plain_records(files))
+
+
+def test_the_root_is_that_of_a_plain_tree(original):
+    def digest(leaves: list[tuple], depth: int) -> bytes:
+        if depth == len(fixity.KEYS):
+            return leaves[0][-1]
+        children = [
+            {fixity.KEYS[depth]: key, "digest": b64encode(digest(list(own), depth + 1)).decode()}
+            for key, own in groupby(leaves, lambda leaf: leaf[depth])
+        ]
+        return hashlib.sha256(json.dumps(children, separators=(",", ":")).encode()).digest()
+
+    leaves = [
+        (xxhash.xxh64_intdigest(name.encode(), 42) % 4096, name, offset >> 26, offset >> 18, offset, sha256)
+        for name, offset, sha256 in plain_records(ORIGINAL)
+    ]
+    assert original.root() == digest(sorted(leaves), 0).hex()
+
+
+def test_the_findings_are_those_of_comparing_record_by_record(original, tree_of):
+    big = [flipped(stored, 9 * at) if at % 17 == 3 else stored for at, stored in enumerate(ORIGINAL["big.warc.gz"])]
+    replica = ORIGINAL | {"big.warc.gz": big}
+    findings = fixity.audit(original, tree_of(replica)).selectExpr("file_path", "offset", "unhex(found_sha256)")
+    assert bag(findings) == bag(set(plain_records(replica)) - set(plain_records(ORIGINAL)))
+
+
 def test_equal_replicas_have_one_root(original, tree_of):
     copy = tree_of(ORIGINAL, split_bytes=50_000)
     assert copy.root() == original.root() and fixity.audit(original, copy).isEmpty()
