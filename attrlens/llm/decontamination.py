@@ -3,26 +3,33 @@
 Every text is covered by windows of 32 words that overlap by half, and every item is cut into passages of up to 32.
 Windows whose latent vector is close to a passage's are candidates. The longest common subsequence (LCS) of their
 words then decides, first with the passage and next with the whole item, together with a search for its answer.
+
+Cosines aren't taken for all pairs. An inverted index holds the rarer half of each passage's words, which carry most of
+its vector, and a window meets only the passages with which it shares two or more that are rare enough together.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrlens.llm import arrays, latent_space
+from attrlens.llm import arrays, latent_space, runs
 from attrlens.llm.columns import ids_and_texts, whole_text
 from attrlens.llm.joins import fits_broadcast
 from attrlens.llm.latent_space import PASSAGE_WORDS, LatentSpace, in_rows
 from attrlens.llm.terms import word_hashes
-from attrlens.session import no_rows, staged
+from attrlens.session import no_rows, scratch_folder, staged
+from attrlens.sources import filesystem, task_files
 
-# A benchmark is searched for in blocks of about this size, each with a space and a pass over the corpus of its own.
+# A benchmark is indexed in blocks of about this size, each with a space of its own. A task holds one at a time.
 BLOCK_BYTES = 1 << 20
 MATCHES = "doc_id bigint, item_id bigint, lcs_share double, answer_found boolean, cosine double"
 _MATCH_TYPES = {
@@ -34,7 +41,9 @@ _MATCH_TYPES = {
 _STRIDE = PASSAGE_WORDS // 2
 # A rewording may be this much longer than the item.
 _STRETCH = 1.5
-_COSINES_AT_ONCE, _PAIRS_AT_ONCE = 1 << 20, 4096
+_SHARED_RARE_WORDS = 2
+_POSTINGS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 18, 4096
+_RUN_MULTIPLIER = 0x2545F4914F6CDD1D
 _ID_ROW_BYTES = 64
 
 
@@ -48,8 +57,8 @@ class LeakRules:
     - it has a part of the item: `run_words` in a row, or an LCS of `passage_words` with one passage;
     - it holds the answer word for word, and its LCS with the question is at least `question_share`.
 
-    An item without an answer of its own is taken to end in one of `answer_words`. An item of fewer than
-    `min_item_words` is too short to tell a leak from chance, and matches nothing.
+    An item without an answer of its own is taken to end in one of `answer_words`. An item that is shorter than a run
+    is found wherever it stands whole. Below `min_reworded_words` it is found only so: a part of it could be chance.
     """
 
     min_cosine: float = 0.45
@@ -58,7 +67,7 @@ class LeakRules:
     passage_words: int = 20
     question_share: float = 0.5
     answer_words: int = 4
-    min_item_words: int = 8
+    min_reworded_words: int = 8
 
 
 def find_leaks(
@@ -72,7 +81,8 @@ def find_leaks(
     """`MATCHES`: one row for each document and item of `benchmark` (`item_id`, `text`, optionally `answer`) in it.
 
     The space is fitted on the benchmark and at most `fit_passages` of the corpus. Term weights and the search
-    cover every word of every text, in two passes without a shuffle of texts, and candidates aren't capped.
+    cover every word of every text, in two passes for a benchmark of any size. No text is shuffled, and candidates
+    aren't capped.
 
     Null and empty texts match nothing, on either side, and an empty table gives no rows. Rows that share an id,
     null included, are one document or item, and give the figures of their best match. Other columns are ignored.
@@ -81,18 +91,33 @@ def find_leaks(
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"), answer.alias("answer"))
     n_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 0
-    n_blocks = math.ceil(n_bytes / block_bytes)
+    if not (n_blocks := math.ceil(n_bytes / block_bytes)):
+        return no_rows(docs.sparkSession, MATCHES)
 
-    sample = latent_space.sample_passages(texts, fit_passages)
-    found = [no_rows(docs.sparkSession, MATCHES)]
+    folder = filesystem.qualified(docs.sparkSession, scratch_folder(docs.sparkSession))
+    items = staged(items.distinct().withColumn("block", F.pmod(F.xxhash64(*items.columns), n_blocks)), "block")
+    weights, sample = latent_space.inverse_frequencies(texts), latent_space.sample_passages(texts, fit_passages)
     for block in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), n_blocks) == block).distinct().toArrow()
-        if parsed := _parse_items(rows, rules):
-            passages = [passage for item in parsed for passage in item.passages]
-            search = _Search(latent_space.fit_space(texts, sample, passages, rank), parsed, rules)
-            found.append(staged(texts.mapInArrow(search.matches, MATCHES)))
+        parsed = _parse_items(items.where(F.col("block") == block).toArrow(), rules)
+        searches = [_WholeSearch([item for item in parsed if len(item.words) < rules.run_words])]
+        if longer := [item for item in parsed if len(item.words) >= min(rules.min_reworded_words, rules.run_words)]:
+            space = latent_space.fit_space(weights, sample, [words for item in longer for words in item.passages], rank)
+            searches.append(_Search(space, longer, rules))
+        with task_files.new_file(f"{folder}/{block}") as stream:
+            stream.write(cloudpickle.dumps(searches))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(1)(lambda block: pickle.loads(task_files.read_bytes(f"{folder}/{block}")))
+        for batch in arrays.in_slabs(batches):
+            words = word_hashes(batch["text"])
+            for best in filter(None, (own.best_matches(*words) for block in range(n_blocks) for own in load(block))):
+                figures = zip(*((item.item_id, *match) for (_, item), match in best.items()))
+                found = pa.record_batch(list(figures), schema=pa.schema(_MATCH_TYPES))
+                yield found.add_column(0, "doc_id", batch["doc_id"].take([row for row, _ in best]))
+
+    matches = staged(texts.mapInArrow(search, MATCHES)).groupBy("doc_id", "item_id")
     best = F.max(F.struct("lcs_share", "answer_found", "cosine")).alias("best")
-    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    return matches.agg(best).select("doc_id", "item_id", "best.*")
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -162,12 +187,32 @@ def _parse_items(rows: pa.Table, rules: LeakRules) -> list[_Item]:
 
     items = []
     for item_id, question, answer in zip(rows["item_id"].to_pylist(), words_by_row("text"), words_by_row("answer")):
-        if len(question) + len(answer) >= max(rules.min_item_words, 1):
+        if len(question) + len(answer):
             n_question = len(question) if len(answer) else max(len(question) - rules.answer_words, 0)
             items.append(_Item(item_id, np.concatenate([question, answer]), n_question))
     return items
 
 
+class _WholeSearch:
+    """Finds items word for word that are too short to give a window their direction."""
+
+    def __init__(self, items: list[_Item]):
+        self.by_size: dict[int, dict[int, list[_Item]]] = {}
+        for item in items:
+            *_, (key,) = _run_hashes(item.words, len(item.words))
+            self.by_size.setdefault(len(item.words), {}).setdefault(int(key), []).append(item)
+
+    def best_matches(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, _Item], tuple]:
+        found = {}
+        for size, keys in enumerate(_run_hashes(words, max(self.by_size, default=0)), start=1):
+            items = self.by_size.get(size)
+            for start in pc.indices_nonzero(pc.is_in(keys, pa.array(list(items)))).to_pylist() if items else ():
+                row = int(offsets.searchsorted(start, "right")) - 1
+                run = words[start : min(start + size, offsets[row + 1])]
+                found |= {(row, item): (1, True, 1) for item in items[keys[start]] if np.array_equal(run, item.words)}
+        return found
+
+
 class _Search:
     """What a task needs to search texts for one block of items."""
 
@@ -184,19 +229,24 @@ class _Search:
         least_share = 0.8 * min(rules.item_share, rules.question_share)
         self.least_common = np.minimum(least_share * np.diff(offsets), least_words)
 
-    def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.in_slabs(batches):
-            if best := self._best_matches(batch["text"]):
-                figures = zip(*((item.item_id, *match) for (_, item), match in best.items()))
-                found = pa.record_batch(list(figures), schema=pa.schema(_MATCH_TYPES))
-                yield found.add_column(0, "doc_id", batch["doc_id"].take([row for row, _ in best]))
+        self.rarity = space.idf[self.passages]
+        ranks = (-self.rarity).argsort(kind="stable").argsort()
+        places = np.flatnonzero(2 * ranks < np.diff(offsets)[:, None])
+        places = places[self.passages.take(places).argsort(kind="stable")]
+        # A posting is a term's first place in a passage, counted through all passages.
+        self.postings = places[runs.firsts(self.passages.take(places)) | runs.firsts(places // PASSAGE_WORDS)]
+        self.term_offsets = self.passages.take(self.postings).searchsorted(np.arange(len(space.terms) + 2))
+        owners = self.postings // PASSAGE_WORDS
+        self.least_shared = np.minimum(np.bincount(owners), _SHARED_RARE_WORDS)
+        # So a window meets about as many passages by chance in a large block as in a small one.
+        self.least_rarity = np.minimum(np.bincount(owners, self.rarity.take(self.postings)) / 10, np.log(len(offsets)))
 
     @staticmethod
     def _passage_offsets(items: list[_Item]) -> np.ndarray:
         return arrays.offsets_of([len(passage) for item in items for passage in item.passages])
 
-    def _best_matches(self, texts: pa.Array) -> dict[tuple[int, _Item], tuple[float, bool, float]]:
-        words, offsets = word_hashes(texts)
+    def best_matches(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, _Item], tuple]:
+        """For each text, by its number, and each item in it: the LCS share, whether the answer is there, the cosine."""
         # Two blank strides between texts keep a window and its surroundings within one text.
         strides, first_strides = in_rows(self.space.numbers(words), offsets, _STRIDE, len(self.space.terms), gap=2)
         best = {}
@@ -214,23 +264,42 @@ class _Search:
     def _checked_candidates(self, strides: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
         """Window, passage, cosine and their LCS, where the window and a stride on either side share enough with it."""
         for windows, passages, cosines in self._candidates(strides):
-            for start in range(0, len(windows), _PAIRS_AT_ONCE):
-                part = slice(start, start + _PAIRS_AT_ONCE)
-                surroundings = strides[windows[part, None] + np.arange(-1, 3)].reshape(-1, 4 * _STRIDE)
-                n_common = _common_lengths(self.passages[passages[part]], surroundings)
-                enough = n_common >= self.least_common[passages[part]]
-                columns = windows[part], passages[part], cosines[part], n_common
-                yield from zip(*(column[enough].tolist() for column in columns))
+            surroundings = strides[windows[:, None] + np.arange(-1, 3)].reshape(-1, 4 * _STRIDE)
+            n_common = _common_lengths(self.passages[passages], surroundings)
+            enough = n_common >= self.least_common[passages]
+            yield from zip(*(column[enough].tolist() for column in (windows, passages, cosines, n_common)))
 
     def _candidates(self, strides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """All pairs of a window, known by its first stride, and a passage whose cosine is high enough."""
-        n_at_once = max(_COSINES_AT_ONCE // len(self.passages), 1)
-        for first in range(1, len(strides) - 2, n_at_once):
-            halves = self.space.project(strides[first : min(first + n_at_once + 1, len(strides) - 1)])
-            cosines = (_unit_rows(halves[:-1] + halves[1:]) @ self.directions.T).ravel()
-            close = np.flatnonzero(cosines >= self.rules.min_cosine)
-            windows, passages = np.divmod(close, len(self.passages))
-            yield first + windows, passages, cosines[close]
+        """The pairs of a window, known by its first stride, and a passage whose cosine is high enough."""
+        for met in self._meetings(strides):
+            for start in range(0, met.shape[1], _PAIRS_AT_ONCE):
+                windows, passages = met[:, start : start + _PAIRS_AT_ONCE]
+                is_new = runs.firsts(windows)
+                own_words = strides[windows[is_new, None] + np.arange(2)].reshape(-1, PASSAGE_WORDS)
+                vectors = _unit_rows(self.space.project(own_words))[is_new.cumsum() - 1]
+                cosines = np.einsum("ij,ij->i", vectors, self.directions[passages])
+                yield tuple(column[cosines >= self.rules.min_cosine] for column in (windows, passages, cosines))
+
+    def _meetings(self, strides: np.ndarray) -> Iterator[np.ndarray]:
+        """Windows in ascending order, above the passages that the index gives for them."""
+        n_postings = np.diff(self.term_offsets)[strides].sum(axis=1)
+        for part in arrays.ranges(arrays.offsets_of(n_postings), _POSTINGS_AT_ONCE):
+            places, entries = runs.members(self.term_offsets, strides[part.start : part.stop + 1].ravel())
+            pairs = (part.start + places // _STRIDE) << 32 | self.postings[entries]
+            pairs = np.sort(np.append(pairs, pairs - (1 << 32)))
+            pairs = pairs[runs.firsts(pairs)]
+            is_new, postings = runs.firsts(pairs // PASSAGE_WORDS), pairs & 0xFFFFFFFF
+            met = windows, passages = np.array([pairs[is_new] >> 32, postings[is_new] // PASSAGE_WORDS])
+            n_shared, rarity = (np.bincount(is_new.cumsum() - 1, by) for by in (None, self.rarity.take(postings)))
+            enough = (n_shared >= self.least_shared[passages]) & (rarity >= self.least_rarity[passages])
+            yield met[:, enough & (windows >= part.start) & (windows < part.stop)]
+
+
+def _run_hashes(words: np.ndarray, max_size: int) -> Iterator[np.ndarray]:
+    """For each size from 1 on, a hash of every run of so many words."""
+    keys = np.zeros(len(words) + 1, np.int64)
+    for n_before in range(max_size):
+        yield (keys := keys[:-1] * _RUN_MULTIPLIER + words[n_before:])
 
 
 def _common_lengths(passages: np.ndarray, stretches: np.ndarray) -> np.ndarray:

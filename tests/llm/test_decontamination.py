@@ -1,7 +1,7 @@
 """The latent space against an exact SVD, and leak detection against planted cases and a search of all pairs."""
 
 import random
-from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ import pytest
 
 from attrlens.llm import arrays, decontamination, latent_space, queries
 from attrlens.llm.columns import ids_and_texts
-from attrlens.llm.decontamination import LeakRules, drop_leaks, find_leaks, flag_leaks
+from attrlens.llm.decontamination import drop_leaks, find_leaks, flag_leaks
 from attrlens.llm.terms import word_hashes
 from tests.comparison import keyed, table_rows
 from tests.llm.corpus import VOCABULARY, bag, documents, odd_rows, prose
@@ -61,7 +61,8 @@ def test_the_space_holds_what_the_leading_singular_vectors_do(spark):
     texts = [" ".join(chance.choices(VOCABULARY[number % 6 * 12 :][:12], k=30)) for number in range(120)]
     frame = ids_and_texts(documents(spark, list(enumerate(texts))))
     passages = list(map(np.array, hashed(*texts)))
-    space = latent_space.fit_space(frame, latent_space.sample_passages(frame), passages, rank=6)
+    weights, sample = latent_space.inverse_frequencies(frame), latent_space.sample_passages(frame)
+    space = latent_space.fit_space(weights, sample, passages, rank=6)
 
     counts = np.array([np.bincount(space.numbers(passage), minlength=len(space.terms)) for passage in passages])
     idf = np.log(122 / ((counts > 0).sum(axis=0) + 1))
@@ -86,7 +87,7 @@ def test_copies_and_rewordings_are_found_and_near_misses_are_not(spark):
         11: " ".join(ITEMS[42].split()[18:38]),
     }
     rows = [(doc_id, within_prose(doc_id + 10, passage)) for doc_id, passage in planted.items()]
-    rows += [(10, f"{prose(3, 20_000)} {ITEMS[0]}"), *((100 + seed, prose(100 + seed, 300)) for seed in range(50))]
+    rows += [(10, f"{prose(3, 20_000) * 25} {ITEMS[0]}"), *((100 + seed, prose(100 + seed, 300)) for seed in range(50))]
     benchmark = benchmark_of(spark, [*enumerate(ITEMS), (900, question, answer), (901, long_item)])
     leaks = keyed(find_leaks(documents(spark, rows), benchmark, block_bytes=40_000), 2)
     assert set(leaks) == {(1, 3), (2, 4), (3, 30), (4, 900), (5, 901), (10, 0), (11, 42)}
@@ -99,21 +100,36 @@ def test_the_cosine_search_recalls_what_checking_all_pairs_finds(spark):
     def edited(item: str) -> str:
         return " ".join(chance.choice(VOCABULARY) if chance.random() < 0.25 else word for word in item.split())
 
-    docs = documents(spark, [(number, within_prose(number, edited(item))) for number, item in enumerate(ITEMS[:150])])
-    benchmark = benchmark_of(spark, list(enumerate(ITEMS)))
-    exhaustive = set(keyed(find_leaks(docs, benchmark, replace(LeakRules(), min_cosine=-2)), 2))
-    searched = set(keyed(find_leaks(docs, benchmark), 2))
-    assert len(exhaustive) > 100 and searched <= exhaustive and len(searched) >= 0.97 * len(exhaustive)
+    texts = [within_prose(number, edited(item)) for number, item in enumerate(ITEMS[:150])]
+    leaks = keyed(find_leaks(documents(spark, list(enumerate(texts))), benchmark_of(spark, list(enumerate(ITEMS)))), 2)
+    shares = {
+        (doc_id, item_id): plain_common_length(item, words) / len(item)
+        for (doc_id, words), (item_id, item) in product(enumerate(hashed(*texts)), enumerate(hashed(*ITEMS)))
+        if 2 * sum(word in words for word in item) >= len(item)
+    }
+    copied = {pair for pair, share in shares.items() if share >= 0.7}
+    assert len(copied) > 100 and leaks.keys() <= shares.keys() and len(leaks.keys() & copied) >= 0.97 * len(copied)
+
+
+def test_short_items_match_whole_and_blocks_share_the_passes(spark, monkeypatch):
+    items = ["Who wrote the novel Middlemarch? George Eliot", "capital of Peru", "Zanzibar", *ITEMS[:4]]
+    texts = [items[0], within_prose(1, "CAPITAL of\nPeru!"), "zanzibar", within_prose(3, ITEMS[0])]
+    texts += ["Who wrote the novel Middlemarch? George", "the capital of", "Peru of capital"]
+    docs, frame, passes = documents(spark, list(enumerate(texts))), type(spark.range(0)), []
+    apply = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, *task: passes.extend(rows.columns) or apply(rows, *task))
+    leaks = find_leaks(docs, benchmark_of(spark, list(enumerate(items))), block_bytes=200)
+    assert set(keyed(leaks, 2)) == {(number, number) for number in range(4)} and passes.count("text") == 3
 
 
 def test_odd_rows_on_both_sides(spark, odd_docs):
     item = prose(99, 40)
     benchmark = benchmark_of(spark, [(2, item), (1, item), (1, item), (3, None), (None, ""), (4, "one text")])
     leaks = find_leaks(odd_docs, benchmark.withColumn("doc_id", benchmark["text"]))
-    leaked = (500, 501, None)
-    expected = [(row[0], *((True, 2, 1) if row[0] in leaked else (False, 0, None))) for row in odd_rows()]
+    leaked = dict.fromkeys((500, 501, None), (True, 2, 1)) | {502: (True, 1, 4)}
+    expected = [(row[0], *leaked.get(row[0], (False, 0, None))) for row in odd_rows()]
     assert bag(flag_leaks(odd_docs, leaks).select("doc_id", "contaminated", "n_items", "item_id")) == bag(expected)
-    assert bag(drop_leaks(odd_docs, leaks)) == bag(odd_docs.where("doc_id NOT IN (500, 501)"))
+    assert bag(drop_leaks(odd_docs, leaks)) == bag(odd_docs.where("doc_id NOT IN (500, 501, 502)"))
 
 
 @pytest.mark.parametrize(("docs", "items"), [("no_docs", ITEMS[:2]), ("odd_docs", [])])
