@@ -1,17 +1,22 @@
-"""Finding personal data and secrets in text: patterns with check digits, and names by word lists and titles."""
+"""Finding personal data and secrets in text: patterns with check digits, and the names of persons."""
 
 import ipaddress
 from collections.abc import Callable, Iterator, Mapping
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from attrlens.llm.person_names import CLOSING_TITLES, FAMILY, FEMALE, MALE, STOCKS, TITLES, NameStock, script_of
+from attrlens.llm.name_finder import CAPITALISED, HINT, NAME_WORD, NameFinder
+from attrlens.llm.name_register import Sieve, keys_of
+from attrlens.llm.person_names import CLOSING_TITLES, FAMILY, STOCKS, NameStock
 
 EMAIL, SECRET, IBAN, CARD, IPV4, IPV6, SSN, PHONE = "email", "secret", "iban", "card", "ipv4", "ipv6", "ssn", "phone"
 MAC, STREET = "mac", "street_address"
+# A capitalised word that is a name if the corpus's register says so.
+POSSIBLE_NAME = "possible_name"
 # Kinds whose separators belong to a mention's layout, not to the entity.
 GROUPED_KINDS = (IBAN, CARD, SSN, PHONE, MAC)
 # Words for a street in English, French, Spanish and German, and those that join them to its name.
@@ -70,8 +75,7 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _SECRET_WORDS = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
 # How access keys of well-known services and JSON web tokens start.
 _KEY_PREFIXES = r"(?:gh[pousr]_|xox[abps]-|[sr]k_live_|sk-|AIza|eyJ|Bearer )"
-_NAME_WORD = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|['’]\p{Lu})?[\p{Ll}\p{M}]++(?:-\p{Lu}[\p{Ll}\p{M}]++)?"
-_STREET_NAME = rf"(?: (?:{_JOINING_WORDS})){{0,2}}(?: {_NAME_WORD}){{1,3}}"
+_STREET_NAME = rf"(?: (?:{_JOINING_WORDS})){{0,2}}(?: {NAME_WORD}){{1,3}}"
 # Beside a street's name, a number from 1900 to 2099 is far more often a year.
 _HOUSE_NUMBER = r"(?!(?:19|20)[0-9]{2}\b)[1-9][0-9]{0,4}[A-Da-d]?"
 # Where mentions overlap, the earlier rule wins.
@@ -116,7 +120,7 @@ _RULES = (
     _Rule(
         STREET,
         rf" (?:{_ENGLISH_STREET}|{_FRENCH_STREET})\b|(?:{_SPANISH_STREET}|{_GERMAN_STREET}) ",
-        rf"\b(?:{_HOUSE_NUMBER}(?: [NESW]\.?)?(?: {_NAME_WORD}){{1,3}} (?:{_ENGLISH_STREET})"
+        rf"\b(?:{_HOUSE_NUMBER}(?: [NESW]\.?)?(?: {NAME_WORD}){{1,3}} (?:{_ENGLISH_STREET})"
         rf"|{_HOUSE_NUMBER},? (?:{_FRENCH_STREET}){_STREET_NAME}"
         rf"|(?:{_SPANISH_STREET}){_STREET_NAME},? {_HOUSE_NUMBER}"
         rf"|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_GERMAN_STREET}) {_HOUSE_NUMBER})\b",
@@ -125,57 +129,49 @@ _RULES = (
 
 
 class Detector:
-    """A person is a known given name before a capitalised word, or capitalised words with a title.
+    """Each part of a person's name is an entity of its own.
 
-    Each part of the name is an entity of its own, and is then found wherever else it stands in that text.
+    The parts of a name that is certain are found wherever they stand in that text. With a sieve of the names that a
+    corpus holds, the capitalised words that pass it are mentions too.
     """
 
     def __init__(self, stocks: Mapping[str, NameStock] = STOCKS):
-        self.stocks = stocks
-        cased = [stock for script, stock in stocks.items() if script != "CJK"]
-        self.given = {name: kind for stock in cased for kind in (FEMALE, MALE) for name in stock.names[kind].split()}
-        given_names, titles = [name.title() for name in self.given], "|".join(TITLES)
-        self.name_hint = rf"(?:{'|'.join([*given_names, titles])})\.? \p{{Lu}}|{'|'.join(CLOSING_TITLES)}"
-
-        more = rf" (?:\p{{Lu}}\. )?(?P<part>{_NAME_WORD})"
-        titled = rf"\b(?:(?P<title>{titles})\.? ){{1,3}}(?P<part>{_NAME_WORD})(?:{more}){{0,2}}\b"
-        untitled = rf"\b(?P<part>\L<given>)(?: (?P<part>\L<given>)\b)?{more}\b"
-        self.person = regex.compile(f"{titled}|{untitled}", given=given_names)
+        self.finder = NameFinder(stocks)
+        # The sieve knows a family name without its feminine ending.
+        feminine = [ending + stock.feminine for stock in stocks.values() for ending in stock.inflected]
+        self.feminine_hint = f"(?i){'|'.join(feminine)}" if feminine else r"\z."
         families = stocks["CJK"].names[FAMILY].split() if "CJK" in stocks else []
         chinese = rf"(\L<families>)(\p{{Han}}{{0,2}})({'|'.join(CLOSING_TITLES)})"
         self.chinese_person = regex.compile(chinese, families=families) if families else None
 
-    def mentions(self, texts: pa.Array) -> dict[int, list[Mention]]:
+    def mentions(self, texts: pa.Array, sieve: Sieve | None = None) -> dict[int, list[Mention]]:
         """For each row that has any, its mentions in order and without overlaps."""
         found: dict[int, list[Mention]] = {}
         for rule in _RULES:
             for row, text in _matching(texts, rule.hint):
                 for mention in _valid_matches(rule, text):
                     found.setdefault(row, []).append(mention)
-        for row, text in _matching(texts, self.name_hint):
-            for mention in (*self._cased_names(text), *self._chinese_names(text)):
+        hinted = set(_rows_with(texts, "|".join([HINT, *CLOSING_TITLES])))
+        sifted = {*sieve.texts_with_any(texts), *_rows_with(texts, self.feminine_hint)} if sieve else set()
+        for row in hinted | sifted:
+            text = texts[row].as_py()
+            persons, chinese = (self.finder.persons(text), self._chinese_names(text)) if row in hinted else ((), ())
+            kinds = {name: kind for person in persons if person.certain for name, kind in person.parts.items()}
+            for mention in (*self._cased_names(text, kinds, sieve if row in sifted else None), *chinese):
                 found.setdefault(row, []).append(mention)
         return {row: _without_overlaps(found[row]) for row in sorted(found)}
 
-    def _cased_names(self, text: str) -> Iterator[Mention]:
-        kinds = {}
-        for match in self.person.finditer(text):
-            *given, family = (part.lower() for part in match.captures("part"))
-            by_title = next(filter(None, map(TITLES.get, match.captures("title"))), FAMILY)
-            kinds |= {name: self.given.get(name, by_title) for name in given}
-            kinds.setdefault(self._family_stem(family), FAMILY)
-        for word in regex.finditer(rf"\b(?:{_NAME_WORD}|\p{{Lu}}{{2,}}+)\b", text) if kinds else ():
+    def _cased_names(self, text: str, kinds: dict[str, str], sieve: Sieve | None) -> Iterator[Mention]:
+        if sieve:
+            words = set(map(str.lower, CAPITALISED.findall(text)))
+            words = list(words.union(map(self.finder.stem, words)))
+            kinds = dict.fromkeys(compress(words, sieve.passes(keys_of(words))), POSSIBLE_NAME) | kinds
+        for word in CAPITALISED.finditer(text) if kinds else ():
             name = word[0].lower()
-            stem = name if name in kinds else self._family_stem(name)
+            stem = name if name in kinds else self.finder.stem(name)
             if stem in kinds:
                 yield Mention(word.start(), word.end() - (len(name) - len(stem)), kinds[stem], stem)
 
-    def _family_stem(self, name: str) -> str:
-        """The name without a feminine ending, which so stays in the text and fits the surrogate too."""
-        stock = self.stocks.get(script_of(name))
-        stem = name.removesuffix(stock.feminine) if stock else name
-        return stem if stock and stem.endswith(stock.inflected) else name
-
     def _chinese_names(self, text: str) -> Iterator[Mention]:
         """A family name alone is also a common word, so it counts only before a given name or a title."""
         for family, given, title in dict.fromkeys(self.chinese_person.findall(text)) if self.chinese_person else ():
@@ -186,9 +182,12 @@ class Detector:
                     yield Mention(middle, match.end(), CLOSING_TITLES[title], given)
 
 
+def _rows_with(texts: pa.Array, hint: str) -> list[int]:
+    return pc.indices_nonzero(pc.match_substring_regex(texts, hint)).to_pylist()
+
+
 def _matching(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, hint))
-    return ((row, texts[row].as_py()) for row in rows.to_pylist())
+    return ((row, texts[row].as_py()) for row in _rows_with(texts, hint))
 
 
 def _valid_matches(rule: _Rule, text: str) -> Iterator[Mention]:

@@ -14,10 +14,10 @@ from attrlens.llm.person_names import FAMILY, NAME_KINDS, NameStock, script_of
 
 # The first draws of a name take a listed one. Later draws coin one, of which there are any number.
 _LISTED_NAME_DRAWS = 1
-# A format that this many draws found taken is too crowded to hold all entities, and grows by a digit per draw.
-SAME_SIZE_DRAWS = 8
-# Before that, an IPv4 address has this many more draws among all addresses, so that it stays a valid one.
-_ANY_ADDRESS_DRAWS = 24
+# A format that this many draws found taken is as good as full. Only then does it grow, by a digit for as many more.
+SAME_SIZE_DRAWS = 256
+# Before that, an IPv4 address has this many times the draws among all addresses, so that it stays a valid one.
+_ANY_ADDRESS_DRAWS = 3
 # A street address falls into words that stay, the house number, and the words of the street's own name.
 _STREET_PART = regex.compile(
     rf"{entities.STREET_WORDS}|(?P<number>[0-9]+)[a-d]?|(?P<name>(?:(?!{entities.STREET_WORDS})[\p{{L}}\p{{M}}]){{2,}})"
@@ -34,19 +34,20 @@ def draw(key: bytes, kind: str, value: str, attempt: int, stocks: Mapping[str, N
         number = hashlib.blake2b(next(counter).to_bytes(8), key=seed, digest_size=8).digest()
         return options[int.from_bytes(number) % len(options)]
 
-    more = "0" * max(attempt + 1 - SAME_SIZE_DRAWS, 0)
+    more = "0" * (attempt // SAME_SIZE_DRAWS)
 
     def name_like(word: str, name_kind: str) -> str:
         if not (stock := stocks.get(script_of(word))):
             return _reshaped(word + more, pick)
         if attempt < _LISTED_NAME_DRAWS:
             return pick(stock.names[name_kind].split())
-        syllables = (pick(stock.syllables.split()) for _ in range(2 + (attempt - _LISTED_NAME_DRAWS)))
+        syllables = (pick(stock.syllables.split()) for _ in range(1 + attempt.bit_length() + len(more)))
         return "".join(syllables) + pick(stock.endings[name_kind].split())
 
     def street_part(part: regex.Match) -> str:
         if part["number"]:
-            return pick(string.digits[1:]) + _reshaped(part["number"][1:], pick) + part[0][len(part["number"]) :]
+            number = pick(string.digits[1:]) + _reshaped(part["number"][1:] + more, pick)
+            return number + part[0][len(part["number"]) :]
         return name_like(part[0], FAMILY) if part["name"] else part[0]
 
     if kind in NAME_KINDS:

@@ -4,8 +4,9 @@ import unicodedata
 from collections.abc import Mapping
 from typing import NamedTuple
 
-FEMALE, MALE, FAMILY = "female_name", "male_name", "family_name"
-NAME_KINDS = (FEMALE, MALE, FAMILY)
+# A given name whose gender nothing tells is replaced by one that doesn't tell it either.
+FEMALE, MALE, GIVEN, FAMILY = "female_name", "male_name", "given_name", "family_name"
+NAME_KINDS = (FEMALE, MALE, GIVEN, FAMILY)
 
 
 class NameStock(NamedTuple):
@@ -29,19 +30,21 @@ STOCKS = {
             "julia laura linda lucia maria marie mary monika olivia patricia priya sarah sofia sophie susan ursula",
             MALE: "ahmed andrew antonio carlos daniel david george hans jacques james javier john josé joseph juan "
             "klaus luis michael miguel paul pedro peter pierre richard robert stefan thomas william wolfgang",
+            GIVEN: "alex andrea camille charlie dominique jamie jordan kim luca morgan robin sam sascha",
             FAMILY: "becker bernard brown davis dubois fernández fischer garcía johnson jones lópez martin miller "
             "moreau müller rossi schmidt smith taylor weber wilson",
         },
-        {FEMALE: "na ra lia ssa", MALE: "no rio mund rik", FAMILY: "son man rez lli ton"},
+        {FEMALE: "na ra lia ssa", MALE: "no rio mund rik", GIVEN: "ni ley ren", FAMILY: "son man rez lli ton"},
         "ba da fe ga ka le lo ma mi no pa ri sa to va ze",
     ),
     "CYRILLIC": NameStock(
         {
             FEMALE: "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия",
             MALE: "александр алексей андрей владимир дмитрий иван михаил николай павел сергей",
+            GIVEN: "валя женя саша слава",
             FAMILY: "волков иванов козлов кузнецов лебедев морозов петров попов смирнов соколов",
         },
-        {FEMALE: "на ра лия", MALE: "мир слав дор", FAMILY: "нов лев кин"},
+        {FEMALE: "на ра лия", MALE: "мир слав дор", GIVEN: "ня ша", FAMILY: "нов лев кин"},
         "ба ве да зо ка ле ма ми но ра са то",
         inflected=("ов", "ев", "ёв", "ин"),
         feminine="а",
@@ -50,14 +53,20 @@ STOCKS = {
         {
             FEMALE: "αγγελική βασιλική γεωργία ελένη κατερίνα μαρία σοφία",
             MALE: "γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης χρήστος",
+            GIVEN: "άλεξ κρις",
             FAMILY: "αντωνίου βασιλείου γεωργίου δημητρίου ιωάννου νικολάου οικονόμου",
         },
-        {FEMALE: "νία ρίνα", MALE: "νός ρής", FAMILY: "νίου ρίου"},
+        {FEMALE: "νία ρίνα", MALE: "νός ρής", GIVEN: "νι ρι", FAMILY: "νίου ρίου"},
         "βα δη κα λε μα νι πα ρο τα φι",
     ),
     "CJK": NameStock(
-        {FEMALE: "芳 娜 静 丽 秀英 婷", MALE: "伟 强 军 勇 磊 建国", FAMILY: "王 李 张 刘 陈 杨 黄 赵 吴 周"},
-        {FEMALE: "芳 娟 玲 梅", MALE: "刚 峰 涛 斌", FAMILY: "阳 马 方 官"},
+        {
+            FEMALE: "芳 娜 静 丽 秀英 婷",
+            MALE: "伟 强 军 勇 磊 建国",
+            GIVEN: "宁 晨 平 华",
+            FAMILY: "王 李 张 刘 陈 杨 黄 赵 吴 周",
+        },
+        {FEMALE: "芳 娟 玲 梅", MALE: "刚 峰 涛 斌", GIVEN: "宁 晨 平", FAMILY: "阳 马 方 官"},
         "安 春 德 海 嘉 金 明 文 小 志",
     ),
 }
@@ -70,6 +79,27 @@ TITLES = {
 # Titles after a Chinese name.
 CLOSING_TITLES = {"女士": FEMALE, "小姐": FEMALE, "先生": MALE}
 
+# Words that join the parts of a name, and stay in the text.
+PARTICLES = "al bin da das de del della den der di dos du el ibn la le ten ter van von zu"
+# Words that are often capitalised beside a name without being part of it: function words and greetings in English,
+# German, French and Spanish, offices, days and months.
+ORDINARY_WORDS = (
+    "about after also an and are as ask at because before but by call cc contact dear did for from he hello her hi his "
+    "how however if in is it its later meanwhile my no not now of on or our per please regards she since so thank "
+    "thanks that the their then there these they this to today was we what when where which while who why with yes "
+    "yesterday you your aber als am auch bei danke dem die ein eine er es für hallo ich im liebe lieber mit nach sie "
+    "und wir avec bonjour ce cher chère dans elle en et il je les mais merci nous par pour selon un une con gracias "
+    "hola las los para pero por según una ceo director judge minister president professor senator monday tuesday "
+    "wednesday thursday friday saturday sunday january february july september october november december"
+)
+# Words that make a run of capitalised words the name of a thing or a place.
+THING_WORDS = (
+    "act agency airport association avenida avenue bank blvd boulevard calle center centre church city college "
+    "committee commons company corp corporation council county court department foundation gmbh group hospital hotel "
+    "inc institute island kingdom licence license llc ltd ministry museum paseo policy republic river road school "
+    "service services society software states station street system union university version"
+)
+
 
 def script_of(word: str) -> str:
     return unicodedata.name(word[0], "LATIN").split()[0]

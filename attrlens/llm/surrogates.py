@@ -1,7 +1,6 @@
 """Replacing personal data by made-up values, so that texts stay natural and still tell who is who."""
 
 from collections.abc import Mapping
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,14 +9,16 @@ from pyspark.sql import functions as F
 from attrlens.functions.records import computed_once
 from attrlens.llm import lookalikes
 from attrlens.llm.columns import whole_text
-from attrlens.llm.entities import Detector
+from attrlens.llm.entities import POSSIBLE_NAME, Detector
 from attrlens.llm.joins import lookup
-from attrlens.llm.person_names import STOCKS, NameStock
+from attrlens.llm.name_register import Sieve, learn_names
+from attrlens.llm.person_names import NAME_KINDS, STOCKS, NameStock
 from attrlens.operators.selection import prefiltered
 from attrlens.session import no_rows, staged
 
 SPANS = "array<struct<start int, end int, kind string>>"
 _SPAN_FIELDS = {"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}
+_DRAWS_GROWTH = 4
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, stocks: Mapping[str, NameStock] = STOCKS) -> DataFrame:
@@ -27,23 +28,29 @@ def replace_personal_data(docs: DataFrame, key: bytes, stocks: Mapping[str, Name
     secrets. A surrogate keeps the kind, script, gender, layout and check digits of what it replaces. Throughout the
     corpus, one entity has one surrogate however it is written, no two have the same, and none is itself a value found.
 
+    Names and their genders are first learnt from the whole corpus, so one that any text shows is replaced in all.
+
     Only documents with mentions are shuffled. They are first stored, as they came, in the shared folder, which
     must be as well protected as the input. All other rows pass unchanged, null and empty texts among them. Texts
-    of any length are searched whole. Repeated rows stay repeated, and no column but `text` is looked at.
+    of any length are searched whole. Repeated rows stay repeated, and an empty table stays empty. No column but `text`
+    is looked at, whatever its name.
     """
     if not key:
         raise ValueError("The key must not be empty")
     detector = Detector(stocks)
+    register = learn_names(docs.select(whole_text().alias("text")), detector.finder)
+    common = register.where("everywhere")
+    bits = None if common.isEmpty() else docs.sparkSession.sparkContext.broadcast(Sieve.of(common).bits)
 
     @F.arrow_udf("array<struct<start int, end int, kind string, value string>>")
     def find_mentions(texts: pa.Array) -> pa.Array:
-        found = detector.mentions(texts)
+        found = detector.mentions(texts, bits and Sieve(bits.value))
         rows = [found.get(row, []) for row in range(len(texts))]
         return pa.array(rows, pa.list_(pa.struct(_SPAN_FIELDS | {"value": pa.string()})))
 
     @F.arrow_udf(f"struct<text string, spans {SPANS}>")
     def rewrite(texts: pa.Array, edits: pa.Array) -> pa.Array:
-        rewritten = [_rewritten(text.as_py(), own.as_py()) for text, own in zip(texts, edits)]
+        rewritten = [_rewritten(text.as_py(), own.as_py() or []) for text, own in zip(texts, edits)]
         return pa.array(rewritten, pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct(_SPAN_FIELDS))}))
 
     searched = docs.select(F.struct("*").alias("row"), computed_once(find_mentions(whole_text())).alias("mentions"))
@@ -52,21 +59,23 @@ def replace_personal_data(docs: DataFrame, key: bytes, stocks: Mapping[str, Name
     personal = staged(searched.where(F.size("mentions") > 0).withColumn("number", F.monotonically_increasing_id()))
 
     mentions = personal.select("number", F.inline("mentions")).withColumn("entity", F.struct("kind", "value"))
-    surrogates = assign_surrogates(mentions.select("kind", "value"), key, stocks)
-    by_entity = surrogates.select(F.struct("kind", "value").alias("entity"), "surrogate")
+    entities = staged(_identified(mentions.select("kind", "value").distinct(), register))
+    by_entity = entities.join(assign_surrogates(entities, key, stocks), ["kind", "value"]).drop("value")
     in_order = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("edits")
-    edits = lookup(mentions.drop("value"), by_entity, "entity", salt_by="number").groupBy("number").agg(in_order)
+    edits = lookup(mentions.drop("kind", "value"), by_entity, "entity", salt_by="number").dropna()
 
-    done = personal.drop("mentions").join(edits, "number").withColumn("new", rewrite(whole_text("row.text"), "edits"))
+    done = personal.drop("mentions").join(edits.groupBy("number").agg(in_order), "number", "left")
+    done = done.withColumn("new", rewrite(whole_text("row.text"), "edits"))
     return clean.union(done.select(F.col("row").withField("text", F.col("new.text")), "new.spans"))
 
 
 def assign_surrogates(found: DataFrame, key: bytes, stocks: Mapping[str, NameStock] = STOCKS) -> DataFrame:
     """`kind`, `value` and `surrogate` for each distinct entity.
 
-    Every entity draws a candidate from the key. It gets it unless that is a real value, or another entity has it
-    or sorts first among those that drew it. The others draw again. So the result doesn't depend on partitioning,
-    and an entity's surrogate differs between corpora under one key only where there was a collision.
+    Every entity claims the first of its keyed draws that is no real value and that no other entity has. Of several
+    that claim one, the first in order gets it. The others go on, with more draws each time. So the result doesn't
+    depend on partitioning, and differs between corpora under one key only where there was a collision. A format that
+    is full gets longer values, so all entities are served in the end.
     """
     pending = staged(found.select("kind", "value").distinct())
     real = pending.select(F.col("value").alias("surrogate"))
@@ -77,15 +86,27 @@ def assign_surrogates(found: DataFrame, key: bytes, stocks: Mapping[str, NameSto
         rows = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
         return pa.array([lookalikes.draw(key, *row, stocks) for row in rows], pa.string())
 
-    for attempt in count():
-        if pending.isEmpty():
-            return assigned
-        drawn = staged(pending.withColumn("surrogate", draw("kind", "value", F.lit(attempt))))
+    attempts = range(1)
+    while not pending.isEmpty():
+        tries = pending.withColumn("attempt", F.expr(f"explode(sequence({attempts[0]}, {attempts[-1]}))"))
+        drawn = staged(tries.withColumn("surrogate", draw("kind", "value", "attempt")))
         taken = prefiltered(real.union(assigned.select("surrogate")), drawn.select("surrogate"))
-        claims = drawn.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("first"))
-        granted = staged(claims.join(taken, "surrogate", "left_anti").select("first.*", "surrogate"))
+        free = drawn.join(taken, "surrogate", "left_anti").groupBy("kind", "value")
+        claims = free.agg(F.min_by("surrogate", "attempt").alias("surrogate")).groupBy("surrogate")
+        granted = staged(claims.agg(F.min(F.struct("kind", "value")).alias("first")).select("first.*", "surrogate"))
         assigned = assigned.union(granted)
-        pending = drawn.join(granted, ["kind", "value"], "left_anti").drop("surrogate")
+        pending = drawn.where(F.col("attempt") == attempts[0]).join(granted, ["kind", "value"], "left_anti")
+        n_draws = min(_DRAWS_GROWTH * len(attempts), lookalikes.SAME_SIZE_DRAWS)
+        attempts = range(attempts.stop, attempts.stop + n_draws)
+    return assigned
+
+
+def _identified(found: DataFrame, register: DataFrame) -> DataFrame:
+    """For each `entity` as a text shows it, its `value` and its `kind` throughout the corpus, unless it is none."""
+    known = register.selectExpr("value", "kind AS registered", "everywhere")
+    found = found.select(F.struct("kind", "value").alias("entity"), "kind", "value").join(known, "value", "left")
+    kind = F.coalesce(F.when(F.col("kind").isin(*NAME_KINDS, POSSIBLE_NAME), F.col("registered")), "kind")
+    return found.where(f"kind != '{POSSIBLE_NAME}' OR everywhere").select("entity", kind.alias("kind"), "value")
 
 
 def _rewritten(text: str, edits: list[dict]) -> tuple[str, list[tuple[int, int, str]]]:
