@@ -96,7 +96,7 @@ def with_scores(docs: DataFrame, model: QualityModel, threshold: float = THRESHO
     """The rows with `score`, from 0 to 1, and `predicted`, 1 from the threshold on; one pass, no shuffle.
 
     The score depends on the whole text and nothing else, so repeated rows score alike. A null text scores as an
-    empty one. Columns of these two names are replaced.
+    empty one. Columns of these two names are replaced, and an empty table gives no rows.
     """
     scored = docs.withColumn("score", model.score(whole_text()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

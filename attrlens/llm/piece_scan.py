@@ -52,7 +52,7 @@ def encode(
     `round_trip` tells whether all ids of a text, decoded together, give that text again.
 
     Every input row gives one row, repeated rows and null ids included. A null or empty text has no ids. Other
-    columns are ignored, and so are kept ones named like the three added.
+    columns are ignored, and so are kept ones named like the three added. An empty table gives no rows.
     """
     lattice = _Lattice(model)
     if chunk_chars < 2 * lattice.reach:

@@ -34,8 +34,8 @@ def write_shuffled_shards(
     rows and these arguments only, so a retried task or another cluster writes the same shards.
 
     All columns are kept, with `shard` and `slot` (from 0, without gaps) added in place of any of these names.
-    Null texts stay null. Repeated rows and null keys each get their own slot; rows with one key share a bucket,
-    which spills to disk if it must. An empty table writes no shard. The folder must not exist yet.
+    Null texts stay null, and long ones whole. Repeated rows and null keys each get their own slot; rows with one key
+    share a bucket, which spills to disk if it must. An empty table writes no shard. The folder must not exist yet.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

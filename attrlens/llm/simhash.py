@@ -79,7 +79,7 @@ def near_duplicate_groups(
 
     Every input row gives one row, repeated rows included. Null, empty and blank texts have fingerprint zero and
     link like any other. A null id links too, but names a component only if it has no other. Texts of any length
-    are read whole, once, and other columns are ignored.
+    are read whole, once, and other columns are ignored. An empty table gives no rows.
     """
     prints = staged(fingerprints(docs, shingle_words))
     distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

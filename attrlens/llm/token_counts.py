@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     others are merged. Counts equal the SentencePiece library's, without begin and end tokens.
 
     Every input row gives one row, repeated rows and null ids included. A null or empty text has no bytes and no
-    tokens, a text of any length is counted whole, and other columns are ignored.
+    tokens, a text of any length is counted whole, and other columns are ignored. An empty table gives no rows.
     """
     proven = pa.array(whole_tokens(model), pa.large_string())
 

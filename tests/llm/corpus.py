@@ -3,9 +3,6 @@
 import random
 from itertools import accumulate, product
 
-import duckdb
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,11 +75,3 @@ def documents(spark: SparkSession, rows: list[tuple], clashing: bool = False) ->
 def bag(rows) -> list[tuple]:
     """Rows in a fixed order, for comparing results that may hold nulls and repeats."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
-
-
-def corpus_sql(tables_dir: str, sql: str) -> pa.Table:
-    """What DuckDB gives for a statement over the documents and their labels."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "labels"):
-            connection.register(name, pq.read_table(f"{tables_dir}/{name}.parquet"))
-        return connection.sql(sql).to_arrow_table()

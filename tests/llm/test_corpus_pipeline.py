@@ -1,8 +1,13 @@
 """The stages together, on a corpus with planted cases. Its personal data is made up for the tests."""
 
+from itertools import compress
+
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from attrlens.llm import queries, simhash
+from attrlens.llm.surface_features import surface_features
 from attrlens.llm.tables import read_table
 from attrlens.session import staged
 from tests.llm.corpus import documents, junk, prose
@@ -36,9 +41,21 @@ def test_every_stages_decision_reaches_the_tokens(spark, tables_dir, piece_libra
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_rows_and_no_rows(spark, tables_dir, odd_docs, no_docs, name, stage):
-    result = staged(stage(spark, odd_docs, tables_dir))
-    assert 0 < result.count() <= odd_docs.count()
+def test_each_stage_takes_odd_rows_and_no_rows(spark, tables_dir, odd_docs, no_docs, piece_library, name, stage):
+    docs = odd_docs.union(documents(spark, [(600, prose(6, 500_000)), (601, ITEM)], clashing=True))
+    result, rows = staged(stage(spark, docs, tables_dir)), docs.collect()
+    if name == "sentencepiece_encoding":
+        expected = ((row.doc_id, piece_library.encode(row.text or "")) for row in rows)
+        assert bag(result.select("doc_id", "ids")) == bag(expected)
+    elif name == "simhash_near_dedup":
+        groups = simhash.near_duplicate_groups(docs).where("doc_id <=> component_id").select("component_id").distinct()
+        assert set(bag(result)) <= set(bag(rows)) and set(bag(result.select("doc_id"))) == set(bag(groups))
+        assert bag(result.where("doc_id IN (-20, -13, 500, 501, 600)").select("doc_id")) == [(-20,), (500,), (600,)]
+    elif name == "quality_classifier":
+        features = surface_features(pa.array([row.text or "" for row in rows]))
+        assert bag(result) == bag(compress(rows, queries.quality_model(spark, tables_dir).probability(features) >= 0.3))
+    else:
+        assert bag(result) == bag(row for row in rows if name == "pii_surrogates" or row.text != ITEM)
     assert (result.dtypes == odd_docs.dtypes) == (name != corpus_pipeline.STAGES[-1][0])
     assert stage(spark, no_docs, tables_dir).isEmpty()
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrlens.llm import divergence, queries
-from tests.comparison import assert_same_rows
-from tests.llm.corpus import bag, corpus_sql, documents, odd_rows, prose
+from tests.comparison import assert_same_rows, run_sql
+from tests.llm.corpus import bag, documents, odd_rows, prose
 
 
 def plain_audit(rows: list[tuple], top_terms: int = 200) -> list[tuple]:
@@ -77,5 +77,5 @@ def test_an_empty_table_gives_no_rows(no_docs):
 
 
 def test_the_query_equals_its_sql(spark, medium_tables):
-    expected = corpus_sql(medium_tables, queries.SOURCE_DIVERGENCES_SQL)
+    expected = run_sql(medium_tables, queries.SOURCE_DIVERGENCES_SQL, ["documents"])
     assert_same_rows(queries.source_divergences(spark, medium_tables), expected)

@@ -4,11 +4,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import xxhash
 
 from attrlens.llm import queries
 from attrlens.llm.shuffling import fisher_yates, write_shuffled_shards
 from tests.comparison import keyed, table_rows
-from tests.llm.corpus import bag
+from tests.llm.corpus import bag, documents
 
 
 def assert_even_and_gapless(rows: list, n_shards: int) -> None:
@@ -37,6 +38,22 @@ def test_the_order_is_random_and_depends_on_the_seed_only(spark, tmp_path):
         assert abs(np.corrcoef(first, other)[0, 1]) < 0.1
 
 
+def test_the_order_is_that_of_a_plain_scatter_and_shuffle(spark, tmp_path):
+    texts = ["long text " * 400_000, *map(str, range(1, 300))]
+    buckets, expected = [[] for _ in range(5)], []
+    for doc_id in range(300):
+        seeded = xxhash.xxh64_intdigest((7).to_bytes(8, "little"), 42)
+        draw = int.from_bytes(xxhash.xxh64_digest(doc_id.to_bytes(8, "little"), seeded), signed=True)
+        buckets[draw % 5].append((draw, doc_id))
+    for number, bucket in enumerate(map(sorted, buckets)):
+        places = list(range(len(bucket)))
+        for last, draw in reversed(list(enumerate(np.random.PCG64([7, number]).random_raw(len(bucket)).tolist()))):
+            places[last], places[draw % (last + 1)] = places[draw % (last + 1)], places[last]
+        expected += [texts[doc_id] for _, (_, doc_id) in sorted(zip(places, bucket))]
+    shards = write_shuffled_shards(documents(spark, list(enumerate(texts))), f"{tmp_path}/s", 4, 7, bucket_bytes=10**6)
+    assert [row.text for row in shards.orderBy("shard", "slot").collect()] == expected
+
+
 def test_every_permutation_is_equally_likely():
     counts = Counter(tuple(fisher_yates(4, 0, bucket)) for bucket in range(12_000))
     assert len(counts) == 24 and all(420 < count < 580 for count in counts.values())

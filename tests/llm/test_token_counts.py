@@ -7,7 +7,12 @@ from hypothesis import strategies as st
 from attrlens.llm import queries
 from attrlens.llm.token_counts import count_tokens, whole_tokens
 from tests.comparison import keyed, table_rows
-from tests.llm.corpus import bag, documents, odd_rows
+from tests.llm.corpus import bag, documents, odd_rows, prose
+
+
+def test_a_text_of_megabytes_is_counted_whole(spark, piece_model, piece_library):
+    text = prose(1, 20_000) * 30
+    assert count_tokens(documents(spark, [(1, text)]), piece_model).first().n_tokens == len(piece_library.encode(text))
 
 
 def test_counts_of_odd_rows_equal_the_librarys(odd_docs, piece_model, piece_library):
