@@ -123,11 +123,9 @@ class PictureStore(Table):
         n_buckets = bucket_count(n_pictures)
         least = min(MIN_PICTURES_PER_FILE * n_buckets, MIN_SHARE * n_pictures)
         is_large = folder.isin([batch for batch, size in sizes.items() if batch and size >= least])
-        # A plain constant would be folded out of the sort below, and the writer would then sort without the names.
-        recorded = F.hash("image_name") * 0 + n_buckets
-        places = {"n_buckets": recorded, "batch": F.when(is_large, folder).otherwise(_SHARED_FOLDER)}
+        places = {"n_buckets": F.lit(n_buckets), "batch": F.when(is_large, folder).otherwise(_SHARED_FOLDER)}
         if n_buckets == 1:
-            placed = rows.coalesce(_WRITERS_PER_BUCKET).withColumns(places).sortWithinPartitions(*places, "image_name")
+            placed = rows.coalesce(_WRITERS_PER_BUCKET).withColumns(places).sortWithinPartitions("batch", "image_name")
         else:
             placed = rows.repartition(n_buckets, "image_name").withColumns(places)
         return buckets.writer(placed, "image_name", n_buckets).partitionBy(*places)
