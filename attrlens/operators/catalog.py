@@ -76,7 +76,7 @@ def revisions(stored: DataFrame, withdrawn: DataFrame, candidates: DataFrame) ->
     row = F.struct(*_PREDICTION)
     offers = _named(candidates).select("image_name", row.alias("offered"), F.lit(False).alias("withdrawn"))
     touched = offers.unionByName(withdrawn.selectExpr("image_name", "true AS withdrawn"), allowMissingColumns=True)
-    known = prefiltered(stored, touched.select("image_name")).select("image_name", row.alias("before"))
+    known = stored.select("image_name", row.alias("before"))
     newest = touched.groupBy("image_name").agg(*(F.max(name).alias(name) for name in ("offered", "withdrawn")))
     winner = F.expr("if(withdrawn, offered, greatest(offered, before))")
     outcome = F.when(F.isnull("row"), "removed").when(F.isnull("before"), "inserted").otherwise("updated")

@@ -7,6 +7,7 @@ a side's size, the other is being shuffled already.
 `keys` is a frame with one column, named like the column of `rows` that it selects by.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,6 +52,17 @@ def with_keys(rows: DataFrame, keys: DataFrame, at_most: Size | None = None) ->
     return joined(rows, keys, *keys.columns, "left_semi", at_most)
 
 
+def picker(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`with_keys` within the keys' span, for any number of frames. The keys are computed and measured once."""
+    keys, bloom = _prepared(keys, *keys.columns, None)
+
+    def pick(rows: DataFrame) -> DataFrame:
+        nearby = in_span(rows, keys)
+        return (bloom.passed(nearby) if bloom else nearby).join(keys, keys.columns, "left_semi").select(rows.columns)
+
+    return pick
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `with_keys` leaves out. Those that a Bloom filter rejects go round the join, in a second scan."""
     keys, bloom = _prepared(keys, *keys.columns, None)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from attrlens.functions import names
 from attrlens.operators import catalog, prediction_files, search
 from attrlens.operators.partitioning import widen
-from attrlens.operators.selection import in_groups, in_span, with_keys
+from attrlens.operators.selection import in_groups, in_span
 from attrlens.session import LARGE_ROWS, checkpointed, side_by_side, staged
 from attrlens.sources import exports, folders
 from attrlens.sources.workspace import Workspace
@@ -64,7 +64,7 @@ def replace_files(workspace: Workspace, files: DataFrame, tag: str | None = None
 
     An image whose row came from such a copy falls back to its next-newest line in any file, or leaves the catalog. A
     file that can't be loaded, or is gone, has no lines. So the catalog is the one that a refresh would build. The lines
-    of other files are read only if rows were withdrawn, and only within the span of their names.
+    of other files are read only if rows were withdrawn, and only those of these images are shuffled.
     """
     copies = prediction_files.newest_copies(staged(files.where(names.is_prediction_file("file_name")), **LARGE_ROWS))
     delivered = copies.select("file_name").distinct()
@@ -72,13 +72,11 @@ def replace_files(workspace: Workspace, files: DataFrame, tag: str | None = None
     lines = prediction_files.prediction_rows(copies).unionByName(delivered, allowMissingColumns=True)
     candidates = workspace.file_lines.put(lines.sortWithinPartitions("image_name"), tag)
 
-    stored = workspace.catalog.read()
-    withdrawn = checkpointed(in_groups(stored, delivered).select("image_name"))
-    nearby = in_span(stored, candidates.select("image_name").union(withdrawn))
+    withdrawn = checkpointed(in_groups(workspace.catalog.read(), delivered).select("image_name"))
+    stored = workspace.catalog.rows_with(candidates.select("image_name").union(withdrawn).distinct())
     if not withdrawn.isEmpty():
-        candidates = candidates.unionByName(with_keys(in_span(workspace.file_lines.read(), withdrawn), withdrawn))
-        candidates = checkpointed(candidates)
-    return workspace.catalog.put(catalog.revisions(nearby, withdrawn, candidates), tag)
+        candidates = candidates.unionByName(workspace.file_lines.rows_with(withdrawn))
+    return workspace.catalog.put(catalog.revisions(stored, withdrawn, candidates), tag)
 
 
 def replace_and_publish(workspace: Workspace, files: DataFrame, tag: str | None = None) -> None:

@@ -8,13 +8,15 @@ One job at a time may write a table.
 
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from attrlens.operators.selection import picker
 from attrlens.session import no_rows
 from attrlens.sources import filesystem
 
@@ -72,6 +74,8 @@ class Table:
     key: tuple[str, ...] = ()
     start: DataFrame | None = None
     partition_by: tuple[str, ...] = ()
+    # A column, and the step that picks the rows to be read by it.
+    only: tuple[str, Callable[[DataFrame], DataFrame]] | None = None
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make these rows the whole table."""
@@ -113,6 +117,10 @@ class Table:
         """The table as it is now, or as it was before the write with a tag. Later writes don't change the frame."""
         return self._with_commits(before).drop("commit")
 
+    def rows_with(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of a column's values. They are picked at the scan, so no others are shuffled."""
+        return replace(self, only=(*keys.columns, picker(keys))).read()
+
     def _with_commits(self, before: str | None = None) -> DataFrame:
         """Each row with the name of its `commit`, which is empty for those of `start`."""
         live = live_commits(self.spark, self.path, before)
@@ -121,6 +129,7 @@ class Table:
         if has_start:
             start = self.start.withColumn("commit", F.lit(""))
             rows = rows.unionByName(start, allowMissingColumns=True).select(rows.columns)
+        rows = self.only[1](rows) if self.only else rows
         puts = [commit for commit in live[0 if has_start else 1 :] if commit.kind == PUT]
         if puts:
             # Joining on a struct shuffles both sides anew, which lets adaptive execution split a hot key.
@@ -130,7 +139,8 @@ class Table:
         return rows
 
     def _last_puts(self, puts: list[Commit]) -> DataFrame:
-        return self._scan(puts).groupBy(*self.key).agg(F.max("commit").alias("put_at"))
+        rows = self.only[1](self._scan(puts)) if self.only and self.only[0] in self.key else self._scan(puts)
+        return rows.groupBy(*self.key).agg(F.max("commit").alias("put_at"))
 
     def _compact_if_many(self, kind: str) -> None:
         if sum(commit.kind == kind for commit in live_commits(self.spark, self.path)) >= MAX_UNMERGED_COMMITS:

@@ -5,6 +5,8 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
+
 import attrlens
 
 # Only this process learns where the package lies. The first job is a stream, whose tasks start from another thread.
@@ -36,4 +38,6 @@ def test_cropping_scoring_and_training_need_no_installed_package(small_tables, t
     command = sys.executable, "-c", SUBMITTED, str(Path(attrlens.__file__).parents[1]), small_tables
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     ended = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
+    if ended.stdout.startswith("installed True"):
+        pytest.skip("The package is installed for the workers too")
     assert ended.stdout.splitlines() == ["installed False", *["rows True"] * 4, "archives 1"], ended.stderr[-3000:]
