@@ -65,7 +65,8 @@ class NameFinder:
         is_thing = not self.things.isdisjoint(parts)
         start = 0 if titles else next((at for at, part in enumerate(parts[:-1]) if part in self.listed), None)
         if start is not None:
-            own = parts[start : start + 1] + [part for part in parts[start + 1 :] if part not in self.things]
+            rest = 1 if titles else start + 2
+            own = parts[start:rest] + [part for part in parts[rest:] if part not in self.things]
             yield Person(self._kinds(own[:_MAX_PARTS], titles), True)
         alike = len(set(map(str.isupper, words))) == 1 and not (shouted or any(map(_ACRONYM.fullmatch, words)))
         if start != 0 and alike and not is_thing and len(set(parts)) == len(parts) <= _MAX_PARTS:
