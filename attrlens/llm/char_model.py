@@ -22,10 +22,12 @@ TABLE_BITS = 22
 # The number of sightings that the estimate from the next shorter context counts as.
 SMOOTHING = 8.0
 # Text is taken in large slabs, because each distinct word of one is worked on once. Those are spelled out in parts.
-SLAB_BYTES, SPELLED_BYTES = 12 << 20, 1 << 17
+SLAB_BYTES, SPELLED_BYTES = 8 << 20, 1 << 17
+# The bytes that can be part of a letter.
+IN_WORD = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
 _ALPHABET = 1000
 _SYMBOL_BITS = 16
-_ANY_SYMBOL = 1 << _SYMBOL_BITS
+_N_LETTERS = (1 << _SYMBOL_BITS) - 1
 # The odd multipliers of SplitMix64.
 _MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -55,10 +57,7 @@ def fit(docs: DataFrame) -> CharModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << TABLE_BITS, np.int64)
         for batch in arrays.in_slabs(batches, SLAB_BYTES):
-            words, _ = runs.split(batch["text"])
-            distinct, uses = folded(words.dictionary), np.bincount(words.indices.to_numpy())
-            for some in arrays.slabs(distinct, SPELLED_BYTES):
-                _count_into(table, distinct[some], uses[some])
+            _count_into(table, batch["text"])
         yield pa.record_batch({"cell": np.flatnonzero(table), "count": table[table > 0]})
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "cell bigint, count bigint")
@@ -89,7 +88,7 @@ def symbols_of(characters: np.ndarray) -> np.ndarray:
     """Combining marks count as letters."""
     table = np.bincount(characters).astype(np.uint64)
     for character in np.flatnonzero(table).tolist():
-        table[character] = 1 + character % (_ANY_SYMBOL - 1) if unicodedata.category(chr(character))[0] in "LM" else 0
+        table[character] = 1 + character % _N_LETTERS if unicodedata.category(chr(character))[0] in "LM" else 0
     return table[characters]
 
 
@@ -115,18 +114,23 @@ def mixed(numbers: np.ndarray, others: np.ndarray | int) -> np.ndarray:
     return ((numbers ^ numbers >> 31) + others) * _MIXERS[1]
 
 
-def _count_into(table: np.ndarray, words: pa.Array, uses: np.ndarray) -> None:
-    symbols, contexts, owners = spelled(words)
-    tripled = (symbols > 0) & (contexts & 0xFFFFFFFF == symbols << _SYMBOL_BITS | symbols)
-    weights = (uses * (np.bincount(owners[tripled], minlength=len(words)) == 0))[owners]
-    for seen, followed in _cells(contexts, symbols):
-        np.add.at(table, seen, weights)
-        np.add.at(table, followed, weights)
+def _count_into(table: np.ndarray, texts: pa.Array) -> None:
+    words, _ = runs.split(pc.ascii_lower(texts), IN_WORD)
+    distinct, uses = folded(words.dictionary), np.bincount(words.indices.to_numpy())
+    for some in arrays.slabs(distinct, SPELLED_BYTES):
+        symbols, contexts, owners = spelled(distinct[some])
+        uses[some][owners[(symbols > 0) & (contexts & 0xFFFFFFFF == symbols << _SYMBOL_BITS | symbols)]] = 0
+        weights = uses[some][owners]
+        for seen, followed in _cells(contexts, symbols):
+            np.add.at(table, seen, weights)
+            np.add.at(table, followed, weights)
 
 
 def _cells(contexts: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From the empty context to the longest: where it is counted, and where it is counted with the symbol after it."""
+    """From the empty context to the longest: where it is counted, and where it is counted with the symbol after it.
+
+    The two lie near each other, which spares the processor's cache.
+    """
     for size in range(CONTEXT_SYMBOLS + 1):
-        shortened, tag = contexts & (1 << size * _SYMBOL_BITS) - 1, 2 * size * _ANY_SYMBOL
-        hashes = mixed(shortened, _ANY_SYMBOL + tag), mixed(shortened, symbols + tag)
-        yield tuple((numbers >> 64 - TABLE_BITS).view(np.int64) for numbers in hashes)
+        seen = mixed(contexts & (1 << size * _SYMBOL_BITS) - 1, size) >> 64 - TABLE_BITS
+        yield seen.view(np.int64), (seen + symbols + 1 & (1 << TABLE_BITS) - 1).view(np.int64)

@@ -86,11 +86,22 @@ def with_restored_text(docs: DataFrame, model: CharModel, channel: Channel = Cha
 
 def restore(texts: pa.Array, model: CharModel, channel: Channel = Channel()) -> pa.Array:
     """`with_restored_text` within a task."""
+    segments, offsets = restored_segments(texts, model, channel)
+    return pc.binary_join(arrays.lists(segments.cast(pa.string()), offsets), " ")
+
+
+def restored_segments(texts: pa.Array, model: CharModel, channel: Channel) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The segments of all texts in a row, and the offsets of each text's own. A last comma or full stop stays."""
     segments, offsets = _segments(texts)
     written = char_model.folded(pc.replace_substring_regex(segments.dictionary, r"[\t-\r ]+", " "))
-    decoded = [_decoded(written[rows], model, channel) for rows in arrays.slabs(written, _CHARACTERS_AT_ONCE)]
-    meant = pa.chunked_array(decoded, pa.large_string()).combine_chunks().cast(pa.string())
-    return pc.binary_join(arrays.lists(meant.take(segments.indices), offsets), " ")
+    data, borders = arrays.utf8(written)
+    is_closed = np.isin(np.append(0, data)[borders[1:]], list(b",.")) & (np.diff(borders) > 0)
+    halves = runs.with_gaps(data, borders[:-1], borders[1:] - is_closed)
+    bodies, endings = halves[::2].dictionary_encode(), halves[1::2]
+    parts = arrays.slabs(bodies.dictionary, _CHARACTERS_AT_ONCE)
+    meant = pa.chunked_array([_decoded(bodies.dictionary[rows], model, channel) for rows in parts], halves.type)
+    closed = pc.binary_join_element_wise(meant.take(bodies.indices), endings, pa.scalar("", halves.type))
+    return pa.DictionaryArray.from_arrays(segments.indices, closed.combine_chunks()), offsets
 
 
 def lattices_of(characters: np.ndarray, offsets: np.ndarray, channel: Channel) -> Lattices:
@@ -134,14 +145,21 @@ def lattices_of(characters: np.ndarray, offsets: np.ndarray, channel: Channel) -
     return Lattices(offsets, arrays.offsets_of(np.bincount(places)), *(column[order] for column in columns))
 
 
-def best_paths(lattices: Lattices, chosen: np.ndarray, model: CharModel) -> np.ndarray:
-    """The arcs of the cheapest path through each chosen lattice. No path is pruned; only equal contexts merge."""
-    starts, sizes = lattices.offsets[chosen], np.diff(lattices.offsets)[chosen]
+def best_paths(lattices: Lattices, model: CharModel) -> np.ndarray:
+    """The arcs of the cheapest path through each lattice, in order. No path is pruned; only equal contexts merge."""
     silent, symbols = lattices.readings == _NOTHING, char_model.symbols_of(np.maximum(lattices.readings, 0))
-    none = np.full(len(chosen), -1)
+    # Up to its first fork a lattice has one path, which only gives the search its context.
+    forks = np.append(np.flatnonzero(np.diff(lattices.arc_offsets) > 1), lattices.offsets[-1])
+    firsts, ends = lattices.offsets[:-1], lattices.offsets[1:]
+    starts = forks[forks.searchsorted(firsts)]
+    taken = [lattices.arc_offsets[:-1][np.arange(forks[-1]) < starts.repeat(ends - firsts)]]
+    firsts, starts, sizes = (column[starts < ends] for column in (firsts, starts, ends - starts))
+    context, none = np.zeros(len(starts), np.uint64), np.full(len(starts), -1)
+    for places in (starts - back for back in range(char_model.CONTEXT_SYMBOLS, 0, -1)):
+        context = char_model.after(context, symbols[lattices.arc_offsets[np.maximum(places, 0)]] * (places >= firsts))
+
     # Per position, the paths that end there: lattice, context, cost, the node before, and the arc from it.
-    arriving = defaultdict(list)
-    arriving[0].append((np.arange(len(chosen)), np.zeros(len(chosen), np.uint64), np.zeros(len(chosen)), none, none))
+    arriving = defaultdict(list, {0: [(np.arange(len(starts)), context, np.zeros(len(starts)), none, none)]})
     trail, n_nodes, last_nodes = [], 0, none.copy()
 
     for place in range(sizes.max(initial=0) + 1):
@@ -163,12 +181,11 @@ def best_paths(lattices: Lattices, chosen: np.ndarray, model: CharModel) -> np.n
         for width in range(1, widths.max(initial=0) + 1):
             arriving[place + width].append([column[widths == width] for column in paths])
 
-    parents, arcs = np.hstack(trail)
-    taken, nodes = [none[:0]], last_nodes
+    (parents, arcs), nodes = np.hstack(trail), last_nodes
     while len(nodes := nodes[arcs[nodes] >= 0]):
         taken.append(arcs[nodes])
         nodes = parents[nodes]
-    return np.concatenate(taken)
+    return np.sort(np.concatenate(taken))
 
 
 def _cheapest(lattices: np.ndarray, contexts: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -207,8 +224,6 @@ def _decoded(segments: pa.Array, model: CharModel, channel: Channel) -> pa.Array
 
     cuts = np.flatnonzero((np.arange(len(characters)) - offsets[owners[kept]]) % MAX_SEGMENT == 0)
     lattices = lattices_of(characters, np.append(cuts, len(characters)), channel)
-    branches = np.diff(lattices.arc_offsets[lattices.offsets]) > np.diff(lattices.offsets)
-    only_paths = lattices.arc_offsets[:-1][~branches[arrays.row_numbers(lattices.offsets)]]
-    arcs = np.sort(np.append(only_paths, best_paths(lattices, np.flatnonzero(branches), model)))
+    arcs = best_paths(lattices, model)
     arcs = arcs[lattices.readings[arcs] != _NOTHING]
     return char_model.from_code_points(lattices.readings[arcs], arcs.searchsorted(lattices.arc_offsets[offsets]))

@@ -36,7 +36,6 @@ _PRIOR_CLEAN_SIGHTINGS = 2
 _RIDGE, _NEWTON_STEPS = 0.1, 50
 # Features are rounded to this for the fit, so examples reach the driver as a histogram of bounded size.
 _GRID = 1 / 8
-_IN_WORD = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
 _CLASSES = ("n_toxic", "n_clean")
 
 
@@ -53,15 +52,15 @@ class Cues(NamedTuple):
             pairs.append([some.start + owners[numbers >= 0], numbers[numbers >= 0]])
         return tuple(np.hstack(pairs))
 
-    def features(self, restored: pa.Array) -> np.ndarray:
-        """A row per text. Each distinct word counts once, with its strongest cue."""
-        words, rows, numbers = _distinct_words(restored)
-        of_word, greatest = np.zeros(len(words)), np.zeros(len(restored))
+    def features(self, segments: pa.DictionaryArray, offsets: np.ndarray) -> np.ndarray:
+        """A row per restored text. Each distinct word counts once, with its strongest cue."""
+        (words, rows, numbers), n_texts = _distinct_words(segments, offsets), len(offsets) - 1
+        of_word, greatest = np.zeros(len(words)), np.zeros(n_texts)
         owners, found = self.in_words(words)
         np.maximum.at(of_word, owners, self.strengths[found])
         np.maximum.at(greatest, rows, of_word[numbers])
-        total, n_words = (np.bincount(rows, weights, len(restored)) for weights in (of_word[numbers], None))
-        return np.column_stack([np.ones(len(restored)), np.log1p(total), greatest, np.log1p(n_words) * (total > 0)])
+        total, n_words = (np.bincount(rows, weights, n_texts) for weights in (of_word[numbers], None))
+        return np.column_stack([np.ones(n_texts), np.log1p(total), greatest, np.log1p(n_words) * (total > 0)])
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,7 +71,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def probability(self, texts: pa.Array) -> np.ndarray:
-        features = self.cues.features(deobfuscation.restore(texts, self.language, self.channel))
+        features = self.cues.features(*deobfuscation.restored_segments(texts, self.language, self.channel))
         return _logistic((features * self.weights).sum(axis=1))
 
     def score(self, spark: SparkSession, text: Column) -> Column:
@@ -96,8 +95,8 @@ def fit(
     """Learn the language from all texts, and the rest from those that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
     Other labels, null ids and labels without a document are ignored, and of an id's labels 1 wins. A repeated document
-    row counts each time. Unless both classes have examples there are no cues, and all texts score alike: under one half,
-    unless the examples are toxic.
+    row counts each time. Unless both classes have examples there are no cues, and all texts score alike: under one
+    half, unless the examples are toxic.
     """
     language = char_model.fit(docs)
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
@@ -123,10 +122,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(docs.sparkSession, whole_text()) < threshold)
 
 
-def _distinct_words(restored: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of the texts, and each pair of a text and a word in it, as their numbers."""
-    words, offsets = runs.split(restored, _IN_WORD)
-    return words.dictionary, *runs.distinct_pairs(arrays.row_numbers(offsets), words.indices.to_numpy())
+def _distinct_words(segments: pa.DictionaryArray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of texts that are cut into segments, and each pair of a text and a word in it, as their numbers."""
+    words, per_segment = runs.split(segments.dictionary, char_model.IN_WORD)
+    uses, places = runs.members(per_segment, segments.indices.to_numpy())
+    return words.dictionary, *runs.distinct_pairs(arrays.row_numbers(offsets)[uses], words.indices.to_numpy()[places])
 
 
 def _possible_cues(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,7 +150,7 @@ def _candidates(examples: DataFrame, limit: int) -> Cues:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slabs(batches, char_model.SLAB_BYTES):
-            words, rows, numbers = _distinct_words(batch["text"])
+            words, rows, numbers = _distinct_words(*runs.split(batch["text"]))
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
             counts = (np.bincount(numbers[own], minlength=len(words)) for own in (toxic, ~toxic))
             yield pa.record_batch([words.cast(pa.string()), *counts], ["text", *_CLASSES])
@@ -184,7 +184,7 @@ def _independent(candidates: Cues, toxic: DataFrame, limit: int) -> Cues:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slabs(batches):
-            words, rows, numbers = _distinct_words(batch["text"])
+            words, rows, numbers = _distinct_words(*runs.split(batch["text"]))
             owners, found = candidates.in_words(words)
             uses, places = runs.members(owners.searchsorted(np.arange(len(words) + 1)), numbers)
             held = np.zeros((len(batch), len(candidates.hashes)), bool)
@@ -210,18 +210,23 @@ def _weights(examples: DataFrame, cues: Cues) -> np.ndarray:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slabs(batches, char_model.SLAB_BYTES):
-            cells = np.rint(cues.features(batch["text"]) / _GRID).astype(np.int32)
+            cells = np.rint(cues.features(*runs.split(batch["text"])) / _GRID).astype(np.int32)
             cells = arrays.lists(cells.ravel(), np.arange(len(batch) + 1) * cells.shape[1])
             yield pa.record_batch({"cell": cells, "toxic": batch["toxic"]})
 
     histogram = examples.mapInArrow(measure, "cell array<int>, toxic boolean").groupBy("cell", "toxic").count()
-    blank = cues.features(pa.array([""]))[0] / _GRID, False, 1
+    blank = cues.features(*runs.split(pa.array([""])))[0] / _GRID, False, 1
     cells, toxic, counts = map(np.array, zip(blank, *sorted(histogram.collect())))
     features, weights = cells * _GRID, np.zeros(cells.shape[1])
+
+    def loss(weights: np.ndarray) -> float:
+        return counts @ np.logaddexp(0, features @ weights * np.where(toxic, -1, 1)) + _RIDGE * weights @ weights / 2
+
     for _ in range(_NEWTON_STEPS):
         chances = _logistic(features @ weights)
         curvature = features.T * (counts * chances * (1 - chances)) @ features + _RIDGE * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, features.T @ (counts * (toxic - chances)) - _RIDGE * weights)
+        step = np.linalg.solve(curvature, features.T @ (counts * (toxic - chances)) - _RIDGE * weights)
+        weights = min((weights + step / 4**shortenings for shortenings in range(10)), key=loss)
     return weights
 
 

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from attrlens.llm import char_model, deobfuscation, queries, toxicity
+from attrlens.llm import char_model, deobfuscation, queries, runs, toxicity
 from attrlens.llm.deobfuscation import LEETSPEAK, Channel
 from attrlens.llm.tables import read_table
 from attrlens.operators import selection
@@ -90,7 +90,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, segments):
         spelling = np.bincount(owners, model.language.costs(contexts, symbols), len(paths))
         return spelling + [lattices.costs[path].sum() for path in paths]
 
-    taken = np.sort(deobfuscation.best_paths(lattices, np.arange(len(segments)), model.language))
+    taken = deobfuscation.best_paths(lattices, model.language)
     for number, path in enumerate(np.split(taken, taken.searchsorted(lattices.arc_offsets[lattices.offsets[1:-1]]))):
         possible = all_paths(*lattices.offsets[number : number + 2])
         assert path.tolist() in possible and math.isclose(costs([path])[0], costs(possible).min(), abs_tol=1e-9)
@@ -106,7 +106,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, segments):
         ("$ c 0 u n d r 3 1", "scoundrel"),
         ("b|()c|<|-|ead", "blockhead"),
         ("d*mw*t", "dimwit"),
-        ("ｎｉｔ​wit", "nitwit"),
+        ("ｎｉｔ\N{ZERO WIDTH SPACE}wit", "nitwit"),
         (" Bacedi, 2024:  3.5 + 1\n", "bacedi, 2024: 3.5 + 1"),
     ],
 )
@@ -123,7 +123,7 @@ def test_a_text_is_restored_the_same_whatever_its_neighbours(model, texts):
 def test_one_disguised_insult_is_caught_though_no_example_had_a_disguise(model):
     hidden = pa.array([with_words(seed, disguised(INSULTS[seed % 5], seed)) for seed in range(1000, 1200)])
     assert np.mean(model.probability(hidden) >= 0.5) >= 0.95
-    assert np.mean(model.cues.features(char_model.folded(hidden))[:, 1] > 0) < 0.1
+    assert np.mean(model.cues.features(*runs.split(char_model.folded(hidden)))[:, 1] > 0) < 0.1
     assert model.probability(pa.array([with_words(seed) for seed in range(1000, 1200)])).max() < 0.5
 
 
