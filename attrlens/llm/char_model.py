@@ -69,7 +69,11 @@ def fit(docs: DataFrame) -> CharModel:
 
 def folded(texts: pa.Array) -> pa.Array:
     """In lower case, with plain forms of styled characters, and without invisible ones."""
-    return pc.utf8_lower(pc.utf8_normalize(pc.replace_substring_regex(texts, r"\p{Cf}", ""), "NFKC"))
+    beyond_ascii = pc.invert(pc.string_is_ascii(texts))
+    visible = pc.replace_substring_regex(texts.filter(beyond_ascii), r"\p{Cf}", "").to_pylist()
+    # Arrow's own normalisation leaves accents apart from their letters.
+    plain = pa.array([unicodedata.normalize("NFKC", text).lower() for text in visible], texts.type)
+    return pc.replace_with_mask(pc.ascii_lower(texts), beyond_ascii, plain)
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -105,6 +105,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, segments):
         ("buuuffffff" + "o" * 500 + "n", "buffoon"),
         ("$ c 0 u n d r 3 1", "scoundrel"),
         ("b|()c|<|-|ead", "blockhead"),
+        ("Wé zo\N{COMBINING DIAERESIS}", "wé zö"),
         ("d*mw*t", "dimwit"),
         ("ｎｉｔ\N{ZERO WIDTH SPACE}wit", "nitwit"),
         (" Bacedi, 2024:  3.5 + 1\n", "bacedi, 2024: 3.5 + 1"),
