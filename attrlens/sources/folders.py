@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrlens import schemas
-from attrlens.functions import names
+from attrlens.functions import csv_text, names
 from attrlens.session import checkpointed, no_rows, task_count
 from attrlens.sources import csv_pieces, filesystem, ledger, task_files
 from attrlens.sources.streams import parquet_stream
@@ -83,6 +83,16 @@ def prediction_files(spark: SparkSession, folder: str, inbox: Inbox | None = Non
     return _files(spark, folder, schemas.PREDICTION_FILES, listed, inbox, partial(_in_pieces, root=root))
 
 
+def data_records(spark: SparkSession, location: str) -> DataFrame:
+    """Each `record` below the header of one CSV file. All tasks share a large one, even if it quotes line breaks."""
+    root, _, name = filesystem.qualified(spark, location).rpartition("/")
+    _, length = task_files.state(f"{root}/{name}")
+    file = spark.sql("SELECT :name AS file_path, bigint(:length) AS length", {"name": name, "length": length})
+    pieces = _read_on_demand(csv_pieces.cut(file, root), root)
+    records = F.posexplode(csv_text.records("make_valid_utf8(string(content))")).alias("place", "record")
+    return pieces.select("start", records).where("start > 0 OR place > 0").select("record")
+
+
 def prepared_pictures(spark: SparkSession, folder: str) -> DataFrame:
     """`image_name` and `file_bytes` of a flat folder of pictures that were prepared elsewhere."""
 

@@ -130,6 +130,15 @@ def test_a_quoted_field_of_megabytes_stays_whole_and_a_stray_quote_joins_no_piec
     assert counts == dict.fromkeys(once, (1,)) | {"plain.png": (50_000,)}
 
 
+def test_a_plain_label_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    lines = "".join(f'{number % 2},"a\n{number},"""\r\n' for number in range(300))
+    (tmp_path / "labels.csv").write_text(f"\N{BYTE ORDER MARK}barbe,filename\r\n{lines}")
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 100)
+    labels = exports.read_label_csv(spark, str(tmp_path / "labels.csv"))
+    assert keyed(labels.select("filename", "barbe")) == {f'a\n{number},"': (number % 2,) for number in range(300)}
+    assert labels.select(F.spark_partition_id()).distinct().count() > 4
+
+
 @pytest.mark.parametrize("folder_name", ["loose", "packed.parquet"])
 def test_batches_with_names_too_long_for_a_file_are_published(spark, small_tables, tmp_path, folder_name):
     workspace, batches = Tables(spark, small_tables).workspace("registry", "weights"), ["b" * 240, "b" * 5000, "c"]
