@@ -10,7 +10,7 @@ from attrlens.llm import queries, simhash
 from attrlens.llm.surface_features import surface_features
 from attrlens.llm.tables import read_table
 from attrlens.session import staged
-from tests.llm.corpus import documents, junk, prose
+from tests.llm.corpus import bag, documents, junk, prose
 
 ITEM, ADDRESS = prose(5000, 30), "jo.doe@example.org"
 PLANTED = {
