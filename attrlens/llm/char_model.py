@@ -121,10 +121,10 @@ def mixed(numbers: np.ndarray, others: np.ndarray | int) -> np.ndarray:
 def _count_into(table: np.ndarray, texts: pa.Array) -> None:
     words, _ = runs.split(pc.ascii_lower(texts), IN_WORD)
     distinct, uses = folded(words.dictionary), np.bincount(words.indices.to_numpy())
-    for some in arrays.slabs(distinct, SPELLED_BYTES):
-        symbols, contexts, owners = spelled(distinct[some])
-        uses[some][owners[(symbols > 0) & (contexts & 0xFFFFFFFF == symbols << _SYMBOL_BITS | symbols)]] = 0
-        weights = uses[some][owners]
+    for some, numbers in runs.in_parts(distinct, SPELLED_BYTES):
+        symbols, contexts, owners = spelled(some)
+        uses[numbers[owners[(symbols > 0) & (contexts & 0xFFFFFFFF == symbols << _SYMBOL_BITS | symbols)]]] = 0
+        weights = uses[numbers][owners]
         for seen, followed in _cells(contexts, symbols):
             np.add.at(table, seen, weights)
             np.add.at(table, followed, weights)

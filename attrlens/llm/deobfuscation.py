@@ -37,7 +37,6 @@ MAX_SEGMENT = 64
 _PUNCTUATION = [ord(sign) for sign in " .,;:!?'\"-()"]
 _BLANK, _NOTHING = ord(" "), -1
 _FRAGMENT_CHARACTERS, _MIN_FRAGMENTS, _MIN_SINGLES = 2, 3, 2
-_CHARACTERS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -98,10 +97,14 @@ def restored_segments(texts: pa.Array, model: CharModel, channel: Channel) -> tu
     is_closed = np.isin(np.append(0, data)[borders[1:]], list(b",.")) & (np.diff(borders) > 0)
     halves = runs.with_gaps(data, borders[:-1], borders[1:] - is_closed)
     bodies, endings = halves[::2].dictionary_encode(), halves[1::2]
-    parts = arrays.slabs(bodies.dictionary, _CHARACTERS_AT_ONCE)
-    meant = pa.chunked_array([_decoded(bodies.dictionary[rows], model, channel) for rows in parts], halves.type)
+    decoded, sizes = [data[:0]], np.zeros(len(bodies.dictionary), np.int64)
+    for some, numbers in runs.in_parts(bodies.dictionary, char_model.SPELLED_BYTES):
+        plain, plain_offsets = arrays.utf8(_decoded(some, model, channel))
+        decoded.append(plain)
+        np.add.at(sizes, numbers, np.diff(plain_offsets))
+    meant = arrays.strings(np.concatenate(decoded), arrays.offsets_of(sizes))
     closed = pc.binary_join_element_wise(meant.take(bodies.indices), endings, pa.scalar("", halves.type))
-    return pa.DictionaryArray.from_arrays(segments.indices, closed.combine_chunks()), offsets
+    return pa.DictionaryArray.from_arrays(segments.indices, closed), offsets
 
 
 def lattices_of(characters: np.ndarray, offsets: np.ndarray, channel: Channel) -> Lattices:

@@ -1,5 +1,7 @@
 """Cutting many texts at once into the runs of bytes of one class, such as words. `inside` has a flag per byte value."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -33,6 +35,18 @@ def with_gaps(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
     return arrays.strings(data, np.append(np.column_stack([starts, ends]), len(data)))
 
 
+def in_parts(strings: pa.Array, limit: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """About `limit` bytes at a time, with each string's number. A longer string is cut between two characters."""
+    data, offsets = arrays.utf8(strings)
+    piece_offsets = arrays.offsets_of(-(-np.diff(offsets) // limit))
+    owners = arrays.row_numbers(piece_offsets)
+    cuts = offsets[owners] + (np.arange(len(owners)) - piece_offsets[owners]) * limit
+    while (within_character := data[cuts] & 0xC0 == 0x80).any():
+        cuts -= within_character
+    pieces = arrays.strings(data, np.append(cuts, len(data)))
+    return ((pieces[some], owners[some]) for some in arrays.slabs(pieces, limit))
+
+
 def firsts(ordered: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     differs = np.ones(len(ordered), bool)

@@ -46,10 +46,10 @@ class Cues(NamedTuple):
     def in_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word and a cue that it holds, as their numbers, in the order of the words."""
         pairs = [np.zeros((2, 0), int)]
-        for some in arrays.slabs(words, char_model.SPELLED_BYTES):
-            owners, possible, _ = _possible_cues(words[some])
-            numbers = pc.index_in(possible, pa.array(self.hashes)).fill_null(-1).to_numpy()
-            pairs.append([some.start + owners[numbers >= 0], numbers[numbers >= 0]])
+        for some, numbers in runs.in_parts(words, char_model.SPELLED_BYTES):
+            owners, possible, _ = _possible_cues(some)
+            found = pc.index_in(possible, pa.array(self.hashes)).fill_null(-1).to_numpy()
+            pairs.append([numbers[owners[found >= 0]], found[found >= 0]])
         return tuple(np.hstack(pairs))
 
     def features(self, segments: pa.DictionaryArray, offsets: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ All insults and their disguises are made up for the tests.
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -135,6 +136,15 @@ def test_the_end_of_a_text_of_megabytes_counts(spark, model):
     assert kept.columns == docs.columns and sorted(keyed(kept.select("doc_id"))) == [1, 3]
 
 
+def test_a_word_of_megabytes_is_restored_whole_in_little_memory(model):
+    endless = "wé字" * 700_000
+    tracemalloc.start()
+    assert restored(model, endless) == [endless] and model.probability(pa.array([endless])) < 0.5
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 def test_the_other_words_of_a_much_copied_toxic_text_are_no_cues(spark, monkeypatch):
     monkeypatch.setattr(selection, "MAX_BROADCAST_BYTES", 0)
     texts = TEXTS + [f"quixotic nitwit {prose(seed, 3)}" for seed in range(100)]
