@@ -13,6 +13,7 @@ import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -96,13 +97,18 @@ def find_leaks(
 
     folder = filesystem.qualified(docs.sparkSession, scratch_folder(docs.sparkSession))
     items = staged(items.distinct().withColumn("block", F.pmod(F.xxhash64(*items.columns), n_blocks)), "block")
-    weights, sample = latent_space.inverse_frequencies(texts), latent_space.sample_passages(texts, fit_passages)
-    for block in range(n_blocks):
-        parsed = _parse_items(items.where(F.col("block") == block).toArrow(), rules)
+
+    def in_blocks() -> Iterator[list[_Item]]:
+        return (_parse_items(items.where(F.col("block") == block).toArrow(), rules) for block in range(n_blocks))
+
+    context = latent_space.context_terms(sample := latent_space.sample_passages(texts, fit_passages))
+    item_words = (item.words for parsed in in_blocks() for item in parsed)
+    weights = latent_space.inverse_frequencies(texts, chain([context], item_words))
+    for block, parsed in enumerate(in_blocks()):
         searches = [_WholeSearch([item for item in parsed if len(item.words) < rules.run_words])]
         if longer := [item for item in parsed if len(item.words) >= min(rules.min_reworded_words, rules.run_words)]:
-            space = latent_space.fit_space(weights, sample, [words for item in longer for words in item.passages], rank)
-            searches.append(_Search(space, longer, rules))
+            passages = [passage for item in longer for passage in item.passages]
+            searches.append(_Search(latent_space.fit_space(weights, sample, context, passages, rank), longer, rules))
         with task_files.new_file(f"{folder}/{block}") as stream:
             stream.write(cloudpickle.dumps(searches))
 

@@ -61,8 +61,8 @@ def test_the_space_holds_what_the_leading_singular_vectors_do(spark):
     texts = [" ".join(chance.choices(VOCABULARY[number % 6 * 12 :][:12], k=30)) for number in range(120)]
     frame = ids_and_texts(documents(spark, list(enumerate(texts))))
     passages = list(map(np.array, hashed(*texts)))
-    weights, sample = latent_space.inverse_frequencies(frame), latent_space.sample_passages(frame)
-    space = latent_space.fit_space(weights, sample, passages, rank=6)
+    weights, sample = latent_space.inverse_frequencies(frame, passages), latent_space.sample_passages(frame)
+    space = latent_space.fit_space(weights, sample, latent_space.context_terms(sample), passages, rank=6)
 
     counts = np.array([np.bincount(space.numbers(passage), minlength=len(space.terms)) for passage in passages])
     idf = np.log(122 / ((counts > 0).sum(axis=0) + 1))
