@@ -310,17 +310,18 @@ def _run_hashes(words: np.ndarray, max_size: int) -> Iterator[np.ndarray]:
 
 def _common_lengths(passages: np.ndarray, stretches: np.ndarray) -> np.ndarray:
     """The LCS of each row of 32 terms with its stretch, by the same bit vectors, for all rows at once."""
-    places = np.packbits(stretches.T[:, :, None] == passages, axis=2, bitorder="little")
+    by_place, bits = np.ascontiguousarray(passages.T), 1 << np.arange(PASSAGE_WORDS, dtype=np.uint32)[:, None]
     rows = np.full(len(passages), 0xFFFFFFFF, np.uint32)
-    for word_places in np.ascontiguousarray(places).view("<u4")[:, :, 0]:
+    for words in np.ascontiguousarray(stretches.T):
+        word_places = np.bitwise_or.reduce((by_place == words) * bits)
         rows = rows + (rows & word_places) | rows & ~word_places
     return np.bitwise_count(~rows)
 
 
 def _share_a_run(one: np.ndarray, other: np.ndarray, size: int) -> bool:
     """Whether `size` consecutive words of the one stand in the other."""
-    runs = {one[at : at + size].tobytes() for at in range(len(one) - size + 1)}
-    return any(other[at : at + size].tobytes() in runs for at in range(len(other) - size + 1))
+    searched = other.tobytes()
+    return any(one[at : at + size].tobytes() in searched for at in range(len(one) - size + 1))
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
