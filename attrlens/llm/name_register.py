@@ -32,13 +32,16 @@ class Sieve(NamedTuple):
     @classmethod
     def of(cls, keys: DataFrame) -> "Sieve":
         n_bits = min(_SIEVE_BITS_PER_KEY << max(keys.count().bit_length(), 12), _MAX_SIEVE_BITS)
-        words = keys.groupBy(F.expr(f"pmod(key, {n_bits}) div 64")).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))"))
-        (places, values), bits = words.toArrow().columns, np.zeros(n_bits // 64, np.int64)
-        bits[places.to_numpy()] = values.to_numpy()
+        places = keys.select(F.shiftrightunsigned("key", 65 - n_bits.bit_length()).alias("place"))
+        filled = places.groupBy(F.expr("place div 64")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toArrow()
+        bits = np.zeros(n_bits // 64, np.int64)
+        bits[filled[0].to_numpy()] = filled[1].to_numpy()
         return cls(bits)
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        return self.bits[keys >> 6 & len(self.bits) - 1] >> (keys & 63) & 1 > 0
+        """A key's place is in its high bits, since only they depend on all of a word."""
+        places = (keys.view(np.uint64) >> 65 - (64 * len(self.bits)).bit_length()).view(np.int64)
+        return self.bits[places >> 6] >> (places & 63) & 1 > 0
 
     def texts_with_any(self, texts: pa.Array) -> Iterator[int]:
         for rows in arrays.slabs(texts):
