@@ -22,7 +22,7 @@ TABLE_BITS = 22
 # The number of sightings that the estimate from the next shorter context counts as.
 SMOOTHING = 8.0
 # Text is taken in large slabs, because each distinct word of one is worked on once. Those are spelled out in parts.
-SLAB_BYTES, SPELLED_BYTES = 8 << 20, 1 << 17
+SLAB_BYTES, SPELLED_BYTES = 6 << 20, 1 << 17
 # The bytes that can be part of a letter.
 IN_WORD = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
 _ALPHABET = 1000
