@@ -50,6 +50,14 @@ def decoded(catalog: DataFrame) -> DataFrame:
     ).drop(*PREDICTION_VALUES)
 
 
+def with_plain_codes(catalog: DataFrame) -> DataFrame:
+    """The same rows to a search, but with one code for each thing that can be searched for, and null for the rest."""
+    flags = {flag: (F.col(flag) != 0).cast("int") for flag in CATALOG_FLAGS.values()}
+    classes = {"taille_cheveux": HAIR_LENGTHS, "couleur_cheveux": HAIR_COLORS}
+    known = {name: F.when(F.col(name).between(0, len(own) - 1), F.col(name)) for name, own in classes.items()}
+    return catalog.withColumns(flags | known)
+
+
 def changes(stored: DataFrame, arrivals: DataFrame, whole_files: bool = False) -> DataFrame:
     """Per arriving name: the row that the catalog should hold, the `outcome`, and the stored row as `before`.
 

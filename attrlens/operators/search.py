@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from attrlens.functions.filters import ANY, FACETS, PAGE_SIZE
 from attrlens.functions.records import constant, record
 from attrlens.heads import CATALOG_FLAGS
 from attrlens.operators.catalog import CATALOG_ORDER, build_catalog, decoded
-from attrlens.operators.ordering import SHALLOW_ROWS, first_rows, follows, number_rows
+from attrlens.operators.ordering import SHALLOW_ROWS, first_rows, follows, number_rows, running_totals
 from attrlens.operators.partitioning import hot_keys, salted_lookup
 from attrlens.operators.selection import joined
 from attrlens.session import checkpointed, side_by_side
@@ -91,6 +91,20 @@ def page_from_stretches(stretches: Iterable[DataFrame], search: Search) -> DataF
     return result_page(stretch, search)
 
 
+def skip_to_offset(tallies: DataFrame, search: Search) -> tuple[tuple | None, Search]:
+    """The place of the last file that starts by the search's offset, and the search for its page from there on.
+
+    `tallies` are those of a stored catalog. The place is None if the page starts before any file with a match.
+    """
+    order, (limit, offset) = (*CATALOG_ORDER, "is_change"), search.page_bounds()
+    counts = matches(tallies, search).groupBy(*order).agg(F.sum("n_rows").alias("n_rows"))
+    files = running_totals(counts, order, total="n_rows").where("NOT is_change")
+    starts = files.selectExpr("unix_micros(modified_at) AS micros", *CATALOG_ORDER[1:], "total - n_rows AS n_before")
+    if not (start := starts.where(F.col("n_before") <= offset).orderBy(*map(F.desc, starts.columns)).first()):
+        return None, search
+    return start[:-1], replace(search, limit=str(limit), offset=str(offset - start.n_before))
+
+
 def page_from_predictions(predictions: DataFrame, search: Search) -> DataFrame:
     """A result page where no catalog is stored, if possible without building one.
 

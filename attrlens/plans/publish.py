@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from attrlens.functions import names
 from attrlens.operators import catalog, prediction_files, search
+from attrlens.operators.ordering import SHALLOW_ROWS
 from attrlens.operators.partitioning import widen
 from attrlens.operators.selection import in_groups, in_span
 from attrlens.session import LARGE_ROWS, checkpointed, side_by_side, staged
@@ -115,7 +116,10 @@ def validate_files(workspace: Workspace, files: DataFrame) -> DataFrame:
 
 
 def search_catalog(workspace: Workspace, request: search.Search) -> DataFrame:
-    """A page of the stored catalog. Files before the request's cursor, and most after the page, aren't opened."""
+    """A page of the stored catalog. Files before its cursor or a deep offset, and most after it, aren't opened."""
+    if request.page_bounds()[1] > SHALLOW_ROWS and (tallies := workspace.catalog.tallies()) is not None:
+        start, rest = search.skip_to_offset(tallies, request)
+        return search.page_from_stretches(workspace.catalog.stretches(start, or_equals=True), rest)
     return search.page_from_stretches(workspace.catalog.stretches(request.last_seen()), request)
 
 

@@ -1,23 +1,32 @@
 """The catalog, stored in the order in which the gallery pages through it.
 
-A full write cuts the rows into consecutive ranges, one sorted file each, and notes every file's first row in an
-index. A page then opens only the files that it lies in, whatever its depth. Later changes are commits of their own,
-which every page reads too, until compaction folds them into the order.
+A full write cuts the rows into consecutive ranges, one sorted file each. An index notes every file's first row, and
+how many rows it has of each combination of values. A page then opens only the files that it lies in, whatever its
+cursor or offset. Later changes are commits of their own, which every page reads too, until they are folded into the
+order.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from attrlens.heads import PREDICTION_VALUES
+from attrlens.operators.catalog import CATALOG_ORDER, LINE_ORDER, with_plain_codes
 from attrlens.operators.ordering import follows, number_rows, number_slices
+from attrlens.schemas import PREDICTION_ROWS
 from attrlens.sources import filesystem
-from attrlens.sources.commits import REPLACE, Commit, Table, live_commits
+from attrlens.sources.commits import PUT, REPLACE, Commit, Table, live_commits
 
 # Spark writes timestamps without statistics by default, so the time is stored as a number as well.
 ORDER = ("modified_micros", "file_name", "line_no", "image_name")
-_INDEX = "part string, modified_micros bigint, file_name string, line_no bigint, image_name string"
+# Changes are folded in when they outgrow both. So all foldings together write a few times the bytes of the changes.
+MAX_UNSORTED_BYTES, MAX_UNSORTED_SHARE = 64 << 20, 1 / 4
+_FIRST_ROW = "modified_micros bigint, file_name string, line_no bigint, image_name string"
+_TALLY = ", ".join((*(f"{name} int" for name in PREDICTION_VALUES), "n_rows bigint"))
+_INDEX = f"part string, {_FIRST_ROW}, tallies array<struct<{_TALLY}>>"
 _GROWTH = 4
 
 
@@ -34,21 +43,54 @@ class CatalogStore(Table):
         """A job that stops before the index is written leaves a catalog that is paged by Parquet's statistics."""
         written, base = super().replace(rows, tag), self._base()
         if len(filesystem.matching(self.spark, f"{base.path}/part-*")) > 1:
-            firsts = self._sorted(base).where("_metadata.row_index = 0")
-            index = firsts.select(F.col("_metadata.file_name").alias("part"), *ORDER)
-            self._index().replace(index.hint("rebalance"), str(base.number))
+            part, first = F.col("_metadata.file_name"), F.when(F.col("_metadata.row_index") == 0, F.struct(*ORDER))
+            placed = with_plain_codes(self._sorted(base).withColumns({"part": part, "first": first}))
+            counts = placed.groupBy("part", "first", *PREDICTION_VALUES).agg(F.count("*").alias("n_rows"))
+            tallies = F.collect_list(F.struct(*PREDICTION_VALUES, "n_rows")).alias("tallies")
+            index = counts.groupBy("part").agg(F.max("first").alias("first"), tallies)
+            self._index().replace(index.select("part", "first.*", "tallies"), str(base.number))
         return written
 
-    def stretches(self, after: Sequence | None = None) -> Iterator[DataFrame]:
+    def put(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """One row per image. The row that it replaces is kept beside it as `before`, and looked up unless given."""
+        if "before" not in rows.columns:
+            standing = self.rows_with(rows.select("image_name"))
+            before = F.struct(*LINE_ORDER, *PREDICTION_VALUES).alias("before")
+            rows = rows.join(standing.select("image_name", before), "image_name", "left")
+        written, sizes = super().put(rows, tag), Counter()
+        for commit in live_commits(self.spark, self.path):
+            sizes[commit.kind] += filesystem.total_bytes(self.spark, commit.path)
+        if sizes[PUT] > max(MAX_UNSORTED_BYTES, MAX_UNSORTED_SHARE * sizes[REPLACE]):
+            self.compact()
+        return written
+
+    def tallies(self) -> DataFrame | None:
+        """The catalog in few rows, each of which stands for `n_rows` with its values; None without an index.
+
+        Those of a sorted file lie at the place of its first row. Each later change is two rows with `is_change`, at
+        their own places: 1 for what it put, and -1 for what it replaced.
+        """
+        if not self._is_indexed(base := self._base()):
+            return None
+        index = self._index().read().withColumn("modified_at", F.timestamp_micros(ORDER[0]))
+        puts = [commit for commit in live_commits(self.spark, self.path) if commit != base]
+        changes = replace(self, schema=f"{self.schema}, before struct<{PREDICTION_ROWS}>")._scan(puts)
+        columns = *CATALOG_ORDER, *PREDICTION_VALUES
+        replaced = (name if name == "image_name" else f"before.{name}" for name in columns)
+        signed = changes.selectExpr(*columns, "1", "true").union(changes.selectExpr(*replaced, "-1", "true"))
+        in_files = index.selectExpr(*CATALOG_ORDER, "inline(tallies)", "false AS is_change")
+        return in_files.union(signed.where("line_no IS NOT NULL"))
+
+    def stretches(self, after: Sequence | None = None, or_equals: bool = False) -> Iterator[DataFrame]:
         """Ever longer beginnings of what follows a place in `ORDER`, or of the whole catalog. The last is all of it."""
-        later, base = follows(ORDER, after) if after else F.lit(True), self._base()
-        if not (base and self._index().has(str(base.number))):
+        later, is_ahead = (follows(ORDER, after, equal) if after else F.lit(True) for equal in (or_equals, False))
+        if not self._is_indexed(base := self._base()):
             yield self._standing().where(later).drop(ORDER[0])
             return
-        index, n_ahead, limit = self._index().read(), 1, True
-        begun = index.where(~later).orderBy(*map(F.desc, ORDER)).take(1)
+        index, n_ahead, limit = self._index().read().drop("tallies"), 1, True
+        begun = index.where(~is_ahead).orderBy(*map(F.desc, ORDER)).take(1)
         while limit:
-            ahead = index.where(later).orderBy(*ORDER).take(n_ahead + 1)
+            ahead = index.where(is_ahead).orderBy(*ORDER).take(n_ahead + 1)
             limit = ahead[n_ahead:]
             parts = tuple(f"{base.path}/{first.part}" for first in begun + ahead[:n_ahead])
             rows = replace(self, only_parts=parts)._standing().where(later)
@@ -72,6 +114,9 @@ class CatalogStore(Table):
     def _base(self) -> Commit | None:
         return next((commit for commit in live_commits(self.spark, self.path) if commit.kind == REPLACE), None)
 
+    def _is_indexed(self, base: Commit | None) -> bool:
+        return base is not None and self._index().has(str(base.number))
+
     def _sorted(self, base: Commit) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(base.path)
 

@@ -21,6 +21,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as file sources report it: absolute, with its scheme."""
     system, path = _resolve(spark, location)
