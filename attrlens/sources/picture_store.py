@@ -4,7 +4,7 @@
 
 Work on some batches lists and reads only their folders. A join by name sends the other side to the buckets, so the
 bytes are shuffled at most once, when they are written. Each commit has as many buckets as suit its size, and its
-batches that would give tiny files share one folder.
+batches that would give tiny files share one folder, of which only the pages with the wanted names are read.
 """
 
 import math
@@ -30,6 +30,8 @@ PICTURES_PER_BUCKET = 1 << 14
 # A batch has a folder of its own if that gives files of this many pictures, or if it has this share of the commit.
 MIN_PICTURES_PER_FILE, MIN_SHARE = 128, 1 / 16
 MAX_FOLDERS = 4096
+# Parquet skips rows by the page. By default all names of a file would be on one.
+PICTURES_PER_PAGE = 64
 _SHARED_FOLDER = "small-batches"
 _MAX_FOLDER_NAME = 64
 _WRITERS_PER_BUCKET = 4
@@ -53,9 +55,8 @@ class PictureStore(Table):
         pictures = replace(self, only_folders=tuple(map(_folder_of, named))).read(before).where(label.isin(wanted))
         if not named or names.NO_BATCH in wanted:
             return pictures
-        # Files are sorted by name, so Parquet skips much of the shared folder, and of a sorted `start`, by this.
-        first, last = (choose(f"{batch}_" for batch in named) for choose in (min, max))
-        return pictures.where((F.col("image_name") >= first) & (F.col("image_name") < last.replace("_", "`")))
+        # Files are sorted by name, so by these ranges Parquet skips the other batches of the shared folder.
+        return pictures.where(" OR ".join(f"image_name >= '{batch}_' AND image_name < '{batch}`'" for batch in named))
 
     def starting_with(self, prefix: str) -> DataFrame:
         """The pictures whose names have the prefix."""
@@ -128,7 +129,8 @@ class PictureStore(Table):
             placed = rows.coalesce(_WRITERS_PER_BUCKET).withColumns(places).sortWithinPartitions("batch", "image_name")
         else:
             placed = rows.repartition(n_buckets, "image_name").withColumns(places)
-        return buckets.writer(placed, "image_name", n_buckets).partitionBy(*places)
+        writer = buckets.writer(placed, "image_name", n_buckets).partitionBy(*places)
+        return writer.option("parquet.page.row.count.limit", PICTURES_PER_PAGE)
 
 
 def bucket_count(n_pictures: int) -> int:
