@@ -136,7 +136,7 @@ def overlapping_shards(
     its branches is dealt to several tasks, which all plan the same subtree from the branch's own denser sample.
     """
 
-    def plan(sample: pa.Table) -> vantage.Split | int:
+    def plan(sample: pa.Table) -> vantage.Tree:
         points = np.sort(sample["fingerprint"].to_numpy()).view(np.uint64)
         return vantage.plan_shards(points, _SAMPLED_PER_SHARD, max_distance)
 

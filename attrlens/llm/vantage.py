@@ -5,14 +5,17 @@ point that differ by at most `radius`. The top of the tree uses this to deal fin
 built inside each shard's task, to skip branches.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import count
+from itertools import combinations, count
 from typing import NamedTuple
 
 import numpy as np
 
 _LEAF_SIZE = 128
 _VANTAGE_TRIALS, _TRIAL_POINTS = 16, 256
+# 2^64 over the golden ratio, for multiplicative hashing.
+_SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Split(NamedTuple):
@@ -20,15 +23,25 @@ class Split(NamedTuple):
 
     vantage: np.uint64
     cut: int
-    inner: "Split | int"
-    outer: "Split | int"
+    inner: "Tree"
+    outer: "Tree"
 
 
-def plan_shards(sample: np.ndarray, sampled_per_shard: int, radius: int) -> Split | int:
+class Lots(NamedTuple):
+    """For points that no vantage point parts at the radius. They are hashed into lots, and any two share a shard."""
+
+    n_lots: int
+    shards: list[int]
+
+
+Tree = Split | Lots | int
+
+
+def plan_shards(sample: np.ndarray, sampled_per_shard: int, radius: int) -> Tree:
     """A tree whose leaves are shard numbers. The sample decides how even the shards are, never what is found."""
     numbers = count()
 
-    def grow(points: np.ndarray) -> Split | int:
+    def grow(points: np.ndarray) -> Tree:
         if len(points) <= sampled_per_shard:
             return next(numbers)
         vantage = _vantage_point(points)
@@ -37,16 +50,21 @@ def plan_shards(sample: np.ndarray, sampled_per_shard: int, radius: int) -> Spli
         larger_side = np.maximum(n_within[radius:], len(points) - n_within[:65])
         cut = int(larger_side.argmin())
         if larger_side[cut] > 0.9 * len(points):
-            return next(numbers)
+            n_lots = math.ceil(2 * len(points) / sampled_per_shard)
+            return Lots(n_lots, [next(numbers) for _ in range(math.comb(n_lots, 2))])
         return Split(vantage, cut, grow(points[distances <= cut + radius]), grow(points[distances > cut]))
 
     return grow(sample)
 
 
-def route(tree: Split | int, points: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
+def route(tree: Tree, points: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
     """The points of each shard. Any two within the radius share at least one."""
     if isinstance(tree, int):
         yield tree, points
+    elif isinstance(tree, Lots):
+        drawn = ((points ^ points >> 32) * _SCRAMBLER >> 32) % tree.n_lots
+        lots = [points[drawn == lot] for lot in range(tree.n_lots)]
+        yield from zip(tree.shards, map(np.concatenate, combinations(lots, 2)))
     elif len(points):
         distances = _distances(points, tree.vantage)
         yield from route(tree.inner, points[distances <= tree.cut + radius], radius)

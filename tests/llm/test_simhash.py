@@ -96,6 +96,15 @@ def test_a_dense_group_of_near_copies_is_split_into_shards_of_the_usual_size():
     assert max(len(members) for _, members in vantage.route(tree, points, 2)) < 2 * simhash.SHARD_SIZE
 
 
+def test_points_that_no_vantage_point_parts_still_get_small_shards_and_keep_their_pairs():
+    points, radius = np.random.PCG64(0).random_raw(2000), 18
+    tree = vantage.plan_shards(points[::8], 64, radius)
+    shards = [set(members) for _, members in vantage.route(tree, points, radius)]
+    pairs = plain_pairs(points, radius)
+    assert max(map(len, shards)) < 1.2 * 8 * 64 and len(pairs) > 100
+    assert all(any({points[one], points[other]} <= shard for shard in shards) for one, other in pairs)
+
+
 def test_shards_stay_small_and_part_no_pair_when_the_top_sample_is_too_thin(spark):
     signed = np.sort(clustered_points().view(np.int64))
     prints = spark.createDataFrame([(value,) for value in signed.tolist()], "fingerprint bigint")
