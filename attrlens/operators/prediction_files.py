@@ -49,12 +49,13 @@ def inspect(files: DataFrame) -> DataFrame:
 
 def prediction_rows(files: DataFrame) -> DataFrame:
     """The data lines of the loadable files, typed."""
-    return typed_rows(inspect(files.where(names.is_prediction_file("file_name"))))
+    wanted = _sized(files.where(names.is_prediction_file("file_name")))
+    return _data_rows(_lines(inspect(wanted), wanted))
 
 
 def typed_rows(inspected: DataFrame) -> DataFrame:
     """`prediction_rows` of files that have been through `inspect`."""
-    return _lines(inspected).where("line_no IS NOT NULL").select("file_name", "line_no", "modified_at", *_COLUMNS)
+    return _data_rows(_lines(inspected, inspected))
 
 
 def validate(files: DataFrame) -> DataFrame:
@@ -66,7 +67,16 @@ def validate(files: DataFrame) -> DataFrame:
         "n_bad_rows": f"count(line_no) - count_if(image_name IS NOT NULL AND {in_range})",
     }
     if_loaded = (F.expr(f"if(status = '{LOADED}', {figure}, NULL) AS {name}") for name, figure in figures.items())
-    return _lines(inspect(files)).groupBy("file_name", "status").agg(*if_loaded)
+    return _lines(inspect(files), _sized(files)).groupBy("file_name", "status").agg(*if_loaded)
+
+
+def _sized(files: DataFrame) -> DataFrame:
+    """With `n_bytes`. The files of a loose folder have it from the listing, so they aren't opened for it."""
+    return files if "n_bytes" in files.columns else files.withColumn("n_bytes", F.octet_length("file_text"))
+
+
+def _data_rows(lines: DataFrame) -> DataFrame:
+    return lines.where("line_no IS NOT NULL").select("file_name", "line_no", "modified_at", *_COLUMNS)
 
 
 def _inspected(files: DataFrame) -> DataFrame:
@@ -84,16 +94,16 @@ def _inspected(files: DataFrame) -> DataFrame:
     if "header_text" in files.columns:
         records = F.concat(csv_text.records("ifnull(header_text, '')"), records)
     lines = computed_once(F.when(wanted, records)).alias("lines")
-    split = files.withColumn("n_bytes", F.octet_length("file_text")).select("*", lines).drop("file_text", "header_text")
+    split = _sized(files).select("*", lines).drop("file_text", "header_text")
     split = split.withColumn("header", csv_text.fields("get(lines, 0)"))
     return split.withColumns({"status": status, "places": F.expr(f"array({places})")}).drop("header")
 
 
-def _lines(inspected: DataFrame) -> DataFrame:
+def _lines(inspected: DataFrame, sizes: DataFrame) -> DataFrame:
     """One typed row per data line of a loadable file, and one with a null `line_no` for any other file."""
     data = f"if(status = '{LOADED}', slice(lines, 2, size(lines)), NULL)"
     lines = inspected.selectExpr("*", f"posexplode_outer({data}) AS (place, line)").drop("lines")
-    largest, n_bytes = inspected.agg(F.max("n_bytes"), F.sum("n_bytes")).first()
+    largest, n_bytes = sizes.agg(F.max("n_bytes"), F.sum("n_bytes")).first()
     if (largest or 0) > LARGE_FILE_BYTES:
         lines = spread(lines, "file_name", "place", n_bytes=n_bytes)
     texts = lines.withColumn("fields", computed_once(csv_text.fields("line"))).selectExpr(

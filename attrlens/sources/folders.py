@@ -24,10 +24,12 @@ from attrlens.sources.streams import parquet_stream
 NAME_FILE = "_NAME"
 _MAX_NAME_BYTES, _SHORT_NAME_BYTES = 255, 128
 _SOURCE_FILE = ("file_path", "unix_micros(modified_at) AS file_micros", "length")
+_OF_A_PIECE = ("piece_no", "n_pieces", "n_bytes", "header_text", "poll_no")
 _EXPORT_FOLDER = r"^[^/]+\.csv(/commit=[^/]+)?\z"
 # Groups: the export's name, its commit if it has commits, and the part or marker.
 _EXPORTED = r"^([^/]+\.csv)/(commit=[^/]+/)?(part-[^/]*|_[A-Z]+)\z"
-_FIRST_SEEN = "sign > 0 AND NOT known"
+# The entries of a ledger that a stream delivers.
+_FIRST_SEEN, _APPEARED, _CHANGED = "sign > 0 AND NOT known", "sign > 0", "sign > 0 OR gone"
 
 
 class Inbox(NamedTuple):
@@ -60,27 +62,30 @@ def top_level_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def annotation_files(spark: SparkSession, folder: str, inbox: Inbox | None = None) -> DataFrame:
-    """`file_path`, `modified_at` and `file_text`. Of a loose folder, only the top-level CSV files are opened."""
+    """`file_path`, `modified_at` and `file_text`. Of a loose folder, only the top-level CSV files are opened.
+
+    In a stream, a copy that is restored with its former time arrives again, so one delivery may repeat a row.
+    """
 
     def listed() -> DataFrame:
         return _whole(task_files.listing(spark, folder, wanted=F.col("file_path").endswith(".csv")))
 
-    return _files(spark, folder, schemas.ANNOTATION_FILES, listed, inbox)
+    return _files(spark, folder, schemas.ANNOTATION_FILES, listed, inbox, _APPEARED)
 
 
 def prediction_files(spark: SparkSession, folder: str, inbox: Inbox | None = None) -> DataFrame:
     """`file_name`, `modified_at` and `file_text` of the folder's top-level files and CSV exports.
 
     In a loose folder, an export's parts and the stretches of a large file are `n_pieces` rows of one name, in the
-    order of `piece_no`. One that doesn't start with the header has it as `header_text`. In a stream, `poll_no` orders
-    the copies of a name, and a file that was removed arrives with a null text.
+    order of `piece_no`, and of `n_bytes` each. One that doesn't start with the header has it as `header_text`. In a
+    stream, `poll_no` orders the copies of a name, and a file that was removed arrives with a null text.
     """
 
     def listed() -> DataFrame:
         return _with_exports(task_files.listing(spark, folder, nested=F.col("file_path").rlike(_EXPORT_FOLDER)), root)
 
     root = filesystem.qualified(spark, folder)
-    return _files(spark, folder, schemas.PREDICTION_FILES, listed, inbox, partial(_in_pieces, root=root))
+    return _files(spark, folder, schemas.PREDICTION_FILES, listed, inbox, _CHANGED, partial(_in_pieces, root=root))
 
 
 def data_records(spark: SparkSession, location: str) -> DataFrame:
@@ -133,6 +138,7 @@ def _files(
     schema: str,
     listed: Callable[[], DataFrame],
     inbox: Inbox | None,
+    delivered: str = _FIRST_SEEN,
     in_pieces: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """`listed` gives each row's `name` and `modified_at`, and the file behind it.
@@ -146,7 +152,7 @@ def _files(
 
     root, cut = filesystem.qualified(spark, folder), in_pieces or _in_one_piece
     if inbox:
-        changes = _changes(spark, listed, inbox, cut).where("sign > 0 OR gone" if in_pieces else _FIRST_SEEN)
+        changes = _changes(spark, listed, inbox, cut).where(delivered)
         files = _read_as_they_come(changes if in_pieces else changes.drop("poll_no"), root)
     else:
         files = _read_on_demand(cut(listed()), root)
@@ -156,7 +162,7 @@ def _files(
         "file_bytes": F.col("content"),
         "file_text": F.make_valid_utf8(F.col("content").cast("string")),
     }
-    numbering = (name for name in ("piece_no", "n_pieces", "header_text", "poll_no") if name in files.columns)
+    numbering = (name for name in _OF_A_PIECE if name in files.columns)
     return files.select(*(columns[name].alias(name) for name in no_rows(spark, schema).columns), *numbering)
 
 
@@ -199,6 +205,7 @@ def _in_pieces(files: DataFrame, root: str) -> DataFrame:
         {
             "piece_no": F.row_number().over(same_file.orderBy("file_path", "start")),
             "n_pieces": F.count("*").over(same_file),
+            "n_bytes": F.col("stop") - F.col("start"),
             "header_text": F.make_valid_utf8(F.col("header").cast("string")),
         }
     ).drop("header")

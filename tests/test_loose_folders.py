@@ -67,6 +67,26 @@ def test_the_batch_watcher_follows_a_folder_by_its_listing_alone(spark, workspac
     assert sorted(keyed(workspace.scoring_requests.read())) == ["a", "d"]
 
 
+@pytest.mark.parametrize("delivered_between", [True, False])
+def test_a_restored_annotation_brings_its_labels_back(spark, workspace, tmp_path, delivered_between):
+    for step, (seconds, code) in enumerate([(1, 10), (2, 11), (1, 10)]):
+        (tmp_path / "a.csv").write_text(f"glasses,{code}")
+        os.utime(tmp_path / "a.csv", (seconds, seconds))
+        files = folders.annotation_files(spark, str(tmp_path), workspace.inbox("labels"))
+        if delivered_between or step == 2:
+            ingest.label_arrivals(workspace, files)
+    assert workspace.labels.read().select("filename", "lunette").collect() == [("a", 1)]
+
+
+def test_loose_prediction_files_are_measured_without_being_opened(spark, tmp_path, plan_of, monkeypatch):
+    (tmp_path / "predictions_a.csv").write_text("image_name\na.png\n")
+    files = folders.prediction_files(spark, str(tmp_path))
+    plans, first = [], type(files).first
+    monkeypatch.setattr(type(files), "first", lambda frame: plans.append(plan_of(frame)) or first(frame))
+    assert prediction_files.prediction_rows(files).count() == prediction_files.validate(files).count() == 1
+    assert plans and not any("content(" in plan for plan in plans)
+
+
 def test_a_poll_compares_only_the_hours_that_changed_and_survives_a_stop(spark, tmp_path, monkeypatch):
     location, compared, in_groups = str(tmp_path / "ledger"), [], ledger.in_groups
 
