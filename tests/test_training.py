@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from attrlens.kernels.adam import Adam
 from attrlens.operators import calibration, models, refitting, sampling, training
 from attrlens.operators.training import TrainingSettings
 from attrlens.plans import flows, train
@@ -305,3 +306,13 @@ def test_recording_logged_runs_again_adds_nothing(spark, awkward_tables):
         assert train.record_logged_runs(workspace, tables["training_logits"]).where("newly_registered").count() == n_new
         sizes.append([table.read().count() for table in (workspace.runs, workspace.metrics, workspace.registry)])
     assert sizes[0] == sizes[1]
+
+
+def test_the_moments_of_a_long_training_never_turn_subnormal():
+    gradient = np.float32(10) ** -np.arange(30, dtype=np.float32)
+    adam, least_normal = Adam(np.ones_like(gradient), 0.001), np.finfo(np.float32).tiny
+    for step_no in range(3000):
+        adam.step(gradient * (step_no == 0))
+        moments = np.append(adam.first_moments, adam.second_moments)
+        assert moments[moments != 0].min() >= least_normal
+    assert (adam.parameters[:9] < 1).all() and (adam.parameters[15:] == 1).all()
