@@ -76,14 +76,13 @@ def find_leaks(
     benchmark: DataFrame,
     rules: LeakRules = LeakRules(),
     rank: int = latent_space.RANK,
-    fit_passages: int = latent_space.FIT_PASSAGES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """`MATCHES`: one row for each document and item of `benchmark` (`item_id`, `text`, optionally `answer`) in it.
 
-    The space is fitted on the benchmark and at most `fit_passages` of the corpus. Term weights and the search
-    cover every word of every text, in two passes for a benchmark of any size. No text is shuffled, and candidates
-    aren't capped.
+    The space is fitted on the benchmark and every passage of the corpus. Its words, their weights and the search
+    cover every word of every text, in two passes over the texts for a benchmark of any size. No text is shuffled,
+    and candidates aren't capped.
 
     Null and empty texts match nothing, on either side, and an empty table gives no rows. Rows that share an id,
     null included, are one document or item, and give the figures of their best match. Other columns are ignored.
@@ -101,14 +100,14 @@ def find_leaks(
     def in_blocks() -> Iterator[list[_Item]]:
         return (_parse_items(items.where(F.col("block") == block).toArrow(), rules) for block in range(n_blocks))
 
-    context = latent_space.context_terms(sample := latent_space.sample_passages(texts, fit_passages))
+    context = latent_space.context_terms(corpus := latent_space.corpus_passages(texts))
     item_words = (item.words for parsed in in_blocks() for item in parsed)
-    weights = latent_space.inverse_frequencies(texts, chain([context], item_words))
+    weights = latent_space.inverse_frequencies(corpus, chain([context], item_words))
     for block, parsed in enumerate(in_blocks()):
         searches = [_WholeSearch([item for item in parsed if len(item.words) < rules.run_words])]
         if longer := [item for item in parsed if len(item.words) >= min(rules.min_reworded_words, rules.run_words)]:
             passages = [passage for item in longer for passage in item.passages]
-            searches.append(_Search(latent_space.fit_space(weights, sample, context, passages, rank), longer, rules))
+            searches.append(_Search(latent_space.fit_space(weights, corpus, context, passages, rank), longer, rules))
         with task_files.new_file(f"{folder}/{block}") as stream:
             stream.write(cloudpickle.dumps(searches))
 

@@ -1,6 +1,5 @@
 """A latent semantic space of TF-IDF passages, by distributed randomised SVD (Halko, Martinsson and Tropp, 2011)."""
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -10,22 +9,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrlens.llm import arrays
+from attrlens.llm import arrays, runs
 from attrlens.llm.terms import word_hashes
-from attrlens.session import staged
+from attrlens.session import LARGE_ROWS, staged
 
 PASSAGE_WORDS = 32
 RANK = 128
-# The most corpus passages that the directions of the space are fitted on. Term weights count the whole corpus.
-FIT_PASSAGES = 20_000
-# Besides every word of the queries, the space knows this many of the commonest words of the fitted passages.
+# Besides every word of the queries, the space knows this many of the commonest words of the corpus.
 CONTEXT_TERMS = 8192
 # In the fit, a query passage counts as at least this many of the corpus.
 _LEAST_QUERY_WEIGHT = 20
 # Words are counted in a hashed table, so one pass of bounded memory serves any vocabulary.
 _TABLE_BITS = 22
 _OVERSAMPLING, _POWER_STEPS = 16, 1
-_PASSAGES_PER_TASK, _TERMS_PER_BLOCK, _ROWS_IN_CACHE = 5000, 1024, 256
+_PASSAGES_PER_PACK, _TERMS_PER_BLOCK, _ROWS_IN_CACHE, _ROWS_PER_SUM = 8192, 128, 256, 8
+# A task's part of a product has the same size however much it reads, so tasks go by the cores and not by the data.
+_TASKS_PER_CORE = 2
+_PACKS = "n_passages bigint, words binary, places binary"
+_PACK_FILES = LARGE_ROWS | {"parquet.block.size": 16 << 20, "parquet.enable.dictionary": "false"}
+_NO_WORD = 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,30 +46,33 @@ class LatentSpace:
         return _summed_rows(self.vectors, passages)
 
 
-def sample_passages(texts: DataFrame, size: int = FIT_PASSAGES, seed: int = 0) -> DataFrame:
-    """`words`: one passage each from at most `size` texts, both chosen by a seeded hash."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), 1 << 40).alias("draw")
-    chosen = texts.select(draw, "text").where(F.col("draw") < size / max(texts.count(), 1) * (1 << 40))
+def corpus_passages(texts: DataFrame) -> DataFrame:
+    """Every passage of every text, stored in packs, so that counts and fits needn't find the words again."""
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.in_slabs(batches):
-            words, offsets = word_hashes(batch["text"])
-            starts = offsets[:-1] + batch["draw"].to_numpy() % np.maximum(np.diff(offsets) - PASSAGE_WORDS + 1, 1)
-            passages = [words[start:end][:PASSAGE_WORDS] for start, end in zip(starts, offsets[1:])]
-            yield pa.record_batch({"words": pa.array(passages, pa.list_(pa.int64()))})
+            yield from _packed(*word_hashes(batch["text"]))
 
-    passages = chosen.mapInArrow(pick, "words array<bigint>").where(F.size("words") > 0).distinct()
-    return staged(passages.orderBy(F.xxhash64("words")).limit(size))
+    return staged(texts.select("text").mapInArrow(cut, _PACKS), **_PACK_FILES)
 
 
-def context_terms(sample: DataFrame) -> np.ndarray:
-    """The commonest words of the sampled passages."""
-    counted = sample.select(F.explode("words").alias("word")).groupBy("word").count()
+def context_terms(corpus: DataFrame) -> np.ndarray:
+    """The commonest words of the `corpus_passages`, by their exact counts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            words, counts = zip(*((words, np.bincount(places.ravel())) for words, places in _unpacked(batch)))
+            coded = pc.dictionary_encode(np.concatenate(words))
+            sums = np.bincount(coded.indices.to_numpy(), np.concatenate(counts))
+            yield pa.record_batch({"word": coded.dictionary, "count": sums.astype(np.int64)})
+
+    partial = corpus.mapInArrow(count, "word bigint, count bigint").where(F.col("word") != _NO_WORD)
+    counted = partial.groupBy("word").agg(F.sum("count").alias("count"))
     return counted.orderBy(F.desc("count"), "word").limit(CONTEXT_TERMS).toArrow()["word"].to_numpy()
 
 
-def inverse_frequencies(texts: DataFrame, vocabularies: Iterable[np.ndarray]) -> np.ndarray:
-    """Smoothed IDF over all passages of all texts, in the table's cells for the words of the vocabularies."""
+def inverse_frequencies(corpus: DataFrame, vocabularies: Iterable[np.ndarray]) -> np.ndarray:
+    """Smoothed IDF over all `corpus_passages`, in the table's cells for the words of the vocabularies."""
     filler = 1 << _TABLE_BITS
     wanted = np.zeros(filler + 1, bool)
     for vocabulary in vocabularies:
@@ -76,14 +81,13 @@ def inverse_frequencies(texts: DataFrame, vocabularies: Iterable[np.ndarray]) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The passages that hold each word, and in the filler's place, all passages."""
         counts = np.zeros(filler + 1, np.int64)
-        for batch in arrays.in_slabs(batches):
-            words, offsets = word_hashes(batch["text"])
-            passages = np.sort(in_rows(_cells(words), offsets, PASSAGE_WORDS, filler)[0])
+        for words, places in (pack for batch in batches for pack in _unpacked(batch)):
+            passages = np.sort(np.where(words == _NO_WORD, filler, _cells(words)).take(places))
             np.add.at(counts, passages[(np.diff(passages, prepend=-1) != 0) & wanted[passages]], 1)
             counts[filler] += len(passages)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n_passages": counts[counts > 0]})
 
-    partial = texts.select("text").mapInArrow(count, "cell bigint, n_passages bigint")
+    partial = corpus.mapInArrow(count, "cell bigint, n_passages bigint")
     totals = partial.groupBy("cell").sum("n_passages").toArrow()
     frequencies = np.zeros(filler + 1)
     frequencies[totals[0].to_numpy()] = totals[1].to_numpy()
@@ -92,25 +96,26 @@ def inverse_frequencies(texts: DataFrame, vocabularies: Iterable[np.ndarray]) ->
 
 def fit_space(
     weights: np.ndarray,
-    sample: DataFrame,
+    corpus: DataFrame,
     context: np.ndarray,
     queries: list[np.ndarray],
     rank: int = RANK,
     seed: int = 0,
 ) -> LatentSpace:
-    """The leading right singular vectors of the unit TF-IDF rows of the sampled and the query passages.
+    """The leading right singular vectors of the unit TF-IDF rows of all `corpus_passages` and query passages.
 
-    The queries weigh at least as much as the sample, so that the space resolves them however few they are.
-    `weights` are the corpus's `inverse_frequencies` of the queries' words and the sample's `context_terms`.
+    The queries weigh at least as much as the corpus, so that the space resolves them however few they are.
+    `weights` are the corpus's `inverse_frequencies` of the queries' words and its own `context_terms`.
     """
     terms = pa.array(np.unique(np.concatenate([context, *queries])))
     idf = np.append(weights[_cells(terms.to_numpy())], np.float32(0))
 
-    n_sampled = sample.count()
-    own = sample.sparkSession.createDataFrame(pa.table({"words": pa.array(queries, pa.list_(pa.int64()))}))
-    passages = sample.withColumn("weight", F.lit(1 / max(n_sampled, _LEAST_QUERY_WEIGHT * len(queries))))
+    spark, n_passages = corpus.sparkSession, corpus.agg(F.sum("n_passages")).first()[0] or 0
+    packs = _packed(np.concatenate(queries), arrays.offsets_of([len(query) for query in queries]))
+    own = spark.createDataFrame(pa.Table.from_batches(packs))
+    passages = corpus.withColumn("weight", F.lit(1 / max(n_passages, _LEAST_QUERY_WEIGHT * len(queries))))
     passages = passages.union(own.withColumn("weight", F.lit(1 / len(queries))))
-    passages = passages.repartition(math.ceil((n_sampled + len(queries)) / _PASSAGES_PER_TASK))
+    passages = passages.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
 
     width = min(rank + _OVERSAMPLING, len(terms))
     product = np.random.default_rng(seed).standard_normal((len(idf), width), np.float32)
@@ -133,6 +138,22 @@ def in_rows(values: np.ndarray, offsets: np.ndarray, width: int, filler: int, ga
     return cells.reshape(-1, width), first_rows
 
 
+def _packed(words: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """`_PACKS` of the texts' passages: a pack's distinct words, and for each passage its sorted places among them."""
+    passages, _ = in_rows(words, offsets, PASSAGE_WORDS, _NO_WORD)
+    for start in range(0, len(passages), _PASSAGES_PER_PACK):
+        coded = pc.dictionary_encode(passages[start : start + _PASSAGES_PER_PACK].ravel())
+        distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(-1, PASSAGE_WORDS)
+        places = np.sort(places).astype(np.min_scalar_type(len(distinct)))
+        yield pa.record_batch({"n_passages": [len(places)], "words": [bytes(distinct)], "places": [bytes(places)]})
+
+
+def _unpacked(packs: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for words, places in zip(packs["words"], packs["places"]):
+        words = np.frombuffer(words.as_py(), np.int64)
+        yield words, np.frombuffer(places.as_py(), np.min_scalar_type(len(words))).reshape(-1, PASSAGE_WORDS)
+
+
 def _term_numbers(terms: pa.Array, words: np.ndarray) -> np.ndarray:
     """Each word's place among the terms; their count for any other word."""
     return pc.index_in(words, terms).fill_null(len(terms)).to_numpy()
@@ -147,6 +168,28 @@ def _summed_rows(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _add_rows(totals: np.ndarray, targets: np.ndarray, table: np.ndarray, numbers: np.ndarray) -> None:
+    """Add the table's numbered rows to the totals at ascending targets. The table ends in a row of zeros.
+
+    A target's rows are summed a few at a time, and then those sums, which is far faster than `np.add.at`.
+    """
+    while len(targets):
+        starts = np.flatnonzero(runs.firsts(targets))
+        groups, offsets = in_rows(numbers, np.append(starts, len(targets)), _ROWS_PER_SUM, -1)
+        table = _summed_rows(table, np.pad(groups, ((0, 1), (0, 0)), constant_values=-1))
+        totals[targets[starts]] += table[offsets[:-1]]
+        targets = targets[starts].repeat(np.diff(offsets))
+        numbers = np.flatnonzero(~runs.firsts(targets))
+        targets = targets[numbers]
+
+
+def _squared_lengths(places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Of the TF-IDF rows of a pack. The square of a word's count is the sum of as many odd numbers."""
+    columns = np.arange(PASSAGE_WORDS, dtype=np.uint8)
+    first_uses = np.maximum.accumulate(columns * runs.firsts(places.ravel()).reshape(places.shape), axis=1)
+    return np.einsum("ij,ij->i", 2 * (columns - first_uses) + 1, np.square(weights).take(places))
+
+
 def _cells(words: np.ndarray) -> np.ndarray:
     return (words.view(np.uint64) >> 64 - _TABLE_BITS).astype(np.int32)
 
@@ -158,12 +201,13 @@ def _gram_product(passages: DataFrame, terms: pa.Array, idf: np.ndarray, basis:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(weighted_basis.shape)
         for batch in batches:
-            words, offsets = arrays.flat(batch["words"])
-            rows, _ = in_rows(_term_numbers(terms, words), offsets, PASSAGE_WORDS, len(terms))
-            uses = (rows[:, :, None] == rows[:, None, :]).sum(axis=2)
-            scales = batch["weight"].to_numpy() / np.maximum((uses * idf[rows] ** 2).sum(axis=1), 1e-30)
-            for column, values in zip(total.T, _summed_rows(weighted_basis, rows).T * scales):
-                column += idf * np.bincount(rows.ravel(), values.repeat(PASSAGE_WORDS), len(idf))
+            for (words, places), weight in zip(_unpacked(batch), batch["weight"].to_pylist()):
+                numbers = _term_numbers(terms, words).astype(np.int64)
+                rows, scales = numbers.take(places), weight / np.maximum(_squared_lengths(places, idf[numbers]), 1e-30)
+                projected = np.pad(_summed_rows(weighted_basis, rows) * scales[:, None], ((0, 1), (0, 0)))
+                uses = np.sort((rows << 32 | np.arange(len(rows))[:, None])[rows < len(terms)])
+                _add_rows(total, uses >> 32, projected, uses & 0xFFFFFFFF)
+        total *= idf[:, None]
         starts = range(0, len(total), _TERMS_PER_BLOCK)
         blocks = [total[start : start + _TERMS_PER_BLOCK].astype(np.float32).tobytes() for start in starts]
         yield pa.record_batch({"start": list(starts), "cells": blocks})

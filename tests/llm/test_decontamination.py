@@ -61,8 +61,8 @@ def test_the_space_holds_what_the_leading_singular_vectors_do(spark):
     texts = [" ".join(chance.choices(VOCABULARY[number % 6 * 12 :][:12], k=30)) for number in range(120)]
     frame = ids_and_texts(documents(spark, list(enumerate(texts))))
     passages = list(map(np.array, hashed(*texts)))
-    weights, sample = latent_space.inverse_frequencies(frame, passages), latent_space.sample_passages(frame)
-    space = latent_space.fit_space(weights, sample, latent_space.context_terms(sample), passages, rank=6)
+    weights = latent_space.inverse_frequencies(corpus := latent_space.corpus_passages(frame), passages)
+    space = latent_space.fit_space(weights, corpus, latent_space.context_terms(corpus), passages, rank=6)
 
     counts = np.array([np.bincount(space.numbers(passage), minlength=len(space.terms)) for passage in passages])
     idf = np.log(122 / ((counts > 0).sum(axis=0) + 1))
@@ -71,6 +71,24 @@ def test_the_space_holds_what_the_leading_singular_vectors_do(spark):
     np.testing.assert_allclose(found, np.linalg.svd(rows).S[:6], rtol=0.01)
 
 
+def test_the_space_is_fitted_on_every_passage_of_every_text(spark, monkeypatch):
+    chance, fit, spaces = random.Random(0), latent_space.fit_space, []
+    topics = [" ".join(chance.choices(VOCABULARY[topic * 8 :][:8], k=300 * topic + 50)) for topic in range(5)]
+    texts, item = [" ".join(topics), topics[1], ""], " ".join(VOCABULARY[36:48])
+    monkeypatch.setattr(latent_space, "_PASSAGES_PER_PACK", 50, raising=False)
+    monkeypatch.setattr(latent_space, "fit_space", lambda *arguments: spaces.append(fit(*arguments)) or spaces[-1])
+    find_leaks(documents(spark, list(enumerate(texts))), benchmark_of(spark, [(0, item)]))
+
+    (space,) = spaces
+    passages = [words[at : at + 32] for words in hashed(*texts, item) for at in range(0, len(words), 32)]
+    assert set(space.terms.to_pylist()) == {word for passage in passages for word in passage}
+    rows = np.array([np.bincount(space.numbers(passage), minlength=len(space.terms)) for passage in passages])
+    rows = rows * space.idf[:-1] / np.linalg.norm(rows * space.idf[:-1], axis=1, keepdims=True)
+    rows[:-1] /= np.sqrt(len(rows) - 1)
+    found = np.linalg.norm(rows @ (space.vectors[:-1] / space.idf[:-1, None]), axis=0)
+    np.testing.assert_allclose(found[:20], np.linalg.svd(rows).S[:20], rtol=1e-3)
+
+
 def test_copies_and_rewordings_are_found_and_near_misses_are_not(spark):
     question, answer, long_item = prose(1, 40), "forty two bridges", prose(2, 400)
     reworded = " ".join("other" if at % 5 < 2 else word for at, word in enumerate(question.split()))
@@ -119,7 +137,7 @@ def test_short_items_match_whole_and_blocks_share_the_passes(spark, monkeypatch)
     apply = frame.mapInArrow
     monkeypatch.setattr(frame, "mapInArrow", lambda rows, *task: passes.extend(rows.columns) or apply(rows, *task))
     leaks = find_leaks(docs, benchmark_of(spark, list(enumerate(items))), block_bytes=200)
-    assert set(keyed(leaks, 2)) == {(number, number) for number in range(4)} and passes.count("text") == 3
+    assert set(keyed(leaks, 2)) == {(number, number) for number in range(4)} and passes.count("text") == 2
 
 
 def test_odd_rows_on_both_sides(spark, odd_docs):
