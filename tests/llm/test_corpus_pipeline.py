@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from attrlens.llm import queries, simhash
+from attrlens.llm import latent_space, queries, simhash
 from attrlens.llm.surface_features import surface_features
 from attrlens.llm.tables import read_table
+from attrlens.llm.terms import word_hashes
 from attrlens.session import staged
 from tests.llm.corpus import bag, documents, junk, prose
 
@@ -65,3 +66,11 @@ def test_rewritten_texts_are_counted_anew(spark, tables_dir):
     row = corpus_pipeline.hide_personal_data(spark, docs, tables_dir).first()
     assert row.n_chars == len(row.text) < 30
     assert list(row.asDict()) == read_table(spark, tables_dir, "documents").columns
+
+
+def test_the_leak_stage_learns_its_words_from_whole_documents(spark, tables_dir, monkeypatch):
+    fit, spaces, texts = latent_space.fit_space, [], [prose(1, 3000), PLANTED[1002]]
+    monkeypatch.setattr(latent_space, "fit_space", lambda *arguments: spaces.append(fit(*arguments)) or spaces[-1])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, list(enumerate(texts))), tables_dir)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert set(spaces[0].terms.to_pylist()) == set(word_hashes(pa.array(texts))[0].tolist())
