@@ -18,7 +18,8 @@ from attrlens.kernels import network, pixels, png
 from attrlens.kernels.network import SIDE
 from attrlens.shipping import shipped
 
-_FLUSH_BYTES = 16 << 20
+# On their way out, results are copied several times over, and a worker keeps the memory that this took.
+_FLUSH_BYTES = 1 << 20
 # The most that one value of a column can hold.
 _MAX_VALUE_BYTES = (1 << 31) - (1 << 25)
 _FLOATS = pa.list_(pa.float32())
