@@ -3,11 +3,13 @@
 import math
 import re
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from attrlens import session
 from attrlens.kernels.adam import Adam
 from attrlens.operators import calibration, models, refitting, sampling, training
 from attrlens.operators.training import TrainingSettings
@@ -124,6 +126,37 @@ def test_weights_follow_from_seed_and_shards_and_no_epoch_shuffles_pixels(
     assert len(legs) == 4 and not any("Exchange" in plan_of(pieces) for pieces in legs)
 
 
+@pytest.mark.parametrize(
+    ("n_executors", "n_cores", "n_shards", "expected"),
+    [(1, 8, 4, 2), (1, 2, 4, 1), (3, 4, 4, 2), (3, 2, 4, 1), (50, 1, 4, 1), (50, 4, 4, 4), (3, 4, 64, 1)],
+)
+def test_shards_take_no_more_cores_than_their_executor_has(
+    spark, monkeypatch, n_executors, n_cores, n_shards, expected
+):
+    monkeypatch.setattr(session, "_executor_count", lambda _: n_executors)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_executors * n_cores)
+    assert session.cores_per_task(spark, n_shards) == expected
+
+
+def test_spare_cores_share_a_step_and_change_no_weight(spark, tmp_path, monkeypatch):
+    class RecordingPool(ThreadPoolExecutor):
+        def map(self, *arguments):
+            (tmp_path / f"{self._max_workers} threads").touch()
+            return super().map(*arguments)
+
+    random, settings, states = np.random.default_rng(0), TrainingSettings(epochs=1, n_shards=2), []
+    rows = [(f"s0_{number}", random.integers(2, size=5).tolist(), random.bytes(64 * 64 * 3)) for number in range(150)]
+    examples = spark.createDataFrame(rows, "filename string, targets array<int>, pixels binary")
+    monkeypatch.setattr(training, "ThreadPoolExecutor", RecordingPool, raising=False)
+    for n_cores in (2, 6, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        states += training.train_epochs(examples, len(rows), training.TrainingState(1, settings.n_shards), settings)
+    assert {path.name for path in tmp_path.iterdir()} == {"3 threads", "4 threads"}
+    for state in states[1:]:
+        np.testing.assert_array_equal(state.parameters(), states[0].parameters())
+        np.testing.assert_array_equal(state.second_moments(), states[0].second_moments())
+
+
 def test_a_single_training_example_is_enough(spark, small_tables):
     tables, two = Tables(spark, small_tables), sorted(plain.examples(small_tables))[:2]
     workspace = tables.workspace("prepared")
