@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrlens import session
+from attrlens.kernels import network
 from attrlens.kernels.adam import Adam
 from attrlens.operators import calibration, models, refitting, sampling, training
 from attrlens.operators.training import TrainingSettings
@@ -157,6 +158,47 @@ def test_spare_cores_share_a_step_and_change_no_weight(spark, tmp_path, monkeypa
         np.testing.assert_array_equal(state.second_moments(), states[0].second_moments())
 
 
+def test_each_thread_gets_its_pictures_at_once_and_a_share_of_the_update(spark, tmp_path, monkeypatch):
+    class RecordingPool(ThreadPoolExecutor):
+        def map(self, work, *arguments):
+            results = list(super().map(work, *arguments))
+            (tmp_path / f"{getattr(work, 'func', work).__name__} {len(results)}").touch()
+            return results
+
+    random, settings = np.random.default_rng(0), TrainingSettings(epochs=1, n_shards=1)
+    rows = [(f"s0_{number}", random.integers(2, size=5).tolist(), random.bytes(64 * 64 * 3)) for number in range(64)]
+    examples = spark.createDataFrame(rows, "filename string, targets array<int>, pixels binary")
+    monkeypatch.setattr(training, "ThreadPoolExecutor", RecordingPool)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    list(training.train_epochs(examples, len(rows), training.TrainingState(1, settings.n_shards), settings))
+    n_parts = {work: int(count) for work, count in (path.name.split() for path in tmp_path.iterdir())}
+    assert n_parts["_convolve"] == n_parts["_trace_back"] == 3 <= n_parts["update"]
+
+
+@pytest.mark.parametrize("group_size", [2, 3, 16])
+@pytest.mark.parametrize("is_sure", [False, True])
+def test_groups_of_pictures_give_the_weights_of_single_ones(monkeypatch, group_size, is_sure):
+    parameters, targets = network.fresh_parameters(1), np.zeros((11, 5), int)
+    targets[[2, 6, 7, 10]] = 1
+    for layer in network.OUTPUT_LAYERS if is_sure else ():
+        network.by_layer(parameters)[layer.name][1][layer.n_units > 1 :] = -85
+    pictures = np.random.default_rng(0).integers(256, size=(11, 64, 64, 3), dtype=np.uint8)
+
+    def trained(each, size: int) -> np.ndarray:
+        adam = Adam(parameters.copy(), 1e-5)
+        model = network.Network(adam.parameters, each, size)
+        for count in (11, 4):
+            adam.step(model.gradient(pictures[:count], targets[:count], np.empty_like(parameters)), each)
+        return np.stack([adam.parameters, adam.first_moments, adam.second_moments])
+
+    expected, correlate, traced = trained(map, 1), network.Network._correlate, []
+    monkeypatch.setattr(network.Network, "_correlate", lambda *given: traced.append(len(given[1])) or correlate(*given))
+    with ThreadPoolExecutor(3) as pool:
+        np.testing.assert_array_equal(trained(pool.map, group_size), expected)
+    # Of a sure network's pictures, only a step's first and the four that it gets wrong are traced back.
+    assert sum(traced) == len(network.CONVOLUTIONS) * (5 + 2 if is_sure else 11 + 4)
+
+
 def test_a_single_training_example_is_enough(spark, small_tables):
     tables, two = Tables(spark, small_tables), sorted(plain.examples(small_tables))[:2]
     workspace = tables.workspace("prepared")
