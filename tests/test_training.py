@@ -2,8 +2,10 @@
 
 import math
 import re
+import uuid
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -199,6 +201,32 @@ def test_groups_of_pictures_give_the_weights_of_single_ones(monkeypatch, group_s
     assert sum(traced) == len(network.CONVOLUTIONS) * (5 + 2 if is_sure else 11 + 4)
 
 
+@pytest.mark.parametrize("fan_in", [training.FAN_IN, 2])
+def test_a_leg_trains_once_and_leaves_no_shuffle_files(spark, tmp_path, monkeypatch, fan_in):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def counted_adam(*arguments) -> Adam:
+        (tmp_path / uuid.uuid4().hex).touch()
+        return Adam(*arguments)
+
+    def watched_leg(*arguments) -> training.TrainingState:
+        before, state = shuffle_files(), run_leg(*arguments)
+        left_behind.append(shuffle_files() - before)
+        return state
+
+    random, settings = np.random.default_rng(0), TrainingSettings(epochs=2, n_shards=3)
+    rows = [(f"s0_{number}", random.integers(2, size=5).tolist(), random.bytes(64 * 64 * 3)) for number in range(12)]
+    examples = spark.createDataFrame(rows, "filename string, targets array<int>, pixels binary")
+    run_leg, left_behind = training._run_leg, []
+    for name, value in {"FAN_IN": fan_in, "Adam": counted_adam, "_run_leg": watched_leg}.items():
+        monkeypatch.setattr(training, name, value)
+    list(training.train_epochs(examples, len(rows), training.TrainingState(1, settings.n_shards), settings))
+    assert left_behind == [set(), set()]
+    assert len(list(tmp_path.iterdir())) == settings.epochs * settings.n_shards
+
+
 def test_a_single_training_example_is_enough(spark, small_tables):
     tables, two = Tables(spark, small_tables), sorted(plain.examples(small_tables))[:2]
     workspace = tables.workspace("prepared")
